@@ -1,0 +1,151 @@
+"""Fits sales models with MLlib. Every fit is a distributed job over all of its rows."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, GeneralizedLinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.functions.arrays import array_of
+from shelfcast.functions.scalars import named, quoted
+
+# MLlib's trees take no nulls. Below every real value, this sends nulls left at every split.
+MISSING_VALUE = -1e30
+
+TREE_FEATURES = (
+    "dayofweek",
+    "dayofmonth",
+    "month",
+    "snap",
+    "price_last_week",
+    "price_mean",
+    "rolling_mean_dayofweek",
+    "rolling_mean_7_28",
+    "rolling_mean_28_90",
+    "rolling_mean_28_365",
+    "avg_item_store",
+    "avg_snap",
+)
+
+_TREE_LINE = re.compile(
+    r"Tree \d+ \(weight (?P<weight>\S+)\)"
+    r"|If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)"
+    r"|Predict: (?P<value>\S+)"
+)
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """What a store's boosted trees see and how they are grown."""
+
+    features: Sequence[str] = TREE_FEATURES
+    n_trees: int = 6
+    max_depth: int = 5
+    step_size: float = 0.25
+    max_bins: int = 128
+    min_rows_per_leaf: int = 40
+
+
+class TreeNode(NamedTuple):
+    """A row of a saved model. Node n splits into 2n and 2n+1; a leaf has no feature."""
+
+    tree_no: int
+    node_no: int
+    feature: str | None
+    threshold: float
+    missing_left: bool
+    node_value: float
+
+
+def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add `features`, the vector that MLlib's trees read, without dropping rows that have nulls."""
+    values = array_of(f"coalesce(double({quoted(name)}), {MISSING_VALUE})" for name in features)
+    return rows.withColumn("features", array_to_vector(F.expr(values)))
+
+
+def fit_boosted_trees(rows: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
+    """Fit boosted regression trees to the `sales` of `rows`."""
+    learner = GBTRegressor(
+        labelCol="sales",
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        stepSize=settings.step_size,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_rows_per_leaf,
+        seed=0,
+    )
+    return learner.fit(with_feature_vector(rows, settings.features))
+
+
+def tree_nodes(model: GBTRegressionModel, features: Sequence[str]) -> Iterator[TreeNode]:
+    """The nodes of a fitted model, with the weight of each tree folded into its leaves.
+
+    In this form the models of all stores are scored in one pass, rather than in one plan branch
+    per store. MLlib lists the nodes of a tree depth first, left before right.
+    """
+    tree_no, weight, pending = -1, 0.0, []
+    for line in _TREE_LINE.finditer(model.toDebugString):
+        if line["weight"]:
+            tree_no, weight, pending = tree_no + 1, float(line["weight"]), [1]
+        elif line["feature"]:
+            node_no = pending.pop()
+            pending += [2 * node_no + 1, 2 * node_no]
+            feature = features[int(line["feature"])]
+            yield TreeNode(tree_no, node_no, feature, float(line["threshold"]), True, 0.0)
+        else:
+            yield TreeNode(tree_no, pending.pop(), None, 0.0, True, weight * float(line["value"]))
+
+
+def _log_level(*means: str) -> str:
+    """The logarithm of the first mean that is known, kept finite for series that hardly sell."""
+    return f"ln(greatest(coalesce({', '.join(means)}, 1D), 0D) + 0.05D)"
+
+
+def _clipped(value: str) -> str:
+    return f"least(greatest(coalesce({value}, 0D), -0.5D), 0.5D)"
+
+
+# From the most recent to the most general, so that a new series or store still gets a level.
+_LEVELS = (
+    "rolling_mean_dayofweek",
+    "rolling_mean_7_28",
+    "rolling_mean_28_90",
+    "avg_snap",
+    "avg_item_state",
+    "avg_dept_state",
+)
+_COUNT_MODEL_TERMS = {
+    "weekday_level": _log_level(*_LEVELS),
+    "recent_level": _log_level(*_LEVELS[1:]),
+    "quarter_level": _log_level(*_LEVELS[2:]),
+    "usual_level": _log_level(*_LEVELS[3:]),
+    "discount": _clipped("price_mean"),
+    "price_cut": _clipped("price_last_week"),
+    "benefit_day": "coalesce(double(snap), 0D)",
+    "friday": "double(dayofweek <=> 4)",
+    "weekend": "coalesce(double(dayofweek >= 5), 0D)",
+}
+COUNT_MODEL_FEATURES = (*_LEVELS, "price_mean", "price_last_week", "snap", "dayofweek")
+
+
+def fit_count_model(rows: DataFrame) -> PipelineModel:
+    """Fit one Poisson regression of expected sales to all `rows`. Returns train as 0.
+
+    Sales levels enter as logarithms, so the model multiplies them and its predictions scale
+    with the series and are never negative.
+    """
+    terms = SQLTransformer(statement=f"SELECT *, {', '.join(named(_COUNT_MODEL_TERMS))} FROM __THIS__")
+    vector = VectorAssembler(inputCols=list(_COUNT_MODEL_TERMS), outputCol="features")
+    poisson = GeneralizedLinearRegression(
+        family="poisson", labelCol="units", regParam=1e-6, maxIter=25, tol=1e-3
+    )
+    labelled = rows.selectExpr(*COUNT_MODEL_FEATURES, "greatest(sales, 0D) AS units")
+    return Pipeline(stages=[terms, vector, poisson]).fit(labelled)
