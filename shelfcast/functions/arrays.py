@@ -34,3 +34,9 @@ def array_stddev(values: str, mean: str) -> str:
 def first_offset(values: str, condition: str) -> str:
     """The offset, from 0, of the first element `x` that meets `condition`; 0 if none does."""
     return f"int(greatest(array_position(transform({values}, x -> {condition}), true) - 1, 0))"
+
+
+def zero_filled(values: str, length: int, term: str = "x") -> str:
+    """Exactly `length` doubles: `term` of each element `x`, with 0 for null and past the end."""
+    zeros = f"array_repeat(0D, {length})"
+    return f"zip_with({values}, {zeros}, (x, zero) -> coalesce(double({term}), zero))"

@@ -39,6 +39,7 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> SimpleNamespace:
     return SimpleNamespace(
         stores=stores,
         roots=roots,
+        n_features=len(features),
         depth=int(node_no.max(initial=1)).bit_length() - 1 if is_split.any() else 0,
         left=left,
         column=np.append(2 * feature + ~nodes["missing_left"].to_numpy(), 0),
@@ -47,25 +48,22 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> SimpleNamespace:
     )
 
 
-def sum_of_leaves(trees: SimpleNamespace, store_ids: pa.Array, features: Sequence[pa.Array]) -> pa.Array:
-    """The prediction of each row from the trees of its store; null for a store without trees."""
+def sum_of_leaves(trees: SimpleNamespace, store_ids: pa.Array, inputs: pa.Array) -> pa.Array:
+    """Predict each list of feature values with the trees of its store; null without trees."""
     n_rows, no_store = len(store_ids), len(trees.stores)
     store = pc.index_in(store_ids, trees.stores.cast(store_ids.type)).fill_null(no_store).to_numpy()
 
-    # Each feature is laid out twice, with nulls as -inf and as +inf. A split reads the copy
-    # that sends nulls its way, which saves a test for null at every step.
-    values = np.empty((2 * len(features), n_rows))
-    for position, feature in enumerate(features):
-        feature = feature.cast(pa.float64())
-        values[2 * position] = feature.fill_null(-np.inf).to_numpy()
-        values[2 * position + 1] = feature.fill_null(np.inf).to_numpy()
-    values, row = values.ravel(), np.arange(n_rows)
+    # Each value is laid out twice, with a missing one as -inf and as +inf. A split reads the
+    # copy that sends missing values its way, which saves a test for them at every step.
+    given = pc.list_flatten(inputs).to_numpy(zero_copy_only=False)[:, None]
+    values = np.where(np.isnan(given), [-np.inf, np.inf], given).ravel()
+    row_start = np.arange(n_rows) * 2 * trees.n_features
 
     total = np.zeros(n_rows)
     for roots in trees.roots:
         node = roots[store]
         for _ in range(trees.depth):
-            goes_right = values[trees.column[node] * n_rows + row] > trees.threshold[node]
+            goes_right = values[row_start + trees.column[node]] > trees.threshold[node]
             node = trees.left[node] + goes_right
         total += trees.value[node]
     return pa.array(total, mask=store == no_store)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.scalars import count_of, sum_of
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.frames import derive, summarize
+from shelfcast.operators.frames import derive, end_step, summarize
 from shelfcast.operators.hierarchy import NODE, UPPER_KEYS, UPPER_LEVELS, rollup
 from shelfcast.operators.panel import sales_of_week, series_weeks
 from shelfcast.operators.prices import PRICE_FEATURES, PRICE_KEY, WEEK_PRICE, with_prices
@@ -54,7 +54,7 @@ def weekly_sales(series: SeriesTable, calendar: Calendar, prices: DataFrame) ->
     """
     sales = sales_of_week(series, calendar).values()
     n_known = count_of(f"{day} IS NOT NULL" for day in sales)
-    return series_weeks(with_prices(series, calendar, prices, series.days), calendar).selectExpr(
+    weeks = series_weeks(with_prices(series, calendar, prices, series.days), calendar).selectExpr(
         *ID_COLUMNS,
         "week_no",
         "wm_yr_wk",
@@ -64,6 +64,7 @@ def weekly_sales(series: SeriesTable, calendar: Calendar, prices: DataFrame) ->
         f"{PRICE_FEATURES['price_last_week']} AS price_last_week",
         f"week_start >= release AND {n_known} = {WEEK} AND {WEEK_PRICE} > 0 AS is_complete",
     )
+    return end_step(weeks)
 
 
 def department_revenue(weekly: DataFrame) -> DataFrame:

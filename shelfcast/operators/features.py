@@ -11,7 +11,7 @@ from shelfcast.operators.encodings import (
     encoding_profiles,
     encoding_values,
 )
-from shelfcast.operators.frames import derive
+from shelfcast.operators.frames import derive, end_step
 from shelfcast.operators.prices import PRICE_FEATURES, price_profiles
 from shelfcast.operators.rolling import MEAN_NAMES, all_means, daily_means
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
@@ -38,10 +38,9 @@ def _daily_sales_features(
     """Fan `profiled`, which is `series` with its encodings joined, out into daily rows."""
     assortments = assortment_profiles(series.products, days)
     profiled = profiled.with_frame(series.join_departments(profiled.frame, assortments, len(days)))
-    rows = daily_means(profiled, all_means(calendar), days)
+    rows = end_step(derive(daily_means(profiled, all_means(calendar), days), {"n_items": "get(assortment, day_no)"}))
     rows = calendar.attach(rows, week_no=calendar.week_no).where(f"year >= {first_year}")
-    rows = derive(rows, {"snap": calendar.snap, "n_items": "get(assortment, day_no)"})
-    return derive(rows, encoding_values())
+    return end_step(derive(derive(rows, {"snap": calendar.snap}), encoding_values()))
 
 
 def sales_feature_rows(
@@ -89,7 +88,7 @@ def feature_rows(
     if by_store:
         profiled = profiled.clustered_by("store_id")
     rows = _daily_sales_features(series, profiled, calendar, days, first_year)
-    return derive(rows, PRICE_FEATURES).selectExpr(*FEATURE_TABLE_COLUMNS)
+    return end_step(derive(rows, PRICE_FEATURES)).selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
 def join_feature_tables(

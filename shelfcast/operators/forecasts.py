@@ -63,8 +63,8 @@ def forecast_problems(
 ) -> DataFrame:
     """Each way in which a forecaster departs from one value per series and day of `days`.
 
-    Rows are first reduced to one per forecaster and id, so only the missing days are ever
-    spelled out and no id can be hot in the join with the series.
+    Copies collapse before any join. Expected days are compared as one array per forecaster and
+    series, so only the missing ones are ever spelled out as rows.
     """
     keys = summarize(
         forecasts,

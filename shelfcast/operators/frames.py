@@ -21,6 +21,16 @@ def derive(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def end_step(frame: DataFrame) -> DataFrame:
+    """Return the same rows, but let what follows be compiled as a method of its own.
+
+    Spark fuses neighbouring projections into one generated method. With forty columns the JVM
+    needs longer to compile that method than a task needs to run. A one-row generator ends it,
+    and unused columns and filters still pass through.
+    """
+    return frame.selectExpr("*", "stack(1, true) AS step_end").drop("step_end")
+
+
 def summarize(frame: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Group by `keys` and compute one column for each named SQL aggregate."""
     columns = (F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items())
@@ -66,9 +76,11 @@ def pack_rows(
     callers bound by the calendar. Two different values at one offset fail the job.
     """
     entry = f"named_struct('at', int({offset}), 'value', {value})"
-    entries = summarize(frame, keys, {"entries": f"sort_array(collect_set({entry}))"})
+    rows = frame.selectExpr(*keys, f"{entry} AS entry")
+    entries = summarize(rows, keys, {"entries": "sort_array(collect_set(entry))"})
     conflict = f"concat({text(f'Conflicting {name} for ')}, to_json(struct({', '.join(keys)})))"
     packed = f"""flatten(transform(entries, (entry, i) -> CASE
+        WHEN entry.at = get(entries, i - 1).at + 1 THEN array(entry.value)
         WHEN i = 0 OR entry.at > entries[i - 1].at THEN concat(
             array_repeat(NULL, entry.at - if(i = 0, 0, entries[i - 1].at + 1)), array(entry.value))
         WHEN entry.value <=> entries[i - 1].value THEN array()

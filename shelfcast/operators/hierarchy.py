@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_of
+from shelfcast.functions.arrays import array_of, zero_filled
 from shelfcast.operators.frames import derive, summarize, union_all
 from shelfcast.operators.series import SeriesTable
 
@@ -74,8 +74,7 @@ def node_histories(series: SeriesTable, levels: Collection[int] = ALL_LEVELS) ->
     Whole histories are added as vectors, inside each task first, so a node costs one vector of
     memory however many series it has. Series are their own nodes and need no shuffle at all.
     """
-    padded = f"concat(history, array_repeat(NULL, {len(series.days)} - size(history)))"
-    filled = series.derive(history=f"transform({padded}, x -> coalesce(double(x), 0D))").frame
+    filled = series.derive(history=zero_filled("history", len(series.days))).frame
     vectors = filled.withColumn("history", array_to_vector(F.col("history")))
 
     sums = []

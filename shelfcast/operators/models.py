@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.scalars import is_one_of, named, nan_to_null, quoted
+from shelfcast.functions.arrays import array_of
+from shelfcast.functions.scalars import is_one_of, quoted
 from shelfcast.kernels.trees import link_trees, sum_of_leaves
 from shelfcast.operators.frames import join_by_store, summarize
 from shelfcast.runtime import materialize
@@ -94,12 +95,12 @@ class StoreTrees:
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
         keep, features, linked = list(keep), self.features, self._linked
-        inputs = {f"input_{n}": nan_to_null(quoted(name)) for n, name in enumerate(features)}
-        narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), *named(inputs))
+        inputs = f"CAST({array_of(f'double({quoted(name)})' for name in features)} AS array<double>)"
+        narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), f"{inputs} AS inputs")
         schema = rows.selectExpr(*keep, "double(NULL) AS predictions").schema
 
         def scored(batch: pa.RecordBatch | pa.Table, trees: object) -> pa.RecordBatch | pa.Table:
-            predictions = sum_of_leaves(trees, batch["store_id"], [batch[name] for name in inputs])
+            predictions = sum_of_leaves(trees, batch["store_id"], batch["inputs"])
             return batch.select(keep).append_column("predictions", predictions)
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_mean, array_stddev
+from shelfcast.functions.arrays import array_mean, array_stddev, zero_filled
 from shelfcast.functions.scalars import named, nan_to_null, relative_change
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.frames import derive, pack_rows, summarize
+from shelfcast.operators.frames import derive, pack_rows
 from shelfcast.operators.series import DEPARTMENT, ID_COLUMNS, SeriesTable
 from shelfcast.runtime import materialize
 from shelfcast.timeline import Days
@@ -67,13 +70,24 @@ def price_profiles(series: SeriesTable, calendar: Calendar, prices: DataFrame) -
     )
     own = derive(on_sale, {"usual_price": array_mean("prices")})
     own = materialize(derive(own, {"price_std": array_stddev("prices", "usual_price")}))
-
-    weekly = own.selectExpr(*DEPARTMENT, "posexplode(prices) AS (week_no, price)")
-    means = summarize(weekly, [*DEPARTMENT, "week_no"], {"price": "avg(price)"})
-    departments = pack_rows(means, DEPARTMENT, "week_no", "price", "department_prices")
+    departments = _department_prices(own, len(calendar.weeks))
     return series.join_departments(own, departments, len(calendar.weeks)).drop(*DEPARTMENT)
 
 
+def _department_prices(priced: DataFrame, n_weeks: int) -> DataFrame:
+    """The mean price of each store and department in every week, from sums of whole arrays."""
+
+    def weekly_sum(term: str) -> Column:
+        vectors = array_to_vector(F.expr(zero_filled("prices", n_weeks, term)))
+        return vector_to_array(Summarizer.sum(vectors))
+
+    sums = priced.where("prices IS NOT NULL").groupBy(*DEPARTMENT).agg(
+        weekly_sum("x").alias("totals"), weekly_sum("x IS NOT NULL").alias("counts")
+    )
+    means = "zip_with(totals, counts, (total, n) -> try_divide(total, n)) AS department_prices"
+    return sums.selectExpr(*DEPARTMENT, means)
+
+
 def weekly_price_features(
     series: SeriesTable, calendar: Calendar, profiles: DataFrame, **extra: str
 ) -> DataFrame:

@@ -49,11 +49,12 @@ def forecast_by_week(
     if len(horizon) > HORIZON and not rows.where(f"d >= {start} AND sales IS NOT NULL").isEmpty():
         raise ValueError(f"Hide sales from day {start} on to forecast more than {HORIZON} days")
 
-    means = {name: mean.sql("known", context.first) for name, mean in RECENT_MEANS.items()}
+    means = {name: mean.sql("past", len(context)) for name, mean in RECENT_MEANS.items()}
     series = summarize(rows, _SERIES, {"known": _by_day("double(sales)", context)})
     for week in (Days.starting(first, WEEK) for first in range(start, horizon.last, WEEK)):
         stored = rows.where(week.covers()).drop("sales")
-        inputs = derive(series.join(stored.hint("merge"), list(_SERIES), "left"), means)
+        days = series.join(stored.hint("merge"), list(_SERIES), "left")
+        inputs = derive(derive(days, {"past": f"slice(known, d - {context.last}, {len(context)})"}), means)
         scored = model.predict(inputs, keep=[*_SERIES, "d", "known"])
         extended = f"concat(first(known), {_by_day('predictions', week)})"
         series = summarize(scored, _SERIES, {"known": extended})

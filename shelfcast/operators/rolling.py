@@ -36,9 +36,9 @@ class LaggedMean:
         single_days = today - np.array(self.lags)[:, None]
         return single_days, single_days
 
-    def sql(self, values: str, first_day: int) -> str:
-        """The mean for day `d`, read day by day from the array `values` that starts on `first_day`."""
-        terms = [f"get({values}, d - ({lag + first_day}))" for lag in self.lags]
+    def sql(self, past: str, reach: int) -> str:
+        """The mean read day by day from the array `past`, which begins `reach` days back."""
+        terms = [f"get({past}, {reach - lag})" for lag in self.lags]
         if self.min_values == len(terms):
             return f"({' + '.join(terms)}) / {len(terms)}"
         count = count_of(f"{term} IS NOT NULL" for term in terms)

@@ -60,7 +60,8 @@ def node_scales(
 ) -> DataFrame:
     """The error scale of every node, from its summed sales before day `cutoff`."""
     training = Days(series.days.first, cutoff - 1)
-    return with_scale(node_histories(series.during(training), levels), training).drop("history")
+    covering = series if training.last <= series.days.last else series.during(training)
+    return with_scale(node_histories(covering, levels), training).drop("history")
 
 
 def node_weights(

@@ -179,8 +179,6 @@ class SeriesTable:
         series stay in reach of the next projection, which must drop them before any shuffle.
         """
         days = days or self.days
-        first, last = f"greatest({since} - {days.first}, 0)" if since else "0", len(days) - 1
-        offsets = f"if({first} <= {last}, sequence({first}, {last}, 1), NULL)"
         sales = f"double(get(history, {plus('day_no', days.first - self.days.first)}))"
-        rows = self.frame.selectExpr("*", f"explode({offsets}) AS day_no")
-        return rows.selectExpr("*", f"day_no + {days.first} AS d", f"{sales} AS sales")
+        rows = self.frame.selectExpr("*", f"posexplode(sequence({days.first}, {days.last})) AS (day_no, d)")
+        return rows.where(f"d >= {since}" if since else "true").selectExpr("*", f"{sales} AS sales")

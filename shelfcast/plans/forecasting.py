@@ -32,7 +32,8 @@ def modelled_features(
 
 def saved_model_forecast(tables: RetailTables, start: int, n_weeks: int = WEEKS_PER_HORIZON) -> DataFrame:
     """Forecast from day `start` with the saved models, knowing no sales from that day on."""
-    rows, trees = modelled_features(tables, days_needed(start, n_weeks), start, hidden_from=start)
+    cutoff = min(start, VALIDATION.first)
+    rows, trees = modelled_features(tables, days_needed(start, n_weeks), cutoff, hidden_from=start)
     return forecast_by_week(rows, trees, start, n_weeks).drop("sales")
 
 

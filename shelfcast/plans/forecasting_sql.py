@@ -30,7 +30,7 @@ def tree_predictions(name: str, rows: str, keys: str = "id, d", value: str = SPL
             SELECT {keys}, store_id, tree_no,
                 2 * node_no + if(coalesce({value} <= threshold, missing_left), 0, 1)
             FROM {name}_walk JOIN store_trees AS node USING (store_id, tree_no, node_no)
-            JOIN {rows} AS x USING ({keys}, store_id) WHERE node.feature IS NOT NULL)""",
+            LEFT JOIN {rows} AS x USING ({keys}, store_id) WHERE node.feature IS NOT NULL)""",
         f"""{name} AS (
             SELECT {keys}, store_id, sum(node_value) AS predictions
             FROM {name}_walk JOIN store_trees USING (store_id, tree_no, node_no)

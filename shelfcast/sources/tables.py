@@ -14,7 +14,7 @@ from shelfcast.operators.prices import PRICE_KEY
 from shelfcast.operators.series import SeriesTable
 from shelfcast.runtime import concurrently, shared_property
 from shelfcast.sources import files, schemas
-from shelfcast.sources.wide import WideSales, fills_cluster
+from shelfcast.sources.wide import WideSales
 
 SALES = "sales_wide"
 CALENDAR = "retail_calendar"
@@ -25,6 +25,7 @@ TREES = "store_trees"
 FEED = "sales_feed"
 
 DEFAULT_FORECASTER = "incumbent"
+SMALL_TABLE_BYTES = 32 << 20
 
 
 class Inputs(NamedTuple):
@@ -57,16 +58,16 @@ class RetailTables:
     def _typed(
         self, name: str, columns: Mapping[str, str], spread_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Read a table; one too small to occupy every core is spread by its next grouping key.
+        """Read a table. A small one has few file splits, so it is spread by its next grouping key.
 
-        A large table is left as it lies, so that it is aggregated before its first shuffle.
+        A large table is left as it lies, so that hot keys are aggregated before any shuffle.
         """
         casts = {
             column: nan_to_null(column) if kind == "double" else f"CAST({column} AS {kind})"
             for column, kind in columns.items()
         }
         table = self.raw(name).selectExpr(*named(casts))
-        if spread_by and not fills_cluster(self.spark, self.size_in_bytes(name)):
+        if spread_by and self.size_in_bytes(name) < SMALL_TABLE_BYTES:
             return table.repartition(self.spark.sparkContext.defaultParallelism, *spread_by)
         return table
 

@@ -15,15 +15,12 @@ from shelfcast.timeline import Days
 
 # Compressed sales per task: some five thousand series, which fan out into ten million days.
 BYTES_PER_TASK = 8 << 20
-BYTES_PER_SPLIT = 128 << 20
+MAX_TASKS = 100_000
+# Tables below this size are read in bands of columns; larger ones have file splits enough.
+MAX_BANDED_BYTES = 1 << 30
 DAYS_PER_BAND = 250
 
 
-def fills_cluster(spark: SparkSession, n_bytes: int) -> bool:
-    """Whether a table is large enough for its file splits alone to keep every core busy."""
-    return n_bytes >= BYTES_PER_SPLIT * spark.sparkContext.defaultParallelism
-
-
 class WideSales:
     """A Parquet table with the six ids and one column per day."""
 
@@ -48,9 +45,9 @@ class WideSales:
     def series(self, days: Days | None = None) -> SeriesTable:
         """The series with their history over `days`, or over all days."""
         days = days or self.days
-        cores = self._spark.sparkContext.defaultParallelism
-        partitions = max(cores, math.ceil(self._n_bytes / BYTES_PER_TASK * len(days) / len(self.days)))
-        n_bands = 1 if fills_cluster(self._spark, self._n_bytes) else math.ceil(len(days) / DAYS_PER_BAND)
+        wanted = math.ceil(self._n_bytes / BYTES_PER_TASK * len(days) / len(self.days))
+        partitions = max(min(wanted, MAX_TASKS), self._spark.sparkContext.defaultParallelism)
+        n_bands = math.ceil(len(days) / DAYS_PER_BAND) if self._n_bytes < MAX_BANDED_BYTES else 1
         if n_bands == 1:
             packed = self._band(days).repartition(partitions, "id")
         else:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view for each Parquet file in `folder`."""
-    database = duckdb.connect()
+    database = duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""})
     for path in Path(folder).glob("*.parquet"):
         database.read_parquet(str(path)).create_view(path.stem)
     return database
