@@ -38,7 +38,8 @@ def _daily_sales_features(
     """Fan `profiled`, which is `series` with its encodings joined, out into daily rows."""
     assortments = assortment_profiles(series.products, days)
     profiled = profiled.with_frame(series.join_departments(profiled.frame, assortments, len(days)))
-    rows = end_step(derive(daily_means(profiled, all_means(calendar), days), {"n_items": "get(assortment, day_no)"}))
+    rows = daily_means(profiled, all_means(calendar), days)
+    rows = end_step(derive(rows, {"n_items": "get(assortment, day_no)"}))
     rows = calendar.attach(rows, week_no=calendar.week_no).where(f"year >= {first_year}")
     return end_step(derive(derive(rows, {"snap": calendar.snap}), encoding_values()))
 

@@ -119,6 +119,9 @@ class StoreTrees:
         """Cut each store into shards of about `ROWS_PER_SHARD` rows, each with a copy of its nodes."""
         rows = materialize(rows)
         counts = summarize(rows, ["store_id"], {"n_shards": f"ceil(count(*) / {ROWS_PER_SHARD})"})
-        sharded = join_by_store(rows, counts).selectExpr("*", "pmod(xxhash64(*), n_shards) AS shard")
-        copies = join_by_store(self.nodes, counts).selectExpr("*", "explode(sequence(0, n_shards - 1)) AS shard")
-        return sharded, copies
+        one_shard = "pmod(xxhash64(*), n_shards) AS shard"
+        every_shard = "explode(sequence(0, n_shards - 1)) AS shard"
+        return (
+            join_by_store(rows, counts).selectExpr("*", one_shard),
+            join_by_store(self.nodes, counts).selectExpr("*", every_shard),
+        )

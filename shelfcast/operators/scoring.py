@@ -50,9 +50,13 @@ def with_scale(histories: DataFrame, training: Days) -> DataFrame:
     squared_steps = f"""aggregate(
         sequence(start, {len(training) - 2}), 0D,
         (total, i) -> total + pow(history[i + 1] - history[i], 2))"""
-    started = derive(histories, {"start": start})
-    started = derive(started, {"first_day": f"start + {training.first}", "n_steps": f"{len(training) - 1} - start"})
-    return derive(started, {"scale": f"if(n_steps > 0, {squared_steps} / n_steps, NULL)"}).drop("start")
+    n_steps = f"({len(training) - 1} - start)"
+    found = {
+        "first_day": f"start + {training.first}",
+        "n_steps": n_steps,
+        "scale": f"if({n_steps} > 0, {squared_steps} / {n_steps}, NULL)",
+    }
+    return derive(derive(histories, {"start": start}), found).drop("start")
 
 
 def node_scales(
@@ -174,7 +178,8 @@ class Evaluator:
         """Each store's best `forecaster` by `store_score`, what its series add to their level."""
         errors = node_errors(self.series, forecasts, self.days, [SERIES_LEVEL])
         scaled = scaled_errors(errors, self.benchmarks).withColumnRenamed("key2", "store_id")
-        scores = summarize(scaled, ["store_id", "forecaster"], {"store_score": f"coalesce(sum({CONTRIBUTION}), 0D)"})
+        total = {"store_score": f"coalesce(sum({CONTRIBUTION}), 0D)"}
+        scores = summarize(scaled, ["store_id", "forecaster"], total)
         best = f"min(struct(round(store_score, {TIE_DECIMALS}), forecaster, store_score))"
         return summarize(scores, ["store_id"], {"best": best}).selectExpr(
             "store_id", "best.forecaster", "best.store_score"

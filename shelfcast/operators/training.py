@@ -19,6 +19,7 @@ from shelfcast.functions.scalars import named, quoted
 
 # MLlib's trees take no nulls. Below every real value, this sends nulls left at every split.
 MISSING_VALUE = -1e30
+BULK_FACTOR = 50
 
 TREE_FEATURES = (
     "dayofweek",
@@ -140,12 +141,16 @@ def fit_count_model(rows: DataFrame) -> PipelineModel:
     """Fit one Poisson regression of expected sales to all `rows`. Returns train as 0.
 
     Sales levels enter as logarithms, so the model multiplies them and its predictions scale
-    with the series and are never negative.
+    with the series and are never negative. A bulk order weighs only as much as a day at
+    `BULK_FACTOR` times the recent level, or a single one could make the fit diverge.
     """
     terms = SQLTransformer(statement=f"SELECT *, {', '.join(named(_COUNT_MODEL_TERMS))} FROM __THIS__")
     vector = VectorAssembler(inputCols=list(_COUNT_MODEL_TERMS), outputCol="features")
     poisson = GeneralizedLinearRegression(
-        family="poisson", labelCol="units", regParam=1e-6, maxIter=25, tol=1e-3
+        family="poisson", labelCol="units", weightCol="weight", regParam=1e-6, maxIter=25, tol=1e-3
+    )
+    bulk = f"{BULK_FACTOR} * (1 + exp({_COUNT_MODEL_TERMS['recent_level']}))"
+    labelled = rows.selectExpr(
+        *COUNT_MODEL_FEATURES, "greatest(sales, 0D) AS units", f"{bulk} / greatest(sales, {bulk}) AS weight"
     )
-    labelled = rows.selectExpr(*COUNT_MODEL_FEATURES, "greatest(sales, 0D) AS units")
     return Pipeline(stages=[terms, vector, poisson]).fit(labelled)

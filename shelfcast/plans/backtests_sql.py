@@ -8,7 +8,8 @@ from shelfcast.plans.preparation_sql import LONG_SALES, Steps, query
 from shelfcast.plans.scoring_sql import scoring
 
 _STARTS = (1858, 1886, 1914)
-_VALIDATION_ROWS = "known_days AS MATERIALIZED (FROM features WHERE d BETWEEN 1914 AND 1941 AND sales IS NOT NULL)"
+_VALIDATION_ROWS = """known_days AS MATERIALIZED (
+    FROM features WHERE d BETWEEN 1914 AND 1941 AND sales IS NOT NULL)"""
 
 
 def _backtest(start: int) -> Steps:
@@ -30,7 +31,9 @@ NAIVE_SCORES_SQL = query(
 SAVED_MODEL_SCORES_SQL = query(_backtest(1914), "SELECT label, wrmsse FROM from_1914_scores")
 ROLLING_ORIGIN_SCORES_SQL = query(
     tuple(step for start in _STARTS for step in _backtest(start)),
-    " UNION ALL ".join(f"SELECT {start} AS start_day, label, wrmsse FROM from_{start}_scores" for start in _STARTS),
+    " UNION ALL ".join(
+        f"SELECT {start} AS start_day, label, wrmsse FROM from_{start}_scores" for start in _STARTS
+    ),
 )
 ERROR_GROWTH_SQL = query(
     (*features(), _VALIDATION_ROWS, *recursion("forecast"), *tree_predictions("fed", "known_days")),
@@ -49,10 +52,13 @@ ABLATION_SQL = query(
             WHERE feature IS NOT NULL GROUP BY ALL)""",
         "variants AS MATERIALIZED (FROM known_days JOIN splits USING (store_id))",
         *tree_predictions("whole", "known_days"),
-        *tree_predictions("reduced", "variants", "id, d, blanked", f"if(node.feature = blanked, NULL, {SPLIT_VALUE})"),
+        *tree_predictions(
+            "reduced", "variants", "id, d, blanked", f"if(node.feature = blanked, NULL, {SPLIT_VALUE})"
+        ),
     ),
     """SELECT store_id, blanked AS feature, n_splits, count(*) AS n_rows,
         sqrt(avg((sales - whole.predictions) ** 2)) AS rmse_full,
         sqrt(avg((sales - reduced.predictions) ** 2)) AS rmse_without
-    FROM variants JOIN whole USING (id, d, store_id) JOIN reduced USING (id, d, store_id, blanked) GROUP BY ALL""",
+    FROM variants JOIN whole USING (id, d, store_id) JOIN reduced USING (id, d, store_id, blanked)
+    GROUP BY ALL""",
 )

@@ -5,7 +5,8 @@ from shelfcast.plans.scoring_sql import INCUMBENT_SCORING
 
 _LABEL = "if(level IN (6, 7, 8, 9, 11, 12), key1 || '_' || key2, key1) AS node"
 _STATE_SUMS = ", ".join(
-    f"coalesce(sum(sales) FILTER (state_id = '{state}'), 0)::BIGINT AS {state}" for state in ("CA", "TX", "WI")
+    f"coalesce(sum(sales) FILTER (state_id = '{state}'), 0)::BIGINT AS {state}"
+    for state in ("CA", "TX", "WI")
 )
 
 CURVES_SQL = query(
@@ -37,5 +38,6 @@ WORST_NODES_SQL = query(
     FROM given_nodes WHERE weight IS NOT NULL QUALIFY place <= 10""",
 )
 STATES_BY_DATE_SQL = query(
-    (*LONG_SALES, *CALENDAR), f"SELECT date, {_STATE_SUMS} FROM long_sales JOIN calendar USING (d) GROUP BY date"
+    (*LONG_SALES, *CALENDAR),
+    f"SELECT date, {_STATE_SUMS} FROM long_sales JOIN calendar USING (d) GROUP BY date",
 )

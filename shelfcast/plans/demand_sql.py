@@ -29,7 +29,8 @@ EVENT_LIFT_SQL = query(
     (
         *_TRAINING,
         """baselines AS (
-            SELECT id, dayofweek, avg(sales) AS baseline FROM training WHERE event_name_1 IS NULL GROUP BY ALL)""",
+            SELECT id, dayofweek, avg(sales) AS baseline
+            FROM training WHERE event_name_1 IS NULL GROUP BY ALL)""",
     ),
     """SELECT store_id, cat_id, event_name_1, count(*) AS n_rows, avg(sales) AS avg_event,
         avg(baseline) AS avg_baseline, avg_event / nullif(avg_baseline, 0) AS lift
@@ -52,7 +53,8 @@ PRICE_RESPONSE_SQL = query(
         count(*) AS n_weeks, avg(this.price_last_week) AS avg_price_last_week,
         sum(this.units)::BIGINT AS units, sum(earlier.units)::BIGINT AS previous_units,
         sum(this.units) / nullif(sum(earlier.units), 0) AS lift
-    FROM complete AS this JOIN complete AS earlier ON this.id = earlier.id AND this.week_before = earlier.wm_yr_wk
+    FROM complete AS this
+    JOIN complete AS earlier ON this.id = earlier.id AND this.week_before = earlier.wm_yr_wk
     GROUP BY ALL""",
 )
 ELASTICITY_SQL = query(
@@ -75,5 +77,6 @@ SALES_PERCENTILES_SQL = query(
 EXACT_ITEMS_SOLD_SQL = query(
     (*LONG_SALES, *CALENDAR, *MEMBERS),
     """SELECT level, key1, key2, wm_yr_wk, count(*) AS n_selling_days, count(DISTINCT item_id) AS n_items_sold
-    FROM long_sales JOIN calendar USING (d) JOIN members USING (id) WHERE level <= 9 AND sales > 0 GROUP BY ALL""",
+    FROM long_sales JOIN calendar USING (d) JOIN members USING (id)
+    WHERE level <= 9 AND sales > 0 GROUP BY ALL""",
 )

@@ -17,7 +17,14 @@ ENCODINGS = [
     "avg_event",
     "avg_weekofmonth",
 ]
-PRICE_COLUMNS = ["sell_price", "price_last_week", "price_next_week", "price_same_dept", "price_mean", "price_std"]
+PRICE_COLUMNS = [
+    "sell_price",
+    "price_last_week",
+    "price_next_week",
+    "price_same_dept",
+    "price_mean",
+    "price_std",
+]
 SALES_COLUMNS = [*MEANS, *ENCODINGS, "n_items"]
 
 

@@ -17,7 +17,8 @@ from shelfcast.plans.scoring_sql import FORECASTS, MEMBERS, scoring
 from shelfcast.plans.updates_sql import winners
 
 _SPLIT_FEATURES = [*SALES_COLUMNS, *PRICE_COLUMNS, "snap", "dayofweek", "dayofmonth", "month"]
-SPLIT_VALUE = f"CASE node.feature {' '.join(f'''WHEN '{name}' THEN x.{name}''' for name in _SPLIT_FEATURES)} END"
+_SPLIT_CASES = " ".join(f"WHEN '{name}' THEN x.{name}" for name in _SPLIT_FEATURES)
+SPLIT_VALUE = f"CASE node.feature {_SPLIT_CASES} END"
 
 
 def tree_predictions(name: str, rows: str, keys: str = "id, d", value: str = SPLIT_VALUE) -> Steps:

@@ -21,14 +21,17 @@ INPUT_FLAWS_SQL = query(
         """flaws AS (
             SELECT store_id, 'null_sales' AS check_name FROM long_sales WHERE sales IS NULL
             UNION ALL SELECT store_id, 'negative_sales' FROM long_sales WHERE sales < 0
-            UNION ALL SELECT store_id, 'never_sold' FROM series ANTI JOIN (FROM long_sales WHERE sales > 0) USING (id)
+            UNION ALL SELECT store_id, 'never_sold' FROM series
+                ANTI JOIN (FROM long_sales WHERE sales > 0) USING (id)
             UNION ALL SELECT store_id, 'never_priced' FROM series ANTI JOIN prices USING (store_id, item_id)
             UNION ALL SELECT store_id, 'repeated_price' FROM sell_prices
                 QUALIFY row_number() OVER (PARTITION BY store_id, item_id, wm_yr_wk) > 1
             UNION ALL SELECT store_id, 'missing_price' FROM prices WHERE sell_price IS NULL
             UNION ALL SELECT store_id, 'nonpositive_price' FROM prices WHERE sell_price <= 0
-            UNION ALL SELECT store_id, 'price_without_series' FROM prices ANTI JOIN series USING (store_id, item_id)
-            UNION ALL SELECT store_id, 'price_outside_calendar' FROM prices ANTI JOIN retail_calendar USING (wm_yr_wk))""",
+            UNION ALL SELECT store_id, 'price_without_series' FROM prices
+                ANTI JOIN series USING (store_id, item_id)
+            UNION ALL SELECT store_id, 'price_outside_calendar' FROM prices
+                ANTI JOIN retail_calendar USING (wm_yr_wk))""",
         """checks AS (
             SELECT store_id, unnest(['null_sales', 'negative_sales', 'never_sold', 'never_priced',
                 'repeated_price', 'missing_price', 'nonpositive_price', 'price_without_series',
@@ -58,7 +61,8 @@ ZERO_RUNS_SQL = query(
 )
 FEATURE_DRIFT_SQL = query(
     _FEATURE_VALUES,
-    """SELECT store_id, CASE WHEN d < 1914 THEN 'train' WHEN d < 1942 THEN 'valid' ELSE 'future' END AS period,
+    """SELECT store_id,
+        CASE WHEN d < 1914 THEN 'train' WHEN d < 1942 THEN 'valid' ELSE 'future' END AS period,
         feature, count(*) AS n_rows, count(*) - count(value) AS n_null,
         avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
     FROM feature_values GROUP BY ALL""",
@@ -66,7 +70,8 @@ FEATURE_DRIFT_SQL = query(
 # The values whose deciles the job estimates.
 TRAINING_VALUE_COUNTS_SQL = query(
     _FEATURE_VALUES,
-    "SELECT store_id, feature, value, count(*) AS n FROM feature_values WHERE d < 1914 AND value IS NOT NULL GROUP BY ALL",
+    """SELECT store_id, feature, value, count(*) AS n FROM feature_values
+    WHERE d < 1914 AND value IS NOT NULL GROUP BY ALL""",
 )
 FORECAST_PROBLEMS_SQL = query(
     (
@@ -76,7 +81,9 @@ FORECAST_PROBLEMS_SQL = query(
             FROM forecast_rows GROUP BY ALL)""",
         """expected AS (
             SELECT *, unnest(range(1914, 1970))::INTEGER AS d
-            FROM (SELECT id, unnest((SELECT list(DISTINCT forecaster) FROM given)) AS forecaster FROM series))""",
+            FROM (
+                SELECT id, unnest((SELECT list(DISTINCT forecaster) FROM given)) AS forecaster
+                FROM series))""",
     ),
     """SELECT forecaster, id, d, 'missing' AS problem, 0 AS n_rows
     FROM expected ANTI JOIN given USING (forecaster, id, d)
@@ -101,7 +108,11 @@ SUBMISSION_PROBLEMS_SQL = query(
         WHERE id IN (SELECT id FROM (FROM versions EXCEPT FROM versions WHERE COLUMNS(*) IS NOT NULL))""",
 )
 REPORT_STATUSES_SQL = query(
-    ("reports AS (SELECT report_id, store_id, id, d, reported_at, count(*) AS n_copies FROM sales_feed GROUP BY ALL)",),
+    (
+        """reports AS (
+            SELECT report_id, store_id, id, d, reported_at, count(*) AS n_copies
+            FROM sales_feed GROUP BY ALL)""",
+    ),
     """SELECT report_id, store_id, id, d,
         CASE WHEN id IS NULL THEN 'no_id'
             WHEN id NOT IN (SELECT id FROM sales_wide) THEN 'unknown_id'

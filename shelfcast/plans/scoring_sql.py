@@ -62,7 +62,9 @@ def scoring(name: str, forecast: str | None, start: int = 1914, sales: str = "lo
             SELECT forecaster, level, key1, key2, avg(error * error) AS mse
             FROM (
                 SELECT forecaster, level, key1, key2, d, sum(sales) - coalesce(sum(predictions), 0) AS error
-                FROM (SELECT id, d, sales, unnest({forecasters}) AS forecaster FROM {name}_sales WHERE d >= {start})
+                FROM (
+                    SELECT id, d, sales, unnest({forecasters}) AS forecaster
+                    FROM {name}_sales WHERE d >= {start})
                 LEFT JOIN {predictions} USING (forecaster, id, d) JOIN members USING (id) GROUP BY ALL)
             GROUP BY ALL)""",
         f"""{name}_nodes AS (
@@ -107,7 +109,8 @@ WEIGHTS_SQL = query(INCUMBENT_SCORING, "FROM given_weights")
 SCALES_SQL = query(INCUMBENT_SCORING, "FROM given_scales")
 ALIGNED_FORECAST_SQL = query(
     (*LONG_SALES, *FORECASTS),
-    f"""SELECT {IDS}, d, sales, predictions, sales - predictions AS residual, incumbent.id IS NOT NULL AS has_row
+    f"""SELECT {IDS}, d, sales, predictions, sales - predictions AS residual,
+        incumbent.id IS NOT NULL AS has_row
     FROM long_sales LEFT JOIN incumbent USING (id, d) WHERE d >= 1914""",
 )
 NODE_ERRORS_SQL = query(INCUMBENT_SCORING, "SELECT level, key1, key2, mse, scale, rmsse FROM given_nodes")

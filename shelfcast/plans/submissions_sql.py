@@ -12,7 +12,9 @@ LINES = (
         FROM partial_submissions WHERE suffix(file_name, '.csv'))""",
 )
 _LINE_ID = "id || if(d < 1942, '_validation', '_evaluation') AS id"
-_CELLS = ", ".join(f"max(predictions) FILTER (d IN ({1913 + step}, {1941 + step})) AS F{step}" for step in STEPS)
+_CELLS = ", ".join(
+    f"max(predictions) FILTER (d IN ({1913 + step}, {1941 + step})) AS F{step}" for step in STEPS
+)
 
 STORE_FILES_SQL = query(
     (*MEMBERS, *FORECASTS),

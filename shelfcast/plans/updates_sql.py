@@ -35,7 +35,8 @@ REFRESHED_MEANS_SQL = query(
     (
         *MERGED_SALES,
         *CALENDAR,
-        "releases AS (SELECT id, coalesce(min(d) FILTER (sales > 0), 1) AS release FROM merged_sales GROUP BY id)",
+        """releases AS (
+            SELECT id, coalesce(min(d) FILTER (sales > 0), 1) AS release FROM merged_sales GROUP BY id)""",
     ),
     f"""SELECT id, d, release, sales, {ALL_MEANS}
     FROM (SELECT *, unnest(range(release, 1970))::INTEGER AS d FROM releases)
@@ -44,5 +45,6 @@ REFRESHED_MEANS_SQL = query(
 APPENDED_PRICES_SQL = query(
     (*price_features(), *price_features("earlier", last_day=1941)),
     """SELECT later.* EXCLUDE (state_id), earlier.id IS NULL AS is_new, earlier.price_mean AS old_price_mean
-    FROM price_features AS later LEFT JOIN earlier ON later.id = earlier.id AND later.wm_yr_wk = earlier.wm_yr_wk""",
+    FROM price_features AS later
+    LEFT JOIN earlier ON later.id = earlier.id AND later.wm_yr_wk = earlier.wm_yr_wk""",
 )

@@ -33,8 +33,8 @@ class PriceChanges:
         """Apply a batch, reading from the log only the weeks next to those that it holds."""
         arrived = (
             batch.where(self._calendar.in_weeks_of(self._calendar.days))
-            .selectExpr(*PRICE_KEY, f"{self._calendar.week_no} AS week_no", f"{nan_to_null('sell_price')} AS price")
-            .where("price IS NOT NULL")
+            .where(f"{nan_to_null('sell_price')} IS NOT NULL")
+            .selectExpr(*PRICE_KEY, f"{self._calendar.week_no} AS week_no", "sell_price AS price")
             .selectExpr("*", f"{batch_id}L AS batch_id", f"week_no div {WEEKS_PER_PARTITION} AS period")
         )
         self._log.append(arrived)
@@ -50,7 +50,8 @@ class PriceChanges:
         pair = {
             "previous_price": "max(price) FILTER (WHERE NOT is_later)",
             "sell_price": "max(price) FILTER (WHERE is_later)",
-            "batch_id": "greatest(min(batch_id) FILTER (WHERE is_later), min(batch_id) FILTER (WHERE NOT is_later))",
+            "batch_id": """greatest(
+                min(batch_id) FILTER (WHERE is_later), min(batch_id) FILTER (WHERE NOT is_later))""",
         }
         pairs = summarize(logged.selectExpr("*", sides), [*PRICE_KEY, "pair_week"], pair)
         return pairs.where("sell_price != previous_price").selectExpr(

@@ -29,7 +29,8 @@ LIVE_MEANS_SQL = query(
 )
 FEED_DELAYS_SQL = query(
     CALENDAR,
-    """SELECT store_id, report_date, count(*) AS n_reports, count(*) FILTER (report_date - date > 1) AS n_late,
+    """SELECT store_id, report_date, count(*) AS n_reports,
+        count(*) FILTER (report_date - date > 1) AS n_late,
         max(report_date - date)::INTEGER AS max_delay_days
     FROM (
         SELECT DISTINCT report_id, store_id, d, make_timestamp(epoch_us(reported_at))::DATE AS report_date

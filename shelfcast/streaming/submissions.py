@@ -25,8 +25,9 @@ def _one_line_per_id(lines: DataFrame, n_lines: str) -> DataFrame:
         "n_lines": n_lines,
         "batch_id": "max(batch_id)",
     }
+    cells = [f"line.{step}" for step in steps]
     return summarize(lines, ["id"], current).selectExpr(
-        "id", "line.file_name", "n_lines", *(f"line.{step}" for step in steps), "batch_id", f"{_BUCKET} AS bucket"
+        "id", "line.file_name", "n_lines", *cells, "batch_id", f"{_BUCKET} AS bucket"
     )
 
 

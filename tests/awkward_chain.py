@@ -82,8 +82,8 @@ def _sales(histories: dict[tuple[str, str], np.ndarray]) -> pa.Table:
         "store_id": [store for _, store in histories],
         "state_id": [store[:2] for _, store in histories],
     }
-    by_day = np.array(list(histories.values())).T
-    days = {f"d_{n + 1}": pa.array(sales, from_pandas=True).cast(pa.int32()) for n, sales in enumerate(by_day)}
+    by_day = [pa.array(sales, from_pandas=True) for sales in np.array(list(histories.values())).T]
+    days = {f"d_{n + 1}": sales.cast(pa.int32()) for n, sales in enumerate(by_day)}
     return pa.table({**ids, **days})
 
 
@@ -106,8 +106,8 @@ def _prices(random: np.random.Generator, series: list[tuple[str, str]]) -> pa.Ta
         for week in weeks
         if random.random() > 0.05
     ]
-    schema = {"store_id": pa.string(), "item_id": pa.string(), "wm_yr_wk": pa.int32(), "sell_price": pa.float64()}
-    return _with_copies(random, rows, schema)
+    keys = {"store_id": pa.string(), "item_id": pa.string(), "wm_yr_wk": pa.int32()}
+    return _with_copies(random, rows, {**keys, "sell_price": pa.float64()})
 
 
 def _forecasts(random: np.random.Generator, ids: list[str]) -> pa.Table:
@@ -136,7 +136,8 @@ def _submission_lines(random: np.random.Generator, series: list[tuple[str, str]]
     rows.append((rows[2][0], "CA_1_validation (copy).csv", *rows[2][2:]))
     endings = ("_rerun.csv", ".csv.bak", "_z.CSV", "_z.txt")
     rows += [line("tea_CA_1_validation", f"CA_1_validation{ending}", flawed=True) for ending in endings]
-    rows += [line(line_id, "extra lines.csv") for line_id in ("tea_CA_1", "ghost_CA_1_validation", "id", "#1")]
+    strays = ("tea_CA_1", "ghost_CA_1_validation", "id", "#1")
+    rows += [line(line_id, "extra lines.csv") for line_id in strays]
     cells = {f"f{step}": pa.float64() for step in range(1, 29)}
     return _with_copies(random, rows, {"id": pa.string(), "file_name": pa.string(), **cells})
 
@@ -170,8 +171,9 @@ def _feed(random: np.random.Generator, ids: list[str]) -> pa.Table:
         midnight = dt.datetime.combine(FIRST_DATE, dt.time(), dt.timezone.utc)
         return midnight + dt.timedelta(days=day, hours=hours)
 
+    units, delays = [0, 1, 5, -1, None], [0, 3, 12, 23.99, 99]
     reports = [
-        (series, day, [0, 1, 5, -1, None][random.integers(5)], issued(day, random.choice([0, 3, 12, 23.99, 99])))
+        (series, day, units[random.integers(5)], issued(day, random.choice(delays)))
         for series in [*ids, None, "Tea_CA_1"]
         for day in range(1942, 1970)
         for _ in range(random.integers(3))
@@ -188,8 +190,8 @@ def _feed(random: np.random.Generator, ids: list[str]) -> pa.Table:
     ]
     reports += [(*recount, issued(1943 + 2 * n % 9, 5)) for n, recount in enumerate(recounts)]
     rows = [
-        (int(report_id), series, ["CA_1", "HQ"][report_id % 2], day, sales, at, "late,\nagain" if sales else None)
-        for report_id, (series, day, sales, at) in zip(random.permutation(len(reports)), reports)
+        (int(number), series, ["CA_1", "HQ"][number % 2], day, sales, at, "late,\nagain" if sales else None)
+        for number, (series, day, sales, at) in zip(random.permutation(len(reports)), reports)
     ]
     schema = {
         "report_id": pa.int64(),

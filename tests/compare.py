@@ -24,7 +24,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
@@ -35,15 +36,14 @@ def _kind(field: pa.Field) -> str:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require equal names, types and rows. Fractions may differ by rounding; null is not NaN."""
-    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    actual, expected = _sorted(actual), _sorted(expected)
     assert [(f.name, _kind(f)) for f in actual.schema] == [(f.name, _kind(f)) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:
         got, wanted = actual[field.name], expected[field.name].cast(field.type)
         if pa.types.is_floating(field.type):
             assert got.is_null().equals(wanted.is_null()), f"Nulls differ in {field.name}"
             tolerance = 2e-7 if field.type == pa.float32() else 1e-9
-            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), tolerance, 1e-12, err_msg=field.name)
+            np.testing.assert_allclose(got, wanted, tolerance, 1e-12, err_msg=field.name)
         else:
             assert got.equals(wanted), f"Values differ in {field.name}"
