@@ -38,5 +38,5 @@ def first_offset(values: str, condition: str) -> str:
 
 def zero_filled(values: str, length: int, term: str = "x") -> str:
     """Exactly `length` doubles: `term` of each element `x`, with 0 for null and past the end."""
-    zeros = f"array_repeat(0D, {length})"
-    return f"zip_with({values}, {zeros}, (x, zero) -> coalesce(double({term}), zero))"
+    filled = f"transform({values}, x -> coalesce({term}, 0))"
+    return f"concat({filled}, array_repeat(0D, {length} - size({values})))"

@@ -1,6 +1,6 @@
 """Walks the boosted trees of many stores for a batch of rows at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -48,22 +48,68 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> SimpleNamespace:
     )
 
 
-def sum_of_leaves(trees: SimpleNamespace, store_ids: pa.Array, inputs: pa.Array) -> pa.Array:
-    """Predict each list of feature values with the trees of its store; null without trees."""
-    n_rows, no_store = len(store_ids), len(trees.stores)
+def _walk(trees: SimpleNamespace, store_ids: pa.Array, inputs: np.ndarray) -> np.ndarray:
+    """The sum of the leaves that each row of `inputs` reaches; NaN for a store without trees."""
+    no_store = len(trees.stores)
     store = pc.index_in(store_ids, trees.stores.cast(store_ids.type)).fill_null(no_store).to_numpy()
 
     # Each value is laid out twice, with a missing one as -inf and as +inf. A split reads the
     # copy that sends missing values its way, which saves a test for them at every step.
-    given = pc.list_flatten(inputs).to_numpy(zero_copy_only=False)[:, None]
+    given = inputs[:, :, None]
     values = np.where(np.isnan(given), [-np.inf, np.inf], given).ravel()
-    row_start = np.arange(n_rows) * 2 * trees.n_features
+    row_start = np.arange(len(inputs)) * 2 * trees.n_features
 
-    total = np.zeros(n_rows)
+    total = np.where(store == no_store, np.nan, 0.0)
     for roots in trees.roots:
         node = roots[store]
         for _ in range(trees.depth):
             goes_right = values[row_start + trees.column[node]] > trees.threshold[node]
             node = trees.left[node] + goes_right
         total += trees.value[node]
-    return pa.array(total, mask=store == no_store)
+    return total
+
+
+def _matrix(lists: pa.Array, width: int) -> np.ndarray:
+    return np.array(pc.list_flatten(lists), dtype=float).reshape(len(lists), width)
+
+
+def predict_rows(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add `predictions` to rows that have a `store_id` and the list of feature values `inputs`."""
+    predictions = _walk(trees, rows["store_id"], _matrix(rows["inputs"], trees.n_features))
+    return rows.append_column("predictions", pa.array(predictions, from_pandas=True))
+
+
+def predict_with_feedback(
+    trees: SimpleNamespace,
+    series: pa.RecordBatch,
+    weeks: range,
+    means: Mapping[int, tuple[range, int]],
+) -> pa.RecordBatch:
+    """Predict the `days` of each series one week at a time, and return them as rows.
+
+    `weeks` holds the first day of each week. `means` gives, for the position of a feature, the
+    lags and the least number of values of the mean that takes its place.
+    """
+    owner = pc.list_parent_indices(series["days"])
+    days = pa.RecordBatch.from_struct_array(pc.list_flatten(series["days"]))
+    for name in ("id", "store_id"):
+        days = days.append_column(name, series[name].take(owner))
+    owner, day = owner.to_numpy(), days["d"].to_numpy()
+
+    first_day = weeks.start - max((lags[-1] for lags, _ in means.values()), default=0)
+    known = np.full((len(series), weeks.stop - first_day), np.nan)
+    past = (day >= first_day) & (day < weeks.start)
+    known[owner[past], day[past] - first_day] = days["sales"].filter(past)
+
+    for first in weeks:
+        now = np.flatnonzero((day >= first) & (day < first + weeks.step))
+        inputs = _matrix(days["inputs"].take(now), trees.n_features)
+        for position, (lags, min_values) in means.items():
+            seen = known[owner[now, None], day[now, None] - first_day - np.array(lags)]
+            count = np.count_nonzero(~np.isnan(seen), axis=1)
+            inputs[:, position] = np.nansum(seen, axis=1) / np.where(count >= min_values, count, np.nan)
+        known[owner[now], day[now] - first_day] = _walk(trees, days["store_id"].take(now), inputs)
+
+    ahead = day >= weeks.start
+    predictions = pa.array(known[owner[ahead], day[ahead] - first_day], from_pandas=True)
+    return days.filter(ahead).append_column("predictions", predictions)

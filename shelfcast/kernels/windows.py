@@ -1,4 +1,4 @@
-"""Window means along the arrays of a batch of series.
+"""Window means and day-to-day changes along the arrays of a batch of series.
 
 Spark has no running total over an array, and its window functions would first sort every
 daily row. Here a mean of 365 days costs as much as one of 28.
@@ -32,14 +32,36 @@ def window_means(
     width = max(1, *(int(window.stops.max()) for window in windows.values()))
     for start in range(0, len(histories), SERIES_PER_STEP):
         step = slice(start, start + SERIES_PER_STEP)
-        padded = pc.list_slice(histories[step], 0, width, return_fixed_size_list=True)
-        values = padded.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, width)
+        values = _padded(histories[step], width)
         known = ~np.isnan(values) & (np.arange(width) >= first_offsets[step].to_numpy()[:, None])
         totals, counts = _running(np.where(known, values, 0.0)), _running(known)
         means = [_means(totals, counts, window) for window in windows.values()]
         yield pa.StructArray.from_arrays(means, list(windows))
 
 
+def step_sizes(histories: pa.Array, width: int, whole_units: bool) -> Iterator[pa.StructArray]:
+    """Yield, for the first `width` values of each history, how much they move from day to day.
+
+    Nulls count as 0. `start` is the offset of the first value that is not 0, or 0 if there is
+    none, and `squared_steps` sums the squared changes after it.
+    """
+    for first in range(0, len(histories), SERIES_PER_STEP):
+        values = np.nan_to_num(_padded(histories[first : first + SERIES_PER_STEP], width))
+        values = np.rint(values) if whole_units else values
+        start = (values != 0).argmax(axis=1)
+        squares = np.where(np.arange(width - 1) >= start[:, None], np.diff(values) ** 2, 0.0)
+        columns = [pa.array(start, pa.int32()), pa.array(squares.sum(axis=1))]
+        yield pa.StructArray.from_arrays(columns, ["start", "squared_steps"])
+
+
+def _padded(histories: pa.Array, width: int) -> np.ndarray:
+    """One row of `width` values per history, with NaN for null and past its end."""
+    lengths = pc.list_value_length(histories).fill_null(0).to_numpy()
+    values = np.full((len(histories), max(width, lengths.max())), np.nan)
+    values[np.arange(values.shape[1]) < lengths[:, None]] = pc.list_flatten(histories)
+    return values[:, :width]
+
+
 def _running(values: np.ndarray) -> np.ndarray:
     """Row i holds, for every series, the sum of its first i values."""
     totals = np.zeros((values.shape[1] + 1, len(values)))

@@ -16,11 +16,11 @@ from shelfcast.operators.hierarchy import (
     LEVELS,
     NODE,
     node_daily_sales,
-    node_histories,
     rollup,
+    units,
     with_nodes,
 )
-from shelfcast.operators.scoring import RMSSE, join_nodes, with_scale
+from shelfcast.operators.scoring import RMSSE, join_nodes, scaled_histories
 from shelfcast.operators.series import SeriesTable
 from shelfcast.timeline import VALIDATION, Days
 
@@ -71,9 +71,10 @@ def curves(
     shown = predicted.where(is_whole).unionByName(first_few.drop("place"))
 
     def sales(span: Days) -> str:
-        return f"slice(history, {span.first - training.first + 1}, {len(span)})"
+        stretch = f"slice(history, {span.first - training.first + 1}, {len(span)})"
+        return f"transform({stretch}, x -> double({units('x', series)}))"
 
-    nodes = with_scale(join_nodes(node_histories(series, levels), shown), training)
+    nodes = join_nodes(scaled_histories(series, days.first, levels), shown)
     errors = f"zip_with({sales(days)}, predicted, (actual, expected) -> actual - expected)"
     nodes = derive(nodes, {"mse": f"{array_sum(errors, 'x * x')} / {len(days)}"})
     kinds = [

@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.scalars import labels_where, nan_to_null
 from shelfcast.operators.calendar import Calendar

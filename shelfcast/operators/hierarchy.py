@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_of, zero_filled
-from shelfcast.operators.frames import derive, summarize, union_all
+from shelfcast.operators.frames import summarize, union_all
 from shelfcast.operators.series import SeriesTable
 
 # The grouping keys of each level.
@@ -46,7 +46,8 @@ def with_nodes(rows: DataFrame, levels: Collection[int] = ALL_LEVELS) -> DataFra
         raise ValueError(f"Levels must be among 1 to {len(LEVELS)}, not {list(levels)}")
     nodes = []
     for level in levels:
-        key1, key2, *_ = (*(LEVELS[level] or ("'all'",)), "''")
+        keys = [f"coalesce({key}, '')" for key in LEVELS[level]] or ["'all'"]
+        key1, key2, *_ = *keys, "''"
         nodes.append(f"named_struct('level', {level}, 'key1', {key1}, 'key2', {key2})")
     return rows.selectExpr("*", f"inline({array_of(nodes)})")
 
@@ -69,36 +70,39 @@ def _add_up(vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def node_histories(series: SeriesTable, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
-    """One row per node with `history`, its summed sales on each day; null counts as 0.
+    """One row per node with `history`, its summed sales on each day. Read it through `units`.
 
     Whole histories are added as vectors, inside each task first, so a node costs one vector of
     memory however many series it has. Series are their own nodes and need no shuffle at all.
     """
-    filled = series.derive(history=zero_filled("history", len(series.days))).frame
-    vectors = filled.withColumn("history", array_to_vector(F.col("history")))
-
-    sums = []
+    vectors = series.frame.withColumn(
+        "history", array_to_vector(F.expr(zero_filled("history", len(series.days))))
+    )
+    members = []
     if upper := [level for level in levels if level in UPPER_LEVELS]:
-        sums.append(with_nodes(_add_up(vectors, UPPER_KEYS), upper))
+        members.append(with_nodes(_add_up(vectors, UPPER_KEYS), upper))
     if items := [level for level in levels if level not in (*UPPER_LEVELS, SERIES_LEVEL)]:
-        sums.append(with_nodes(vectors, items))
+        members.append(with_nodes(vectors, items))
 
     nodes = []
-    if sums:
-        members = union_all(part.selectExpr(*NODE, "history") for part in sums)
-        summed = _add_up(members, NODE).withColumn("history", vector_to_array(F.col("history")))
-        # Spark derives a vector sum from a running mean, which leaves rounding noise on integers.
-        exact = "transform(history, x -> rint(x))" if series.has_whole_units else "history"
-        nodes.append(derive(summed, {"history": exact}))
+    if members:
+        summed = _add_up(union_all(part.selectExpr(*NODE, "history") for part in members), NODE)
+        nodes.append(summed.withColumn("history", vector_to_array(F.col("history"))))
     if SERIES_LEVEL in levels:
-        nodes.append(with_nodes(filled, [SERIES_LEVEL]).selectExpr(*NODE, "history"))
+        padded = f"concat(history, array_repeat(0D, {len(series.days)} - size(history)))"
+        nodes.append(with_nodes(series.frame, [SERIES_LEVEL]).selectExpr(*NODE, f"{padded} AS history"))
     return union_all(nodes)
 
 
+def units(value: str, series: SeriesTable) -> str:
+    """SQL for an element of a node's history, with 0 for null and with whole units exact.
+
+    Spark derives a vector sum from a running mean, which leaves rounding noise on integers.
+    """
+    return f"bigint(rint(coalesce({value}, 0D)))" if series.has_whole_units else f"coalesce({value}, 0D)"
+
+
 def node_daily_sales(series: SeriesTable, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
-    """One row per node and day `d` with its summed `sales`."""
-    days = node_histories(series, levels).selectExpr(
-        *NODE, "posexplode_outer(history) AS (day_no, sales)"
-    )
-    sales = "bigint(sales)" if series.has_whole_units else "sales"
-    return days.selectExpr(*NODE, f"day_no + {series.days.first} AS d", f"{sales} AS sales")
+    """One row per node and day `d` with its summed `sales`, where null counts as 0."""
+    days = node_histories(series, levels).selectExpr(*NODE, "posexplode_outer(history) AS (day_no, sales)")
+    return days.selectExpr(*NODE, f"day_no + {series.days.first} AS d", f"{units('sales', series)} AS sales")

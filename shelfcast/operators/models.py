@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from types import SimpleNamespace
 from typing import Protocol
 
 import pyarrow as pa
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.arrays import array_of
 from shelfcast.functions.scalars import is_one_of, quoted
-from shelfcast.kernels.trees import link_trees, sum_of_leaves
-from shelfcast.operators.frames import join_by_store, summarize
+from shelfcast.kernels.trees import link_trees, predict_rows, predict_with_feedback
+from shelfcast.operators.frames import derive, join_by_store, summarize
+from shelfcast.operators.rolling import LaggedMean
 from shelfcast.runtime import materialize
+from shelfcast.timeline import WEEK, Days
 
 MAX_BROADCAST_NODES = 2_000_000
 ROWS_PER_SHARD = 200_000
 
+Kernel = Callable[[SimpleNamespace, pa.RecordBatch], pa.RecordBatch]
+
 log = logging.getLogger(__name__)
 
 
@@ -94,31 +101,56 @@ class StoreTrees:
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
-        keep, features, linked = list(keep), self.features, self._linked
-        inputs = f"CAST({array_of(f'double({quoted(name)})' for name in features)} AS array<double>)"
-        narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), f"{inputs} AS inputs")
-        schema = rows.selectExpr(*keep, "double(NULL) AS predictions").schema
+        narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), f"{self._inputs} AS inputs")
+        result = rows.selectExpr(*keep, "double(NULL) AS predictions").schema
+        return self._apply(predict_rows, narrow, result, ROWS_PER_SHARD)
+
+    def predict_weeks(self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]) -> DataFrame:
+        """Predict `horizon` week by week, recomputing `means` from earlier sales and predictions.
+
+        Series do not depend on each other, so each is gathered into one row, of as many days as
+        `rows` has for it, and all its weeks are predicted in one visit to Python.
+        """
+        day = f"named_struct('d', d, 'sales', sales, 'inputs', if({horizon.covers()}, {self._inputs}, NULL))"
+        entries = derive(rows, dict.fromkeys(means, "NULL")).selectExpr("id", "store_id", f"{day} AS day")
+        series = summarize(entries, ["id", "store_id"], {"days": "collect_list(day)"})
+        recomputed = {
+            position: (means[name].lags, means[name].min_values)
+            for position, name in enumerate(self.features)
+            if name in means
+        }
+        weeks = range(horizon.first, horizon.last + 1, WEEK)
+        kernel = partial(predict_with_feedback, weeks=weeks, means=recomputed)
+        result = rows.selectExpr("id", "d", "store_id", "sales", "double(NULL) AS predictions").schema
+        return self._apply(kernel, series, result, ROWS_PER_SHARD // len(horizon))
+
+    @property
+    def _inputs(self) -> str:
+        values = array_of(f"double({quoted(name)})" for name in self.features)
+        return f"CAST({values} AS array<double>)"
 
-        def scored(batch: pa.RecordBatch | pa.Table, trees: object) -> pa.RecordBatch | pa.Table:
-            predictions = sum_of_leaves(trees, batch["store_id"], batch["inputs"])
-            return batch.select(keep).append_column("predictions", predictions)
+    def _apply(self, kernel: Kernel, rows: DataFrame, result: StructType, rows_per_shard: int) -> DataFrame:
+        """Call `kernel` on batches of `rows` together with the trees of their stores."""
+        features, linked = self.features, self._linked
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (scored(batch, linked.value) for batch in batches)
+            return (kernel(linked.value, batch).select(result.names) for batch in batches)
 
         def score_shard(shard: pa.Table, nodes: pa.Table) -> pa.Table:
-            return scored(shard, link_trees(nodes, features))
+            trees = link_trees(nodes, features)
+            scored = [kernel(trees, batch) for batch in shard.to_batches()]
+            return pa.Table.from_batches(scored).select(result.names)
 
         if linked is not None:
-            return narrow.mapInArrow(score_in_place, schema)
-        sharded, copies = self._shard(narrow)
+            return rows.mapInArrow(score_in_place, result)
+        sharded, copies = self._shard(rows, rows_per_shard)
         shards = sharded.groupBy("store_id", "shard").cogroup(copies.groupBy("store_id", "shard"))
-        return shards.applyInArrow(score_shard, schema)
+        return shards.applyInArrow(score_shard, result)
 
-    def _shard(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Cut each store into shards of about `ROWS_PER_SHARD` rows, each with a copy of its nodes."""
+    def _shard(self, rows: DataFrame, rows_per_shard: int) -> tuple[DataFrame, DataFrame]:
+        """Cut each store into shards of about `rows_per_shard`, each with a copy of its nodes."""
         rows = materialize(rows)
-        counts = summarize(rows, ["store_id"], {"n_shards": f"ceil(count(*) / {ROWS_PER_SHARD})"})
+        counts = summarize(rows, ["store_id"], {"n_shards": f"ceil(count(*) / {rows_per_shard})"})
         one_shard = "pmod(xxhash64(*), n_shards) AS shard"
         every_shard = "explode(sequence(0, n_shards - 1)) AS shard"
         return (

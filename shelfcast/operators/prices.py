@@ -82,7 +82,7 @@ def _department_prices(priced: DataFrame, n_weeks: int) -> DataFrame:
         return vector_to_array(Summarizer.sum(vectors))
 
     sums = priced.where("prices IS NOT NULL").groupBy(*DEPARTMENT).agg(
-        weekly_sum("x").alias("totals"), weekly_sum("x IS NOT NULL").alias("counts")
+        weekly_sum("x").alias("totals"), weekly_sum("int(x IS NOT NULL)").alias("counts")
     )
     means = "zip_with(totals, counts, (total, n) -> try_divide(total, n)) AS department_prices"
     return sums.selectExpr(*DEPARTMENT, means)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arrays import array_of
+from shelfcast.functions.scalars import quoted, text
 from shelfcast.operators.frames import derive, summarize
-from shelfcast.operators.models import Model
+from shelfcast.operators.models import Model, StoreTrees
 from shelfcast.operators.rolling import RECENT_MEANS, RECENT_REACH
 from shelfcast.runtime import materialize
 from shelfcast.timeline import HORIZON, VALIDATION, WEEK, Days
@@ -21,10 +22,6 @@ def days_needed(start: int, n_weeks: int = WEEKS_PER_HORIZON) -> Days:
     return Days(start - RECENT_REACH, start + WEEK * n_weeks - 1)
 
 
-def _by_day(value: str, days: Days) -> str:
-    return array_of(f"max({value}) FILTER (WHERE d = {day})" for day in days)
-
-
 def forecast_by_week(
     features: DataFrame,
     model: Model,
@@ -35,27 +32,41 @@ def forecast_by_week(
 
     The model never sees sales from `start` on. Before each week the recent means are computed
     anew from earlier sales and earlier predictions; other features keep their stored values.
-    Each series carries what it knows so far in one short array, so all series advance together
-    and every week adds a single small shuffle to the plan.
 
     Beyond one horizon the long means would read sales from inside the forecast, so a longer
-    forecast needs features that were built with those sales hidden.
+    forecast fails unless its features were built with those sales hidden.
     """
     horizon = Days.starting(start, WEEK * n_weeks)
-    context = Days.before(start, RECENT_REACH)
-    fixed = [name for name in model.features if name not in (*RECENT_MEANS, *_SERIES, "d")]
+    sales = "double(sales)"
+    if len(horizon) > HORIZON:
+        leak = text(f"Hide sales from day {start} on to forecast more than {HORIZON} days")
+        sales = f"if(d >= {start} AND sales IS NOT NULL, raise_error({leak}), {sales})"
+    fixed = [quoted(name) for name in model.features if name not in (*RECENT_MEANS, *_SERIES, "d")]
     needed = features.where(days_needed(start, n_weeks).covers())
-    rows = materialize(needed.selectExpr(*_SERIES, "d", "sales", *fixed))
-    if len(horizon) > HORIZON and not rows.where(f"d >= {start} AND sales IS NOT NULL").isEmpty():
-        raise ValueError(f"Hide sales from day {start} on to forecast more than {HORIZON} days")
+    rows = needed.selectExpr(*_SERIES, "d", f"{sales} AS sales", *fixed)
+    if isinstance(model, StoreTrees):
+        return model.predict_weeks(rows, horizon, RECENT_MEANS)
+    return _predict_weeks(materialize(rows), model, horizon)
+
 
+def _by_day(value: str, days: Days) -> str:
+    return array_of(f"max(if(d = {day}, {value}, NULL))" for day in days)
+
+
+def _predict_weeks(rows: DataFrame, model: Model, horizon: Days) -> DataFrame:
+    """The weekly loop for any model, as a chain of DataFrame steps.
+
+    Each series carries what it knows so far in one short array, so all series advance together
+    and every week adds a single small shuffle to the plan.
+    """
+    context = Days.before(horizon.first, RECENT_REACH)
+    past = {"past": f"slice(known, d - {context.last}, {len(context)})"}
     means = {name: mean.sql("past", len(context)) for name, mean in RECENT_MEANS.items()}
-    series = summarize(rows, _SERIES, {"known": _by_day("double(sales)", context)})
-    for week in (Days.starting(first, WEEK) for first in range(start, horizon.last, WEEK)):
+    series = summarize(rows, _SERIES, {"known": _by_day("sales", context)})
+    for week in (Days.starting(first, WEEK) for first in range(horizon.first, horizon.last, WEEK)):
         stored = rows.where(week.covers()).drop("sales")
         days = series.join(stored.hint("merge"), list(_SERIES), "left")
-        inputs = derive(derive(days, {"past": f"slice(known, d - {context.last}, {len(context)})"}), means)
-        scored = model.predict(inputs, keep=[*_SERIES, "d", "known"])
+        scored = model.predict(derive(derive(days, past), means), keep=[*_SERIES, "d", "known"])
         extended = f"concat(first(known), {_by_day('predictions', week)})"
         series = summarize(scored, _SERIES, {"known": extended})
 

@@ -7,13 +7,15 @@ prices and predictions count as 0.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import first_offset
 from shelfcast.functions.scalars import named
+from shelfcast.kernels.windows import step_sizes
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.forecasts import for_each_forecaster, pack_forecast
 from shelfcast.operators.frames import derive, summarize
@@ -40,32 +42,34 @@ RMSSE = "CASE WHEN scale > 0 THEN sqrt(mse / scale) WHEN scale = 0 AND mse > 0 T
 CONTRIBUTION = "if(weight = 0, 0D, weight * coalesce(rmsse, 1D))"
 
 
-def with_scale(histories: DataFrame, training: Days) -> DataFrame:
-    """Add `first_day`, `n_steps` and `scale` to nodes whose `history` begins with `training`.
+def scaled_histories(series: SeriesTable, cutoff: int, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
+    """The rows of `node_histories` with `first_day`, `n_steps` and `scale` before day `cutoff`.
 
     The scale is the mean squared change from one day to the next, from the first day that is
     not 0 on. It is null when there is no such step.
     """
-    start = first_offset(f"slice(history, 1, {len(training)})", "x != 0")
-    squared_steps = f"""aggregate(
-        sequence(start, {len(training) - 2}), 0D,
-        (total, i) -> total + pow(history[i + 1] - history[i], 2))"""
-    n_steps = f"({len(training) - 1} - start)"
-    found = {
-        "first_day": f"start + {training.first}",
-        "n_steps": n_steps,
-        "scale": f"if({n_steps} > 0, {squared_steps} / {n_steps}, NULL)",
-    }
-    return derive(derive(histories, {"start": start}), found).drop("start")
+    training, whole_units = Days(series.days.first, cutoff - 1), series.has_whole_units
+    width = len(training)
+
+    @F.arrow_udf("start int, squared_steps double")
+    def movement(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for histories in batches:
+            yield from step_sizes(histories, width, whole_units)
+
+    return node_histories(series, levels).withColumn("moves", movement("history")).selectExpr(
+        *NODE,
+        "history",
+        f"moves.start + {training.first} AS first_day",
+        f"{width - 1} - moves.start AS n_steps",
+        "try_divide(moves.squared_steps, n_steps) AS scale",
+    )
 
 
 def node_scales(
     series: SeriesTable, cutoff: int = VALIDATION.first, levels: Collection[int] = ALL_LEVELS
 ) -> DataFrame:
     """The error scale of every node, from its summed sales before day `cutoff`."""
-    training = Days(series.days.first, cutoff - 1)
-    covering = series if training.last <= series.days.last else series.during(training)
-    return with_scale(node_histories(covering, levels), training).drop("history")
+    return scaled_histories(series, cutoff, levels).drop("history")
 
 
 def node_weights(

@@ -1,18 +1,21 @@
 """Tree scoring and the week-by-week forecast."""
 
+from types import SimpleNamespace
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
-from shelfcast.kernels.trees import link_trees, sum_of_leaves
+from shelfcast.kernels.trees import link_trees, predict_rows
 from shelfcast.operators import models
 from shelfcast.operators.features import feature_rows
 from shelfcast.operators.models import ExpressionModel, StoreTrees, stores_of
-from shelfcast.operators.recursion import forecast_by_week
+from shelfcast.operators.recursion import days_needed, forecast_by_week
 from shelfcast.operators.training import TreeNode
-from shelfcast.plans.forecasting import long_horizon_forecast, recursive_forecast
-from shelfcast.plans.forecasting_sql import LONG_FORECAST_SQL, TREE_PREDICTIONS_SQL
+from shelfcast.plans.forecasting import long_horizon_forecast, modelled_features, recursive_forecast
+from shelfcast.plans.forecasting_sql import LONG_FORECAST_SQL, RECURSIVE_FORECAST_SQL, TREE_PREDICTIONS_SQL
 from shelfcast.sources.model_store import node_table
 from shelfcast.sources.tables import RetailTables
 from tests.awkward_chain import STORE_WITHOUT_TREES, write_awkward_chain
@@ -60,8 +63,8 @@ def test_tree_kernel_equals_walking_each_tree(forests, rows):
     nodes = {store: sum(map(nodes_of, trees, range(3)), []) for store, trees in forests.items()}
     stores = pa.array([store for store, _ in rows], pa.string())
     inputs = pa.array([values for _, values in rows], pa.list_(pa.float64()))
-    found = sum_of_leaves(link_trees(arrow_nodes(nodes), FEATURES), stores, inputs)
-    assert found.to_pylist() == [
+    batch = pa.record_batch({"store_id": stores, "inputs": inputs})
+    assert predict_rows(link_trees(arrow_nodes(nodes), FEATURES), batch)["predictions"].to_pylist() == [
         sum(walk(tree, values) for tree in forests[store]) if store in forests else None
         for store, values in rows
     ]
@@ -85,12 +88,22 @@ def test_models_too_large_to_broadcast_give_the_same_predictions(spark, awkward_
     monkeypatch.setattr(models, "ROWS_PER_SHARD", 500)
     tables = RetailTables(spark, awkward_dir)
     trees = StoreTrees(tables.tree_nodes, stores_of(tables.products), max_broadcast_nodes=0)
-    scored = trees.predict(feature_rows(*tables.inputs), keep=["id", "d", "store_id"])
+    features = feature_rows(*tables.inputs)
+    scored = trees.predict(features, keep=["id", "d", "store_id"])
+    forecast = forecast_by_week(features.where(trees.has_model), trees).drop("sales")
+    assert_same_rows(forecast, run_sql(awkward_dir, RECURSIVE_FORECAST_SQL))
     assert_same_rows(scored.where("predictions IS NOT NULL"), run_sql(awkward_dir, TREE_PREDICTIONS_SQL))
     assert trees.stores_without_model == [STORE_WITHOUT_TREES]
     assert STORE_WITHOUT_TREES in caplog.text
 
 
+def test_trees_forecast_the_same_through_the_loop_for_any_model(spark, awkward_dir):
+    features, trees = modelled_features(RetailTables(spark, awkward_dir), days_needed(1914))
+    opaque = SimpleNamespace(features=trees.features, predict=trees.predict)
+    forecast = forecast_by_week(features, opaque).drop("sales")
+    assert_same_rows(forecast, run_sql(awkward_dir, RECURSIVE_FORECAST_SQL))
+
+
 def test_each_week_is_fed_predictions_and_not_actual_sales(spark):
     rows = series_of(spark, A=range(1, 401)).daily()
     forecast = keyed(forecast_by_week(rows, LAGGED_MEAN, start=101), "d", "predictions")
@@ -107,8 +120,9 @@ def test_a_series_keeps_its_forecast_when_some_weeks_have_no_rows(spark):
 
 
 def test_a_long_forecast_refuses_features_that_saw_its_sales(spark):
-    with pytest.raises(ValueError, match="Hide sales from day 101"):
-        forecast_by_week(series_of(spark, A=range(1, 401)).daily(), LAGGED_MEAN, start=101, n_weeks=5)
+    rows = series_of(spark, A=range(1, 401)).daily()
+    with pytest.raises(PySparkException, match="Hide sales from day 101"):
+        forecast_by_week(rows, LAGGED_MEAN, start=101, n_weeks=5).collect()
 
 
 def test_sales_inside_the_horizon_change_no_prediction(spark, awkward_dir, tmp_path):

@@ -85,5 +85,7 @@ def test_the_worst_nodes_are_thinned_out_in_every_task(spark, awkward_dir, large
     [scoring.score_forecast, scoring.forecaster_leaderboard, quality.validate_forecast],
     ids=lambda job: job.__name__,
 )
-def test_scoring_needs_no_cross_join_and_no_python(spark, awkward_dir, large_data, job):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan_of(job(spark, awkward_dir)))
+def test_scoring_needs_no_cross_join_and_hands_no_group_to_python(spark, awkward_dir, large_data, job):
+    plan = plan_of(job(spark, awkward_dir))
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|InArrow|InPandas", plan)
+    assert set(re.findall(r"ArrowEvalPython \[(\w+)", plan)) <= {"movement"}
