@@ -55,9 +55,7 @@ class RetailTables:
         """The stored size of the table `name`."""
         return files.size_in_bytes(self.spark, self.path(name))
 
-    def _typed(
-        self, name: str, columns: Mapping[str, str], spread_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def typed(self, name: str, columns: Mapping[str, str], spread_by: Sequence[str] = ()) -> DataFrame:
         """Read a table. A small one has few file splits, so it is spread by its next grouping key.
 
         A large table is left as it lies, so that hot keys are aggregated before any shuffle.
@@ -94,7 +92,7 @@ class RetailTables:
     @shared_property
     def prices(self) -> DataFrame:
         """Shelf prices by store, item and week."""
-        return self._typed(PRICES, schemas.PRICES, spread_by=PRICE_KEY)
+        return self.typed(PRICES, schemas.PRICES, spread_by=PRICE_KEY)
 
     @shared_property
     def inputs(self) -> Inputs:
@@ -105,7 +103,7 @@ class RetailTables:
     @shared_property
     def forecasts(self) -> DataFrame:
         """Daily forecasts made elsewhere, by forecaster."""
-        return self._typed(FORECASTS, schemas.FORECASTS, spread_by=["id"])
+        return self.typed(FORECASTS, schemas.FORECASTS, spread_by=["id"])
 
     def forecast_of(self, forecaster: str) -> DataFrame:
         """`id`, `d` and `predictions` of one forecaster."""
@@ -114,12 +112,12 @@ class RetailTables:
     @shared_property
     def submission_lines(self) -> DataFrame:
         """The lines of per-store forecast files, each with the name of its file."""
-        return self._typed(SUBMISSION_LINES, schemas.SUBMISSION_LINES)
+        return self.typed(SUBMISSION_LINES, schemas.SUBMISSION_LINES)
 
     @shared_property
     def tree_nodes(self) -> DataFrame:
         """The saved boosted trees of every store, one row per node."""
-        return self._typed(TREES, schemas.TREES)
+        return self.typed(TREES, schemas.TREES)
 
     @shared_property
     def trees(self) -> StoreTrees:
@@ -129,4 +127,4 @@ class RetailTables:
     @shared_property
     def feed(self) -> DataFrame:
         """Daily unit reports and recounts sent by the stores."""
-        return self._typed(FEED, schemas.FEED)
+        return self.typed(FEED, schemas.FEED)

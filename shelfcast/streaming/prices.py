@@ -9,6 +9,7 @@ from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.frames import summarize
 from shelfcast.operators.prices import PRICE_KEY
 from shelfcast.runtime import work_folder
+from shelfcast.sources import schemas
 from shelfcast.sources.stored import PartitionedTable
 from shelfcast.sources.tables import PRICES, RetailTables
 from shelfcast.streaming.runner import catch_up, replay
@@ -31,14 +32,14 @@ class PriceChanges:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch, reading from the log only the weeks next to those that it holds."""
+        in_calendar = batch.where(self._calendar.in_weeks_of(self._calendar.days))
         arrived = (
-            batch.where(self._calendar.in_weeks_of(self._calendar.days))
-            .where(f"{nan_to_null('sell_price')} IS NOT NULL")
+            in_calendar.where(f"{nan_to_null('sell_price')} IS NOT NULL")
             .selectExpr(*PRICE_KEY, f"{self._calendar.week_no} AS week_no", "sell_price AS price")
             .selectExpr("*", f"{batch_id}L AS batch_id", f"week_no div {WEEKS_PER_PARTITION} AS period")
         )
         self._log.append(arrived)
-        weeks = arrived.selectExpr("week_no").distinct().collect()
+        weeks = in_calendar.selectExpr("wm_yr_wk").distinct().selectExpr(self._calendar.week_no).collect()
         nearby = sorted({week + step for (week,) in weeks for step in (-1, 0, 1)})
         periods = sorted({week // WEEKS_PER_PARTITION for week in nearby})
         logged = self._log.read().where(f"{is_one_of('period', periods)} AND {is_one_of('week_no', nearby)}")
@@ -68,6 +69,7 @@ def stream_price_changes(spark: SparkSession, data_dir: str, *, work_dir: str |
     """Detect week-to-week price changes as price rows arrive, in any order."""
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/price_stream"
     changes = PriceChanges(tables.calendar, folder)
-    stream = replay(tables.prices, tables.size_in_bytes(PRICES), "wm_yr_wk", f"{folder}/arrivals")
+    archive = tables.typed(PRICES, schemas.PRICES)
+    stream = replay(archive, tables.size_in_bytes(PRICES), "wm_yr_wk", f"{folder}/arrivals")
     catch_up(stream, changes, f"{folder}/checkpoint")
     return changes.table.read().drop("batch_id")
