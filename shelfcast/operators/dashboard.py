@@ -16,12 +16,14 @@ from shelfcast.operators.hierarchy import (
     LEVELS,
     NODE,
     node_daily_sales,
+    node_histories,
     rollup,
     units,
     with_nodes,
 )
-from shelfcast.operators.scoring import RMSSE, join_nodes, scaled_histories
+from shelfcast.operators.scoring import RMSSE, history_scales, join_nodes
 from shelfcast.operators.series import SeriesTable
+from shelfcast.runtime import materialize
 from shelfcast.timeline import VALIDATION, Days
 
 SHOWN_HISTORY_DAYS = 84
@@ -72,9 +74,10 @@ def curves(
 
     def sales(span: Days) -> str:
         stretch = f"slice(history, {span.first - training.first + 1}, {len(span)})"
-        return f"transform({stretch}, x -> double({units('x', series)}))"
+        return f"transform({stretch}, x -> {units('x', series)})"
 
-    nodes = join_nodes(scaled_histories(series, days.first, levels), shown)
+    nodes = materialize(join_nodes(node_histories(series, levels), shown))
+    nodes = join_nodes(nodes, history_scales(nodes, series, days.first))
     errors = f"zip_with({sales(days)}, predicted, (actual, expected) -> actual - expected)"
     nodes = derive(nodes, {"mse": f"{array_sum(errors, 'x * x')} / {len(days)}"})
     kinds = [

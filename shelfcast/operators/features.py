@@ -13,7 +13,7 @@ from shelfcast.operators.encodings import (
 )
 from shelfcast.operators.frames import derive, end_step
 from shelfcast.operators.prices import PRICE_FEATURES, price_profiles
-from shelfcast.operators.rolling import MEAN_NAMES, all_means, daily_means
+from shelfcast.operators.rolling import LONGEST_REACH, MEAN_NAMES, all_means, daily_means
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
 from shelfcast.runtime import concurrently
 from shelfcast.timeline import ALL_DAYS, FIRST_YEAR, VALIDATION, Days
@@ -85,7 +85,7 @@ def feature_rows(
             lambda: price_profiles(series, calendar, prices),
         ],
     )
-    profiled = series.join(encodings, priced)
+    profiled = series.during(Days(days.first - LONGEST_REACH, days.last)).join(encodings, priced)
     if by_store:
         profiled = profiled.clustered_by("store_id")
     rows = _daily_sales_features(series, profiled, calendar, days, first_year)

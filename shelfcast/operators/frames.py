@@ -98,8 +98,8 @@ def join_summary(
     """
     if summary_bytes <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(summary), list(keys), "left")
-    scalars = ", ".join(quoted(name) for name, kind in rows.dtypes if "<" not in kind)
-    salted = rows.selectExpr("*", f"int(pmod(xxhash64({scalars}), {_SALTS})) AS salt")
+    exact = ", ".join(quoted(name) for name, kind in rows.dtypes if kind in ("string", "int", "bigint"))
+    salted = rows.selectExpr("*", f"int(pmod(xxhash64({exact}), {_SALTS})) AS salt")
     replicas = summary.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
     return salted.join(replicas.hint("merge"), [*keys, "salt"], "left").drop("salt")
 

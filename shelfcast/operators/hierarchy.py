@@ -99,10 +99,11 @@ def units(value: str, series: SeriesTable) -> str:
 
     Spark derives a vector sum from a running mean, which leaves rounding noise on integers.
     """
-    return f"bigint(rint(coalesce({value}, 0D)))" if series.has_whole_units else f"coalesce({value}, 0D)"
+    return f"rint(coalesce({value}, 0D))" if series.has_whole_units else f"coalesce({value}, 0D)"
 
 
 def node_daily_sales(series: SeriesTable, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
     """One row per node and day `d` with its summed `sales`, where null counts as 0."""
     days = node_histories(series, levels).selectExpr(*NODE, "posexplode_outer(history) AS (day_no, sales)")
-    return days.selectExpr(*NODE, f"day_no + {series.days.first} AS d", f"{units('sales', series)} AS sales")
+    sales = f"CAST({units('sales', series)} AS {'bigint' if series.has_whole_units else 'double'})"
+    return days.selectExpr(*NODE, f"day_no + {series.days.first} AS d", f"{sales} AS sales")

@@ -79,7 +79,7 @@ RECENT_MEANS = {
 RECENT_REACH = max(mean.lags[-1] for mean in RECENT_MEANS.values())
 
 
-def long_means(horizon: int = HORIZON) -> Means:
+def long_means(horizon: int = HORIZON) -> dict[str, LaggedMean]:
     """The means that end `horizon` days back and are thus known for a whole forecast."""
     return {
         f"rolling_mean_{horizon}_{length}": LaggedMean(range(horizon, horizon + length), 28)
@@ -98,6 +98,7 @@ def all_means(calendar: Calendar) -> Means:
 
 
 MEAN_NAMES = (*RECENT_MEANS, *long_means(), MONTHDAY_MEAN)
+LONGEST_REACH = max(mean.lags[-1] for mean in long_means().values())
 
 
 def daily_means(

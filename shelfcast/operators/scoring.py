@@ -7,15 +7,12 @@ prices and predictions count as 0.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfcast.functions.scalars import named
-from shelfcast.kernels.windows import step_sizes
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.forecasts import for_each_forecaster, pack_forecast
 from shelfcast.operators.frames import derive, summarize
@@ -26,6 +23,7 @@ from shelfcast.operators.hierarchy import (
     SERIES_LEVEL,
     node_histories,
     rollup,
+    units,
 )
 from shelfcast.operators.prices import priced_days
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
@@ -42,26 +40,31 @@ RMSSE = "CASE WHEN scale > 0 THEN sqrt(mse / scale) WHEN scale = 0 AND mse > 0 T
 CONTRIBUTION = "if(weight = 0, 0D, weight * coalesce(rmsse, 1D))"
 
 
-def scaled_histories(series: SeriesTable, cutoff: int, levels: Collection[int] = ALL_LEVELS) -> DataFrame:
-    """The rows of `node_histories` with `first_day`, `n_steps` and `scale` before day `cutoff`.
+def history_scales(histories: DataFrame, series: SeriesTable, cutoff: int) -> DataFrame:
+    """`first_day`, `n_steps` and `scale` before day `cutoff`, for node histories of `series`.
 
     The scale is the mean squared change from one day to the next, from the first day that is
-    not 0 on. It is null when there is no such step.
+    not 0 on; it is null when there is no such step. Only days with a change are aggregated. The
+    earliest of them is the step up from the leading zeros, which is left out again.
     """
-    training, whole_units = Days(series.days.first, cutoff - 1), series.has_whole_units
-    width = len(training)
-
-    @F.arrow_udf("start int, squared_steps double")
-    def movement(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for histories in batches:
-            yield from step_sizes(histories, width, whole_units)
-
-    return node_histories(series, levels).withColumn("moves", movement("history")).selectExpr(
+    n_days = len(Days(series.days.first, cutoff - 1))
+    step = f"{units('sales', series)} - {units('get(shifted, day_no)', series)}"
+    changes = (
+        histories.selectExpr(*NODE, "history", "concat(array(0D), history) AS shifted")
+        .selectExpr("*", f"posexplode(slice(history, 1, {n_days})) AS (day_no, sales)")
+        .selectExpr(*NODE, "day_no", f"{step} AS step")
+        .where("step != 0 OR day_no = 0")
+    )
+    changed = "if(step != 0, day_no, NULL)"
+    moves = {
+        "start": f"coalesce(min({changed}), 0)",
+        "squares": f"sum(step * step) - coalesce(min_by(step * step, {changed}), 0)",
+    }
+    return summarize(changes, NODE, moves).selectExpr(
         *NODE,
-        "history",
-        f"moves.start + {training.first} AS first_day",
-        f"{width - 1} - moves.start AS n_steps",
-        "try_divide(moves.squared_steps, n_steps) AS scale",
+        f"start + {series.days.first} AS first_day",
+        f"{n_days - 1} - start AS n_steps",
+        "try_divide(squares, n_steps) AS scale",
     )
 
 
@@ -69,7 +72,7 @@ def node_scales(
     series: SeriesTable, cutoff: int = VALIDATION.first, levels: Collection[int] = ALL_LEVELS
 ) -> DataFrame:
     """The error scale of every node, from its summed sales before day `cutoff`."""
-    return scaled_histories(series, cutoff, levels).drop("history")
+    return history_scales(node_histories(series, levels), series, cutoff)
 
 
 def node_weights(

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.scalars import nan_to_null, quoted
-from shelfcast.operators.calendar import FLAG_PREFIX
+from shelfcast.operators.calendar import FLAG_PREFIX, MAX_CALENDAR_DAYS
 from shelfcast.operators.frames import derive
 from shelfcast.operators.series import ID_COLUMNS, day_columns
 from shelfcast.runtime import concurrently
@@ -24,6 +24,7 @@ CSV_FORMAT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "maxColumns": len(ID_COLUMNS) + MAX_CALENDAR_DAYS,
 }
 # Fail on a file whose header differs from the schema, and on a line that does not fit it.
 STRICT_CSV = {**CSV_FORMAT, "enforceSchema": False, "mode": "FAILFAST"}

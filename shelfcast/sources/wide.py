@@ -16,8 +16,8 @@ from shelfcast.timeline import Days
 # Compressed sales per task: some five thousand series, which fan out into ten million days.
 BYTES_PER_TASK = 8 << 20
 MAX_TASKS = 100_000
-# Tables below this size are read in bands of columns; larger ones have file splits enough.
-MAX_BANDED_BYTES = 1 << 30
+# From this size on, file splits alone keep the cores busy and the table is packed where it lies.
+AMPLE_BYTES_PER_CORE = 128 << 20
 DAYS_PER_BAND = 250
 
 
@@ -45,13 +45,15 @@ class WideSales:
     def series(self, days: Days | None = None) -> SeriesTable:
         """The series with their history over `days`, or over all days."""
         days = days or self.days
+        cores = self._spark.sparkContext.defaultParallelism
         wanted = math.ceil(self._n_bytes / BYTES_PER_TASK * len(days) / len(self.days))
-        partitions = max(min(wanted, MAX_TASKS), self._spark.sparkContext.defaultParallelism)
-        n_bands = math.ceil(len(days) / DAYS_PER_BAND) if self._n_bytes < MAX_BANDED_BYTES else 1
-        if n_bands == 1:
+        partitions = max(min(wanted, MAX_TASKS), cores)
+        if self._n_bytes >= AMPLE_BYTES_PER_CORE * cores:
+            packed = self._band(days)
+        elif len(days) <= DAYS_PER_BAND:
             packed = self._band(days).repartition(partitions, "id")
         else:
-            packed = self._join_bands(days, n_bands, partitions)
+            packed = self._join_bands(days, partitions)
         gaps = (day for day in days if day not in self.day_labels)
         return SeriesTable.from_histories(packed, days, partitions, gaps)
 
@@ -64,13 +66,13 @@ class WideSales:
         history = f"{history_of(columns, days)} AS history"
         return self._scan(columns).selectExpr(*ID_COLUMNS, history, *extra)
 
-    def _join_bands(self, days: Days, n_bands: int, partitions: int) -> DataFrame:
+    def _join_bands(self, days: Days, partitions: int) -> DataFrame:
         """Read bands of columns side by side and put each history together after the shuffle.
 
         A table with few file splits would leave most cores idle while a few decode thousands of
         columns. Bands also share one small piece of generated code, which the JVM compiles early.
         """
-        width = math.ceil(len(days) / n_bands)
+        width = math.ceil(len(days) / math.ceil(len(days) / DAYS_PER_BAND))
         origin = "xxhash64(_metadata.file_path, _metadata.row_index) AS origin"
         bands = union_all(
             self._band(Days(first, min(first + width - 1, days.last)), f"{first} AS first_day", origin)
