@@ -138,8 +138,8 @@ class StoreTrees:
 
         def score_shard(shard: pa.Table, nodes: pa.Table) -> pa.Table:
             trees = link_trees(nodes, features)
-            scored = [kernel(trees, batch) for batch in shard.to_batches()]
-            return pa.Table.from_batches(scored).select(result.names)
+            batches = shard.to_batches() or [pa.RecordBatch.from_pylist([], shard.schema)]
+            return pa.Table.from_batches(kernel(trees, batch) for batch in batches).select(result.names)
 
         if linked is not None:
             return rows.mapInArrow(score_in_place, result)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,7 +45,11 @@ _TREE_LINE = re.compile(
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """What a store's boosted trees see and how they are grown."""
+    """What the boosted trees of the stores see and how they are grown.
+
+    The defaults give a small model that trains quickly; training time grows with the number of
+    trees times their depth. `depth_by_store` overrides `max_depth` for the stores that it names.
+    """
 
     features: Sequence[str] = TREE_FEATURES
     n_trees: int = 6
@@ -53,6 +57,11 @@ class BoostingSettings:
     step_size: float = 0.25
     max_bins: int = 128
     min_rows_per_leaf: int = 40
+    depth_by_store: Mapping[str, int] = field(default_factory=dict)
+
+    def for_store(self, store: str) -> BoostingSettings:
+        """The settings of one store."""
+        return replace(self, max_depth=self.depth_by_store.get(store, self.max_depth), depth_by_store={})
 
 
 class TreeNode(NamedTuple):

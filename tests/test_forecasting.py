@@ -84,6 +84,13 @@ def test_models_without_trees_or_splits_still_score(spark, saved, expected):
     assert keyed(scored, "store_id", "predictions") == {"A": expected}
 
 
+def test_identical_rows_may_leave_shards_empty(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_SHARD", 1)
+    trees = StoreTrees(node_table(spark, {"A": nodes_of(2.0, 0)}), ["A"], max_broadcast_nodes=0)
+    scored = trees.predict(frame(spark, "store_id string", [("A",)] * 3), keep=[])
+    assert [row.predictions for row in scored.collect()] == [2, 2, 2]
+
+
 def test_models_too_large_to_broadcast_give_the_same_predictions(spark, awkward_dir, monkeypatch, caplog):
     monkeypatch.setattr(models, "ROWS_PER_SHARD", 500)
     tables = RetailTables(spark, awkward_dir)

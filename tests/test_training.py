@@ -20,7 +20,7 @@ from tests.awkward_chain import write_awkward_chain
 from tests.builders import data_files, inflate_validation_sales, keyed
 from tests.compare import assert_same_rows, connect, run_sql
 
-TINY = BoostingSettings(n_trees=1, max_depth=2)
+TINY = BoostingSettings(n_trees=1, max_depth=2, depth_by_store={"WI_1": 1})
 # In the awkward chain this store's series are all released inside the validation days.
 NEW_STORE = "TX_2"
 
@@ -101,6 +101,7 @@ def test_training_resumes_and_never_sees_validation_sales(spark, awkward_dir, tm
     predicted = train(awkward_dir, "first")
     assert finished and finished < data_files(tmp_path / "first")
     assert saved.describe("TX_1")["features"] == list(TINY.features)
+    assert saved.load(["WI_1"]).nodes.count() == 3
     n_train = ", count(if(d < 1914, sales, NULL)) OVER (PARTITION BY store_id) AS n_train"
     assert_same_rows(predicted.drop("predictions"), validation_rows(awkward_dir, n_train))
     assert all((row.predictions is None) == (row.store_id == NEW_STORE) for row in predicted.collect())
@@ -144,8 +145,8 @@ def test_tuning_chooses_the_best_depth_of_each_store(spark, sample_dir, tmp_path
     best = {row.store_id: row for row in worst_first}
     assert {row for row in rows if row.chosen} == set(best.values())
     assert sum(row.n_test * (row.rmse**2 - row.baseline_rmse**2) for row in best.values()) < 0
-    saved = keyed(spark.read.parquet(str(tmp_path / "chosen_settings")), "store_id", "max_depth")
-    assert saved == {store: row.max_depth for store, row in best.items()}
+    saved = BoostingSettings(**json.loads((tmp_path / "tuned_settings.json").read_text()))
+    assert saved.depth_by_store == {store: row.max_depth for store, row in best.items()}
 
 
 def test_feature_selection_keeps_the_group_that_carries_the_signal(spark, sample_dir, tmp_path):
