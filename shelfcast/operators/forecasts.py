@@ -28,7 +28,10 @@ def pack_forecast(
 
 
 def for_each_forecaster(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Repeat each row for every `forecaster` who has any row in `forecasts`."""
+    """Repeat each row for every `forecaster` who has any row in `forecasts`.
+
+    Forecasters are a few named teams or models, so their names fit in one array.
+    """
     names = forecasts.selectExpr("collect_set(forecaster)").scalar()
     return rows.withColumn("forecasters", names).selectExpr(
         "* EXCEPT (forecasters)", "explode(forecasters) AS forecaster"

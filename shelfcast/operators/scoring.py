@@ -132,12 +132,13 @@ def scaled_errors(errors: DataFrame, scales: DataFrame) -> DataFrame:
 
 
 def score_report(node_scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`wrmsse` for the labels `Level 1` to `Level 12`, and their plain mean as `Overall`."""
-    labelled = node_scores.selectExpr(
-        *by, "contribution", "explode(array('Overall', concat('Level ', level))) AS label"
-    )
-    score = f"sum(contribution) / if(label = 'Overall', {len(LEVELS)}, 1)"
-    return summarize(labelled, [*by, "label"], {"wrmsse": score})
+    """`wrmsse` as `Overall`, the plain mean of the levels, and then for `Level 1` to `Level 12`."""
+    lines = node_scores.selectExpr(*by, "contribution", "explode(array(0, level)) AS line")
+    scores = {
+        "label": "if(line = 0, 'Overall', concat('Level ', line))",
+        "wrmsse": f"sum(contribution) / if(line = 0, {len(LEVELS)}, 1)",
+    }
+    return summarize(lines, [*by, "line"], scores).orderBy(*by, "line").drop("line")
 
 
 @dataclass(frozen=True)

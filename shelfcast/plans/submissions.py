@@ -89,7 +89,7 @@ def build_submission(
         trees = StoreTrees(tree_nodes, stores_of(products))
         features = staged.load(days=days_needed(start)).where(trees.has_model)
         forecast = forecast_by_week(features, trees, start).selectExpr("id", "d", "predictions")
-        forecast.write.mode("overwrite").parquet(f"{work_dir}/forecast/{window}")
+        files.write_over(forecast, f"{work_dir}/forecast/{window}")
 
     def export() -> None:
         forecast = spark.read.parquet(*(f"{work_dir}/forecast/{window}" for window in WINDOWS))

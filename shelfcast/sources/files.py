@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -43,6 +43,13 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def write_over(rows: DataFrame, path: str, file_format: str = "parquet", **options: Any) -> None:
+    """Write `rows` to `path`. An earlier output there is replaced; anything else is refused."""
+    if foreign := [name for name in names_in(rows.sparkSession, path) if not name.startswith("part-")]:
+        raise FileExistsError(f"{path} is not the output of an earlier run: it holds {foreign[0]}")
+    rows.write.save(path, file_format, mode="overwrite", **options)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, source)

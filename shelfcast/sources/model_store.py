@@ -41,7 +41,7 @@ class ModelStore:
         if self.describe(store):
             files.write_text(self._spark, self._path(store, "model.json"), "")
         table = node_table(self._spark, {store: nodes}).coalesce(1)
-        table.write.mode("overwrite").parquet(self._path(store, "trees"))
+        files.write_over(table, self._path(store, "trees"))
         files.write_text(self._spark, self._path(store, "model.json"), json.dumps(description))
 
     def describe(self, store: str) -> dict[str, Any] | None:

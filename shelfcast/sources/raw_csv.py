@@ -64,7 +64,7 @@ def stage_sources(
     """
     reads = [partial(read_source, spark, table, f"{source_dir}/{file_names[table]}") for table in FILE_NAMES]
     writes = [
-        partial(rows.write.parquet, f"{table_dir}/{table}.parquet", mode="overwrite")
+        partial(files.write_over, rows, f"{table_dir}/{table}.parquet")
         for table, rows in zip(FILE_NAMES, concurrently(spark, reads))
     ]
     concurrently(spark, writes)
@@ -75,7 +75,6 @@ def export_sources(tables: RetailTables, source_dir: str) -> None:
     """Write sales, calendar and prices as the CSV sources that `stage_sources` reads."""
 
     def export(table: str) -> None:
-        writer = tables.raw(table).write.mode("overwrite").options(**CSV_FORMAT)
-        writer.csv(f"{source_dir}/{FILE_NAMES[table]}")
+        files.write_over(tables.raw(table), f"{source_dir}/{FILE_NAMES[table]}", "csv", **CSV_FORMAT)
 
     concurrently(tables.spark, [partial(export, table) for table in FILE_NAMES])

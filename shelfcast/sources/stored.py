@@ -15,7 +15,7 @@ from shelfcast.sources import files
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned Parquet table at `path`, and return its rows as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    files.write_over(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -89,7 +89,7 @@ class PartitionedTable:
         """Overwrite with no rows those of `partitions`, given by their values, that exist."""
         for values in partitions:
             if folder := self._folder_of(values):
-                self.read().drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+                files.write_over(self.read().drop(*self.partition_by).limit(0), folder)
 
     def _folder_of(self, values: Sequence[object]) -> str | None:
         folder = self.path

@@ -65,7 +65,7 @@ def merge_files(
     suits only submissions small enough to be handed over as one file.
     """
     lines = read_lines(spark, folder, horizon).drop("file_name")
-    (lines.repartition(1) if single_part else lines).write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+    files.write_over(lines.repartition(1) if single_part else lines, path, "csv", **CSV_FORMAT)
 
 
 def read_submission(spark: SparkSession, path: str, horizon: int = HORIZON) -> DataFrame:

@@ -35,7 +35,10 @@ _WEEK = f"{period_start(WEEK)} AS week"
 
 
 class LatestSales:
-    """A batch handler that keeps the winning reports in `table` and the invalid in `quarantine`."""
+    """A batch handler that keeps the winning reports in `table` and the invalid in `quarantine`.
+
+    The known series are read once, so the stream has to be restarted to learn of new ones.
+    """
 
     def __init__(self, products: DataFrame, folder: str) -> None:
         spark = products.sparkSession

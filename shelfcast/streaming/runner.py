@@ -51,10 +51,11 @@ def replay(table: DataFrame, n_bytes: int, time_column: str, folder: str) -> Dat
     The files are written once, so a query that resumes finds the ones that it has seen.
     """
     spark = table.sparkSession
-    if not files.exists(spark, f"{folder}/_SUCCESS"):
+    if not files.exists(spark, f"{folder}/_complete"):
         n_files = REPLAY_BATCHES * max(1, math.ceil(n_bytes / REPLAY_BATCHES / BYTES_PER_FILE))
         numbered = table.withColumn("position", F.monotonically_increasing_id())
         cut = numbered.repartitionByRange(n_files, time_column, "position").drop("position")
-        cut.write.mode("overwrite").parquet(folder)
+        files.write_over(cut, folder)
+        files.write_text(spark, f"{folder}/_complete", "")
     per_batch = files_per_batch(len(files.names_in(spark, folder)))
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(folder)

@@ -98,6 +98,13 @@ def test_merging_keeps_copies_skips_stray_files_and_replaces_the_result(spark, t
     assert len(data_files(final)) == 1
 
 
+def test_merging_never_replaces_files_that_are_not_its_own(spark, tmp_path):
+    (tmp_path / "one.csv").write_text(f"{HEADER}\n{LINE}\n")
+    for target in (tmp_path, tmp_path / "one.csv"):
+        with pytest.raises(FileExistsError, match="one.csv"):
+            merge_files(spark, str(tmp_path), str(target))
+
+
 def test_merging_fails_on_columns_in_another_order(spark, tmp_path):
     (tmp_path / "swapped.csv").write_text(f"{HEADER.replace('F1,F2', 'F2,F1')}\n{LINE}\n")
     with pytest.raises(Exception, match="header does not conform"):

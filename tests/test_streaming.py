@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the order of arrival, and across a restart."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -22,6 +24,7 @@ STREAMS = {
 def replay_shuffled(table, n_bytes, time_column, folder):
     """Deal rows out at random, so that copies and corrections land in any of the batches."""
     table.repartition(runner.REPLAY_BATCHES).write.mode("ignore").parquet(folder)
+    Path(folder, "_complete").touch()
     return runner.replay(table, n_bytes, time_column, folder)
 
 
