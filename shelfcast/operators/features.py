@@ -11,7 +11,7 @@ from shelfcast.operators.encodings import (
     encoding_profiles,
     encoding_values,
 )
-from shelfcast.operators.frames import derive, end_step
+from shelfcast.operators.frames import derive, end_step, pack_rows
 from shelfcast.operators.prices import PRICE_FEATURES, price_profiles
 from shelfcast.operators.rolling import LONGEST_REACH, MEAN_NAMES, all_means, daily_means
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
@@ -85,6 +85,19 @@ def feature_rows(
             lambda: price_profiles(series, calendar, prices),
         ],
     )
+    return expand_profiles(series, calendar, encodings, priced, days, first_year, by_store)
+
+
+def expand_profiles(
+    series: SeriesTable,
+    calendar: Calendar,
+    encodings: DataFrame,
+    priced: DataFrame,
+    days: Days,
+    first_year: int = FIRST_YEAR,
+    by_store: bool = False,
+) -> DataFrame:
+    """As `feature_rows`, from `encoding_profiles` and `price_profiles` that are at hand."""
     profiled = series.during(Days(days.first - LONGEST_REACH, days.last)).join(encodings, priced)
     if by_store:
         profiled = profiled.clustered_by("store_id")
@@ -95,8 +108,15 @@ def feature_rows(
 def join_feature_tables(
     sales_features: DataFrame, products: DataFrame, calendar: Calendar, price_features: DataFrame
 ) -> DataFrame:
-    """The rows of `feature_rows`, put together from tables that were staged earlier."""
-    described = sales_features.join(products.drop("store_id"), "id", "left")
-    dated = calendar.attach(described).selectExpr("*", f"{calendar.snap} AS snap")
-    priced = dated.join(price_features.drop("state_id"), ["id", "wm_yr_wk"], "left")
-    return priced.selectExpr(*FEATURE_TABLE_COLUMNS)
+    """The rows of `feature_rows`, put together from tables that were staged earlier.
+
+    Products and prices are first gathered into one row per series, so that the daily rows take
+    part in a single shuffle.
+    """
+    weekly = price_features.where(calendar.in_weeks_of(calendar.days)).join(products, "id", "semi")
+    packed = pack_rows(weekly, ["id"], calendar.week_no, f"struct({', '.join(PRICE_FEATURES)})", "weeks")
+    described = products.drop("store_id").join(packed.hint("merge"), "id", "left")
+    rows = sales_features.join(described.hint("merge"), "id", "left")
+    rows = calendar.attach(rows, week_no=calendar.week_no)
+    of_week = {name: f"get(weeks, week_no).{name}" for name in PRICE_FEATURES}
+    return end_step(derive(rows, {"snap": calendar.snap, **of_week})).selectExpr(*FEATURE_TABLE_COLUMNS)

@@ -8,7 +8,7 @@ prices and predictions count as 0.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -131,12 +131,12 @@ def scaled_errors(errors: DataFrame, scales: DataFrame) -> DataFrame:
     return derive(join_nodes(errors, scales), {"rmsse": RMSSE})
 
 
-def score_report(node_scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score_report(node_scores: DataFrame, by: Sequence[str] = (), n_levels: int = len(LEVELS)) -> DataFrame:
     """`wrmsse` as `Overall`, the plain mean of the levels, and then for `Level 1` to `Level 12`."""
     lines = node_scores.selectExpr(*by, "contribution", "explode(array(0, level)) AS line")
     scores = {
         "label": "if(line = 0, 'Overall', concat('Level ', line))",
-        "wrmsse": f"sum(contribution) / if(line = 0, {len(LEVELS)}, 1)",
+        "wrmsse": f"sum(contribution) / if(line = 0, {n_levels}, 1)",
     }
     return summarize(lines, [*by, "line"], scores).orderBy(*by, "line").drop("line")
 
@@ -152,6 +152,7 @@ class Evaluator:
     series: SeriesTable
     benchmarks: DataFrame
     days: Days = VALIDATION
+    levels: Collection[int] = ALL_LEVELS
 
     @classmethod
     def prepare(
@@ -166,16 +167,16 @@ class Evaluator:
         series = series.stored()
         scales = node_scales(series, days.first, levels)
         weights = node_weights(series, calendar, prices, days.first, levels)
-        return cls(series, join_nodes(scales, weights).selectExpr(*NODE, "scale", "weight"), days)
+        return cls(series, join_nodes(scales, weights).selectExpr(*NODE, "scale", "weight"), days, levels)
 
     def node_scores(self, forecast: DataFrame) -> DataFrame:
         """Every node with its `mse`, `scale`, `weight`, `rmsse` and `contribution` to its level."""
-        scaled = scaled_errors(node_errors(self.series, forecast, self.days), self.benchmarks)
-        return derive(scaled, {"contribution": CONTRIBUTION})
+        errors = node_errors(self.series, forecast, self.days, self.levels)
+        return derive(scaled_errors(errors, self.benchmarks), {"contribution": CONTRIBUTION})
 
     def score(self, forecast: DataFrame) -> DataFrame:
-        """The thirteen scores of a forecast, or of each `forecaster` in it."""
-        return score_report(self.node_scores(forecast), _forecaster_key(forecast))
+        """The overall and level scores of a forecast, or of each `forecaster` in it."""
+        return score_report(self.node_scores(forecast), _forecaster_key(forecast), len(self.levels))
 
     def leaderboard(self, forecasts: DataFrame) -> DataFrame:
         """The scores of every forecaster with their `place` for each label; ties share a place."""
@@ -184,10 +185,9 @@ class Evaluator:
 
     def champions(self, forecasts: DataFrame) -> DataFrame:
         """Each store's best `forecaster` by `store_score`, what its series add to their level."""
-        errors = node_errors(self.series, forecasts, self.days, [SERIES_LEVEL])
-        scaled = scaled_errors(errors, self.benchmarks).withColumnRenamed("key2", "store_id")
-        total = {"store_score": f"coalesce(sum({CONTRIBUTION}), 0D)"}
-        scores = summarize(scaled, ["store_id", "forecaster"], total)
+        nodes = replace(self, levels=[SERIES_LEVEL]).node_scores(forecasts)
+        total = {"store_score": "coalesce(sum(contribution), 0D)"}
+        scores = summarize(nodes.withColumnRenamed("key2", "store_id"), ["store_id", "forecaster"], total)
         best = f"min(struct(round(store_score, {TIE_DECIMALS}), forecaster, store_score))"
         return summarize(scores, ["store_id"], {"best": best}).selectExpr(
             "store_id", "best.forecaster", "best.store_score"

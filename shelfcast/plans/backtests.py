@@ -38,10 +38,10 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, n_origins: in
     Every start day has its own encodings, scales and weights, so none sees its own future.
     """
     tables = RetailTables(spark, data_dir)
-    inputs, _ = concurrently(spark, [lambda: tables.inputs, lambda: tables.trees])
 
     def backtest(start: int) -> DataFrame:
-        scores = Evaluator.prepare(*inputs, Days.starting(start)).score(saved_model_forecast(tables, start))
+        forecast = saved_model_forecast(tables, start)
+        scores = Evaluator.prepare(*tables.inputs, Days.starting(start)).score(forecast)
         return materialize(scores.selectExpr(f"{start} AS start_day", "*"))
 
     starts = [VALIDATION.first - HORIZON * back for back in reversed(range(n_origins))]

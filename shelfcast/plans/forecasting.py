@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.features import feature_rows
+from shelfcast.operators.encodings import encoding_profiles
+from shelfcast.operators.features import expand_profiles
 from shelfcast.operators.feed import issued_before_noon, revise_rows, winning_reports
 from shelfcast.operators.forecasts import blend, forecast_of_champions, forecast_totals
 from shelfcast.operators.hierarchy import SERIES_LEVEL
@@ -20,13 +21,14 @@ def modelled_features(
     tables: RetailTables, days: Days, cutoff: int = VALIDATION.first, hidden_from: int | None = None
 ) -> tuple[DataFrame, StoreTrees]:
     """The features on `days` of the stores that have a saved model, and those models."""
-
-    def features() -> DataFrame:
-        series, calendar, prices = tables.inputs
-        visible = series if hidden_from is None else series.hidden_from(hidden_from)
-        return feature_rows(visible, calendar, prices, days, cutoff)
-
-    rows, trees = concurrently(tables.spark, [features, lambda: tables.trees])
+    preparations = [
+        lambda: encoding_profiles(tables.series, tables.calendar, cutoff),
+        lambda: tables.price_profiles,
+        lambda: tables.trees,
+    ]
+    encodings, priced, trees = concurrently(tables.spark, preparations)
+    visible = tables.series if hidden_from is None else tables.series.hidden_from(hidden_from)
+    rows = expand_profiles(visible, tables.calendar, encodings, priced, days)
     return rows.where(trees.has_model), trees
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.scalars import named, nan_to_null, text
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.models import StoreTrees, stores_of
-from shelfcast.operators.prices import PRICE_KEY
+from shelfcast.operators.prices import PRICE_KEY, price_profiles
 from shelfcast.operators.series import SeriesTable
 from shelfcast.runtime import concurrently, shared_property
 from shelfcast.sources import files, schemas
@@ -100,6 +100,11 @@ class RetailTables:
         openers = [lambda: self.series, lambda: self.calendar, lambda: self.prices]
         return Inputs(*concurrently(self.spark, openers))
 
+    @shared_property
+    def price_profiles(self) -> DataFrame:
+        """The price profile of each series, which is the same for every forecast."""
+        return price_profiles(*self.inputs)
+
     @shared_property
     def forecasts(self) -> DataFrame:
         """Daily forecasts made elsewhere, by forecaster."""

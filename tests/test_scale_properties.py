@@ -59,6 +59,13 @@ def test_daily_rows_stay_in_one_generated_stage(spark, awkward_dir, large_data,
     assert not [step for step in steps if re.search(r"Exchange|Sort|Window", step)]
 
 
+def test_staged_daily_rows_are_shuffled_once(spark, awkward_dir, large_data):
+    plan = plan_of(features.load_store_features(spark, awkward_dir))
+    to_first_scan = plan[: plan.index("FileScan")]
+    assert to_first_scan.count("Exchange") == 1
+    assert len(set(re.findall(r"\*\(\d+\)", plan[: plan.index("SortMergeJoin")]))) == 1
+
+
 def test_unused_means_are_not_computed(spark, awkward_dir, large_data):
     prices_only = feature_rows(*RetailTables(spark, awkward_dir).inputs).select("id", "d", "price_mean")
     assert "Python" not in plan_of(prices_only)
