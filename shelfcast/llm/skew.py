@@ -1,0 +1,58 @@
+"""A join and a running total that stay spread out when one key holds much of the data."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfcast.runtime import materialize
+
+HOT_KEYS = 2000
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join `table`, which has one row per `key`. A null key matches a null key.
+
+    The table rows of the `HOT_KEYS` commonest keys are broadcast. The others are shuffled, and
+    none of them can match more than one row in `HOT_KEYS`. Both inputs are read more than once.
+    """
+    counts = rows.groupBy(F.xxhash64(key).alias("_hot")).count().where("count > 1")
+    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
+    table = table.withColumnRenamed(key, "_key")
+
+    def part(frame: DataFrame, column: str, how: str) -> DataFrame:
+        return frame.join(hot, F.xxhash64(column) == F.col("_hot"), how)
+
+    same = F.col(key).eqNullSafe(F.col("_key"))
+    common = part(rows, key, "semi").join(F.broadcast(part(table, "_key", "semi")), same, "left")
+    rare = part(rows, key, "anti").join(table, same, "left")
+    return common.unionByName(rare).drop("_key")
+
+
+def with_total_before(
+    rows: DataFrame, name: str, value: Column, group: Column, order: Sequence[Column]
+) -> DataFrame:
+    """Add `name`: the sum of `value` over the rows of the same `group` that come earlier in `order`.
+
+    Rows are cut into sorted ranges, so a large group spans many tasks. Only a group that continues
+    from an earlier range needs a carry, which makes at most one broadcast row per range.
+    """
+    ranged = rows.withColumn("_group", group).repartitionByRange("_group", *order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+    def earlier(window: Window) -> Window:
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    subtotals = ranged.groupBy("_group", "_range").agg(F.sum(value).alias("subtotal"))
+    carries = subtotals.select(
+        F.struct("_group", "_range").alias("_into"),
+        F.sum("subtotal").over(earlier(Window.partitionBy("_group").orderBy("_range"))).alias("_carry"),
+    ).where("_carry IS NOT NULL")
+    within = F.sum(value).over(earlier(Window.partitionBy("_group", "_range").orderBy(*order)))
+    return (
+        ranged.join(F.broadcast(carries), F.struct("_group", "_range") == F.col("_into"), "left")
+        .withColumn(name, F.coalesce("_carry", F.lit(0)) + F.coalesce(within, F.lit(0)))
+        .drop("_group", "_range", "_into", "_carry")
+    )
