@@ -12,8 +12,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.skew import lookup, with_total_before
 from shelfcast.llm.text import words
+from shelfcast.operators.skew import lookup, with_total_before
 from shelfcast.runtime import materialize
 
 # Adds a `weight` column to a table with one row per `source`.

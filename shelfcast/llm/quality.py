@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.skew import lookup
 from shelfcast.llm.text import WORD, words
+from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
 
 SYMBOL = r"[#*$%&|<>]"

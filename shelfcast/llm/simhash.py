@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.skew import lookup
 from shelfcast.llm.text import utf8
+from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
 
 BITS = 64

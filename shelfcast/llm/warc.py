@@ -30,8 +30,8 @@ from shelfcast.llm.capture_index import (
     write_index,
 )
 from shelfcast.llm.members import Member, read_members, write_members
-from shelfcast.llm.skew import lookup
 from shelfcast.llm.text import utf8
+from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
 from shelfcast.sources import files
 
