@@ -14,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +45,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_free(frame: DataFrame) -> DataFrame:
+    """As `materialize`, and have Spark drop the shuffle files behind the result as soon as it is stored.
+
+    They would otherwise fill the executors' disks until the next garbage collection.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP_SETTING)
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        planned = frame.select("*")
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(planned)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8
 ) -> list[Any]:

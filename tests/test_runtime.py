@@ -1,13 +1,21 @@
 """The shared folder, concurrent actions and the command line."""
 
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shelfcast import cli
 from shelfcast.plans import training
-from shelfcast.runtime import concurrently, materialize, shared_folder, shared_property, work_folder
+from shelfcast.runtime import (
+    concurrently,
+    materialize,
+    materialize_and_free,
+    shared_folder,
+    shared_property,
+    work_folder,
+)
 from tests.builders import keyed
 
 
@@ -19,6 +27,19 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_shuffle_files_can_be_dropped_once_a_result_is_stored(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    stored = materialize_and_free(spark.range(100).repartition(3))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before and len(stored.collect()) == 100
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
