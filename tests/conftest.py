@@ -11,6 +11,13 @@ from pyspark.sql import SparkSession
 from tests.awkward_chain import write_awkward_chain
 
 
+def data_folder(name: str) -> str:
+    """A folder of tables below the one that TEST_DATA_DIR names."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", help="compare jobs with their SQL on this folder of TEST_DATA_DIR")
 
@@ -37,7 +44,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Two hundred series with realistic demand and flaws."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -50,4 +57,4 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def compared_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
     """The tables on which jobs are compared with SQL: the odd cases, or those of `--tables`."""
     chosen = request.config.getoption("--tables", None)
-    return os.path.join(os.environ["TEST_DATA_DIR"], chosen) if chosen else awkward_dir
+    return data_folder(chosen) if chosen else awkward_dir
