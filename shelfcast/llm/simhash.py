@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import connected_components
-from shelfcast.llm.text import utf8
+from shelfcast.llm.text import in_small_batches, utf8
 from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
 
@@ -52,7 +52,7 @@ def near_duplicate_classes(
     Texts without words share fingerprint zero and so one class. A repeated row is returned each
     time, a null id names no class, and columns other than `doc_id` and `text` are ignored.
     """
-    prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = in_small_batches(documents).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     return fingerprint_classes(materialize(prints), radius, tile_size)
 
 
@@ -129,7 +129,7 @@ def _tile_pairs(prints: DataFrame, radius: int, tile_size: int) -> DataFrame:
         f"left_tile <= right_tile AND right_tile.cell.ones - left_tile.cell.ones <= {radius}"
     )
     pairs = close.join(members("left"), "left_tile").join(members("right"), "right_tile")
-    return pairs.select("left", "right")
+    return in_small_batches(pairs).select("left", "right")
 
 
 def _link_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +139,15 @@ def _link_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             left, right = (tile.values.to_numpy() for tile in (left, right))
             distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64))
             rows, columns = np.divmod(np.flatnonzero(distances <= radius), len(right))
-            differ = left[rows] != right[columns]
-            if differ.any():
-                yield pa.record_batch(_stars(left[rows[differ]], right[columns[differ]]), ["a", "b"])
+            nodes, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+            ends = np.stack([numbers[rows], numbers[len(left) + columns]]).astype(np.int32)
+            if (ends[0] != ends[1]).any():
+                yield pa.record_batch(_stars(nodes, ends), ["a", "b"])
 
 
-def _stars(a: np.ndarray, b: np.ndarray) -> list[np.ndarray]:
-    """Replace links by one link from each node to the smallest node that it can reach."""
-    nodes, ends = np.unique(np.stack([a, b]), return_inverse=True)
-    root = np.arange(len(nodes))
+def _stars(nodes: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Replace links between sorted `nodes` by one link from each to the smallest that it can reach."""
+    root = np.arange(len(nodes), dtype=np.int32)
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():

@@ -18,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = ord(" ")
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 ROW_OVERHEAD_BYTES = 64
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 
 
 def words(text: str | Column) -> Column:
@@ -30,6 +32,16 @@ def utf8(text: str | Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Return `rows`, after lowering the session's Arrow batch size unless the user has chosen one.
+
+    Spark's default lets wide rows fill 64 MB, and the JVM and Python each hold several copies.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def shards_for(documents: DataFrame, shard_bytes: int) -> int:
     """How many shards it takes to hold all texts at about `shard_bytes` each."""
     total = documents.select(F.sum(F.length(utf8("text")) + ROW_OVERHEAD_BYTES)).first()[0]
