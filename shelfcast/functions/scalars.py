@@ -28,6 +28,12 @@ def is_one_of(value: str, choices: Iterable[str | int]) -> str:
     return f"({value} IN ({', '.join(literals)}))" if literals else "false"
 
 
+def is_one_of_rows(columns: Sequence[str], rows: Iterable[Sequence[str | int]]) -> str:
+    """Whether the values of `columns` are those of one of `rows`."""
+    joined = f"concat_ws('/', {', '.join(map(quoted, columns))})"
+    return is_one_of(joined, ("/".join(map(str, row)) for row in rows))
+
+
 def nan_to_null(value: str) -> str:
     """`value` as a double, with NaN turned into null so that aggregates skip it."""
     return f"nanvl(double({value}), double(NULL))"
@@ -94,3 +100,19 @@ def submission_id(series_id: str, window: str) -> str:
 def state_of_store(store_id: str) -> str:
     """The state of a store, with which the name of the store begins."""
     return f"substring({store_id}, 1, {STATE_PREFIX_LENGTH})"
+
+
+def category_input(feature: str, value: str) -> str:
+    """The name of the model input that is 1 where a text `feature` equals `value`."""
+    return f"{feature}={value}"
+
+
+def feature_of(name: str) -> str:
+    """The column that the model input `name` is read from."""
+    return name.partition("=")[0]
+
+
+def model_input(name: str) -> str:
+    """The model input `name` as a double: a numeric column, or a `category_input`."""
+    feature, is_category, value = name.partition("=")
+    return f"double({quoted(feature)} <=> {text(value)})" if is_category else f"double({quoted(name)})"

@@ -1,6 +1,6 @@
 """Walks the boosted trees of many stores for a batch of rows at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from types import SimpleNamespace
 
 import numpy as np
@@ -37,6 +37,7 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> SimpleNamespace:
 
     feature = pc.index_in(nodes["feature"], pa.array(features, pa.string())).fill_null(0).to_numpy()
     return SimpleNamespace(
+        keys=nodes.select(["store_id", "tree_no", "node_no"]),
         stores=stores,
         roots=roots,
         n_features=len(features),
@@ -48,10 +49,11 @@ def link_trees(nodes: pa.Table, features: Sequence[str]) -> SimpleNamespace:
     )
 
 
-def _walk(trees: SimpleNamespace, store_ids: pa.Array, inputs: np.ndarray) -> np.ndarray:
-    """The sum of the leaves that each row of `inputs` reaches; NaN for a store without trees."""
-    no_store = len(trees.stores)
-    store = pc.index_in(store_ids, trees.stores.cast(store_ids.type)).fill_null(no_store).to_numpy()
+def _descend(
+    trees: SimpleNamespace, store_ids: pa.Array, inputs: np.ndarray
+) -> Iterator[list[np.ndarray]]:
+    """For each tree, the node of every row of `inputs` after each step, from root to leaf."""
+    store = pc.index_in(store_ids, trees.stores.cast(store_ids.type)).fill_null(len(trees.stores)).to_numpy()
 
     # Each value is laid out twice, with a missing one as -inf and as +inf. A split reads the
     # copy that sends missing values its way, which saves a test for them at every step.
@@ -59,13 +61,19 @@ def _walk(trees: SimpleNamespace, store_ids: pa.Array, inputs: np.ndarray) -> np
     values = np.where(np.isnan(given), [-np.inf, np.inf], given).ravel()
     row_start = np.arange(len(inputs)) * 2 * trees.n_features
 
-    total = np.where(store == no_store, np.nan, 0.0)
     for roots in trees.roots:
-        node = roots[store]
+        path = [node := roots[store]]
         for _ in range(trees.depth):
             goes_right = values[row_start + trees.column[node]] > trees.threshold[node]
-            node = trees.left[node] + goes_right
-        total += trees.value[node]
+            path.append(node := trees.left[node] + goes_right)
+        yield path
+
+
+def _walk(trees: SimpleNamespace, store_ids: pa.Array, inputs: np.ndarray) -> np.ndarray:
+    """The sum of the leaves that each row of `inputs` reaches; NaN for a store without trees."""
+    total = np.where(pc.is_in(store_ids, trees.stores.cast(store_ids.type)), 0.0, np.nan)
+    for path in _descend(trees, store_ids, inputs):
+        total += trees.value[path[-1]]
     return total
 
 
@@ -73,12 +81,62 @@ def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     return np.array(pc.list_flatten(lists), dtype=float).reshape(len(lists), width)
 
 
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
+
+
 def predict_rows(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Add `predictions` to rows that have a `store_id` and the list of feature values `inputs`."""
     predictions = _walk(trees, rows["store_id"], _matrix(rows["inputs"], trees.n_features))
     return rows.append_column("predictions", pa.array(predictions, from_pandas=True))
 
 
+def predict_stages(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add `stages`, the prediction after the first tree, after the first two and so on."""
+    paths = _descend(trees, rows["store_id"], _matrix(rows["inputs"], trees.n_features))
+    return rows.append_column("stages", _lists(np.cumsum([trees.value[path[-1]] for path in paths], axis=0).T))
+
+
+def count_leaves(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The keys of the leaves that `rows` reach, each with its `n_rows`."""
+    paths = _descend(trees, rows["store_id"], _matrix(rows["inputs"], trees.n_features))
+    counts = np.bincount(np.concatenate([path[-1] for path in paths]))[: len(trees.keys)]
+    reached = np.flatnonzero(counts)
+    keys = {name: trees.keys[name].take(reached).combine_chunks() for name in trees.keys.schema.names}
+    return pa.record_batch({**keys, "n_rows": counts[reached]})
+
+
+def with_expectations(nodes: pa.Table) -> pa.Table:
+    """Give each split, as its `node_value`, the mean of the leaves below it weighted by `n_rows`.
+
+    A split that no row passes gets the plain mean of its two children.
+    """
+    nodes = nodes.sort_by([(key, "ascending") for key in ("store_id", "tree_no", "node_no")])
+    trees = link_trees(nodes, [])
+    splits = np.flatnonzero(nodes["feature"].is_valid())
+    children = trees.left[splits] + np.array([[0], [1]])
+    n_rows, value = nodes["n_rows"].to_numpy().copy(), trees.value[:-1]
+    for _ in range(trees.depth):
+        n_rows[splits] = n_rows[children].sum(axis=0)
+        weights = n_rows[children] + (n_rows[children].sum(axis=0) == 0)
+        value[splits] = np.average(value[children], axis=0, weights=weights)
+    return nodes.drop_columns(["node_value", "n_rows"]).append_column("node_value", [value])
+
+
+def explain_rows(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Add `credits`: what the splits on each input changed, or null if it had none, then the roots' sum."""
+    credits = np.full((len(rows), trees.n_features + 1), np.nan)
+    credits[:, -1] = 0
+    for path in _descend(trees, rows["store_id"], _matrix(rows["inputs"], trees.n_features)):
+        credits[:, -1] += trees.value[path[0]]
+        for node, child in zip(path, path[1:]):
+            moved = np.flatnonzero(node != child)
+            cells = moved, trees.column[node[moved]] // 2
+            credits[cells] = np.nan_to_num(credits[cells]) + trees.value[child[moved]] - trees.value[node[moved]]
+    return rows.append_column("credits", _lists(credits))
+
+
 def predict_with_feedback(
     trees: SimpleNamespace,
     series: pa.RecordBatch,
@@ -88,7 +146,8 @@ def predict_with_feedback(
     """Predict the `days` of each series one week at a time, and return them as rows.
 
     `weeks` holds the first day of each week. `means` gives, for the position of a feature, the
-    lags and the least number of values of the mean that takes its place.
+    lags and the least number of values of the mean that takes its place. The `inputs` of the
+    returned rows are those that the trees saw.
     """
     owner = pc.list_parent_indices(series["days"])
     days = pa.RecordBatch.from_struct_array(pc.list_flatten(series["days"]))
@@ -101,6 +160,7 @@ def predict_with_feedback(
     past = (day >= first_day) & (day < weeks.start)
     known[owner[past], day[past] - first_day] = days["sales"].filter(past)
 
+    seen_inputs = np.full((len(days), trees.n_features), np.nan)
     for first in weeks:
         now = np.flatnonzero((day >= first) & (day < first + weeks.step))
         inputs = _matrix(days["inputs"].take(now), trees.n_features)
@@ -109,7 +169,9 @@ def predict_with_feedback(
             count = np.count_nonzero(~np.isnan(seen), axis=1)
             inputs[:, position] = np.nansum(seen, axis=1) / np.where(count >= min_values, count, np.nan)
         known[owner[now], day[now] - first_day] = _walk(trees, days["store_id"].take(now), inputs)
+        seen_inputs[now] = inputs
 
     ahead = day >= weeks.start
     predictions = pa.array(known[owner[ahead], day[ahead] - first_day], from_pandas=True)
-    return days.filter(ahead).append_column("predictions", predictions)
+    rows = days.drop_columns("inputs").filter(ahead).append_column("inputs", _lists(seen_inputs[ahead]))
+    return rows.append_column("predictions", predictions)

@@ -15,8 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.arrays import array_of
-from shelfcast.functions.scalars import is_one_of, quoted
-from shelfcast.kernels.trees import link_trees, predict_rows, predict_with_feedback
+from shelfcast.functions.scalars import feature_of, is_one_of, model_input, text
+from shelfcast.kernels.trees import (
+    count_leaves,
+    explain_rows,
+    link_trees,
+    predict_rows,
+    predict_stages,
+    predict_with_feedback,
+    with_expectations,
+)
 from shelfcast.operators.frames import derive, join_by_store, summarize
 from shelfcast.operators.rolling import LaggedMean
 from shelfcast.runtime import materialize
@@ -63,6 +71,12 @@ class FittedModel:
         return self.transformer.transform(rows).selectExpr(*keep, "prediction AS predictions")
 
 
+def require_features(features: Sequence[str], available: Collection[str]) -> None:
+    """Fail, naming them, if some of `features` are not `available`."""
+    if missing := [name for name in features if name not in available]:
+        raise LookupError(f"There are no features named {missing}")
+
+
 def stores_of(rows: DataFrame) -> list[str]:
     """The sorted names of the stores that occur in `rows`."""
     return sorted(store for (store,) in rows.selectExpr("store_id").distinct().collect())
@@ -84,14 +98,16 @@ class StoreTrees:
         sizes = {"n_nodes": "count(*)", "features": "collect_set(feature)"}
         models = summarize(self.nodes, ["store_id"], sizes).collect()
         self.stores = sorted(model.store_id for model in models)
-        self.features = sorted({feature for model in models for feature in model.features})
+        self.inputs = sorted({name for model in models for name in model.features})
+        self.features = sorted(set(map(feature_of, self.inputs)))
         self.stores_without_model = sorted(set(stores) - set(self.stores))
         if self.stores_without_model:
             log.warning("Stores that have series but no model: %s", self.stores_without_model)
 
+        self._max_broadcast_nodes = max_broadcast_nodes
         self._linked = None
         if sum(model.n_nodes for model in models) <= max_broadcast_nodes:
-            linked = link_trees(self.nodes.toArrow(), self.features)
+            linked = link_trees(self.nodes.toArrow(), self.inputs)
             self._linked = nodes.sparkSession.sparkContext.broadcast(linked)
 
     @property
@@ -101,9 +117,11 @@ class StoreTrees:
 
     def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """See `Model.predict`."""
-        narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), f"{self._inputs} AS inputs")
-        result = rows.selectExpr(*keep, "double(NULL) AS predictions").schema
-        return self._apply(predict_rows, narrow, result, ROWS_PER_SHARD)
+        return self._add_to_rows(predict_rows, rows, keep, "double(NULL) AS predictions")
+
+    def predict_stages(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns `keep` and `stages`: the prediction of the first tree, the first two and so on."""
+        return self._add_to_rows(predict_stages, rows, keep, "CAST(NULL AS array<double>) AS stages")
 
     def predict_weeks(self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]) -> DataFrame:
         """Predict `horizon` week by week, recomputing `means` from earlier sales and predictions.
@@ -111,27 +129,62 @@ class StoreTrees:
         Series do not depend on each other, so each is gathered into one row, of as many days as
         `rows` has for it, and all its weeks are predicted in one visit to Python.
         """
+        kernel, series = self._with_feedback(rows, horizon, means)
+        result = rows.selectExpr("id", "d", "store_id", "sales", "double(NULL) AS predictions").schema
+        return self._apply(kernel, series, result, ROWS_PER_SHARD // len(horizon))
+
+    def explain_weeks(self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]) -> DataFrame:
+        """Split each prediction of `predict_weeks` into the `contribution` of each `feature` and a `base`.
+
+        Each step down a tree credits the split's feature with the change in the node's value, so
+        the trees should come from `with_expectations`.
+        """
+        forecast, series = self._with_feedback(rows, horizon, means)
+
+        def explain(trees: SimpleNamespace, batch: pa.RecordBatch) -> pa.RecordBatch:
+            return explain_rows(trees, forecast(trees, batch))
+
+        result = rows.selectExpr("id", "d", "store_id", "CAST(NULL AS array<double>) AS credits").schema
+        credited = self._apply(explain, series, result, ROWS_PER_SHARD // len(horizon))
+        by_name = f"map_from_arrays({array_of(map(text, [*self.inputs, 'base']))}, credits)"
+        parts = credited.selectExpr("id", "d", "store_id", f"explode({by_name}) AS (feature, contribution)")
+        return parts.where("contribution IS NOT NULL")
+
+    def with_expectations(self, training: DataFrame) -> StoreTrees:
+        """The same models, with each split's value set to the mean leaf of the `training` rows below it."""
+        keys = ["store_id", "tree_no", "node_no"]
+        narrow = training.selectExpr("store_id", f"{self._inputs} AS inputs")
+        counted = self._apply(count_leaves, narrow, self.nodes.selectExpr(*keys, "0L AS n_rows").schema, ROWS_PER_SHARD)
+        nodes = self.nodes.join(summarize(counted, keys, {"n_rows": "sum(n_rows)"}), keys, "left")
+        valued = nodes.fillna({"n_rows": 0}).groupBy("store_id").applyInArrow(with_expectations, self.nodes.schema)
+        return StoreTrees(materialize(valued), self.stores, self._max_broadcast_nodes)
+
+    def _add_to_rows(self, kernel: Kernel, rows: DataFrame, keep: Sequence[str], added: str) -> DataFrame:
+        require_features(self.features, rows.columns)
+        narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), f"{self._inputs} AS inputs")
+        return self._apply(kernel, narrow, rows.selectExpr(*keep, added).schema, ROWS_PER_SHARD)
+
+    def _with_feedback(
+        self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]
+    ) -> tuple[Kernel, DataFrame]:
         day = f"named_struct('d', d, 'sales', sales, 'inputs', if({horizon.covers()}, {self._inputs}, NULL))"
         entries = derive(rows, dict.fromkeys(means, "NULL")).selectExpr("id", "store_id", f"{day} AS day")
-        series = summarize(entries, ["id", "store_id"], {"days": "collect_list(day)"})
         recomputed = {
             position: (means[name].lags, means[name].min_values)
-            for position, name in enumerate(self.features)
+            for position, name in enumerate(self.inputs)
             if name in means
         }
         weeks = range(horizon.first, horizon.last + 1, WEEK)
         kernel = partial(predict_with_feedback, weeks=weeks, means=recomputed)
-        result = rows.selectExpr("id", "d", "store_id", "sales", "double(NULL) AS predictions").schema
-        return self._apply(kernel, series, result, ROWS_PER_SHARD // len(horizon))
+        return kernel, summarize(entries, ["id", "store_id"], {"days": "collect_list(day)"})
 
     @property
     def _inputs(self) -> str:
-        values = array_of(f"double({quoted(name)})" for name in self.features)
-        return f"CAST({values} AS array<double>)"
+        return f"CAST({array_of(map(model_input, self.inputs))} AS array<double>)"
 
     def _apply(self, kernel: Kernel, rows: DataFrame, result: StructType, rows_per_shard: int) -> DataFrame:
         """Call `kernel` on batches of `rows` together with the trees of their stores."""
-        features, linked = self.features, self._linked
+        features, linked = self.inputs, self._linked
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (kernel(linked.value, batch).select(result.names) for batch in batches)

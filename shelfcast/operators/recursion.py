@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.arrays import array_of
 from shelfcast.functions.scalars import quoted, text
 from shelfcast.operators.frames import derive, summarize
-from shelfcast.operators.models import Model, StoreTrees
+from shelfcast.operators.models import Model, StoreTrees, require_features
 from shelfcast.operators.rolling import RECENT_MEANS, RECENT_REACH
 from shelfcast.runtime import materialize
 from shelfcast.timeline import HORIZON, VALIDATION, WEEK, Days
@@ -36,17 +36,27 @@ def forecast_by_week(
     Beyond one horizon the long means would read sales from inside the forecast, so a longer
     forecast fails unless its features were built with those sales hidden.
     """
-    horizon = Days.starting(start, WEEK * n_weeks)
+    rows, horizon = _forecast_rows(features, model, start, n_weeks), Days.starting(start, WEEK * n_weeks)
+    if isinstance(model, StoreTrees):
+        return model.predict_weeks(rows, horizon, RECENT_MEANS)
+    return _predict_weeks(materialize(rows), model, horizon)
+
+
+def explain_by_week(features: DataFrame, trees: StoreTrees, start: int = VALIDATION.first) -> DataFrame:
+    """The predictions of `forecast_by_week`, each split into a `contribution` per `feature`."""
+    rows = _forecast_rows(features, trees, start, WEEKS_PER_HORIZON)
+    return trees.explain_weeks(rows, Days.starting(start), RECENT_MEANS)
+
+
+def _forecast_rows(features: DataFrame, model: Model, start: int, n_weeks: int) -> DataFrame:
+    require_features(model.features, [*features.columns, *RECENT_MEANS])
     sales = "double(sales)"
-    if len(horizon) > HORIZON:
+    if WEEK * n_weeks > HORIZON:
         leak = text(f"Hide sales from day {start} on to forecast more than {HORIZON} days")
         sales = f"if(d >= {start} AND sales IS NOT NULL, raise_error({leak}), {sales})"
     fixed = [quoted(name) for name in model.features if name not in (*RECENT_MEANS, *_SERIES, "d")]
     needed = features.where(days_needed(start, n_weeks).covers())
-    rows = needed.selectExpr(*_SERIES, "d", f"{sales} AS sales", *fixed)
-    if isinstance(model, StoreTrees):
-        return model.predict_weeks(rows, horizon, RECENT_MEANS)
-    return _predict_weeks(materialize(rows), model, horizon)
+    return needed.selectExpr(*_SERIES, "d", f"{sales} AS sales", *fixed)
 
 
 def _by_day(value: str, days: Days) -> str:

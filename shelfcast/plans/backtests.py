@@ -18,18 +18,28 @@ from shelfcast.sources.tables import RetailTables
 from shelfcast.timeline import HORIZON, VALIDATION, Days
 
 
-def seasonal_naive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_naive_backtest(
+    spark: SparkSession, data_dir: str, *, start: int = VALIDATION.first
+) -> DataFrame:
     """Score the baseline "same as 28 days ago", which any model has to beat."""
-    tables = RetailTables(spark, data_dir)
-    return Evaluator.prepare(*tables.inputs).score(seasonal_naive(tables.series, VALIDATION))
-
-
-def saved_model_backtest(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Forecast the validation days with the saved models, and write the forecast and its scores."""
-    tables, work = RetailTables(spark, data_dir), work_folder(spark, work_dir)
-    forecast = saved_model_forecast(tables, VALIDATION.first).selectExpr("id", "d", "predictions")
+    tables, days = RetailTables(spark, data_dir), Days.starting(start)
+    return Evaluator.prepare(*tables.inputs, days).score(seasonal_naive(tables.series, days))
+
+
+def saved_model_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: int = VALIDATION.first,
+    model_dir: str | None = None,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Forecast 28 days from `start` with the saved models, and write the forecast and its scores."""
+    tables, work = RetailTables(spark, data_dir, model_dir), work_folder(spark, work_dir)
+    forecast = saved_model_forecast(tables, start).selectExpr("id", "d", "predictions")
     written = write_table(forecast, f"{work}/forecast")
-    return write_table(Evaluator.prepare(*tables.inputs).score(written), f"{work}/scores")
+    scores = Evaluator.prepare(*tables.inputs, Days.starting(start)).score(written)
+    return write_table(scores, f"{work}/scores")
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str, *, n_origins: int = 3) -> DataFrame:

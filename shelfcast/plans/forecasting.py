@@ -10,17 +10,17 @@ from shelfcast.operators.feed import issued_before_noon, revise_rows, winning_re
 from shelfcast.operators.forecasts import blend, forecast_of_champions, forecast_totals
 from shelfcast.operators.hierarchy import SERIES_LEVEL
 from shelfcast.operators.models import ExpressionModel, StoreTrees
-from shelfcast.operators.recursion import WEEKS_PER_HORIZON, days_needed, forecast_by_week
+from shelfcast.operators.recursion import WEEKS_PER_HORIZON, days_needed, explain_by_week, forecast_by_week
 from shelfcast.operators.scoring import Evaluator
 from shelfcast.runtime import concurrently
 from shelfcast.sources.tables import DEFAULT_FORECASTER, RetailTables
-from shelfcast.timeline import ALL_DAYS, FORECAST_DAYS, FUTURE, VALIDATION, WEEK, Days
+from shelfcast.timeline import FORECAST_DAYS, FUTURE, HORIZON, VALIDATION, WEEK, Days
 
 
-def modelled_features(
+def features_with_trees(
     tables: RetailTables, days: Days, cutoff: int = VALIDATION.first, hidden_from: int | None = None
 ) -> tuple[DataFrame, StoreTrees]:
-    """The features on `days` of the stores that have a saved model, and those models."""
+    """The features of all series on `days`, and the saved models."""
     preparations = [
         lambda: encoding_profiles(tables.series, tables.calendar, cutoff),
         lambda: tables.price_profiles,
@@ -28,33 +28,77 @@ def modelled_features(
     ]
     encodings, priced, trees = concurrently(tables.spark, preparations)
     visible = tables.series if hidden_from is None else tables.series.hidden_from(hidden_from)
-    rows = expand_profiles(visible, tables.calendar, encodings, priced, days)
+    return expand_profiles(visible, tables.calendar, encodings, priced, days), trees
+
+
+def modelled_features(
+    tables: RetailTables, days: Days, cutoff: int = VALIDATION.first, hidden_from: int | None = None
+) -> tuple[DataFrame, StoreTrees]:
+    """The features on `days` of the stores that have a saved model, and those models."""
+    rows, trees = features_with_trees(tables, days, cutoff, hidden_from)
     return rows.where(trees.has_model), trees
 
 
-def saved_model_forecast(tables: RetailTables, start: int, n_weeks: int = WEEKS_PER_HORIZON) -> DataFrame:
-    """Forecast from day `start` with the saved models, knowing no sales from that day on."""
-    cutoff = min(start, VALIDATION.first)
+def saved_model_forecast(
+    tables: RetailTables, start: int, n_weeks: int = WEEKS_PER_HORIZON, cutoff: int | None = None
+) -> DataFrame:
+    """Forecast from day `start` with the saved models, knowing no sales from that day on.
+
+    Encodings end before `cutoff`, which should be the one that the models were trained with. By
+    default it holds the last 28 days of the history out.
+    """
+    cutoff = min(start, cutoff or tables.sales.days.last + 1 - HORIZON)
     rows, trees = modelled_features(tables, days_needed(start, n_weeks), cutoff, hidden_from=start)
     return forecast_by_week(rows, trees, start, n_weeks).drop("sales")
 
 
-def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_models(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Apply each store's saved trees to every row of the feature table, without feedback."""
-    rows, trees = modelled_features(RetailTables(spark, data_dir), ALL_DAYS)
+    tables = RetailTables(spark, data_dir, model_dir)
+    rows, trees = modelled_features(tables, tables.days)
     return trees.predict(rows, keep=["id", "d", "store_id"])
 
 
 def recursive_forecast(
-    spark: SparkSession, data_dir: str, *, start: int = VALIDATION.first, n_weeks: int = WEEKS_PER_HORIZON
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: int = VALIDATION.first,
+    n_weeks: int = WEEKS_PER_HORIZON,
+    cutoff: int | None = None,
+    model_dir: str | None = None,
+    store: str | None = None,
 ) -> DataFrame:
     """Forecast week by week with the saved models, each week feeding the next one's features."""
-    return saved_model_forecast(RetailTables(spark, data_dir), start, n_weeks)
+    return saved_model_forecast(RetailTables(spark, data_dir, model_dir, store), start, n_weeks, cutoff)
 
 
-def long_horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def long_horizon_forecast(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Forecast validation and future days together, eight weeks without any actual sales."""
-    return recursive_forecast(spark, data_dir, n_weeks=len(FORECAST_DAYS) // WEEK)
+    return recursive_forecast(spark, data_dir, n_weeks=len(FORECAST_DAYS) // WEEK, model_dir=model_dir)
+
+
+def explain_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: int = VALIDATION.first,
+    model_dir: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Split each prediction of the recursive forecast into a base value and what each feature added.
+
+    The base is the mean prediction over the store's rows with known sales before `start`.
+    """
+    tables = RetailTables(spark, data_dir, model_dir, store)
+    encodings = encoding_profiles(tables.series, tables.calendar, start)
+
+    def features(days: Days) -> DataFrame:
+        rows = expand_profiles(tables.series, tables.calendar, encodings, tables.price_profiles, days)
+        return rows.where(tables.trees.has_model)
+
+    training = features(Days(tables.days.first, start - 1)).where("sales IS NOT NULL")
+    return explain_by_week(features(days_needed(start)), tables.trees.with_expectations(training), start)
 
 
 def recursive_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +117,8 @@ def reforecast_after_new_week(spark: SparkSession, data_dir: str, *, weeks_known
     tables = RetailTables(spark, data_dir)
     start, n_weeks = FUTURE.first + WEEK * weeks_known, WEEKS_PER_HORIZON - weeks_known
     rows, trees = modelled_features(tables, days_needed(start, n_weeks))
-    winners = winning_reports(issued_before_noon(tables.feed, tables.calendar, start), tables.products)
+    reported = issued_before_noon(tables.feed, tables.calendar, start)
+    winners = winning_reports(reported, tables.products, tables.days)
     return forecast_by_week(revise_rows(rows, winners), trees, start, n_weeks).drop("sales")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +34,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def signature(spark: SparkSession, paths: Iterable[str]) -> int | None:
+    """A number that changes when a file below `paths` comes, goes or is written again."""
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and those above it, unless they exist."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in `folder`, without those that Spark hides; none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -54,6 +66,7 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, source)
     _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Cannot rename {source} to {target}")
 

@@ -1,19 +1,24 @@
-"""A folder of saved boosted-tree models, one per store."""
+"""Folders of saved models: boosted trees per store, and the count model of the whole chain."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Iterable, Mapping
+from dataclasses import asdict
 from typing import Any
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.operators.boosting import TreeNode
+from shelfcast.operators.counts import CountModel
 from shelfcast.operators.models import StoreTrees
-from shelfcast.operators.training import TreeNode
 from shelfcast.sources import files, schemas
 
+STORE_MODELS = "models"
+POOLED_MODEL = "pooled_model"
+
 
 def node_table(spark: SparkSession, models: Mapping[str, Iterable[TreeNode]]) -> DataFrame:
     """The nodes of each store's model as a table that `StoreTrees` can score with."""
@@ -33,27 +38,56 @@ class ModelStore:
         self._spark = spark
         self._folder = folder
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ModelStore:
+        """The existing models in `folder`, which may also be the `work_dir` that training was given."""
+        inner = f"{files.require(spark, folder, 'The model folder')}/{STORE_MODELS}"
+        return cls(spark, inner if files.exists(spark, inner) else folder)
+
     def _path(self, store: str, name: str) -> str:
         return f"{self._folder}/{quote(store, safe='')}/{name}"
 
     def save(self, store: str, nodes: Iterable[TreeNode], description: Mapping[str, Any]) -> None:
         """Save the model of `store`, replacing any earlier one."""
-        if self.describe(store):
-            files.write_text(self._spark, self._path(store, "model.json"), "")
+        self.withdraw(store)
         table = node_table(self._spark, {store: nodes}).coalesce(1)
         files.write_over(table, self._path(store, "trees"))
         files.write_text(self._spark, self._path(store, "model.json"), json.dumps(description))
 
+    def withdraw(self, store: str) -> None:
+        """Let the model of `store`, if it has one, no longer count as saved."""
+        if self.describe(store):
+            files.write_text(self._spark, self._path(store, "model.json"), "")
+
     def describe(self, store: str) -> dict[str, Any] | None:
         """The description of the model of `store`, or None if it has no whole model."""
         saved = files.read_text(self._spark, self._path(store, "model.json"))
         return json.loads(saved) if saved else None
 
-    def load(self, stores: Collection[str]) -> StoreTrees:
-        """Load the models of `stores`. It fails if any of them has none."""
+    def stores(self) -> list[str]:
+        """The stores that have a whole model."""
+        return list(filter(self.describe, map(unquote, files.names_in(self._spark, self._folder))))
+
+    def nodes(self, stores: Collection[str]) -> DataFrame:
+        """The tree nodes of `stores`. It fails if any of them has no model."""
         if missing := sorted(store for store in stores if self.describe(store) is None):
             raise FileNotFoundError(f"There is no saved model in {self._folder} for {missing}")
         if not stores:
-            return StoreTrees(node_table(self._spark, {}), stores)
+            return node_table(self._spark, {})
         reader = self._spark.read.schema(schemas.ddl(schemas.TREES))
-        return StoreTrees(reader.parquet(*(self._path(store, "trees") for store in stores)), stores)
+        return reader.parquet(*(self._path(store, "trees") for store in stores))
+
+    def load(self, stores: Collection[str]) -> StoreTrees:
+        """Load the models of `stores`. It fails if any of them has none."""
+        return StoreTrees(self.nodes(stores), stores)
+
+
+def save_count_model(spark: SparkSession, folder: str, model: CountModel) -> None:
+    """Save the pooled model with its feature list."""
+    files.write_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
+
+
+def load_count_model(spark: SparkSession, folder: str) -> CountModel:
+    """The pooled model that was saved in `folder`."""
+    saved = json.loads(files.read_text(spark, files.require(spark, f"{folder}/model.json", "The pooled model")))
+    return CountModel(saved["weights"], saved["record"], tuple(saved["features"]))

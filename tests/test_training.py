@@ -3,19 +3,24 @@
 import json
 import math
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
-from pyspark.ml import PipelineModel
 
+from shelfcast.operators.boosting import BoostingSettings, fit_store_trees
+from shelfcast.operators.counts import COUNT_MODEL_FEATURES, fit_count_model
 from shelfcast.operators.models import StoreTrees
-from shelfcast.operators.training import BoostingSettings, fit_boosted_trees, tree_nodes, with_feature_vector
-from shelfcast.plans import training
+from shelfcast.plans import forecasting, training
 from shelfcast.plans.backtests_sql import NAIVE_SCORES_SQL
 from shelfcast.plans.preparation_sql import PANEL, query
 from shelfcast.plans.scoring_sql import scoring
 from shelfcast.plans.submissions_sql import SAVED_MODEL_SUBMISSION_SQL
 from shelfcast.plans.updates_sql import MERGED_SALES
-from shelfcast.sources.model_store import ModelStore, node_table
+from shelfcast.sources.model_store import ModelStore, load_count_model, node_table
+from shelfcast.sources.raw_csv import export_sources
+from shelfcast.sources.submission_files import read_lines
+from shelfcast.sources.tables import RetailTables
 from tests.awkward_chain import write_awkward_chain
 from tests.builders import data_files, inflate_validation_sales, keyed
 from tests.compare import assert_same_rows, connect, run_sql
@@ -41,18 +46,40 @@ def validation_rows(folder, extra=""):
     return run_sql(folder, query(PANEL, f"FROM ({select}) WHERE d BETWEEN 1914 AND 1941"))
 
 
-def test_the_node_table_predicts_exactly_as_mllib_does(spark):
-    rows = spark.range(600).selectExpr(
+def exhaustive_tree(inputs, residuals, depth, min_rows):
+    """The predictions of a regression tree that tries every threshold, with missing values on either side."""
+    thresholds = [(x, cut) for x in inputs.T for cut in (-np.inf, *np.unique(x[~np.isnan(x)]))]
+    sides = [(x <= cut) | (np.isnan(x) & missing_left) for x, cut in thresholds for missing_left in (True, False)]
+    sides = [left for left in sides if min(left.sum(), (~left).sum()) >= min_rows]
+    predictions = np.full(len(residuals), residuals.mean())
+    if depth and sides:
+        best = min(sides, key=lambda left: sum(residuals[side].var() * side.sum() for side in (left, ~left)))
+        for side in (best, ~best):
+            predictions[side] = exhaustive_tree(inputs[side], residuals[side], depth - 1, min_rows)
+    return predictions
+
+
+def test_all_stores_and_candidates_get_the_trees_of_an_exhaustive_search(spark):
+    rows = spark.range(0, 600, 1, 3).selectExpr(
         "id",
-        "'A' AS store_id",
+        "if(id % 11 < 4, 'A', 'B') AS store_id",
         "nullif(id % 7, 3) / 1e5 AS x",
-        "nullif(id % 5, 0) - 2 AS y",
-        "sin(id % 35) AS sales",
+        "nullif(id % 5, 0) - 2D AS y",
+        "100 * sin(id % 35) + id % 13 AS sales",
     )
-    model = fit_boosted_trees(rows, BoostingSettings(["x", "y"], n_trees=3, min_rows_per_leaf=1))
-    trees = StoreTrees(node_table(spark, {"A": tree_nodes(model, ["x", "y"])}), ["A"])
-    by_mllib = model.transform(with_feature_vector(rows, ["x", "y"]))
-    assert_same_rows(trees.predict(rows, keep=["id"]), by_mllib.selectExpr("id", "prediction AS predictions"))
+    candidates = [
+        BoostingSettings(["x", "y"], n_trees=6, max_depth=2, min_rows_per_leaf=20, depth_by_store={"A": 3}),
+        BoostingSettings(["y"], n_trees=2, max_depth=1, min_rows_per_leaf=1),
+    ]
+    table = rows.toArrow().to_pandas()
+    for settings, nodes in zip(candidates, fit_store_trees(rows, candidates)):
+        predicted = keyed(StoreTrees(node_table(spark, nodes), nodes).predict(rows, ["id"]), "id", "predictions")
+        for store, own in table.groupby("store_id"):
+            inputs, expected = own[settings.features].to_numpy(), 0
+            shape = settings.for_store(store).max_depth, settings.min_rows_per_leaf
+            for step in [1] + [settings.step_size] * (settings.n_trees - 1):
+                expected += step * exhaustive_tree(inputs, own["sales"].to_numpy() - expected, *shape)
+            np.testing.assert_allclose(own["id"].map(predicted), expected, atol=1e-3)
 
 
 def test_store_models_beat_the_baseline_and_their_score_can_be_recomputed(spark, sample_dir, tmp_path):
@@ -127,8 +154,15 @@ def test_the_pooled_model_serves_every_row_and_is_saved(spark, awkward_dir, tmp_
     forecast = training.pooled_count_model(spark, awkward_dir, work_dir=str(tmp_path)).toArrow()
     assert_same_rows(forecast.drop_columns("predictions"), validation_rows(awkward_dir))
     assert all(0 <= value < math.inf for value in forecast["predictions"].to_pylist())
-    assert PipelineModel.load(str(tmp_path / "pooled_model" / "model")).stages
-    assert "rolling_mean_7_28" in json.loads((tmp_path / "pooled_model" / "features.json").read_text())
+    assert "rolling_mean_7_28" in load_count_model(spark, str(tmp_path / "pooled_model")).features
+
+
+def test_the_pooled_model_gives_an_extreme_spike_its_full_weight(spark):
+    levels = (f"id % 50 / {n + 1} AS {name}" for n, name in enumerate(COUNT_MODEL_FEATURES))
+    rows = spark.range(2000).selectExpr("if(id = 77, 2e9, id % 50 - 3) AS sales", *levels)
+    predicted = fit_count_model(rows).predict(rows, ["sales"])
+    expected, sold = predicted.selectExpr("sum(predictions)", "sum(greatest(sales, 0))").first()
+    assert expected == pytest.approx(sold, rel=1e-6)
 
 
 def test_tuning_chooses_the_best_depth_of_each_store(spark, sample_dir, tmp_path):
@@ -146,6 +180,7 @@ def test_tuning_chooses_the_best_depth_of_each_store(spark, sample_dir, tmp_path
     assert {row for row in rows if row.chosen} == set(best.values())
     assert sum(row.n_test * (row.rmse**2 - row.baseline_rmse**2) for row in best.values()) < 0
     saved = BoostingSettings(**json.loads((tmp_path / "tuned_settings.json").read_text()))
+    assert saved.n_trees == training.DEFAULT_SETTINGS.n_trees
     assert saved.depth_by_store == {store: row.max_depth for store, row in best.items()}
 
 
@@ -160,3 +195,81 @@ def test_feature_selection_keeps_the_group_that_carries_the_signal(spark, sample
     assert scores["level"] > max(scores[""], scores["noise"])
     assert chosen.wrmsse == min(scores.values())
     assert json.loads((tmp_path / "selected_features.json").read_text()) == chosen.features.split(",")
+
+
+def test_the_error_falls_as_trees_are_added(spark, sample_dir):
+    stumps = BoostingSettings(["rolling_mean_28_90"], n_trees=3, max_depth=1)
+    errors = keyed(training.error_by_tree_count(spark, sample_dir, settings=stumps), "n_trees", "rmse")
+    assert list(errors) == [1, 2, 3] and errors[1] > errors[2] > errors[3]
+
+
+def test_corrected_prices_refit_only_the_store_that_they_reach(spark, tmp_path):
+    def double_the_prices_of_one_store(tables):
+        prices = tables["sell_prices"]
+        factor = pc.if_else(pc.equal(prices["store_id"], "WI_1"), 2, 1)
+        tables["sell_prices"] = prices.set_column(3, "sell_price", pc.multiply(prices["sell_price"], factor))
+
+    models = []
+    for change in (None, double_the_prices_of_one_store):
+        data_dir = write_awkward_chain(tmp_path / "data", change)
+        training.train_store_models(spark, data_dir, settings=TINY, work_dir=str(tmp_path))
+        models.append(data_files(tmp_path / "models"))
+    assert {part.parts[-3] for part in models[0] ^ models[1]} == {"WI_1"}
+
+
+def test_a_later_run_repeats_the_forecast_of_a_backtest_at_another_cutoff(spark, awkward_dir, tmp_path):
+    settings = BoostingSettings(["rolling_mean_7_28", "avg_snap", "dept_id", "event_name_1"], n_trees=1, max_depth=2)
+    training.backtest_store_models(spark, awkward_dir, settings=settings, cutoff=1800, work_dir=str(tmp_path))
+    written = spark.read.parquet(str(tmp_path / "forecast"))
+    for store, rows in ((None, written), ("TX_1", written.where("endswith(id, 'TX_1')"))):
+        again = forecasting.recursive_forecast(spark, awkward_dir, start=1800, model_dir=str(tmp_path), store=store)
+        assert_same_rows(again.drop("store_id"), rows)
+    with pytest.raises(FileNotFoundError, match="model folder is missing"):
+        training.forecast_from_model_folder(spark, awkward_dir, model_dir=str(tmp_path / "absent"))
+
+
+def test_saved_models_forecast_csv_sources_without_being_touched(spark, awkward_dir, tmp_path):
+    trained = str(tmp_path / "trained")
+    first = training.forecast_from_model_folder(spark, awkward_dir, settings=TINY, work_dir=trained)
+    expected = run_sql(awkward_dir, query(PANEL, "SELECT id, d, store_id, sales FROM panel WHERE d >= 1914"))
+    assert_same_rows(first.select(expected.schema.names), expected)
+    assert all((row.store_prediction is None) == (row.store_id == NEW_STORE) for row in first.collect())
+    assert all(0 <= row.pooled_prediction < math.inf for row in first.collect())
+
+    before = {path: path.stat().st_mtime_ns for path in (tmp_path / "trained").rglob("*")}
+    export_sources(RetailTables(spark, awkward_dir), str(tmp_path / "csv"))
+    assert_same_rows(training.forecast_from_model_folder(spark, str(tmp_path / "csv"), model_dir=trained), first)
+    assert before == {path: path.stat().st_mtime_ns for path in (tmp_path / "trained").rglob("*")}
+
+
+def test_one_store_is_retrained_on_text_and_leaves_the_others_alone(spark, awkward_dir, tmp_path):
+    def retrain(store, features=("dept_id", "event_name_1")):
+        return training.retrain_one_store(
+            spark, awkward_dir, store=store, features=features, settings=TINY, work_dir=str(tmp_path)
+        )
+
+    # This series sells 3 on each of 1611 days. Its leaf also holds the only sale, of 4, of another department.
+    [level] = {row.predictions for row in retrain("TX_1").where("id = 'mop_TX_1'").collect()}
+    assert level == pytest.approx((3 * 1611 + 4) / 1612)
+    described = ModelStore(spark, str(tmp_path / "models")).describe("TX_1")
+    assert described["categories"]["dept_id"] == ["FOOD_1", "HOME_1", "HOME_2"]
+    kept = data_files(tmp_path / "models") | data_files(tmp_path / "partial_submissions")
+    assert {(row.n_train, row.predictions) for row in retrain(NEW_STORE).collect()} == {(0, None)}
+    assert kept < data_files(tmp_path)
+    assert keyed(read_lines(spark, str(tmp_path / "partial_submissions")), "id", "F28")["mop_TX_1_validation"] == level
+    with pytest.raises(LookupError, match="TX_9"):
+        retrain("TX_9")
+    with pytest.raises(LookupError, match="weather"):
+        retrain("TX_1", ["weather"])
+
+
+def test_each_generation_of_models_is_scored_on_each_later_window(spark, awkward_dir, tmp_path):
+    report = training.model_age_backtest(spark, awkward_dir, cutoffs=[1886, 1914], settings=TINY, work_dir=str(tmp_path))
+    sizes = keyed(report.groupBy("cutoff", "start_day", "n_train").count(), "cutoff start_day", "count n_train")
+    assert sizes.keys() == {(1886, 1886), (1886, 1914), (1914, 1914)}
+    assert (13, 0) < sizes[1886, 1886] == sizes[1886, 1914] < sizes[1914, 1914]
+    for cutoff, start in sizes:
+        pair = f"cutoff = {cutoff} AND start_day = {start}"
+        written = f"written AS (FROM '{tmp_path}/forecasts_by_cutoff/*.parquet' WHERE {pair})"
+        again = query((written, *scoring("again", "written", start)), "SELECT label, wrmsse FROM again_scores")
+        assert_same_rows(report.where(pair).select("label", "wrmsse"), run_sql(awkward_dir, again))
