@@ -94,6 +94,10 @@ class Calendar:
         keys = [key for key, span in self.weeks if span.first <= days.last and span.last >= days.first]
         return is_one_of("wm_yr_wk", keys)
 
+    def since_year(self, year: int) -> str:
+        """SQL that tells whether a row with the calendar attached lies in `year` or later."""
+        return f"(year >= {year} OR d > {self.days.last})"
+
     @property
     def week_keys(self) -> str:
         """SQL for the array of all week keys, indexed by `week_no`."""

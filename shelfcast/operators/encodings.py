@@ -13,7 +13,7 @@ from shelfcast.operators.frames import summarize
 from shelfcast.operators.panel import training_days
 from shelfcast.operators.series import DEPARTMENT, SeriesTable
 from shelfcast.runtime import materialize
-from shelfcast.timeline import ALL_DAYS, FIRST_YEAR, VALIDATION, Days
+from shelfcast.timeline import FIRST_YEAR, VALIDATION, Days
 
 SERIES_ENCODINGS = (
     "avg_item_store",
@@ -54,7 +54,7 @@ def _series_statistics(
     moments = {"n": "count(*)", "units": "sum(sales)", "variance": "var_pop(sales)"}
     cells = summarize(training, ["id", *keys], moments)
     gathered = summarize(cells, ["id"], {"cells": f"collect_list(({', '.join([*keys, *moments])}))"})
-    totals = series.with_frame(series.products).join(gathered)
+    totals = series.with_frame(series.stored_products).join(gathered)
     totals = totals.derive(n=array_sum("cells", "x.n"), units=array_sum("cells", "x.units"))
     squares = array_sum("cells", "x.n * (x.variance + pow(x.units / x.n - units / n, 2))")
     return totals.frame.selectExpr(
@@ -102,7 +102,7 @@ def encoding_values(by_calendar: Mapping[str, str] = CALENDAR_ENCODINGS) -> dict
 def target_encode(
     series: SeriesTable,
     calendar: Calendar,
-    days: Days = ALL_DAYS,
+    days: Days | None = None,
     cutoff: int = VALIDATION.first,
     first_year: int = FIRST_YEAR,
     by_calendar: Mapping[str, str] = CALENDAR_ENCODINGS,
@@ -110,9 +110,9 @@ def target_encode(
     """`id`, `d` and the encodings on every panel day from `first_year` on, held out or not."""
     series = series.stored()
     profiles = encoding_profiles(series, calendar, cutoff, first_year, by_calendar)
-    rows = calendar.attach(series.join(profiles).daily(days, since="release"))
+    rows = calendar.attach(series.join(profiles).daily(days or series.days.with_future(), since="release"))
     return (
-        rows.where(f"year >= {first_year}")
+        rows.where(calendar.since_year(first_year))
         .selectExpr("*", f"{calendar.snap} AS snap")
         .selectExpr("id", "d", *named(encoding_values(by_calendar)))
     )
@@ -137,7 +137,7 @@ def assortment_profiles(products: DataFrame, days: Days) -> DataFrame:
     return summarize(steps, DEPARTMENT, {"assortment": f"concat({before_any}, flatten({counts}))"})
 
 
-def assortment(products: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+def assortment(products: DataFrame, days: Days) -> DataFrame:
     """`n_items`, the series released so far, for each day, store and department that has any."""
     counts = assortment_profiles(products, days).selectExpr(
         *DEPARTMENT, "posexplode_outer(assortment) AS (day_no, n_items)"

@@ -16,7 +16,7 @@ from shelfcast.operators.prices import PRICE_FEATURES, price_profiles
 from shelfcast.operators.rolling import LONGEST_REACH, MEAN_NAMES, all_means, daily_means
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
 from shelfcast.runtime import concurrently
-from shelfcast.timeline import ALL_DAYS, FIRST_YEAR, VALIDATION, Days
+from shelfcast.timeline import FIRST_YEAR, VALIDATION, Days
 
 SALES_FEATURES = (*MEAN_NAMES, *ENCODINGS, "n_items")
 NUMERIC_FEATURES = (*SALES_FEATURES, *PRICE_FEATURES)
@@ -36,18 +36,18 @@ def _daily_sales_features(
     series: SeriesTable, profiled: SeriesTable, calendar: Calendar, days: Days, first_year: int
 ) -> DataFrame:
     """Fan `profiled`, which is `series` with its encodings joined, out into daily rows."""
-    assortments = assortment_profiles(series.products, days)
+    assortments = assortment_profiles(series.stored_products, days)
     profiled = profiled.with_frame(series.join_departments(profiled.frame, assortments, len(days)))
     rows = daily_means(profiled, all_means(calendar), days)
     rows = end_step(derive(rows, {"n_items": "get(assortment, day_no)"}))
-    rows = calendar.attach(rows, week_no=calendar.week_no).where(f"year >= {first_year}")
+    rows = calendar.attach(rows, week_no=calendar.week_no).where(calendar.since_year(first_year))
     return end_step(derive(derive(rows, {"snap": calendar.snap}), encoding_values()))
 
 
 def sales_feature_rows(
     series: SeriesTable,
     calendar: Calendar,
-    days: Days = ALL_DAYS,
+    days: Days | None = None,
     cutoff: int = VALIDATION.first,
     first_year: int = FIRST_YEAR,
 ) -> DataFrame:
@@ -56,7 +56,7 @@ def sales_feature_rows(
     Rolling means see the whole history. Encodings see only the days from `first_year` up to
     `cutoff`, so that held-out sales cannot leak into them.
     """
-    series = series.stored()
+    series, days = series.stored(), days or series.days.with_future()
     encodings = encoding_profiles(series, calendar, cutoff, first_year)
     profiled = series.join(encodings).clustered_by("store_id")
     rows = _daily_sales_features(series, profiled, calendar, days, first_year)
@@ -67,7 +67,7 @@ def feature_rows(
     series: SeriesTable,
     calendar: Calendar,
     prices: DataFrame,
-    days: Days = ALL_DAYS,
+    days: Days | None = None,
     cutoff: int = VALIDATION.first,
     first_year: int = FIRST_YEAR,
     by_store: bool = False,
@@ -75,9 +75,10 @@ def feature_rows(
     """Ids, calendar, price and sales features on `days`, computed from the sources.
 
     Only the rows of `days` are ever made, so a forecast does not pay for the features of the
-    whole history. `by_store` clusters the rows for a write that is partitioned by store.
+    whole history. By default they are the history and the horizon after it. `by_store` clusters
+    the rows for a write that is partitioned by store.
     """
-    series = series.stored()
+    series, days = series.stored(), days or series.days.with_future()
     encodings, priced = concurrently(
         prices.sparkSession,
         [

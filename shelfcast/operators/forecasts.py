@@ -17,6 +17,8 @@ from shelfcast.operators.prices import WEEK_PRICE, with_prices
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
 from shelfcast.timeline import FORECAST_DAYS, HORIZON, Days
 
+MAX_FORECASTERS = 1000
+
 _VALUE = nan_to_null("predictions")
 
 
@@ -30,9 +32,12 @@ def pack_forecast(
 def for_each_forecaster(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Repeat each row for every `forecaster` who has any row in `forecasts`.
 
-    Forecasters are a few named teams or models, so their names fit in one array.
+    Forecasters are a few named teams or models, so their names fit in one array. More than
+    `MAX_FORECASTERS` fail the job.
     """
-    names = forecasts.selectExpr("collect_set(forecaster)").scalar()
+    found = forecasts.select("forecaster").distinct().limit(MAX_FORECASTERS + 1)
+    too_many = f"raise_error('There are more than {MAX_FORECASTERS} forecasters')"
+    names = found.selectExpr(f"if(count(*) > {MAX_FORECASTERS}, {too_many}, collect_list(forecaster))").scalar()
     return rows.withColumn("forecasters", names).selectExpr(
         "* EXCEPT (forecasters)", "explode(forecasters) AS forecaster"
     )

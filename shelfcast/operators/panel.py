@@ -9,7 +9,7 @@ from shelfcast.functions.scalars import is_one_of
 from shelfcast.operators.calendar import CALENDAR_COLUMNS, Calendar
 from shelfcast.operators.frames import derive
 from shelfcast.operators.series import ID_COLUMNS, SeriesTable
-from shelfcast.timeline import FUTURE, Days
+from shelfcast.timeline import Days
 
 
 def _is_input_day(series: SeriesTable) -> str:
@@ -21,7 +21,7 @@ def long_sales(series: SeriesTable) -> DataFrame:
     return series.daily().selectExpr(*ID_COLUMNS, "d", "sales").where(_is_input_day(series))
 
 
-def sales_panel(series: SeriesTable, calendar: Calendar, added: Days | None = FUTURE) -> DataFrame:
+def sales_panel(series: SeriesTable, calendar: Calendar, added: Days | None) -> DataFrame:
     """Each series from its release on, with the calendar and the flag of its own state.
 
     Zeros before the release are not demand, so those days are left out. Of the `added` days,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_mean, array_stddev, zero_filled
-from shelfcast.functions.scalars import named, nan_to_null, relative_change
+from shelfcast.functions.scalars import named, nan_to_null, relative_change, text
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.frames import derive, pack_rows
 from shelfcast.operators.series import DEPARTMENT, ID_COLUMNS, SeriesTable
@@ -29,6 +29,11 @@ PRICE_FEATURES = {
 }
 
 
+def prices_in_state(prices: DataFrame, state: str | None) -> DataFrame:
+    """The prices of one state, with whose name those of its stores begin; all if `state` is None."""
+    return prices if state is None else prices.where(f"startswith(store_id, {text(state)})")
+
+
 def price_histories(prices: DataFrame, calendar: Calendar, days: Days | None = None) -> DataFrame:
     """One row per store and item with the array `prices`, indexed by `week_no`.
 
@@ -60,8 +65,7 @@ def price_profiles(series: SeriesTable, calendar: Calendar, prices: DataFrame) -
     Only the weeks from `release_week` on count, each once. Prices are announced ahead, so
     future weeks count too.
     """
-    series = series.stored()
-    listed = with_prices(series.with_frame(series.products), calendar, prices).derive(d="release")
+    listed = with_prices(series.with_frame(series.stored_products), calendar, prices).derive(d="release")
     on_sale = calendar.attach(listed.frame, release_week=calendar.week_no).selectExpr(
         "id",
         *DEPARTMENT,
@@ -95,7 +99,7 @@ def weekly_price_features(
 
     Rows come clustered by state, ready to be written state by state.
     """
-    profiled = series.with_frame(series.products).join(profiles).clustered_by("state_id")
+    profiled = series.with_frame(series.stored_products).join(profiles).clustered_by("state_id")
     return (
         profiled.frame.selectExpr("*", f"posexplode({calendar.week_keys}) AS (week_no, wm_yr_wk)")
         .where("week_no >= release_week")

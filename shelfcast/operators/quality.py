@@ -67,12 +67,17 @@ def flaws_by_store(series: SeriesTable, flawed_prices: DataFrame) -> DataFrame:
     return counts.selectExpr("store_id", stacked(rows, ["check_name", "n"]))
 
 
-def broken_keys(products: DataFrame, flawed_prices: DataFrame, calendar: Calendar) -> DataFrame:
-    """Repeated series ids, conflicting prices and gaps in the calendar: `problem`, `key`, `n`."""
+def broken_keys(products: DataFrame, flawed_prices: DataFrame, calendar: Calendar, days: Days) -> DataFrame:
+    """Repeated series ids, conflicting prices and gaps in the calendar: `problem`, `key`, `n`.
+
+    A gap is one of `days`, or a day inside the calendar, that it lacks, or a jump in its dates.
+    """
     series = summarize(products, ["id"], {"n": "count(*)"}).where("n > 1")
     prices = flawed_prices.where("conflicting_price > 0")
-    day_before = calendar.table.selectExpr("d - 1 AS d", "date_sub(date, 1) AS date")
-    days = calendar.table.where(f"d < {calendar.days.last}").join(day_before, ["d", "date"], "anti")
+    needed = products.sparkSession.range(min(days.first, calendar.days.first), max(days.last, calendar.days.last) + 1)
+    absent = needed.toDF("d").join(calendar.table, "d", "anti")
+    day_before = calendar.table.selectExpr("d - 1 AS d", "date_sub(date, 1) AS expected")
+    jumps = calendar.table.join(day_before, "d").where("date != expected")
     return union_all(
         [
             series.selectExpr("'repeated_series_id' AS problem", "id AS key", "n"),
@@ -81,7 +86,8 @@ def broken_keys(products: DataFrame, flawed_prices: DataFrame, calendar: Calenda
                 "concat(item_id, '_', store_id) AS key",
                 "conflicting_price AS n",
             ),
-            days.selectExpr("'calendar_gap' AS problem", "concat('after d_', d) AS key", "1L AS n"),
+            absent.selectExpr("'calendar_gap' AS problem", "concat('d_', d) AS key", "1L AS n"),
+            jumps.selectExpr("'calendar_gap' AS problem", "concat('after d_', d) AS key", "1L AS n"),
         ]
     )
 

@@ -18,7 +18,7 @@ from shelfcast.kernels.windows import Windows, window_means
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.frames import derive, summarize
 from shelfcast.operators.series import SeriesTable
-from shelfcast.timeline import ALL_DAYS, HORIZON, WEEK, Days
+from shelfcast.timeline import HORIZON, WEEK, Days
 
 
 @dataclass(frozen=True)
@@ -102,9 +102,13 @@ LONGEST_REACH = max(mean.lags[-1] for mean in long_means().values())
 
 
 def daily_means(
-    series: SeriesTable, means: Means, days: Days = ALL_DAYS, since: str = "release"
+    series: SeriesTable, means: Means, days: Days | None = None, since: str = "release"
 ) -> DataFrame:
-    """The rows of `SeriesTable.daily` with one more column for each of `means`."""
+    """The rows of `SeriesTable.daily` with one more column for each of `means`.
+
+    By default the rows cover the history and the horizon after it.
+    """
+    days = days or series.days.with_future()
     spans = {name: mean.spans(days) for name, mean in means.items()}
     first_seen = max(min(int(firsts.min()) for firsts, _ in spans.values()), series.days.first)
     windows = {
@@ -128,7 +132,7 @@ def daily_means(
     return derive(rows, {name: f"get({name}, day_no)" for name in means})
 
 
-def imputed_means(series: SeriesTable, days: Days = ALL_DAYS) -> DataFrame:
+def imputed_means(series: SeriesTable, days: Days | None = None) -> DataFrame:
     """The recent and long means, with gaps filled by the series' own average of that mean.
 
     The weekday mean is filled from the same weekday. The averages span all of `days`, held-out

@@ -55,7 +55,7 @@ class SeriesTable:
     The release is the first of `days` with sales above 0, or the very first if there is none.
     `partitions` is how many tasks share the series wherever they fan out into days: Spark
     cannot see that growth coming and would merge the small partitions before it. `gaps` are
-    the days for which the input had no column.
+    the days for which the input had no column, and `origin` is a table with the same products.
     """
 
     frame: DataFrame
@@ -63,6 +63,7 @@ class SeriesTable:
     partitions: int
     gaps: tuple[int, ...] = ()
     is_stored: bool = False
+    origin: SeriesTable | None = None
 
     @classmethod
     def from_histories(
@@ -104,13 +105,18 @@ class SeriesTable:
         """The six ids and the release of each series."""
         return self.frame.selectExpr(*ID_COLUMNS, "release")
 
+    @shared_property
+    def stored_products(self) -> DataFrame:
+        """`products`, checkpointed once, so that its readers need not decode the histories."""
+        return materialize(self.products) if self.origin is None else self.origin.stored_products
+
     def sales_on(self, day: str) -> str:
         """SQL for the sales on `day`; null outside the history."""
         return f"double(get(history, {day} - {self.days.first}))"
 
     def with_frame(self, frame: DataFrame) -> SeriesTable:
         """The same days and partitioning around changed rows."""
-        return replace(self, frame=frame, is_stored=False)
+        return replace(self, frame=frame, is_stored=False, origin=None)
 
     def derive(self, **expressions: str) -> SeriesTable:
         """Add or replace columns that are computed once per series."""
@@ -122,7 +128,7 @@ class SeriesTable:
 
     def where(self, condition: str) -> SeriesTable:
         """Keep the series that meet a SQL condition."""
-        return replace(self, frame=self.frame.where(condition))
+        return replace(self, frame=self.frame.where(condition), origin=None)
 
     def in_state(self, state: str | None) -> SeriesTable:
         """Keep the series of one state, or all of them if `state` is None."""
@@ -138,7 +144,7 @@ class SeriesTable:
     def hidden_from(self, day: int) -> SeriesTable:
         """Make sales from `day` on unknown, leaving releases as they are."""
         visible = f"slice(history, 1, {max(day - self.days.first, 0)})"
-        return replace(self, frame=derive(self.frame, {"history": visible}))
+        return replace(self, frame=derive(self.frame, {"history": visible}), origin=self)
 
     def stored(self) -> SeriesTable:
         """Checkpoint the table, once, ahead of work that reads it several times."""
@@ -162,7 +168,7 @@ class SeriesTable:
 
     @shared_property
     def _n_departments(self) -> int:
-        return self.frame.selectExpr(*DEPARTMENT).distinct().count()
+        return self.stored_products.selectExpr(*DEPARTMENT).distinct().count()
 
     def clustered_by(self, column: str) -> SeriesTable:
         """Lay series out so that a write partitioned by `column` gives few, large files.

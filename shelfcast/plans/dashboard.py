@@ -11,6 +11,7 @@ from shelfcast.operators.dashboard import curves, largest_contributions, level_b
 from shelfcast.operators.hierarchy import LEVELS, NODE
 from shelfcast.operators.scoring import Evaluator
 from shelfcast.sources.tables import DEFAULT_FORECASTER, RetailTables
+from shelfcast.timeline import VALIDATION, Days
 
 REPORTED_LEVELS = range(2, 9)
 STATE_LEVEL = 2
@@ -21,30 +22,41 @@ def dashboard_series(
     data_dir: str,
     *,
     forecaster: str = DEFAULT_FORECASTER,
-    max_level: int = len(LEVELS),
+    start: int = VALIDATION.first,
+    max_level: int = 5,
 ) -> DataFrame:
-    """Give recent history, validation sales and forecast of the nodes shown at each level."""
-    tables = RetailTables(spark, data_dir)
-    return curves(tables.series, tables.calendar, tables.forecast_of(forecaster), max_level=max_level)
+    """Give recent history, and sales and forecast from `start`, of the nodes shown up to `max_level`."""
+    tables, days = RetailTables(spark, data_dir), Days.starting(start)
+    return curves(tables.series, tables.calendar, tables.forecast_of(forecaster), days, max_level)
+
+
+def full_dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the dashboard's curves for all twelve levels."""
+    return dashboard_series(spark, data_dir, max_level=len(LEVELS))
 
 
 def dashboard_node_report(
-    spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER
+    spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER, start: int = VALIDATION.first
 ) -> DataFrame:
     """Show each node's scaled error beside its revenue weight, for levels 2 to 8."""
     tables = RetailTables(spark, data_dir)
-    evaluator = Evaluator.prepare(*tables.inputs, levels=REPORTED_LEVELS)
+    evaluator = Evaluator.prepare(*tables.inputs, Days.starting(start), REPORTED_LEVELS)
     scores = evaluator.node_scores(tables.forecast_of(forecaster))
     return scores.selectExpr(*NODE, f"{node_label()} AS node", "rmsse", "weight")
 
 
 def worst_nodes(
-    spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER, n: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    forecaster: str = DEFAULT_FORECASTER,
+    start: int = VALIDATION.first,
+    n: int = 10,
 ) -> DataFrame:
     """Find the `n` nodes of each level that add most to a forecast's score."""
     tables = RetailTables(spark, data_dir)
-    scores = Evaluator.prepare(*tables.inputs).node_scores(tables.forecast_of(forecaster))
-    return largest_contributions(scores, n)
+    evaluator = Evaluator.prepare(*tables.inputs, Days.starting(start))
+    return largest_contributions(evaluator.node_scores(tables.forecast_of(forecaster)), n)
 
 
 def level_series_by_date(

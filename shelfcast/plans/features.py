@@ -10,8 +10,9 @@ from shelfcast.operators.encodings import assortment, target_encode
 from shelfcast.operators.features import feature_rows
 from shelfcast.operators.frames import cast_by_type, select_columns
 from shelfcast.operators.panel import mask_holdout
+from shelfcast.operators.prices import prices_in_state
 from shelfcast.operators.rolling import RECENT_MEANS, daily_means, horizon_means, imputed_means
-from shelfcast.runtime import concurrently, work_folder
+from shelfcast.runtime import work_folder
 from shelfcast.sources.staging import StagedFeatures
 from shelfcast.sources.stored import PartitionedTable
 from shelfcast.sources.tables import RetailTables
@@ -49,16 +50,17 @@ def target_encodings(
 
 def assortment_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the released items of each store and department on each day."""
-    return assortment(RetailTables(spark, data_dir).sales.series().products)
+    tables = RetailTables(spark, data_dir)
+    return assortment(tables.sales.series().products, tables.days)
 
 
 def price_features(
     spark: SparkSession, data_dir: str, *, state: str | None = None, work_dir: str | None = None
 ) -> DataFrame:
     """Stage the weekly price features by state. Given a `state`, replace only that one."""
-    series, calendar, prices = RetailTables(spark, data_dir).inputs
-    staged = StagedFeatures(spark, work_folder(spark, work_dir))
-    return staged.stage_price_features(series.in_state(state), calendar, prices)
+    tables, staged = RetailTables(spark, data_dir), StagedFeatures(spark, work_folder(spark, work_dir))
+    series = tables.sales.series().in_state(state)
+    return staged.stage_price_features(series, tables.calendar, prices_in_state(tables.prices, state))
 
 
 def sales_features(
@@ -77,24 +79,17 @@ def sales_features(
     return staged.stage_sales_features(series, tables.calendar, cutoff, first_year)
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, *, cutoff: int = VALIDATION.first) -> DataFrame:
     """Assemble the model input of all stores: ids, calendar, price and sales features."""
-    return feature_rows(*RetailTables(spark, data_dir).inputs)
+    return feature_rows(*RetailTables(spark, data_dir).inputs, cutoff=cutoff)
 
 
 def load_store_features(
     spark: SparkSession, data_dir: str, *, store: str = "CA_1", work_dir: str | None = None
 ) -> DataFrame:
     """Stage the feature tables of all stores, then load one store without reading the others."""
-    series, calendar, prices = RetailTables(spark, data_dir).inputs
     staged = StagedFeatures(spark, work_folder(spark, work_dir))
-    stages = [
-        lambda: staged.stage_calendar(calendar.table),
-        lambda: staged.stage_products(series),
-        lambda: staged.stage_price_features(series, calendar, prices),
-        lambda: staged.stage_sales_features(series, calendar),
-    ]
-    concurrently(spark, stages)
+    staged.stage_all(*RetailTables(spark, data_dir).inputs)
     return staged.load(store)
 
 

@@ -51,32 +51,38 @@ def naive_scale(spark: SparkSession, data_dir: str, *, cutoff: int = VALIDATION.
     return node_scales(RetailTables(spark, data_dir).series, cutoff)
 
 
-def align_forecast(spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER) -> DataFrame:
-    """Pair every series' validation sales with a forecast, by series and day."""
-    tables = RetailTables(spark, data_dir)
-    return pair_with_actuals(tables.sales.series(VALIDATION), tables.forecast_of(forecaster), VALIDATION)
+def align_forecast(
+    spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER, start: int = VALIDATION.first
+) -> DataFrame:
+    """Pair every series' sales of the 28 days from `start` with a forecast, by series and day."""
+    tables, days = RetailTables(spark, data_dir), Days.starting(start)
+    return pair_with_actuals(tables.sales.series(days), tables.forecast_of(forecaster), days)
 
 
-def node_rmsse(spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER) -> DataFrame:
+def node_rmsse(
+    spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER, start: int = VALIDATION.first
+) -> DataFrame:
     """Compute a forecast's root mean squared scaled error on every node."""
     tables = RetailTables(spark, data_dir)
-    errors = node_errors(tables.series, tables.forecast_of(forecaster))
-    return scaled_errors(errors, node_scales(tables.series)).selectExpr(*NODE, "mse", "scale", "rmsse")
+    errors = node_errors(tables.series, tables.forecast_of(forecaster), Days.starting(start))
+    return scaled_errors(errors, node_scales(tables.series, start)).selectExpr(*NODE, "mse", "scale", "rmsse")
 
 
-def score_forecast(spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER) -> DataFrame:
-    """Score a forecast of the validation days at each level and overall.
+def score_forecast(
+    spark: SparkSession, data_dir: str, *, forecaster: str = DEFAULT_FORECASTER, start: int = VALIDATION.first
+) -> DataFrame:
+    """Score a forecast of the 28 days from `start` at each level and overall.
 
     Missing, repeated and unknown keys do not stop the score, but their counts are logged.
     """
-    tables = RetailTables(spark, data_dir)
+    tables, days = RetailTables(spark, data_dir), Days.starting(start)
 
     def check_coverage() -> None:
-        counts = forecast_coverage(tables.forecast_of(forecaster), tables.products, VALIDATION).first()
+        counts = forecast_coverage(tables.forecast_of(forecaster), tables.products, days).first()
         severity = logging.WARNING if any(counts) else logging.INFO
         log.log(severity, "Keys of %s: %d missing, %d repeated, %d unknown", forecaster, *counts)
 
-    evaluator, _ = concurrently(spark, [lambda: Evaluator.prepare(*tables.inputs), check_coverage])
+    evaluator, _ = concurrently(spark, [lambda: Evaluator.prepare(*tables.inputs, days), check_coverage])
     return evaluator.score(tables.forecast_of(forecaster))
 
 
@@ -99,6 +105,7 @@ def score_future_against_feed(
 ) -> DataFrame:
     """Score a forecast of the future days against the sales that stores have since reported."""
     tables = RetailTables(spark, data_dir)
-    reported = revise_series(tables.sales.series(), winning_reports(tables.feed, tables.products))
+    winners = winning_reports(tables.feed, tables.products, tables.days)
+    reported = revise_series(tables.sales.series(), winners, tables.days.last)
     evaluator = Evaluator.prepare(reported, tables.calendar, tables.prices, FUTURE)
     return evaluator.score(tables.forecast_of(forecaster))

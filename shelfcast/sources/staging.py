@@ -9,9 +9,10 @@ from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.features import join_feature_tables, sales_feature_rows
 from shelfcast.operators.prices import price_profiles, weekly_price_features
 from shelfcast.operators.series import SeriesTable
+from shelfcast.runtime import concurrently
 from shelfcast.sources import files
 from shelfcast.sources.stored import PartitionedTable, write_table
-from shelfcast.timeline import ALL_DAYS, FIRST_YEAR, VALIDATION, Days
+from shelfcast.timeline import FIRST_YEAR, VALIDATION, Days
 
 
 class StagedFeatures:
@@ -34,12 +35,11 @@ class StagedFeatures:
 
     def stage_products(self, series: SeriesTable) -> DataFrame:
         """Write the ids and release day of each series."""
-        self.products.replace(self.products.compacted(series.products))
+        self.products.replace(self.products.compacted(series.stored_products))
         return self.products.read()
 
     def stage_price_features(self, series: SeriesTable, calendar: Calendar, prices: DataFrame) -> DataFrame:
         """Compute and write the weekly price features."""
-        series = series.stored()
         profiles = price_profiles(series, calendar, prices)
         self.price_features.replace(weekly_price_features(series, calendar, profiles))
         return self.price_features.read()
@@ -52,16 +52,28 @@ class StagedFeatures:
         first_year: int = FIRST_YEAR,
     ) -> DataFrame:
         """Compute and write the daily sales features."""
-        self.sales_features.replace(sales_feature_rows(series, calendar, ALL_DAYS, cutoff, first_year))
+        self.sales_features.replace(sales_feature_rows(series, calendar, None, cutoff, first_year))
         return self.sales_features.read()
 
-    def load(self, store: str | None = None, days: Days = ALL_DAYS) -> DataFrame:
+    def stage_all(
+        self, series: SeriesTable, calendar: Calendar, prices: DataFrame, cutoff: int = VALIDATION.first
+    ) -> None:
+        """Write all four tables, side by side."""
+        stages = [
+            lambda: self.stage_calendar(calendar.table),
+            lambda: self.stage_products(series),
+            lambda: self.stage_price_features(series, calendar, prices),
+            lambda: self.stage_sales_features(series, calendar, cutoff),
+        ]
+        concurrently(self._spark, stages)
+
+    def load(self, store: str | None = None, days: Days | None = None) -> DataFrame:
         """The model input on `days` of one store, or of all stores."""
         path = files.require(self._spark, self._calendar_path, "The staged calendar")
         calendar = Calendar.of(self._spark.read.parquet(path))
         sales = self.sales_features.read()
         products = self.products.read()
-        prices = self.price_features.read().where(calendar.in_weeks_of(days))
+        prices = self.price_features.read().where(calendar.in_weeks_of(days or calendar.days))
         if store is not None:
             in_store = f"store_id = {text(store)}"
             in_state = f"state_id = {state_of_store(text(store))}"
@@ -70,4 +82,4 @@ class StagedFeatures:
             parts = {"sales features": sales, "products": products, "price features": prices}
             if missing := [name for name, rows in parts.items() if rows.isEmpty()]:
                 raise LookupError(f"Store {store} has no staged {' or '.join(missing)}")
-        return join_feature_tables(sales.where(days.covers()), products, calendar, prices)
+        return join_feature_tables(sales.where(days.covers()) if days else sales, products, calendar, prices)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.scalars import named, nan_to_null, text
+from shelfcast.functions.scalars import STATE_PREFIX_LENGTH, named, nan_to_null, text
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.models import StoreTrees, stores_of
-from shelfcast.operators.prices import PRICE_KEY, price_profiles
+from shelfcast.operators.prices import price_profiles, prices_in_state
 from shelfcast.operators.series import SeriesTable
 from shelfcast.runtime import concurrently, shared_property
 from shelfcast.sources import files, schemas
+from shelfcast.sources.model_store import ModelStore
 from shelfcast.sources.wide import WideSales
 
 SALES = "sales_wide"
@@ -25,7 +26,6 @@ TREES = "store_trees"
 FEED = "sales_feed"
 
 DEFAULT_FORECASTER = "incumbent"
-SMALL_TABLE_BYTES = 32 << 20
 
 
 class Inputs(NamedTuple):
@@ -37,11 +37,23 @@ class Inputs(NamedTuple):
 
 
 class RetailTables:
-    """Opens each table on first use, with declared types and with NaN turned into null."""
+    """Opens each table on first use, with declared types and with NaN turned into null.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    With `model_dir`, the trees are those that training saved there. With `store`, `inputs` hold
+    only its state, whose other stores its features still depend on, and `trees` only its model.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, model_dir: str | None = None, store: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.store = store
+        self.in_store = "true" if store is None else f"store_id = {text(store)}"
+        self._state = store and store[:STATE_PREFIX_LENGTH]
+        self._model_dir = model_dir
+        if store is not None and self.products.where(self.in_store).isEmpty():
+            raise LookupError(f"Store {store} has no series in {self.folder}")
 
     def path(self, name: str) -> str:
         """Where the table `name` lies. It fails if the table is missing."""
@@ -55,29 +67,28 @@ class RetailTables:
         """The stored size of the table `name`."""
         return files.size_in_bytes(self.spark, self.path(name))
 
-    def typed(self, name: str, columns: Mapping[str, str], spread_by: Sequence[str] = ()) -> DataFrame:
-        """Read a table. A small one has few file splits, so it is spread by its next grouping key.
-
-        A large table is left as it lies, so that hot keys are aggregated before any shuffle.
-        """
+    def typed(self, name: str, columns: Mapping[str, str]) -> DataFrame:
+        """The `columns` of the table `name`, cast to their SQL types."""
         casts = {
             column: nan_to_null(column) if kind == "double" else f"CAST({column} AS {kind})"
             for column, kind in columns.items()
         }
-        table = self.raw(name).selectExpr(*named(casts))
-        if spread_by and self.size_in_bytes(name) < SMALL_TABLE_BYTES:
-            return table.repartition(self.spark.sparkContext.defaultParallelism, *spread_by)
-        return table
+        return self.raw(name).selectExpr(*named(casts))
 
     @shared_property
     def sales(self) -> WideSales:
         """The sales history with one column per day."""
         return WideSales(self.spark, self.path(SALES))
 
+    @property
+    def days(self) -> Days:
+        """The days of the sales history and of the horizon after it."""
+        return self.sales.days.with_future()
+
     @shared_property
     def series(self) -> SeriesTable:
         """The whole sales history, packed and checkpointed for jobs that read it repeatedly."""
-        return self.sales.series().stored()
+        return self.sales.series().in_state(self._state).stored()
 
     @shared_property
     def products(self) -> DataFrame:
@@ -92,7 +103,7 @@ class RetailTables:
     @shared_property
     def prices(self) -> DataFrame:
         """Shelf prices by store, item and week."""
-        return self.typed(PRICES, schemas.PRICES, spread_by=PRICE_KEY)
+        return prices_in_state(self.typed(PRICES, schemas.PRICES), self._state)
 
     @shared_property
     def inputs(self) -> Inputs:
@@ -108,7 +119,7 @@ class RetailTables:
     @shared_property
     def forecasts(self) -> DataFrame:
         """Daily forecasts made elsewhere, by forecaster."""
-        return self.typed(FORECASTS, schemas.FORECASTS, spread_by=["id"])
+        return self.typed(FORECASTS, schemas.FORECASTS)
 
     def forecast_of(self, forecaster: str) -> DataFrame:
         """`id`, `d` and `predictions` of one forecaster."""
@@ -122,12 +133,15 @@ class RetailTables:
     @shared_property
     def tree_nodes(self) -> DataFrame:
         """The saved boosted trees of every store, one row per node."""
-        return self.typed(TREES, schemas.TREES)
+        if self._model_dir is None:
+            return self.typed(TREES, schemas.TREES)
+        saved = ModelStore.open(self.spark, self._model_dir)
+        return saved.nodes(saved.stores())
 
     @shared_property
     def trees(self) -> StoreTrees:
         """The saved models of the stores that have series. Stores without one are logged."""
-        return StoreTrees(self.tree_nodes, stores_of(self.products))
+        return StoreTrees(self.tree_nodes, stores_of(self.products.where(self.in_store)))
 
     @shared_property
     def feed(self) -> DataFrame:

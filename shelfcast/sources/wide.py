@@ -15,9 +15,6 @@ from shelfcast.timeline import Days
 
 # Compressed sales per task: some five thousand series, which fan out into ten million days.
 BYTES_PER_TASK = 8 << 20
-MAX_TASKS = 100_000
-# From this size on, file splits alone keep the cores busy and the table is packed where it lies.
-AMPLE_BYTES_PER_CORE = 128 << 20
 DAYS_PER_BAND = 250
 
 
@@ -47,13 +44,8 @@ class WideSales:
         days = days or self.days
         cores = self._spark.sparkContext.defaultParallelism
         wanted = math.ceil(self._n_bytes / BYTES_PER_TASK * len(days) / len(self.days))
-        partitions = max(min(wanted, MAX_TASKS), cores)
-        if self._n_bytes >= AMPLE_BYTES_PER_CORE * cores:
-            packed = self._band(days)
-        elif len(days) <= DAYS_PER_BAND:
-            packed = self._band(days).repartition(partitions, "id")
-        else:
-            packed = self._join_bands(days, partitions)
+        partitions = max(wanted, cores)
+        packed = self._join_bands(days, partitions)
         gaps = (day for day in days if day not in self.day_labels)
         return SeriesTable.from_histories(packed, days, partitions, gaps)
 

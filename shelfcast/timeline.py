@@ -31,6 +31,14 @@ class Days:
         """The `length` days that end just before `day`."""
         return cls(day - length, day - 1)
 
+    def following(self, length: int = HORIZON) -> Days:
+        """The `length` days that come next."""
+        return Days.starting(self.last + 1, length)
+
+    def with_future(self) -> Days:
+        """These days and the horizon that follows them."""
+        return Days(self.first, self.following().last)
+
     def __len__(self) -> int:
         return self.last - self.first + 1
 
@@ -48,4 +56,3 @@ class Days:
 VALIDATION = Days(1914, 1941)
 FUTURE = Days(1942, 1969)
 FORECAST_DAYS = Days(VALIDATION.first, FUTURE.last)
-ALL_DAYS = Days(1, FUTURE.last)

@@ -6,16 +6,15 @@ import re
 
 import pytest
 
+from shelfcast.operators import prices, series
 from shelfcast.operators.features import feature_rows
 from shelfcast.plans import dashboard, demand, features, preparation, quality, scoring
-from shelfcast.sources import tables as table_sources
 from shelfcast.sources.tables import RetailTables
 
 
 @pytest.fixture
-def large_data(spark, monkeypatch):
+def large_data(spark):
     """Plan as for tables of which none is small, with whole-stage markers visible."""
-    monkeypatch.setattr(table_sources, "SMALL_TABLE_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
@@ -83,6 +82,16 @@ def test_price_copies_collapse_before_their_first_shuffle(spark, awkward_dir, la
     assert "partial_collect_set" in first_stage
 
 
+def test_the_prices_of_one_state_filter_at_the_scans_and_store_no_history(spark, awkward_dir, large_data, monkeypatch):
+    stored, materialize = [], series.materialize
+    for module in (series, prices):
+        monkeypatch.setattr(module, "materialize", lambda frame: stored.append(frame) or materialize(frame))
+    features.price_features(spark, awkward_dir, state="TX")
+    plans = "".join(map(plan_of, stored))
+    assert "EqualTo(state_id,TX)" in plans and "StringStartsWith(store_id,TX)" in plans
+    assert not [frame for frame in stored if "history" in frame.columns]
+
+
 def test_the_worst_nodes_are_thinned_out_in_every_task(spark, awkward_dir, large_data):
     assert re.search(r"WindowGroupLimit .*10, Partial", plan_of(dashboard.worst_nodes(spark, awkward_dir)))
 
