@@ -88,6 +88,13 @@ def pack_rows(
     return entries.selectExpr(*keys, f"{packed} AS {name}")
 
 
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Measure one side of a join, and mark it for broadcast if it has at most `MAX_BROADCAST_BYTES`."""
+    row_bytes = f"octet_length(to_json(struct(*))) + {8 * len(side.columns)}"
+    n_bytes = side.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    return side.hint("broadcast" if n_bytes <= MAX_BROADCAST_BYTES else "merge")
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], summary_bytes: int
 ) -> DataFrame:

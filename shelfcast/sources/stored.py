@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.functions.scalars import is_one_of, quoted
+from shelfcast.functions.scalars import is_one_of_rows, quoted
+from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.runtime import materialize
 from shelfcast.sources import files
 
+# The values of the partition columns, outermost first.
+Partition = tuple[str | int, ...]
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned Parquet table at `path`, and return its rows as read back."""
@@ -24,6 +30,7 @@ class PartitionedTable:
 
     Its schema is saved beside the data after the first complete write. That marks the table as
     existing, keeps the types of partition columns, and lets a table without rows be read.
+    Partitions that an update has superseded are kept below `_updates`, which readers skip.
     """
 
     def __init__(self, spark: SparkSession, path: str, *partition_by: str) -> None:
@@ -31,21 +38,33 @@ class PartitionedTable:
         self.path = path
         self.partition_by = partition_by
         self._schema_file = f"{path}/_schema.json"
-        self._pending_file = f"{path}/_pending_merge"
+        self._pending_file = f"{path}/_pending_swap"
 
     def exists(self) -> bool:
         """Whether the table has been written completely at least once."""
         return bool(files.read_text(self.spark, self._schema_file))
 
-    def read(self) -> DataFrame:
-        """All rows. A filter on a partition column skips the files of other partitions."""
-        return self._read(self.path)
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of `partitions`, or all. It fails while a swap is unfinished."""
+        saved = files.read_text(self.spark, self._schema_file)
+        if not saved:
+            raise FileNotFoundError(f"The table at {self.path} is missing or was never completed")
+        if files.read_text(self.spark, self._pending_file):
+            raise RuntimeError(f"An update of {self.path} is unfinished; run the job that writes it again")
+        schema = StructType.fromJson(json.loads(saved))
+        rows = self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
+        return rows if partitions is None else rows.where(is_one_of_rows(self.partition_by, partitions))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall, and leave all others untouched."""
-        self._finish_pending_merge()
+        self.recover()
         self._write(rows, "overwrite")
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self.recover()
+        self._swap(rows, self._folders_in(self.path))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. A rerun adds them again, so readers must count repeated rows once."""
         self._write(self.compacted(rows), "append")
@@ -54,66 +73,82 @@ class PartitionedTable:
         """Arrange `rows` for few files per partition. Spark splits partitions that are large."""
         return rows.hint("rebalance", *self.partition_by)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The sorted values that `rows` have in the outermost partition column."""
-        return sorted(value for (value,) in rows.selectExpr(self.partition_by[0]).distinct().collect())
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions in which `rows` fall, sorted."""
+        return sorted(map(tuple, rows.select(*self.partition_by).distinct().collect()))
 
-    def merge(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> list:
-        """Upsert `changes`, and return the partitions that this rewrote.
+    def merge(
+        self, changes: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]
+    ) -> list[Partition]:
+        """Upsert `changes`, which are read several times, and return the partitions they fall in.
 
-        `resolve` gets the stored rows of those partitions together with the changes, and returns
-        the rows to keep. It must give the same rows when it meets the same changes again.
+        `resolve` gets the changes together with the stored rows of the same `keys`, and returns one
+        row per key. Only partitions in which that differs from the stored row are written.
         """
-        touched = self.partitions_of(changes)
+        self.recover()
+        touched, keys = self.partitions_of(changes), list(keys)
         if not self.exists():
             self.replace(self.compacted(resolve(changes)))
         elif touched:
-            scope = is_one_of(self.partition_by[0], touched)
-            self.rewrite(lambda stored: self.compacted(resolve(stored.where(scope).unionByName(changes))))
+            stored = self.read(touched)
+            contested = materialize(stored.join(broadcast_if_small(changes.select(keys)), keys, "semi"))
+            resolved = resolve(contested.unionByName(changes, allowMissingColumns=True))
+            news = materialize(resolved.select(contested.columns).exceptAll(contested))
+            if altered := self.partitions_of(news):
+                kept = self.read(altered).join(broadcast_if_small(news.select(keys)), keys, "anti")
+                self.swap(self.compacted(news.unionByName(kept).select(stored.columns)))
         return touched
 
-    def rewrite(self, revise: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace partitions by rows that `revise` derives from the stored rows.
+    def swap(self, rows: DataFrame, covering: Collection[Partition] = ()) -> None:
+        """Replace the partitions in which `rows` fall, and empty the rest of those in `covering`.
 
-        Swapping partitions is not atomic, and the old rows cannot be computed again. So the new
-        rows are first written aside and noted as pending; if the swap is cut short, the next
-        write to the table finishes it before doing anything else.
+        The rows may be derived from the table itself. They are written aside and noted as pending,
+        and their folders are then renamed into place, so a swap that is cut short can be finished.
         """
-        self._finish_pending_merge()
-        with files.scratch_beside(self.spark, self.path) as aside:
-            revise(self.read()).write.mode("append").partitionBy(*self.partition_by).parquet(aside)
-            files.write_text(self.spark, self._pending_file, aside)
-            self._finish_pending_merge()
-
-    def clear(self, partitions: Iterable[Sequence[object]]) -> None:
-        """Overwrite with no rows those of `partitions`, given by their values, that exist."""
-        for values in partitions:
-            if folder := self._folder_of(values):
-                files.write_over(self.read().drop(*self.partition_by).limit(0), folder)
-
-    def _folder_of(self, values: Sequence[object]) -> str | None:
-        folder = self.path
-        for column, value in zip(self.partition_by, values):
-            names = {unquote(name): name for name in files.names_in(self.spark, folder)}
-            if f"{column}={value}" not in names:
-                return None
-            folder = f"{folder}/{names[f'{column}={value}']}"
-        return folder
-
-    def _finish_pending_merge(self) -> None:
-        if aside := files.read_text(self.spark, self._pending_file):
-            self._write(self._read(aside), "overwrite")
+        self.recover()
+        wanted = {"/".join(f"{name}={value}" for name, value in zip(self.partition_by, p)) for p in covering}
+        present = self._folders_in(self.path) if wanted else []
+        self._swap(rows, [folder for folder in present if unquote(folder) in wanted])
+
+    def recover(self) -> None:
+        """Finish a swap that was cut short. Every write does this first."""
+        if pending := files.read_text(self.spark, self._pending_file):
+            update, written, emptied = json.loads(pending)
+            aside = f"{self.path}/{update}"
+            waiting = [folder for folder in written if files.exists(self.spark, f"{aside}/new/{folder}")]
+            for folder in (*emptied, *waiting):
+                if files.exists(self.spark, f"{self.path}/{folder}"):
+                    files.rename(self.spark, f"{self.path}/{folder}", f"{aside}/superseded/{folder}")
+            for folder in waiting:
+                files.rename(self.spark, f"{aside}/new/{folder}", f"{self.path}/{folder}")
             files.write_text(self.spark, self._pending_file, "")
 
-    def _read(self, folder: str) -> DataFrame:
-        saved = files.read_text(self.spark, self._schema_file)
-        if not saved:
-            raise FileNotFoundError(f"The table at {self.path} is missing or was never completed")
-        schema = StructType.fromJson(json.loads(saved))
-        return self.spark.read.schema(schema).parquet(folder).selectExpr(*map(quoted, schema.names))
+    def _swap(self, rows: DataFrame, covered: Sequence[str]) -> None:
+        if not covered and not self.exists():
+            self.replace(rows)
+            return
+        update = f"_updates/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{update}/new")
+        written = self._folders_in(f"{self.path}/{update}/new")
+        emptied = sorted(set(covered) - set(written))
+        files.write_text(self.spark, self._pending_file, json.dumps([update, written, emptied]))
+        if files.read_text(self.spark, self._schema_file) != (schema := rows.schema.toNullable().json()):
+            files.write_text(self.spark, self._schema_file, schema)
+        self.recover()
+
+    def _folders_in(self, root: str) -> list[str]:
+        folders = [""]
+        for column in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in files.names_in(self.spark, root + folder)
+                if name.startswith(f"{column}=")
+            ]
+        return [folder.removeprefix("/") for folder in folders]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).parquet(self.path)
         if not self.exists():
-            files.write_text(self.spark, self._schema_file, rows.schema.json())
+            files.write_text(self.spark, self._schema_file, rows.schema.toNullable().json())

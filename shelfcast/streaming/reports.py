@@ -1,13 +1,13 @@
 """Tables that follow the stream of daily sales reports.
 
-`LatestSales` upserts the winning report of each series and day. The tables derived from it are
-computed anew for the weeks that a batch touched, so a correction replaces the earlier amount
-and a repeated batch changes nothing.
+`LatestSales` upserts the winning report of each series and day. Tables are partitioned by week and
+store, and a batch writes only those it touches. A correction replaces the earlier amount, and a
+repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,21 +15,24 @@ from shelfcast.functions.scalars import is_one_of, period_start
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.feed import (
     REPORT_EPOCH_DAY,
+    REPORT_KEY,
+    changes_in_totals,
     errors_against_reports,
     keep_latest,
     rejected_reports,
-    reported_totals,
     reporting_delays,
     revise_series,
     winning_reports,
 )
+from shelfcast.operators.frames import broadcast_if_small, summarize
+from shelfcast.operators.hierarchy import NODE, SERIES_LEVEL
 from shelfcast.operators.rolling import RECENT_MEANS, RECENT_REACH, daily_means
 from shelfcast.operators.series import SeriesTable
 from shelfcast.runtime import concurrently, materialize, work_folder
-from shelfcast.sources.stored import PartitionedTable
+from shelfcast.sources.stored import Partition, PartitionedTable
 from shelfcast.sources.tables import FEED, RetailTables
-from shelfcast.streaming.runner import BatchHandler, catch_up, replay
-from shelfcast.timeline import FUTURE, WEEK, Days
+from shelfcast.streaming.runner import BatchHandler, added_once, catch_up, replay
+from shelfcast.timeline import WEEK, Days
 
 _WEEK = f"{period_start(WEEK)} AS week"
 
@@ -37,34 +40,41 @@ _WEEK = f"{period_start(WEEK)} AS week"
 class LatestSales:
     """A batch handler that keeps the winning reports in `table` and the invalid in `quarantine`.
 
-    The known series are read once, so the stream has to be restarted to learn of new ones.
+    Reports on other days than `days` are invalid. The known series are read once, so the stream
+    has to be restarted to learn of new ones.
     """
 
-    def __init__(self, products: DataFrame, folder: str) -> None:
+    def __init__(self, products: DataFrame, days: Days, folder: str) -> None:
         spark = products.sparkSession
+        self._days = days
         self.products = materialize(products)
-        self.table = PartitionedTable(spark, f"{folder}/latest_sales", "week")
+        self.table = PartitionedTable(spark, f"{folder}/latest_sales", "week", "store_id")
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", "batch_id")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> list[int]:
-        """Apply a batch, and return the first days of the weeks that it touched."""
+    def __call__(self, batch: DataFrame, batch_id: int) -> list[Partition]:
+        """Apply a batch, and return the weeks, by their first day, and stores that it touched."""
+        return self.apply(batch, batch_id, self.winners_of(batch))
+
+    def winners_of(self, batch: DataFrame) -> DataFrame:
+        """The reports that win within a batch, with the columns of `table`."""
+        return materialize(winning_reports(batch, self.products, self._days).selectExpr("*", _WEEK))
 
-        def upsert() -> list[int]:
-            winners = winning_reports(batch, self.products).selectExpr("*", _WEEK)
-            return self.table.merge(materialize(winners), keep_latest)
+    def apply(self, batch: DataFrame, batch_id: int, winners: DataFrame) -> list[Partition]:
+        """Apply a batch whose `winners` are at hand."""
 
         def quarantine() -> None:
-            rejected = rejected_reports(batch, self.products)
+            rejected = rejected_reports(batch, self.products, self._days)
             self.quarantine.replace(rejected.selectExpr("*", f"{batch_id}L AS batch_id"))
 
-        weeks, _ = concurrently(batch.sparkSession, [upsert, quarantine])
-        return weeks
+        steps = [lambda: self.table.merge(winners, REPORT_KEY, keep_latest), quarantine]
+        touched, _ = concurrently(batch.sparkSession, steps)
+        return touched
 
 
 class WeeklySummary:
-    """A batch handler that keeps `table` equal to a summary, by day `d`, of the latest sales.
+    """A batch handler that keeps `table` equal to a summary, by store and day, of the latest sales.
 
-    `summarize` gets the winning reports of some whole weeks, and the days that those span.
+    `summarize` gets the winning reports of whole weeks of some stores, and the days that those span.
     """
 
     def __init__(
@@ -72,46 +82,83 @@ class WeeklySummary:
     ) -> None:
         self._latest = latest
         self._summarize = summarize
-        self.table = PartitionedTable(latest.table.spark, path, "week")
+        self.table = PartitionedTable(latest.table.spark, path, *latest.table.partition_by)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch. A touched week whose summary has become empty loses its rows."""
+        touched = self._latest(batch, batch_id)
+        weeks = [week for week, _ in touched] or [1]
+        summary = self._summarize(self._latest.table.read(touched), Days(weeks[0], weeks[-1] + WEEK - 1))
+        self.table.swap(self.table.compacted(summary.selectExpr("*", _WEEK)), covering=touched)
+
+
+class HierarchyTotals:
+    """A batch handler that adds what each batch changes to the daily totals of its nodes in `table`.
+
+    Totals are updated before the latest sales are. So a batch that is applied again either finds
+    the same changes, which the totals count once, or none.
+    """
+
+    _AMOUNTS = ("n_series", "units", "revenue")
+
+    def __init__(self, latest: LatestSales, calendar: Calendar, prices: DataFrame, path: str) -> None:
+        self._latest = latest
+        self._calendar = calendar
+        self._prices = prices
+        self.table = PartitionedTable(latest.table.spark, path, "week", "scope")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch."""
-        weeks = self._latest(batch, batch_id)
-        span = Days(min(weeks, default=1), max(weeks, default=1) + WEEK - 1)
-        summary = self._summarize(self._latest.table.read().where(is_one_of("week", weeks)), span)
-        self.table.replace(self.table.compacted(summary.selectExpr("*", _WEEK)))
+        sales, arrived = self._latest.table, self._latest.winners_of(batch)
+        sales.recover()
+        touched = sales.partitions_of(arrived)
+        stored = sales.read(touched) if sales.exists() else arrived.limit(0)
+        stored = stored.join(broadcast_if_small(arrived.select(*REPORT_KEY)), list(REPORT_KEY), "semi")
+        weeks = [week for week, _ in touched] or [1]
+        prices = self._prices.where(self._calendar.in_weeks_of(Days(weeks[0], weeks[-1] + WEEK - 1)))
+        prices = prices.where(is_one_of("store_id", sorted({store for _, store in touched})))
+
+        changes = changes_in_totals(stored, arrived, self._latest.products, self._calendar, prices)
+        scope = f"if(level = {SERIES_LEVEL}, key2, 'chain') AS scope"
+        changes = materialize(changes.selectExpr("*", f"{batch_id}L AS batch_id", _WEEK, scope, "true AS is_new"))
+        self.table.merge(changes, [*NODE, "d"], self._add)
+        self._latest.apply(batch, batch_id, arrived)
+
+    def totals(self) -> DataFrame:
+        """The current totals of every node and day that has a report."""
+        return self.table.read().selectExpr(*NODE, "d", "n_series", "units", "double(revenue) AS revenue")
+
+    def _add(self, stored_and_new: DataFrame) -> DataFrame:
+        sums = {name: added_once(name) for name in self._AMOUNTS}
+        return summarize(stored_and_new, [*NODE, "d", "week", "scope"], {**sums, "batch_id": "max(batch_id)"})
 
 
 class LiveMeans:
-    """A batch handler that keeps the sales and recent means of `days` in `table`.
+    """A batch handler that keeps the sales and recent means of the 28 days after `series` in `table`.
 
     It starts from the history of `series`, of which it holds on to the last six weeks only.
     """
 
-    def __init__(self, series: SeriesTable, folder: str, days: Days = FUTURE) -> None:
-        self._days = days
+    def __init__(self, series: SeriesTable, folder: str) -> None:
+        self._days = days = series.days.following()
         self._series = series.during(Days(days.first - RECENT_REACH, days.last)).stored()
-        self._latest = LatestSales(self._series.products, folder)
-        self.table = PartitionedTable(self._latest.table.spark, f"{folder}/rolling_means", "week")
+        self._latest = LatestSales(self._series.products, series.days.with_future(), folder)
+        self.table = PartitionedTable(self._latest.table.spark, f"{folder}/rolling_means", "week", "store_id")
         if not self.table.exists():
             self._write(self._series, days)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. A report reaches the means of its own week and of all later ones."""
+        """Apply a batch. A report reaches its store's means of its own week and of all later ones."""
         seen = self._series.days
-        weeks = self._weeks_within(self._latest(batch, batch_id), seen)
-        if weeks:
-            winners = self._latest.table.read().where(f"week > {seen.first - WEEK}")
-            stale = Days(max(weeks[0], self._days.first), self._days.last)
-            self._write(revise_series(self._series, winners, seen.last), stale)
-
-    @staticmethod
-    def _weeks_within(weeks: Sequence[int], days: Days) -> list[int]:
-        return [week for week in weeks if days.first - WEEK < week <= days.last]
+        if touched := [(week, store) for week, store in self._latest(batch, batch_id) if week > seen.first - WEEK]:
+            in_stores = is_one_of("store_id", sorted({store for _, store in touched}))
+            winners = self._latest.table.read().where(f"week > {seen.first - WEEK} AND {in_stores}")
+            stale = Days(max(touched[0][0], self._days.first), self._days.last)
+            self._write(revise_series(self._series.where(in_stores), winners, seen.last), stale)
 
     def _write(self, series: SeriesTable, days: Days) -> None:
-        rows = daily_means(series, RECENT_MEANS, days)
-        self.table.replace(self.table.compacted(rows.selectExpr("id", "d", "sales", *RECENT_MEANS, _WEEK)))
+        rows = daily_means(series, RECENT_MEANS, days).selectExpr("id", "d", "sales", *RECENT_MEANS, _WEEK, "store_id")
+        self.table.replace(self.table.compacted(rows))
 
 
 class FeedDelays:
@@ -132,7 +179,7 @@ class FeedDelays:
         issued = f"{period_start(WEEK, REPORT_EPOCH_DAY)} AS week"
         reports = batch.selectExpr("report_id", "store_id", "d", "reported_at", issued)
         self._log.append(reports)
-        touched = self._log.read().where(is_one_of("week", self._log.partitions_of(reports)))
+        touched = self._log.read(self._log.partitions_of(reports))
         week = f"{period_start(WEEK, 'unix_date(report_date)')} AS week"
         delays = reporting_delays(touched, self._calendar).selectExpr("*", week)
         self.table.replace(self.table.compacted(delays))
@@ -146,7 +193,7 @@ def _replay_feed(tables: RetailTables, handler: BatchHandler, folder: str) -> No
 def stream_latest_sales(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Keep the latest reported sales of each series and day, and quarantine invalid reports."""
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/sales_stream"
-    latest = LatestSales(tables.products, folder)
+    latest = LatestSales(tables.products, tables.days, folder)
     _replay_feed(tables, latest, folder)
     return latest.table.read().drop("week")
 
@@ -154,25 +201,22 @@ def stream_latest_sales(spark: SparkSession, data_dir: str, *, work_dir: str | N
 def stream_hierarchy_totals(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Keep the daily units and revenue of every node current as reports and corrections arrive."""
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/totals_stream"
-    latest = LatestSales(tables.products, folder)
-
-    def totals(winners: DataFrame, days: Days) -> DataFrame:
-        return reported_totals(winners, latest.products, tables.calendar, tables.prices, days)
-
-    summary = WeeklySummary(latest, totals, f"{folder}/hierarchy_totals")
-    _replay_feed(tables, summary, folder)
-    return summary.table.read().drop("week")
+    latest = LatestSales(tables.products, tables.days, folder)
+    totals = HierarchyTotals(latest, tables.calendar, tables.prices, f"{folder}/hierarchy_totals")
+    _replay_feed(tables, totals, folder)
+    return totals.totals()
 
 
 def stream_forecast_error(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Track each forecaster's error by store and future day as actual sales arrive."""
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/error_stream"
-    forecasts = tables.forecasts.where(FUTURE.covers())
+    forecasts = tables.forecasts.where(tables.sales.days.following().covers())
 
     def errors(winners: DataFrame, days: Days) -> DataFrame:
         return errors_against_reports(winners, forecasts.where(days.covers()))
 
-    summary = WeeklySummary(LatestSales(tables.products, folder), errors, f"{folder}/forecast_errors")
+    latest = LatestSales(tables.products, tables.days, folder)
+    summary = WeeklySummary(latest, errors, f"{folder}/forecast_errors")
     _replay_feed(tables, summary, folder)
     return summary.table.read().drop("week")
 
@@ -182,7 +226,7 @@ def stream_rolling_means(spark: SparkSession, data_dir: str, *, work_dir: str |
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/means_stream"
     means = LiveMeans(tables.sales.series(), folder)
     _replay_feed(tables, means, folder)
-    return means.table.read().drop("week")
+    return means.table.read().drop("week", "store_id")
 
 
 def stream_feed_delay(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

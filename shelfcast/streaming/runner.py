@@ -22,6 +22,15 @@ BYTES_PER_FILE = 64 << 20
 BatchHandler = Callable[[DataFrame, int], object]
 
 
+def added_once(amount: str) -> str:
+    """The aggregate that adds the `amount` of a row that `is_new` to that of a stored row.
+
+    A stored row that already bears the `batch_id` of the new one has counted it.
+    """
+    repeated = "count(*) > 1 AND min(batch_id) = max(batch_id)"
+    return f"if({repeated}, sum({amount}) FILTER (WHERE is_new IS NULL), sum({amount}))"
+
+
 def start(
     stream: DataFrame, handler: BatchHandler, checkpoint_dir: str, every: str | None = None
 ) -> StreamingQuery:

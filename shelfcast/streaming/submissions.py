@@ -13,9 +13,10 @@ from shelfcast.sources.submission_files import lines_in, read_lines, restore_fil
 from shelfcast.sources.tables import RetailTables
 from shelfcast.streaming.runner import catch_up, files_per_batch
 
-BUCKETS = 16
-# An id ends in its store and window, so the lines of one file share a bucket.
-_BUCKET = f"int(pmod(xxhash64(substring_index(id, '_', -3)), {BUCKETS}))"
+# An id ends in its store and window, so each such pair gets a partition of its own as it appears.
+# Hashing only keeps malformed ids from making more than this many.
+MAX_BUCKETS = 16_384
+_BUCKET = f"int(pmod(xxhash64(substring_index(id, '_', -3)), {MAX_BUCKETS}))"
 
 
 def _one_line_per_id(lines: DataFrame, n_lines: str) -> DataFrame:
@@ -45,7 +46,7 @@ class CurrentLines:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch."""
         landed = _one_line_per_id(batch.selectExpr("*", f"{batch_id}L AS batch_id"), "count(*)")
-        self.table.merge(materialize(landed), _add_batch)
+        self.table.merge(materialize(landed), ["id"], _add_batch)
 
 
 def stream_submission_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -1,11 +1,14 @@
 """Stored tables: reruns, updates that are cut short, and loading one store."""
 
+import datetime as dt
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from shelfcast.operators.frames import greatest_per_key, union_all
 from shelfcast.plans import features, features_sql, preparation, preparation_sql, updates, updates_sql
+from shelfcast.sources import files
 from shelfcast.sources.staging import StagedFeatures
 from shelfcast.sources.stored import PartitionedTable
 from tests.awkward_chain import write_awkward_chain
@@ -29,29 +32,33 @@ def table(spark, tmp_path):
 def test_a_merge_updates_and_inserts_but_rewrites_only_touched_partitions(spark, table, tmp_path):
     untouched = data_files(tmp_path / "table" / "part=a%2Fb")
     changes = frame(spark, SCHEMA, [("01", 1, 2), ("01", 2, 2), ("02", 4, 2)])
-    assert table.merge(changes, newest) == ["01", "02"]
+    assert table.merge(changes, ["key"], newest) == [("01",), ("02",)]
     merged = keyed(table.read(), "key", "part version")
     assert merged == {1: ("01", 2), 2: ("01", 5), 3: ("a/b", 1), 4: ("02", 2)}
     assert untouched and untouched <= data_files(tmp_path)
     assert [path.name for path in tmp_path.iterdir()] == ["table"]
 
 
-def test_a_partition_lost_in_a_broken_swap_comes_back(spark, table, monkeypatch):
-    def lose_partition(self, rows, mode):
-        for part in data_files(Path(self.path) / "part=01"):
-            part.unlink()
+def test_a_partition_lost_in_a_broken_swap_is_never_missed_and_comes_back(spark, table, monkeypatch):
+    rename = files.rename
+
+    def stop_after_one(*arguments):
+        rename(*arguments)
         raise OSError("stopped")
 
     changes = frame(spark, SCHEMA, [("01", 1, 2)])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(PartitionedTable, "_write", lose_partition)
-        table.merge(changes, newest)
-    table.merge(changes, newest)
+        patch.setattr(files, "rename", stop_after_one)
+        table.merge(changes, ["key"], newest)
+    assert not data_files(Path(table.path) / "part=01")
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.read()
+    table.merge(changes, ["key"], newest)
     assert keyed(table.read(), "key", "version") == {1: 2, 2: 5, 3: 1}
 
 
 def test_partitions_can_be_cleared_and_an_empty_table_read(spark, table, tmp_path):
-    table.clear([("a/b",), ("absent",)])
+    table.swap(frame(spark, SCHEMA, []), covering=[("a/b",), ("absent",)])
     assert keyed(table.read(), "key", "part") == {1: "01", 2: "01"}
     empty = PartitionedTable(spark, str(tmp_path / "empty"), "part")
     empty.replace(frame(spark, SCHEMA, []))
@@ -106,6 +113,30 @@ def test_refreshing_as_the_feed_grows_equals_a_full_recomputation(spark, awkward
         assert_same_rows(refreshed, run_sql(data_dir, updates_sql.REFRESHED_MEANS_SQL))
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (updates.upsert_sales_feed, updates_sql.MERGED_SALES_SQL),
+        (updates.refresh_rolling_means, updates_sql.REFRESHED_MEANS_SQL),
+    ],
+    ids=["sales", "rolling means"],
+)
+def test_an_update_writes_only_what_changed(spark, awkward_dir, tmp_path, job, sql):
+    def recount(tables):
+        feed = tables["sales_feed"]
+        report = dict(zip(feed.schema.names, (-1, "tea_WI_1", "WI_1", 1930, 77, dt.datetime(2020, 1, 1))))
+        tables["sales_feed"] = pa.concat_tables([feed, pa.Table.from_pylist([report], feed.schema)])
+
+    written, recounted = [], write_awkward_chain(tmp_path / "recounted", recount)
+    for data_dir in (awkward_dir, awkward_dir, recounted):
+        updated = job(spark, data_dir, work_dir=str(tmp_path))
+        written.append(data_files(tmp_path))
+    assert written[0] == written[1]
+    assert all("store_id=WI_1" in part.parts for part in written[1] ^ written[2])
+    assert len({part.parent.name for part in written[1] - written[2] if "period" in part.parent.name}) == 1
+    assert_same_rows(updated, run_sql(recounted, sql))
+
+
 def test_stores_load_alone_and_add_up_to_the_feature_table(spark, awkward_dir, tmp_path):
     features.load_store_features(spark, awkward_dir, work_dir=str(tmp_path))
     staged = StagedFeatures(spark, str(tmp_path))

@@ -1,13 +1,18 @@
 """Streams end in the same tables whatever the order of arrival, and across a restart."""
 
+import datetime as dt
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfcast.operators.feed import errors_against_reports
 from shelfcast.plans.quality import validate_sales_feed
 from shelfcast.plans.quality_sql import REPORT_STATUSES_SQL
+from shelfcast.sources import schemas
 from shelfcast.streaming import prices, reports, results_sql, runner, submissions
+from shelfcast.timeline import Days
+from tests.builders import calendar_of, data_files, forecast_of, frame, keyed, prices_of, series_of
 from tests.compare import assert_same_rows, run_sql
 
 STREAMS = {
@@ -62,3 +67,29 @@ def test_invalid_reports_are_quarantined_whole(spark, awkward_dir, tmp_path, job
         WHERE status NOT IN ('current', 'superseded')"""
     quarantined = spark.read.parquet(str(tmp_path / path)).drop("n_copies", "batch_id").distinct()
     assert_same_rows(quarantined, run_sql(awkward_dir, expected))
+
+
+def report(spark, number, series, day, sales):
+    row = (number, series, "HQ", day, sales, dt.datetime(2020, 1, number, tzinfo=dt.UTC), None)
+    return frame(spark, schemas.ddl(schemas.FEED), [row])
+
+
+def test_a_null_recount_takes_the_last_error_of_its_week_away(spark, tmp_path):
+    forecasts = forecast_of(spark, 3, A=[4]).selectExpr("*", "'ann' AS forecaster")
+    latest = reports.LatestSales(series_of(spark, A=[1]).products, Days(1, 9), str(tmp_path))
+    errors = reports.WeeklySummary(latest, lambda won, _: errors_against_reports(won, forecasts), f"{tmp_path}/errors")
+    errors(report(spark, 1, "A", 3, 5), 0)
+    assert keyed(errors.table.read(), "d", "actual_units rmse") == {3: (5, 1)}
+    errors(report(spark, 2, "A", 3, None), 1)
+    assert errors.table.read().isEmpty()
+
+
+def test_a_correction_leaves_no_rounding_in_the_totals_and_other_stores_alone(spark, tmp_path):
+    products = series_of(spark, A=[1]).products.union(series_of(spark, "TX_1", B=[1]).products)
+    latest = reports.LatestSales(products, Days(1, 9), str(tmp_path))
+    totals = reports.HierarchyTotals(latest, calendar_of(spark, 9), prices_of(spark, A=[0.1]), f"{tmp_path}/totals")
+    totals(report(spark, 1, "A", 3, 2_000_000_001).union(report(spark, 2, "B", 3, 4)), 0)
+    untouched = {part for part in data_files(tmp_path) if part.parent.name.endswith("TX_1")}
+    totals(report(spark, 3, "A", 3, 3), 1)
+    assert keyed(totals.totals().where("level = 1"), "d", "n_series units revenue") == {3: (2, 7, 0.3)}
+    assert len(untouched) == 2 and untouched < data_files(tmp_path)
