@@ -10,10 +10,10 @@ from shelfcast.operators.frames import union_all
 from shelfcast.operators.panel import long_sales, sales_panel
 from shelfcast.operators.quality import describe_columns, describe_days
 from shelfcast.runtime import work_folder
-from shelfcast.sources.raw_csv import export_sources, stage_sources
+from shelfcast.sources.raw_csv import export_sources, holds_sources, stage_sources
 from shelfcast.sources.staging import StagedFeatures
 from shelfcast.sources.tables import CALENDAR, PRICES, SALES, RetailTables
-from shelfcast.timeline import FUTURE, Days
+from shelfcast.timeline import Days
 
 
 def describe_tables(tables: RetailTables) -> DataFrame:
@@ -28,10 +28,15 @@ def describe_tables(tables: RetailTables) -> DataFrame:
 
 
 def ingest_raw_files(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Deliver sales, calendar and prices as CSV, stage them as Parquet and describe the result."""
-    work = work_folder(spark, work_dir)
-    export_sources(RetailTables(spark, data_dir), f"{work}/sources")
-    return describe_tables(stage_sources(spark, f"{work}/sources", f"{work}/tables"))
+    """Stage the CSV files of sales, calendar and prices as Parquet, and describe the result.
+
+    A folder of Parquet tables is first laid down as such files.
+    """
+    work, sources = work_folder(spark, work_dir), data_dir
+    if not holds_sources(spark, data_dir):
+        sources = f"{work}/sources"
+        export_sources(RetailTables(spark, data_dir), sources)
+    return describe_tables(stage_sources(spark, sources, f"{work}/tables"))
 
 
 def prepare_calendar(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -49,12 +54,17 @@ def build_sales_panel(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_added: int = FUTURE.first,
-    last_added: int = FUTURE.last,
+    first_added: int | None = None,
+    last_added: int | None = None,
 ) -> DataFrame:
-    """Build the daily panel: each series from its first sale on, with future days and calendar."""
+    """Build the daily panel: each series from its first sale on, with future days and calendar.
+
+    The added days are by default the 28 after the history.
+    """
     tables = RetailTables(spark, data_dir)
-    return sales_panel(tables.sales.series(), tables.calendar, Days(first_added, last_added))
+    future = tables.sales.days.following()
+    added = Days(first_added or future.first, last_added or future.last)
+    return sales_panel(tables.sales.series(), tables.calendar, added)
 
 
 def products_by_state(

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.models import StoreTrees, stores_of
 from shelfcast.operators.recursion import days_needed, forecast_by_week
-from shelfcast.operators.submission import WINDOWS, step_columns, submission_lines
+from shelfcast.operators.submission import FILE_SUFFIX, WINDOWS, step_columns, submission_lines
 from shelfcast.runtime import concurrently, work_folder
 from shelfcast.sources import files
-from shelfcast.sources.raw_csv import FILE_NAMES, export_sources, stage_sources
+from shelfcast.sources.raw_csv import FILE_NAMES, export_sources, holds_sources, stage_sources
 from shelfcast.sources.staging import StagedFeatures
 from shelfcast.sources.submission_files import (
     merge_files,
@@ -22,7 +22,7 @@ from shelfcast.sources.submission_files import (
     restore_files,
     write_store_files,
 )
-from shelfcast.sources.tables import DEFAULT_FORECASTER, RetailTables
+from shelfcast.sources.tables import DEFAULT_FORECASTER, SUBMISSION_LINES, RetailTables
 
 STORE_FILES = "partial_submissions"
 FINAL_FILE = "final_submission.csv"
@@ -45,9 +45,15 @@ def export_partial_submissions(
 
 
 def merge_final_submission(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Restore the folder of per-store forecast files and merge its CSV files into the final one."""
-    folder, final = f"{work_folder(spark)}/{STORE_FILES}", f"{work_folder(spark, work_dir)}/{FINAL_FILE}"
-    restore_files(RetailTables(spark, data_dir).submission_lines, folder)
+    """Merge a folder of per-store CSV forecast files into the final submission.
+
+    If the folder holds their lines as a table instead, the files are first restored from that.
+    """
+    folder, final = data_dir, f"{work_folder(spark, work_dir)}/{FINAL_FILE}"
+    names = files.names_in(spark, data_dir)
+    if f"{SUBMISSION_LINES}.parquet" in names or not any(name.endswith(FILE_SUFFIX) for name in names):
+        folder = f"{work_folder(spark)}/{STORE_FILES}"
+        restore_files(RetailTables(spark, data_dir).submission_lines, folder)
     merge_files(spark, folder, final)
     return read_submission(spark, final)
 
@@ -108,8 +114,16 @@ def build_submission(
     return read_submission(spark, final)
 
 
-def raw_files_to_submission(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Deliver the input tables as CSV and run everything from there to the final submission."""
-    tables, work = RetailTables(spark, data_dir), work_folder(spark, work_dir)
-    _run_unfinished(spark, work, deliver=lambda: export_sources(tables, f"{work}/sources"))
-    return build_submission(tables.tree_nodes, f"{work}/sources", work, f"{work}/output")
+def raw_files_to_submission(
+    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Run everything from the CSV files of sales, calendar and prices to the final submission.
+
+    A folder of Parquet tables is first laid down as such files. The models are those that training
+    saved in `model_dir`, or else the folder's table of trees.
+    """
+    tables, work, sources = RetailTables(spark, data_dir, model_dir), work_folder(spark, work_dir), data_dir
+    if not holds_sources(spark, data_dir):
+        sources = f"{work}/sources"
+        _run_unfinished(spark, work, deliver=lambda: export_sources(tables, sources))
+    return build_submission(tables.tree_nodes, sources, work, f"{work}/output")

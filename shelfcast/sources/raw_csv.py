@@ -28,6 +28,13 @@ CSV_FORMAT = {
 }
 # Fail on a file whose header differs from the schema, and on a line that does not fit it.
 STRICT_CSV = {**CSV_FORMAT, "enforceSchema": False, "mode": "FAILFAST"}
+# Free text may span lines, which keeps a file from being split, and `""` in it is not null.
+_FREE_TEXT = {"multiLine": True, "nullValue": "\0"}
+
+
+def holds_sources(spark: SparkSession, folder: str) -> bool:
+    """Whether the inputs in `folder` are CSV sources rather than Parquet tables."""
+    return any(files.exists(spark, f"{folder}/{name}") for name in FILE_NAMES.values())
 
 
 def _declared_types(table: str, header: Sequence[str]) -> dict[str, str]:
@@ -49,8 +56,7 @@ def read_source(spark: SparkSession, table: str, path: str) -> DataFrame:
     if mismatched := sorted(set(types) ^ set(header)):
         raise ValueError(f"The header of {path} does not match {table} in the columns {mismatched}")
     schema = schemas.ddl({name: types[name] for name in header})
-    # Only the small calendar has free text. Files whose records span lines cannot be split.
-    rows = spark.read.options(**STRICT_CSV, multiLine=table == CALENDAR).schema(schema).csv(path)
+    rows = spark.read.options(**STRICT_CSV, **(_FREE_TEXT if table == CALENDAR else {})).schema(schema).csv(path)
     doubles = {name: nan_to_null(quoted(name)) for name, kind in types.items() if kind == "double"}
     return derive(rows, doubles) if doubles else rows
 

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfcast.operators.submission import FILE_SUFFIX, step_columns
+from shelfcast.functions.scalars import named, nan_to_null
+from shelfcast.operators.submission import FILE_SUFFIX, WINDOWS, step_columns
 from shelfcast.runtime import materialize
 from shelfcast.sources import files
 from shelfcast.sources.raw_csv import CSV_FORMAT, STRICT_CSV
@@ -33,12 +34,13 @@ def _percent_decoded(value: str) -> str:
 def lines_in(
     reader: DataFrameReader | DataStreamReader, folder: str, horizon: int = HORIZON
 ) -> DataFrame:
-    """The lines of all files in `folder` that end in `.csv`, each with its `file_name`."""
+    """The lines of all files in `folder` that end in `.csv`, each with its `file_name`. NaN is null."""
     lines = reader.options(**STRICT_CSV).schema(_schema(horizon)).csv(f"{folder}/*{FILE_SUFFIX}")
     path = _percent_decoded("_metadata.file_path")
     of_part = _percent_decoded(f"regexp_extract({path}, '/{_PARTS_PREFIX}([^/]+)/[^/]+$')")
     name = f"coalesce(nullif({of_part}, ''), substring_index({path}, '/', -1))"
-    return lines.selectExpr("*", f"{name} AS file_name")
+    cells = named({step: nan_to_null(step) for step in step_columns(horizon)})
+    return lines.selectExpr("id", *cells, f"{name} AS file_name")
 
 
 def read_lines(spark: SparkSession, folder: str, horizon: int = HORIZON) -> DataFrame:
@@ -50,11 +52,21 @@ def read_lines(spark: SparkSession, folder: str, horizon: int = HORIZON) -> Data
 
 
 def write_store_files(lines: DataFrame, folder: str) -> None:
-    """Write lines under their `file_name`, ordered by id, replacing only the files they cover."""
-    ranged = materialize(lines.drop("store_id")).repartitionByRange("file_name", "id")
+    """Write lines under their `file_name`, ordered by id, replacing the files of their stores.
+
+    A window for which such a store has no line any more is left with a header alone.
+    """
+    lines = materialize(lines)
+    ranged = lines.drop("store_id").repartitionByRange("file_name", "id")
     writer = ranged.sortWithinPartitions("file_name", "id").write.mode("overwrite")
     writer.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").partitionBy("file_name").csv(folder)
 
+    stores = dict(lines.select("file_name", "store_id").distinct().collect())
+    stale = {f"{store}_{window}{FILE_SUFFIX}" for store in stores.values() for window in WINDOWS} - stores.keys()
+    for entry in files.names_in(lines.sparkSession, folder):
+        if unquote(entry.removeprefix(_PARTS_PREFIX)) in stale:
+            files.write_over(lines.drop("store_id", "file_name").limit(0), f"{folder}/{entry}", "csv", **CSV_FORMAT)
+
 
 def merge_files(
     spark: SparkSession, folder: str, path: str, horizon: int = HORIZON, single_part: bool = False

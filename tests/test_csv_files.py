@@ -2,17 +2,22 @@
 
 import csv
 
+import pyarrow.csv
 import pytest
 
+from shelfcast import cli
+from shelfcast.operators.boosting import TreeNode
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.panel import sales_panel
 from shelfcast.operators.submission import step_columns, submission_lines
 from shelfcast.plans import submissions
 from shelfcast.plans.submissions_sql import SAVED_MODEL_SUBMISSION_SQL
+from shelfcast.sources.model_store import ModelStore
 from shelfcast.sources.raw_csv import export_sources, read_source, stage_sources
 from shelfcast.sources.submission_files import merge_files, read_lines, read_submission, write_store_files
 from shelfcast.sources.tables import CALENDAR, PRICES, SALES, RetailTables
 from shelfcast.timeline import Days
+from tests.awkward_chain import KNOWN_DAYS, calendar_table
 from tests.builders import data_files, forecast_of, keyed, series_of
 from tests.compare import assert_same_rows, run_sql
 
@@ -125,3 +130,39 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
     resumed = submissions.raw_files_to_submission(spark, awkward_dir, work_dir=str(tmp_path))
     assert_same_rows(resumed, run_sql(awkward_dir, SAVED_MODEL_SUBMISSION_SQL))
     assert finished < data_files(tmp_path)
+
+
+def test_a_rerun_with_one_window_leaves_no_old_lines_of_its_stores(spark, tmp_path):
+    for store, item, n_days in (("CA_1", "A", 56), ("TX_1", "B", 56), ("CA_1", "A", 28)):
+        forecast, series = forecast_of(spark, 1914, **{item: [1] * n_days}), series_of(spark, store, **{item: [1]})
+        write_store_files(submission_lines(forecast, series.products), str(tmp_path))
+    assert keyed(read_lines(spark, str(tmp_path)), "id", "F1").keys() == {"A_validation", "B_validation", "B_evaluation"}
+
+
+def run_job(spark, folder, job, *options):
+    cli.main([job, str(folder / "given"), *options, "--output", str(folder / job)])
+    return spark.read.parquet(str(folder / job))
+
+
+def test_the_command_line_merges_hand_written_files_and_reads_nan_as_null(spark, tmp_path):
+    (tmp_path / "given").mkdir()
+    (tmp_path / "given" / "one.csv").write_text(f"{HEADER}\n{LINE.replace(',1,', ',NaN,')}\n")
+    assert keyed(run_job(spark, tmp_path, "merge_final_submission"), "id", "F1 F2") == {"A_validation": (None, 2)}
+
+
+def test_the_command_line_ingests_and_submits_hand_written_sources(spark, tmp_path):
+    (given := tmp_path / "given").mkdir()
+    days = "".join(f",d_{day + 1}" for day in range(KNOWN_DAYS))
+    (given / "sales_wide.csv").write_text(
+        f"id,item_id,dept_id,cat_id,store_id,state_id{days}\ntea_CA_1,tea,D,C,CA_1,CA{',2' * KNOWN_DAYS}\n"
+    )
+    (given / "sell_prices.csv").write_text("store_id,item_id,wm_yr_wk,sell_price\nCA_1,tea,201110,NaN\n")
+    calendar = calendar_table()
+    events = [""] + [None] * (len(calendar) - 1)
+    pyarrow.csv.write_csv(calendar.set_column(3, "event_name_1", [events]), given / "retail_calendar.csv")
+
+    nulls = keyed(run_job(spark, tmp_path, "ingest_raw_files"), "table_name column_name", "n_null")
+    assert (nulls[CALENDAR, "event_name_1"], nulls[PRICES, "sell_price"]) == (len(calendar) - 1, 1)
+    ModelStore(spark, str(tmp_path / "trees")).save("CA_1", [TreeNode(0, 1, None, 0.0, True, 1.5)], {"features": []})
+    submitted = run_job(spark, tmp_path, "raw_files_to_submission", f"model_dir={tmp_path}/trees")
+    assert keyed(submitted, "id", "F28") == {"tea_CA_1_validation": 1.5, "tea_CA_1_evaluation": 1.5}
