@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.text import shards_for, slabs, utf8
+from shelfcast.llm.text import in_small_batches, shards_for, slabs, utf8
 from shelfcast.llm.tokens import Encoder, Tokenization
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 2 << 20
+SLABS_AT_ONCE = 16
 _CUT_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PACKED_SCHEMA = f"{_CUT_SCHEMA}, sequence_id long, offset long"
 
@@ -47,16 +49,16 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
+        for parts in batched(_in_slabs(batches), SLABS_AT_ONCE):
             encoder = encoder or Encoder(tokenization)
-            for slab in slabs(batch["text"], SLAB_BYTES):
-                ids, counts = encoder.encode(batch["text"][slab])
-                yield _pieces(batch["doc_id"][slab], ids, counts, capacity, max_piece)
+            for part, (ids, counts) in zip(parts, encoder.encode([part["text"] for part in parts])):
+                yield _pieces(part["doc_id"], ids, counts, capacity, max_piece)
+        pa.default_memory_pool().release_unused()
 
     def place(shard: pa.Table) -> pa.Table:
         return _place(shard, capacity, tokenization.id_type)
 
-    texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     shard = F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(shards_for(documents, shard_bytes)))
     pieces = texts.mapInArrow(cut, _CUT_SCHEMA).withColumn("shard", shard)
     return pieces.groupBy("shard").applyInArrow(place, _PACKED_SCHEMA)
@@ -124,6 +126,17 @@ def _difference(items: dict[int, int], n_windows: int) -> list[tuple[int, list[i
     return queue[0][3]
 
 
+def _in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `SLAB_BYTES`, whatever size they come in."""
+    rest = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*rest, batch])
+        *whole, last = (rows[slab] for slab in slabs(rows["text"], SLAB_BYTES))
+        rest = [last]
+        yield from whole
+    yield from rest
+
+
 def _piece_lengths(n_tokens: int, capacity: int, max_piece: int) -> list[int]:
     n_full, rest = divmod(n_tokens, capacity)
     n_parts = -(-rest // max_piece)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import string
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -11,15 +15,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-MAX_REMEMBERED_WORDS = 1_000_000
+_WORDS_AT_ONCE = 4096
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_LATIN_WORD = re.compile(f"[{_LATIN_LETTERS}]+")
 
 
 @dataclass(frozen=True)
 class Tokenization:
     """A tokenizer's definition, and the id that closes every document.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. A task then
-    encodes each distinct word once, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space and encodes each run of letters on its own.
+    Each distinct word of a batch is then encoded once, which gives the same ids several times faster.
     """
 
     definition: str
@@ -43,35 +49,75 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenization.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget_words()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts end to end, each text closed by the end id, and their counts."""
-        strings = [text.as_py().decode(errors="replace") for text in texts]
+    def encode(self, slabs: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slab of UTF-8 texts, their ids end to end, each closed by the end id, and their counts."""
+        decoded = ([text.decode(errors="replace") for text in slab.to_pylist()] for slab in slabs)
         if self._tokenization.by_word:
-            words = pc.ascii_split_whitespace(pa.array(strings, pa.string()))
-            encoded = self._encode_words(words.flatten())
-            bounds = encoded.offsets.to_numpy()[words.offsets.to_numpy()]
+            lists = self._encode_by_word(decoded)
         else:
-            encoded = self._encode_each(strings)
-            bounds = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], self._tokenization.end_id)
-        return ids, np.diff(bounds).astype(np.int64) + 1
-
-    def _encode_each(self, strings: list[str]) -> pa.ListArray:
-        encoded = [self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings]
-        ids = np.fromiter(chain.from_iterable(encoded), self._tokenization.id_type)
-        return pa.ListArray.from_arrays(np.cumsum([0, *map(len, encoded)]), ids)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > MAX_REMEMBERED_WORDS:
-            self._forget_words()
-        n_known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new_ids = self._encode_each(self._words[n_known:].to_pylist())
-        self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        return self._word_ids.take(numbered.indices[n_known:])
-
-    def _forget_words(self) -> None:
-        self._words, self._word_ids = pa.array([], pa.string()), self._encode_each([])
+            lists = (self._lists(map(self._encode_whole, texts)) for texts in decoded)
+        for encoded in lists:
+            bounds = encoded.offsets.to_numpy().astype(np.int64)
+            ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], self._tokenization.end_id)
+            yield ids, np.diff(bounds) + 1
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_by_word(self, slabs: Iterable[list[str]]) -> Iterator[pa.ListArray]:
+        """Words are numbered slab by slab, in tables that fit the cache, and then across all slabs."""
+        numbered = [_number_words(pa.array(texts, pa.string())) for texts in slabs]
+        words = pa.concat_arrays([texts.values.dictionary for texts in numbered])
+        parts = _number_words(self._detach_punctuation(words))
+        word_ids = _look_up(parts, self._lists(self._encode_words(parts.values.dictionary)))
+        for texts in numbered:
+            yield _look_up(texts, word_ids)
+            word_ids = word_ids[len(texts.values.dictionary) :]
+
+    def _encode_words(self, words: pa.Array) -> Iterator[list[int]]:
+        """Plain letters go straight to the model, since normalising and splitting take most of the time."""
+        tokenize, is_plain = self._tokenizer.model.tokenize, _LATIN_WORD.fullmatch
+        spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
+        stretches = (words[at : at + _WORDS_AT_ONCE] for at in range(0, len(words), _WORDS_AT_ONCE))
+        for word in chain.from_iterable(some.to_numpy(zero_copy_only=False) for some in stretches):
+            if is_plain(word):
+                yield [token.id for token in tokenize(word.translate(spelling))]
+            else:
+                yield self._encode_whole(word)
+
+    def _spell(self, letter: str) -> str:
+        """A letter as the tokenizer's model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        [(spelled, _)] = splitter.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
+        return spelled
+
+    def _detach_punctuation(self, words: pa.Array) -> pa.Array:
+        """Put a space between a-z and a following mark that no special token holds, to leave fewer words."""
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        is_mark = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
+        offsets = np.frombuffer(words.buffers()[1], np.int32, len(words) + 1)
+        data = np.frombuffer(words.buffers()[2], np.uint8, offsets[-1])
+        marks = np.flatnonzero(is_mark[data[1:]] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))) + 1
+        moved = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+        spaced = np.insert(data, marks, ord(" "))
+        return pa.StringArray.from_buffers(len(words), pa.py_buffer(moved), pa.py_buffer(spaced))
+
+    def _lists(self, encoded: Iterable[list[int]]) -> pa.ListArray:
+        ids, offsets = array(self._tokenization.id_type.char), array("i", [0])
+        for some in encoded:
+            ids.fromlist(some)
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(offsets), np.asarray(ids))
+
+
+def _number_words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, as numbers into one dictionary."""
+    words = pc.ascii_split_whitespace(texts)
+    return pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
+
+
+def _look_up(texts: pa.ListArray, word_ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from the ids of the words in its dictionary."""
+    ids = word_ids.take(texts.values.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(texts.offsets), ids.values)
