@@ -23,6 +23,8 @@ from shelfcast.llm.text import HASH_MULTIPLIER, SPACE, fold, slabs, utf8
 from shelfcast.runtime import materialize
 
 SUBWORD_LENGTHS = range(3, 7)
+# Every bag holds this many zero vectors too, so that one subword cannot dominate a very short text.
+NEUTRAL_SUBWORDS = 500
 BUCKET_BITS = 22
 SLAB_BYTES = 1 << 17
 EXAMPLES_PER_TASK = 2500
@@ -69,7 +71,7 @@ class Vocabulary:
     def bags(self, texts: Sequence[bytes]) -> Bags:
         """The known subwords of each text, in the order of the texts."""
         text, bucket = _subwords(texts)
-        totals = np.bincount(text, minlength=len(texts))
+        totals = np.bincount(text, minlength=len(texts)) + NEUTRAL_SUBWORDS
         known = self._known[bucket]
         found, counts = np.unique(text[known] << BUCKET_BITS | bucket[known], return_counts=True)
         text, bucket = np.divmod(found, 1 << BUCKET_BITS)
