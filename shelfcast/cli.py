@@ -9,7 +9,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,21 @@ from shelfcast import plans, streaming
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every function of `module` that takes a session and a data folder, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
 def find_jobs() -> dict[str, Job]:
-    """Every function of the job packages that takes a session and a data folder, by name."""
+    """The jobs of the batch and streaming packages, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
@@ -48,9 +56,9 @@ def parse_options(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return options
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and write its result as Parquet or show its first rows."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of `jobs`, by default the retail ones, and write its result as Parquet or show it."""
+    jobs = jobs or find_jobs()
     summaries = (f"  {name}\n      {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
     parser = argparse.ArgumentParser(
         prog="shelfcast",

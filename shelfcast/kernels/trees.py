@@ -95,7 +95,9 @@ def predict_rows(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch
 def predict_stages(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
     """Add `stages`, the prediction after the first tree, after the first two and so on."""
     paths = _descend(trees, rows["store_id"], _matrix(rows["inputs"], trees.n_features))
-    return rows.append_column("stages", _lists(np.cumsum([trees.value[path[-1]] for path in paths], axis=0).T))
+    return rows.append_column(
+        "stages", _lists(np.cumsum([trees.value[path[-1]] for path in paths], axis=0).T)
+    )
 
 
 def count_leaves(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -133,7 +135,9 @@ def explain_rows(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch
         for node, child in zip(path, path[1:]):
             moved = np.flatnonzero(node != child)
             cells = moved, trees.column[node[moved]] // 2
-            credits[cells] = np.nan_to_num(credits[cells]) + trees.value[child[moved]] - trees.value[node[moved]]
+            credits[cells] = np.nan_to_num(
+                credits[cells]
+            ) + trees.value[child[moved]] - trees.value[node[moved]]
     return rows.append_column("credits", _lists(credits))
 
 

@@ -56,7 +56,9 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if not all(1 <= depth <= MAX_DEPTH for depth in (self.max_depth, *self.depth_by_store.values())):
             raise ValueError(f"Depths must be from 1 to {MAX_DEPTH}")
-        if not (self.features and self.n_trees > 0 and self.min_rows_per_leaf > 0 and 4 <= self.max_bins <= 256):
+        if not (
+            self.features and self.n_trees > 0 and self.min_rows_per_leaf > 0 and 4 <= self.max_bins <= 256
+        ):
             raise ValueError("A model needs a feature, a tree, a row per leaf and from 4 to 256 bins")
 
     def for_store(self, store: str) -> "BoostingSettings":
@@ -100,7 +102,9 @@ def fit_store_trees(
     edges = _bin_edges(values, len(features), n_bins)
     blocks = materialize(values.mapInArrow(partial(_bin_rows, edges, len(candidates)), _BLOCKS))
 
-    models = {(store, n): settings.for_store(store) for store in edges for n, settings in enumerate(candidates)}
+    models = {
+        (store, n): settings.for_store(store) for store in edges for n, settings in enumerate(candidates)
+    }
     trees = {model: [] for model in models}
     n_settled = 0
     for tree_no in range(max(settings.n_trees for settings in candidates)):
@@ -119,7 +123,9 @@ def fit_store_trees(
             if tree_no < settings.n_trees
         }
         for level in range(MAX_DEPTH):
-            if deeper := {model: growth for model, growth in growing.items() if level < models[model].max_depth}:
+            if deeper := {
+                model: growth for model, growth in growing.items() if level < models[model].max_depth
+            }:
                 growing |= _grow_level(blocks, deeper, level, n_bins)
         for model, growth in growing.items():
             trees[model].append(growth.tree)
@@ -148,7 +154,9 @@ def _count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             distinct, counts = np.unique(coarse.round(9), return_counts=True)
             counted.append((np.full(len(distinct), column), distinct, counts))
         column, value, n = map(np.concatenate, zip(*counted))
-        yield pa.record_batch({"store_id": pa.repeat(store, len(n)), "column": column, "value": value, "n": n})
+        yield pa.record_batch(
+            {"store_id": pa.repeat(store, len(n)), "column": column, "value": value, "n": n}
+        )
 
 
 def _bin_edges(values: DataFrame, n_columns: int, n_bins: int) -> dict[str, list[np.ndarray]]:
@@ -183,14 +191,18 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.nd
     for batch in batches:
         for store, bins, packed in zip(*batch.columns):
             residuals = [np.frombuffer(left) for left in packed.as_py()]
-            yield store.as_py(), np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(residuals[0])), residuals
+            yield store.as_py(), np.frombuffer(
+                bins.as_buffer(), np.uint8
+            ).reshape(-1, len(residuals[0])), residuals
 
 
 def _bin_rows(
     edges: Mapping[str, list[np.ndarray]], n_candidates: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for store, sales, features in _by_store(batches):
-        bins = [np.where(np.isnan(x), 0, np.searchsorted(cuts, x) + 1) for x, cuts in zip(features, edges[store])]
+        bins = [
+            np.where(np.isnan(x), 0, np.searchsorted(cuts, x) + 1) for x, cuts in zip(features, edges[store])
+        ]
         yield _block(store, np.array(bins, np.uint8), [rounded(sales)] * n_candidates)
 
 
@@ -211,7 +223,9 @@ def _grow_level(
                 for n, settled in enumerate(residuals):
                     if growth := growing.get((store, n)):
                         left = subtract(settled, growth.unsettled, bins)
-                        totals[n] = totals.get(n, 0) + histogram(growth.tree, level, bins, left, growth.columns, n_bins)
+                        totals[n] = totals.get(n, 0) + histogram(
+                            growth.tree, level, bins, left, growth.columns, n_bins
+                        )
             for n, total in totals.items():
                 yield pa.record_batch({"store_id": [store], "candidate": [n], "totals": [total.tobytes()]})
 
@@ -224,11 +238,18 @@ def _grow_level(
         yield pa.record_batch({"store_id": [store], "candidate": [n], "tree": [tree.tobytes()]})
 
     parts = blocks.mapInArrow(add_up, "store_id string, candidate long, totals binary")
-    grown = parts.groupBy("store_id", "candidate").applyInArrow(split, "store_id string, candidate long, tree binary")
-    return {(store, n): growing[store, n]._replace(tree=np.frombuffer(tree, NODE)) for store, n, tree in grown.collect()}
-
-
-def _nodes(trees: Sequence[np.ndarray], features: Sequence[str], edges: Sequence[np.ndarray]) -> Iterator[TreeNode]:
+    grown = parts.groupBy("store_id", "candidate").applyInArrow(
+        split, "store_id string, candidate long, tree binary"
+    )
+    return {
+        (store, n): growing[store, n]._replace(tree=np.frombuffer(tree, NODE))
+        for store, n, tree in grown.collect()
+    }
+
+
+def _nodes(
+    trees: Sequence[np.ndarray], features: Sequence[str], edges: Sequence[np.ndarray]
+) -> Iterator[TreeNode]:
     for tree_no, tree in enumerate(trees):
         reached = [1]
         for node_no in reached:

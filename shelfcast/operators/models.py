@@ -154,9 +154,13 @@ class StoreTrees:
         """The same models, with each split's value set to the mean leaf of the `training` rows below it."""
         keys = ["store_id", "tree_no", "node_no"]
         narrow = training.selectExpr("store_id", f"{self._inputs} AS inputs")
-        counted = self._apply(count_leaves, narrow, self.nodes.selectExpr(*keys, "0L AS n_rows").schema, ROWS_PER_SHARD)
+        counted = self._apply(
+            count_leaves, narrow, self.nodes.selectExpr(*keys, "0L AS n_rows").schema, ROWS_PER_SHARD
+        )
         nodes = self.nodes.join(summarize(counted, keys, {"n_rows": "sum(n_rows)"}), keys, "left")
-        valued = nodes.fillna({"n_rows": 0}).groupBy("store_id").applyInArrow(with_expectations, self.nodes.schema)
+        valued = nodes.fillna({"n_rows": 0}).groupBy("store_id").applyInArrow(
+            with_expectations, self.nodes.schema
+        )
         return StoreTrees(materialize(valued), self.stores, self._max_broadcast_nodes)
 
     def _add_to_rows(self, kernel: Kernel, rows: DataFrame, keep: Sequence[str], added: str) -> DataFrame:

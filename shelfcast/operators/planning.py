@@ -36,9 +36,15 @@ def prediction_intervals(
         "id", "d", *DEPARTMENT, "sales", "spread", "get(predictions, day_no) AS predictions"
     )
 
-    errors = rows.where(learn_on.covers()).selectExpr(*DEPARTMENT, "id", "(sales - predictions) / spread AS error")
+    errors = rows.where(learn_on.covers()).selectExpr(
+        *DEPARTMENT, "id", "(sales - predictions) / spread AS error"
+    )
     ranked = with_total_before(
-        errors.where("error IS NOT NULL"), "n_below", F.lit(1), F.struct(*DEPARTMENT), [F.col("error"), F.col("id")]
+        errors.where("error IS NOT NULL"),
+        "n_below",
+        F.lit(1),
+        F.struct(*DEPARTMENT),
+        [F.col("error"), F.col("id")]
     )
     sizes = summarize(errors, DEPARTMENT, {"n_errors": "count(error)"})
     cuts = {f"p{p}": f"min(error) FILTER (WHERE 100 * (n_below + 1) >= {p} * n_errors)" for p in percentiles}
@@ -47,7 +53,9 @@ def prediction_intervals(
     bounded = joined.join_departments(rows.where(apply_to.covers()), pools, len(cuts) + 1)
     bounded = derive(bounded, {name: f"predictions + spread * {name}" for name in cuts})
     floored = (f"if({name} < 0, 0D, {name}) AS {name}" for name in cuts)
-    return bounded.selectExpr("id", "d", "store_id", "predictions", "coalesce(n_errors, 0) AS n_errors", *floored)
+    return bounded.selectExpr(
+        "id", "d", "store_id", "predictions", "coalesce(n_errors, 0) AS n_errors", *floored
+    )
 
 
 def intermittent_demand(series: SeriesTable, smoothing: float) -> DataFrame:
@@ -63,18 +71,20 @@ def intermittent_demand(series: SeriesTable, smoothing: float) -> DataFrame:
 
     released = f"slice(history, release - {series.days.first - 1}, {len(series.days)})"
     demands = series.derive(known=f"array_compact({released})").derive(
-        sizes="filter(known, x -> x > 0)", places="array_compact(transform(known, (x, i) -> if(x > 0, i, NULL)))"
+        sizes="filter(known, x -> x > 0)",
+        places="array_compact(transform(known, (x, i) -> if(x > 0, i, NULL)))"
     )
     measured = demands.derive(
         gaps="transform(places, (place, i) -> coalesce(place - get(places, i - 1), 1))",
         mean_size=array_mean("sizes"),
     )
+    squares = array_sum("sizes", "pow(x - mean_size, 2)")
     return measured.frame.selectExpr(
         "id",
         "store_id",
         "size(sizes) AS n_demands",
         f"{array_mean('gaps')} AS mean_gap",
-        f"try_divide({array_sum('sizes', 'pow(x - mean_size, 2)')}, n_demands * pow(mean_size, 2)) AS size_cv2",
+        f"try_divide({squares}, n_demands * pow(mean_size, 2)) AS size_cv2",
         f"{smoothed('sizes')} AS smoothed_size",
         f"{smoothed('gaps')} AS smoothed_gap",
         "coalesce(smoothed_size / smoothed_gap, 0D) AS predictions",

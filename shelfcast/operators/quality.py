@@ -74,7 +74,9 @@ def broken_keys(products: DataFrame, flawed_prices: DataFrame, calendar: Calenda
     """
     series = summarize(products, ["id"], {"n": "count(*)"}).where("n > 1")
     prices = flawed_prices.where("conflicting_price > 0")
-    needed = products.sparkSession.range(min(days.first, calendar.days.first), max(days.last, calendar.days.last) + 1)
+    needed = products.sparkSession.range(
+        min(days.first, calendar.days.first), max(days.last, calendar.days.last) + 1
+    )
     absent = needed.toDF("d").join(calendar.table, "d", "anti")
     day_before = calendar.table.selectExpr("d - 1 AS d", "date_sub(date, 1) AS expected")
     jumps = calendar.table.join(day_before, "d").where("date != expected")

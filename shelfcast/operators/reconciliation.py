@@ -48,7 +48,9 @@ def reconcile(series: SeriesTable, forecast: DataFrame, days: Days) -> DataFrame
         ", ".join([*(f"{key} string" for key in UPPER_KEYS), "cell int"]),
     )
     joined = joined.with_frame(joined.frame.join(F.broadcast(numbers), list(UPPER_KEYS)))
-    weekdays = (joined.sales_on(f"{first} + pmod(day_no, {WEEK})") for first in range(recent.first, days.first, WEEK))
+    weekdays = (
+        joined.sales_on(f"{first} + pmod(day_no, {WEEK})") for first in range(recent.first, days.first, WEEK)
+    )
     rows = joined.daily(days).selectExpr(
         *ID_COLUMNS,
         "cell",
@@ -106,7 +108,9 @@ def _shared_items(series: DataFrame, n_cells: int) -> np.ndarray:
         yield pa.record_batch({"row": row, "column": column, "value": matrix[row, column]})
 
     nodes = union_all(
-        summarize(series, LEVELS[level], {"cells": "collect_list(cell)"}).selectExpr("cells", f"{share!r}D AS share")
+        summarize(
+            series, LEVELS[level], {"cells": "collect_list(cell)"}
+        ).selectExpr("cells", f"{share!r}D AS share")
         for level, share in _ITEM_SHARES.items()
     )
     entries = nodes.mapInArrow(add_up, "row long, column long, value double")

@@ -20,7 +20,11 @@ from shelfcast.timeline import HORIZON, Days
 
 
 def price_scenario_forecast(
-    spark: SparkSession, data_dir: str, *, changes_pct: Sequence[int] = (-10, 0, 10), model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    changes_pct: Sequence[int] = (-10, 0, 10),
+    model_dir: str | None = None
 ) -> DataFrame:
     """Forecast each series' future units and revenue with all future prices moved by each percentage.
 
@@ -39,7 +43,9 @@ def price_scenario_forecast(
         days = rows.where(future.covers()).select("id", "d", "dept_id", "sell_price").hint("merge")
         forecast = forecast_by_week(rows, tables.trees, future.first).join(days, ["id", "d"])
         totals = {"units": "sum(predictions)", "revenue": "coalesce(sum(predictions * sell_price), 0D)"}
-        return summarize(forecast, ["id", "store_id", "dept_id"], totals).selectExpr(f"{change} AS change_pct", "*")
+        return summarize(
+            forecast, ["id", "store_id", "dept_id"], totals
+        ).selectExpr(f"{change} AS change_pct", "*")
 
     return union_all(concurrently(spark, [partial(scenario, change) for change in changes_pct]))
 

@@ -89,5 +89,7 @@ def save_count_model(spark: SparkSession, folder: str, model: CountModel) -> Non
 
 def load_count_model(spark: SparkSession, folder: str) -> CountModel:
     """The pooled model that was saved in `folder`."""
-    saved = json.loads(files.read_text(spark, files.require(spark, f"{folder}/model.json", "The pooled model")))
+    saved = json.loads(
+        files.read_text(spark, files.require(spark, f"{folder}/model.json", "The pooled model"))
+    )
     return CountModel(saved["weights"], saved["record"], tuple(saved["features"]))

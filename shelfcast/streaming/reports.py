@@ -120,7 +120,9 @@ class HierarchyTotals:
 
         changes = changes_in_totals(stored, arrived, self._latest.products, self._calendar, prices)
         scope = f"if(level = {SERIES_LEVEL}, key2, 'chain') AS scope"
-        changes = materialize(changes.selectExpr("*", f"{batch_id}L AS batch_id", _WEEK, scope, "true AS is_new"))
+        changes = materialize(
+            changes.selectExpr("*", f"{batch_id}L AS batch_id", _WEEK, scope, "true AS is_new")
+        )
         self.table.merge(changes, [*NODE, "d"], self._add)
         self._latest.apply(batch, batch_id, arrived)
 
@@ -150,14 +152,18 @@ class LiveMeans:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch. A report reaches its store's means of its own week and of all later ones."""
         seen = self._series.days
-        if touched := [(week, store) for week, store in self._latest(batch, batch_id) if week > seen.first - WEEK]:
+        if touched := [
+            (week, store) for week, store in self._latest(batch, batch_id) if week > seen.first - WEEK
+        ]:
             in_stores = is_one_of("store_id", sorted({store for _, store in touched}))
             winners = self._latest.table.read().where(f"week > {seen.first - WEEK} AND {in_stores}")
             stale = Days(max(touched[0][0], self._days.first), self._days.last)
             self._write(revise_series(self._series.where(in_stores), winners, seen.last), stale)
 
     def _write(self, series: SeriesTable, days: Days) -> None:
-        rows = daily_means(series, RECENT_MEANS, days).selectExpr("id", "d", "sales", *RECENT_MEANS, _WEEK, "store_id")
+        rows = daily_means(series, RECENT_MEANS, days).selectExpr(
+            "id", "d", "sales", *RECENT_MEANS, _WEEK, "store_id"
+        )
         self.table.replace(self.table.compacted(rows))
 
 

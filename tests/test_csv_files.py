@@ -134,9 +134,15 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
 
 def test_a_rerun_with_one_window_leaves_no_old_lines_of_its_stores(spark, tmp_path):
     for store, item, n_days in (("CA_1", "A", 56), ("TX_1", "B", 56), ("CA_1", "A", 28)):
-        forecast, series = forecast_of(spark, 1914, **{item: [1] * n_days}), series_of(spark, store, **{item: [1]})
+        forecast, series = forecast_of(
+            spark, 1914, **{item: [1] * n_days}
+        ), series_of(spark, store, **{item: [1]})
         write_store_files(submission_lines(forecast, series.products), str(tmp_path))
-    assert keyed(read_lines(spark, str(tmp_path)), "id", "F1").keys() == {"A_validation", "B_validation", "B_evaluation"}
+    assert keyed(read_lines(spark, str(tmp_path)), "id", "F1").keys() == {
+        "A_validation",
+        "B_validation",
+        "B_evaluation",
+    }
 
 
 def run_job(spark, folder, job, *options):
@@ -147,7 +153,9 @@ def run_job(spark, folder, job, *options):
 def test_the_command_line_merges_hand_written_files_and_reads_nan_as_null(spark, tmp_path):
     (tmp_path / "given").mkdir()
     (tmp_path / "given" / "one.csv").write_text(f"{HEADER}\n{LINE.replace(',1,', ',NaN,')}\n")
-    assert keyed(run_job(spark, tmp_path, "merge_final_submission"), "id", "F1 F2") == {"A_validation": (None, 2)}
+    assert keyed(
+        run_job(spark, tmp_path, "merge_final_submission"), "id", "F1 F2"
+    ) == {"A_validation": (None, 2)}
 
 
 def test_the_command_line_ingests_and_submits_hand_written_sources(spark, tmp_path):
@@ -163,6 +171,8 @@ def test_the_command_line_ingests_and_submits_hand_written_sources(spark, tmp_pa
 
     nulls = keyed(run_job(spark, tmp_path, "ingest_raw_files"), "table_name column_name", "n_null")
     assert (nulls[CALENDAR, "event_name_1"], nulls[PRICES, "sell_price"]) == (len(calendar) - 1, 1)
-    ModelStore(spark, str(tmp_path / "trees")).save("CA_1", [TreeNode(0, 1, None, 0.0, True, 1.5)], {"features": []})
+    ModelStore(spark, str(tmp_path / "trees")).save(
+        "CA_1", [TreeNode(0, 1, None, 0.0, True, 1.5)], {"features": []}
+    )
     submitted = run_job(spark, tmp_path, "raw_files_to_submission", f"model_dir={tmp_path}/trees")
     assert keyed(submitted, "id", "F28") == {"tea_CA_1_validation": 1.5, "tea_CA_1_evaluation": 1.5}

@@ -23,7 +23,8 @@ def test_reconciliation_is_the_weighted_least_squares_solution(spark, awkward_di
     nodes = ["level", "key1", "key2"]
     found = planning.reconcile_hierarchy_forecast(spark, awkward_dir).toArrow()
     weekday_means = """means AS (
-        SELECT id, future::INTEGER AS d, avg(coalesce(sales, 0)) AS mean FROM long_sales, range(1942, 1970) AS days(future)
+        SELECT id, future::INTEGER AS d, avg(coalesce(sales, 0)) AS mean
+        FROM long_sales, range(1942, 1970) AS days(future)
         WHERE long_sales.d >= 1914 AND (future - long_sales.d) % 7 = 0 GROUP BY id, future)"""
     bases = """SELECT level, key1, key2, d, count(*) AS n_series,
             sum(if(level = 12, coalesce(predictions, 0), mean)) AS base
@@ -42,20 +43,29 @@ def test_reconciliation_is_the_weighted_least_squares_solution(spark, awkward_di
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 100])
 def test_each_step_is_credited_to_the_feature_of_its_split(spark, max_broadcast_nodes):
     splits = [TreeNode(0, node_no, name, 0.0, True, 99.0) for node_no, name in ((1, "x"), (2, "y"), (3, "x"))]
-    leaves = [TreeNode(0, node_no, None, 0.0, True, value) for node_no, value in enumerate((2.0, 10.0, 20.0, 40.0), 4)]
+    leaves = [
+        TreeNode(0, node_no, None, 0.0, True, value)
+        for node_no, value in enumerate((2.0, 10.0, 20.0, 40.0), 4)
+    ]
     trees = StoreTrees(node_table(spark, {"S": splits + leaves}), ["S"], max_broadcast_nodes)
     training = frame(spark, "store_id string, x double, y double", [("S", 0, 0)] * 3 + [("S", None, 1)])
     schema = "id string, store_id string, d int, sales double, x double, y double"
     rows = frame(spark, schema, [("A", "S", 50, None, 0, 1), ("A", "S", 51, None, 1, 1)])
 
     # The root and its left child expect 4; no training row goes right, so that child expects 30.
-    explained = keyed(explain_by_week(rows, trees.with_expectations(training), 50), "d feature", "contribution")
+    explained = keyed(
+        explain_by_week(rows, trees.with_expectations(training), 50), "d feature", "contribution"
+    )
     assert explained == {(50, "base"): 4, (50, "x"): 0, (50, "y"): 6, (51, "base"): 4, (51, "x"): 36}
 
 
 def test_contributions_add_up_to_the_recursive_forecast(spark, awkward_dir):
-    totals = forecasting.explain_forecast(spark, awkward_dir).groupBy("id", "d", "store_id").sum("contribution")
-    assert_same_rows(totals.toDF("id", "d", "store_id", "predictions"), run_sql(awkward_dir, RECURSIVE_FORECAST_SQL))
+    totals = forecasting.explain_forecast(spark, awkward_dir).groupBy(
+        "id", "d", "store_id"
+    ).sum("contribution")
+    assert_same_rows(
+        totals.toDF("id", "d", "store_id", "predictions"), run_sql(awkward_dir, RECURSIVE_FORECAST_SQL)
+    )
 
 
 def test_a_price_scenario_is_the_forecast_under_the_changed_price_table(spark, awkward_dir):
@@ -67,7 +77,9 @@ def test_a_price_scenario_is_the_forecast_under_the_changed_price_table(spark, a
         with connect(awkward_dir) as database:
             is_later = "wm_yr_wk > (SELECT wm_yr_wk FROM retail_calendar WHERE d = 'd_1941')"
             changed = f"sell_price * if({is_later}, 1 + {change} / 100, 1) AS sell_price"
-            database.sql(f"SELECT * REPLACE ({changed}) FROM '{awkward_dir}/sell_prices.parquet'").create_view("sell_prices")
+            database.sql(
+                f"SELECT * REPLACE ({changed}) FROM '{awkward_dir}/sell_prices.parquet'"
+            ).create_view("sell_prices")
             expected = pa.table(database.sql(query((*features(), *recursion("forecast", 1942)), totals)))
         assert_same_rows(scenarios.where(f"change_pct = {change}").drop("change_pct"), expected)
 

@@ -82,7 +82,9 @@ def test_price_copies_collapse_before_their_first_shuffle(spark, awkward_dir, la
     assert "partial_collect_set" in first_stage
 
 
-def test_the_prices_of_one_state_filter_at_the_scans_and_store_no_history(spark, awkward_dir, large_data, monkeypatch):
+def test_the_prices_of_one_state_filter_at_the_scans_and_store_no_history(
+    spark, awkward_dir, large_data, monkeypatch
+):
     stored, materialize = [], series.materialize
     for module in (series, prices):
         monkeypatch.setattr(module, "materialize", lambda frame: stored.append(frame) or materialize(frame))

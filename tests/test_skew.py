@@ -18,9 +18,17 @@ def many_partitions(spark):
 
 def test_a_lookup_serves_hot_rare_null_and_unknown_keys(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_KEYS", 2)
-    keys, values = ["hot"] * 50 + ["unknown"] * 9 + [None] * 3 + ["rare", "lone"], {"hot": 1, None: 2, "rare": 3}
-    rows, table = frame(spark, "key string", [(key,) for key in keys]), frame(spark, "key string, n int", [*values.items()])
-    assert Counter(map(tuple, skew.lookup(rows, table, "key").collect())) == Counter((k, values.get(k)) for k in keys)
+    keys, values = ["hot"] * 50 + ["unknown"] * 9 + [None] * 3 + ["rare", "lone"], {
+        "hot": 1,
+        None: 2,
+        "rare": 3,
+    }
+    rows, table = frame(
+        spark, "key string", [(key,) for key in keys]
+    ), frame(spark, "key string, n int", [*values.items()])
+    assert Counter(
+        map(tuple, skew.lookup(rows, table, "key").collect())
+    ) == Counter((k, values.get(k)) for k in keys)
 
 
 def test_a_running_total_carries_over_the_ranges_of_a_large_group(spark, many_partitions):

@@ -77,7 +77,9 @@ def report(spark, number, series, day, sales):
 def test_a_null_recount_takes_the_last_error_of_its_week_away(spark, tmp_path):
     forecasts = forecast_of(spark, 3, A=[4]).selectExpr("*", "'ann' AS forecaster")
     latest = reports.LatestSales(series_of(spark, A=[1]).products, Days(1, 9), str(tmp_path))
-    errors = reports.WeeklySummary(latest, lambda won, _: errors_against_reports(won, forecasts), f"{tmp_path}/errors")
+    errors = reports.WeeklySummary(
+        latest, lambda won, _: errors_against_reports(won, forecasts), f"{tmp_path}/errors"
+    )
     errors(report(spark, 1, "A", 3, 5), 0)
     assert keyed(errors.table.read(), "d", "actual_units rmse") == {3: (5, 1)}
     errors(report(spark, 2, "A", 3, None), 1)
@@ -87,7 +89,9 @@ def test_a_null_recount_takes_the_last_error_of_its_week_away(spark, tmp_path):
 def test_a_correction_leaves_no_rounding_in_the_totals_and_other_stores_alone(spark, tmp_path):
     products = series_of(spark, A=[1]).products.union(series_of(spark, "TX_1", B=[1]).products)
     latest = reports.LatestSales(products, Days(1, 9), str(tmp_path))
-    totals = reports.HierarchyTotals(latest, calendar_of(spark, 9), prices_of(spark, A=[0.1]), f"{tmp_path}/totals")
+    totals = reports.HierarchyTotals(
+        latest, calendar_of(spark, 9), prices_of(spark, A=[0.1]), f"{tmp_path}/totals"
+    )
     totals(report(spark, 1, "A", 3, 2_000_000_001).union(report(spark, 2, "B", 3, 4)), 0)
     untouched = {part for part in data_files(tmp_path) if part.parent.name.endswith("TX_1")}
     totals(report(spark, 3, "A", 3, 3), 1)

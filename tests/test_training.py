@@ -49,7 +49,9 @@ def validation_rows(folder, extra=""):
 def exhaustive_tree(inputs, residuals, depth, min_rows):
     """The predictions of a regression tree that tries every threshold, with missing values on either side."""
     thresholds = [(x, cut) for x in inputs.T for cut in (-np.inf, *np.unique(x[~np.isnan(x)]))]
-    sides = [(x <= cut) | (np.isnan(x) & missing_left) for x, cut in thresholds for missing_left in (True, False)]
+    sides = [
+        (x <= cut) | (np.isnan(x) & missing_left) for x, cut in thresholds for missing_left in (True, False)
+    ]
     sides = [left for left in sides if min(left.sum(), (~left).sum()) >= min_rows]
     predictions = np.full(len(residuals), residuals.mean())
     if depth and sides:
@@ -73,7 +75,9 @@ def test_all_stores_and_candidates_get_the_trees_of_an_exhaustive_search(spark):
     ]
     table = rows.toArrow().to_pandas()
     for settings, nodes in zip(candidates, fit_store_trees(rows, candidates)):
-        predicted = keyed(StoreTrees(node_table(spark, nodes), nodes).predict(rows, ["id"]), "id", "predictions")
+        predicted = keyed(
+            StoreTrees(node_table(spark, nodes), nodes).predict(rows, ["id"]), "id", "predictions"
+        )
         for store, own in table.groupby("store_id"):
             inputs, expected = own[settings.features].to_numpy(), 0
             shape = settings.for_store(store).max_depth, settings.min_rows_per_leaf
@@ -218,11 +222,15 @@ def test_corrected_prices_refit_only_the_store_that_they_reach(spark, tmp_path):
 
 
 def test_a_later_run_repeats_the_forecast_of_a_backtest_at_another_cutoff(spark, awkward_dir, tmp_path):
-    settings = BoostingSettings(["rolling_mean_7_28", "avg_snap", "dept_id", "event_name_1"], n_trees=1, max_depth=2)
+    settings = BoostingSettings(
+        ["rolling_mean_7_28", "avg_snap", "dept_id", "event_name_1"], n_trees=1, max_depth=2
+    )
     training.backtest_store_models(spark, awkward_dir, settings=settings, cutoff=1800, work_dir=str(tmp_path))
     written = spark.read.parquet(str(tmp_path / "forecast"))
     for store, rows in ((None, written), ("TX_1", written.where("endswith(id, 'TX_1')"))):
-        again = forecasting.recursive_forecast(spark, awkward_dir, start=1800, model_dir=str(tmp_path), store=store)
+        again = forecasting.recursive_forecast(
+            spark, awkward_dir, start=1800, model_dir=str(tmp_path), store=store
+        )
         assert_same_rows(again.drop("store_id"), rows)
     with pytest.raises(FileNotFoundError, match="model folder is missing"):
         training.forecast_from_model_folder(spark, awkward_dir, model_dir=str(tmp_path / "absent"))
@@ -238,7 +246,9 @@ def test_saved_models_forecast_csv_sources_without_being_touched(spark, awkward_
 
     before = {path: path.stat().st_mtime_ns for path in (tmp_path / "trained").rglob("*")}
     export_sources(RetailTables(spark, awkward_dir), str(tmp_path / "csv"))
-    assert_same_rows(training.forecast_from_model_folder(spark, str(tmp_path / "csv"), model_dir=trained), first)
+    assert_same_rows(
+        training.forecast_from_model_folder(spark, str(tmp_path / "csv"), model_dir=trained), first
+    )
     assert before == {path: path.stat().st_mtime_ns for path in (tmp_path / "trained").rglob("*")}
 
 
@@ -248,7 +258,7 @@ def test_one_store_is_retrained_on_text_and_leaves_the_others_alone(spark, awkwa
             spark, awkward_dir, store=store, features=features, settings=TINY, work_dir=str(tmp_path)
         )
 
-    # This series sells 3 on each of 1611 days. Its leaf also holds the only sale, of 4, of another department.
+    # This series sells 3 on each of 1611 days. Its leaf also holds another department's one sale of 4.
     [level] = {row.predictions for row in retrain("TX_1").where("id = 'mop_TX_1'").collect()}
     assert level == pytest.approx((3 * 1611 + 4) / 1612)
     described = ModelStore(spark, str(tmp_path / "models")).describe("TX_1")
@@ -256,7 +266,9 @@ def test_one_store_is_retrained_on_text_and_leaves_the_others_alone(spark, awkwa
     kept = data_files(tmp_path / "models") | data_files(tmp_path / "partial_submissions")
     assert {(row.n_train, row.predictions) for row in retrain(NEW_STORE).collect()} == {(0, None)}
     assert kept < data_files(tmp_path)
-    assert keyed(read_lines(spark, str(tmp_path / "partial_submissions")), "id", "F28")["mop_TX_1_validation"] == level
+    assert keyed(
+        read_lines(spark, str(tmp_path / "partial_submissions")), "id", "F28"
+    )["mop_TX_1_validation"] == level
     with pytest.raises(LookupError, match="TX_9"):
         retrain("TX_9")
     with pytest.raises(LookupError, match="weather"):
@@ -264,12 +276,18 @@ def test_one_store_is_retrained_on_text_and_leaves_the_others_alone(spark, awkwa
 
 
 def test_each_generation_of_models_is_scored_on_each_later_window(spark, awkward_dir, tmp_path):
-    report = training.model_age_backtest(spark, awkward_dir, cutoffs=[1886, 1914], settings=TINY, work_dir=str(tmp_path))
-    sizes = keyed(report.groupBy("cutoff", "start_day", "n_train").count(), "cutoff start_day", "count n_train")
+    report = training.model_age_backtest(
+        spark, awkward_dir, cutoffs=[1886, 1914], settings=TINY, work_dir=str(tmp_path)
+    )
+    sizes = keyed(
+        report.groupBy("cutoff", "start_day", "n_train").count(), "cutoff start_day", "count n_train"
+    )
     assert sizes.keys() == {(1886, 1886), (1886, 1914), (1914, 1914)}
     assert (13, 0) < sizes[1886, 1886] == sizes[1886, 1914] < sizes[1914, 1914]
     for cutoff, start in sizes:
         pair = f"cutoff = {cutoff} AND start_day = {start}"
         written = f"written AS (FROM '{tmp_path}/forecasts_by_cutoff/*.parquet' WHERE {pair})"
-        again = query((written, *scoring("again", "written", start)), "SELECT label, wrmsse FROM again_scores")
+        again = query(
+            (written, *scoring("again", "written", start)), "SELECT label, wrmsse FROM again_scores"
+        )
         assert_same_rows(report.where(pair).select("label", "wrmsse"), run_sql(awkward_dir, again))

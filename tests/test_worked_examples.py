@@ -47,13 +47,22 @@ def shop_tables(n_days=1941):
     return {
         "retail_calendar": pa.table(calendar),
         "sales_wide": pa.table(ids | {"store_id": ["CA_1"] * 2, "state_id": ["CA"] * 2} | units),
-        "sell_prices": table(schemas.PRICES, [("CA_1", "tea", w, 1 - (w >= SALE_WEEK) / 2) for w in range(1, 283)]),
-        "forecast_rows": table(schemas.FORECASTS, [(*who, d, n) for *who, n in predicted for d in range(1914, 1970)]),
+        "sell_prices": table(
+            schemas.PRICES, [("CA_1", "tea", w, 1 - (w >= SALE_WEEK) / 2) for w in range(1, 283)]
+        ),
+        "forecast_rows": table(
+            schemas.FORECASTS, [(*who, d, n) for *who, n in predicted for d in range(1914, 1970)]
+        ),
         "partial_submissions": table(
             schemas.SUBMISSION_LINES,
-            [(name, "tea_validation", *[n] * len(step_columns())) for name, n in (("a.csv", 9.0), ("b.csv", 3.0))],
+            [
+                (name, "tea_validation", *[n] * len(step_columns()))
+                for name, n in (("a.csv", 9.0), ("b.csv", 3.0))
+            ],
+        ),
+        "store_trees": table(
+            schemas.TREES, [("CA_1", 0, n, name, 2.0, True, value) for n, name, value in nodes]
         ),
-        "store_trees": table(schemas.TREES, [("CA_1", 0, n, name, 2.0, True, value) for n, name, value in nodes]),
         "sales_feed": table(schemas.FEED, [(1, "tea", "CA_1", 1942, -30, issued, "")]),
     }
 
@@ -67,7 +76,9 @@ def write(tables, folder):
 # For each job: which rows to look at, their key columns, their value columns, and what those hold.
 EXAMPLES = {
     demand.snap_uplift: ("true", "dept_id", "n_snap n_other lift", {"D": (11, PLAIN_DAYS, 46 / 11 / 2)}),
-    demand.event_uplift: ("true", "event_name_1", "n_rows avg_event avg_baseline", {"Sale": (1, 5, 461 / 229)}),
+    demand.event_uplift: (
+        "true", "event_name_1", "n_rows avg_event avg_baseline", {"Sale": (1, 5, 461 / 229)}
+    ),
     demand.weekly_revenue: (
         "wm_yr_wk IN (1, 274, 278)",
         "wm_yr_wk",
@@ -78,7 +89,9 @@ EXAMPLES = {
     demand.price_elasticity: ("true", "dept_id", "n_weeks elasticity", {"D": (273, -math.log2(36 / 15))}),
     demand.approx_sales_quantiles: ("level = 1", "key1", "n_values p50 p90 p99", {"all": (1971, 2, 2, 5)}),
     quality.validate_raw_inputs: ("n > 0", "check_name", "n", {"never_priced": 1}),
-    quality.unpriced_sales: ("true", "id wm_yr_wk", "units weight_units", {("jam", 274): (1, 1), ("jam", 278): (3, 0)}),
+    quality.unpriced_sales: (
+        "true", "id wm_yr_wk", "units weight_units", {("jam", 274): (1, 1), ("jam", 278): (3, 0)}
+    ),
     quality.zero_sales_runs: ("true", "id", "first_day last_day n_priced_days", {"jam": (1913, 1940, 0)}),
     quality.feature_drift: (
         "feature = 'sell_price'",
@@ -86,19 +99,31 @@ EXAMPLES = {
         "n_rows n_null min_value max_value",
         {"train": (PLAIN_DAYS + 11, 2, 0.5, 1), "valid": (56, 28, 0.5, 0.5), "future": (56, 28, 0.5, 0.5)},
     ),
-    quality.validate_forecast: ("d = 1950", "forecaster id problem", "n_rows", {("challenger", "jam", "missing"): 0}),
+    quality.validate_forecast: (
+        "d = 1950", "forecaster id problem", "n_rows", {("challenger", "jam", "missing"): 0}
+    ),
     quality.validate_submission: (
         "startswith(id, 'tea')",
         "id problem",
         "n_lines",
-        {("tea_validation", "repeated"): 2, ("tea_validation", "conflicting"): 2, ("tea_evaluation", "missing"): 0},
+        {
+            ("tea_validation", "repeated"): 2,
+            ("tea_validation", "conflicting"): 2,
+            ("tea_evaluation", "missing"): 0,
+        },
     ),
     # Jam has this mean on three days only, where its windows hold 1, 0 and 3 units.
     features.imputed_rolling_means: ("id = 'jam' AND d = 1912", "d", "rolling_mean_7_28", {1912: 4 / 28 / 3}),
-    forecasting.blend_forecasts: ("d = 1942", "id", "weight predictions", {"tea": (0.75, 5), "jam": (0.75, 0)}),
+    forecasting.blend_forecasts: (
+        "d = 1942", "id", "weight predictions", {"tea": (0.75, 5), "jam": (0.75, 0)}
+    ),
     # The reported return of 30 teas pulls the mean of its weekday below 2.
-    forecasting.reforecast_after_new_week: ("id = 'tea' AND d < 1951", "d", "predictions", {1949: 1, 1950: 4}),
-    forecasting.hierarchy_forecast_totals: ("level = 1 AND d = 1969", "d", "n_forecast units revenue", {1969: (2, 4, 2)}),
+    forecasting.reforecast_after_new_week: (
+        "id = 'tea' AND d < 1951", "d", "predictions", {1949: 1, 1950: 4}
+    ),
+    forecasting.hierarchy_forecast_totals: (
+        "level = 1 AND d = 1969", "d", "n_forecast units revenue", {1969: (2, 4, 2)}
+    ),
     # Squared errors: jam 27 * 1 + 4, and tea 28 * 1 with the mean or 28 * 16 without it.
     backtests.feature_ablation: (
         "true",
