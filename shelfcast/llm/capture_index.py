@@ -78,7 +78,9 @@ def find_lines(prefixes: DataFrame, folder: str) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def shards_of(wanted: pa.Array) -> pa.Array:
-        return pa.array([list(_covering(firsts, prefix)) for prefix in wanted.to_pylist()], pa.list_(pa.int32()))
+        return pa.array(
+            [list(_covering(firsts, prefix)) for prefix in wanted.to_pylist()], pa.list_(pa.int32())
+        )
 
     routed = prefixes.select("prefix").distinct().withColumn("shard", F.explode(shards_of("prefix")))
     ordered = routed.repartition("shard").sortWithinPartitions("shard", "prefix")
@@ -95,7 +97,9 @@ def _covering(firsts: Sequence[str], prefix: str) -> range:
     return range(max(matching.start - 1, 0), matching.stop)
 
 
-def _write_shard(folder: str, block_lines: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(
+    folder: str, block_lines: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     lines = chain.from_iterable(batch["line"].to_pylist() for batch in batches)
     if (first := next(lines, None)) is None:
         return

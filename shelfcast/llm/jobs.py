@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import language, mixing, packing, quality, search, simhash, substrings, toxicity, urls, warc
+from shelfcast.llm import (
+    language,
+    mixing,
+    packing,
+    quality,
+    search,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+    warc,
+)
 from shelfcast.llm.text import words
 from shelfcast.llm.tokens import Tokenization
 from shelfcast.runtime import work_folder
@@ -45,7 +56,9 @@ def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.Toxicity
 def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints, over 3-word shingles, are within 3 bits."""
     classes = simhash.near_duplicate_classes(read_table(spark, data_dir, "documents"))
-    return classes.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+    return classes.selectExpr(
+        "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +71,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list the pieces with a checksum of their ids."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenization(tokenizer_dir))
+    pieces = packing.pack_documents(
+        read_table(spark, data_dir, "documents"), word_tokenization(tokenizer_dir)
+    )
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
@@ -116,7 +131,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of 150% of the corpus in which sources weigh 5, 2, 1 in turn and repeat at most twice."""
-    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), mixing.cyclic_weights(SOURCE_WEIGHT_CYCLE))
+    plan = mixing.plan_mix(
+        read_table(spark, data_dir, "documents"), mixing.cyclic_weights(SOURCE_WEIGHT_CYCLE)
+    )
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -14,7 +14,8 @@ WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
 scores AS (
-    SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.vector, other.vector)::BIGINT AS score
+    SELECT query.vec_id AS query_id, other.vec_id,
+        list_dot_product(query.vector, other.vector)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id WHERE query.vec_id % 100 = 0)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
     vec_id, score

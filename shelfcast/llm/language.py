@@ -93,7 +93,9 @@ class LanguageModels:
     def cross_entropies(self, texts: Sequence[bytes]) -> np.ndarray:
         """Bits per character of each text under each language. Equal n-grams are looked up once."""
         grams, gram_of, text_of = _distinct_grams(texts, self.order)
-        totals = [np.bincount(text_of, bits[gram_of], len(texts)) for bits in -np.log2(self.probabilities(grams))]
+        totals = [
+            np.bincount(text_of, bits[gram_of], len(texts)) for bits in -np.log2(self.probabilities(grams))
+        ]
         lengths = np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
         return (np.reshape(totals, (len(self.names), len(texts))) / lengths).T
 
@@ -109,7 +111,9 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSett
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = usable.select("lang", utf8("text").alias("text"))
     set_aside = F.pmod(F.xxhash64("text"), F.lit(settings.calibration_one_in)) == 0
-    found = texts.groupBy("lang").agg(F.bool_and(set_aside).alias("scarce")).limit(MAX_LANGUAGES + 1).collect()
+    found = texts.groupBy("lang").agg(
+        F.bool_and(set_aside).alias("scarce")
+    ).limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     names = sorted(row.lang for row in found)
@@ -118,7 +122,9 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSett
     set_aside &= ~F.col("lang").isin([row.lang for row in found if row.scarce])
 
     per_level = settings.max_ngrams // (len(names) * settings.order)
-    stored = _discounted_grams(_kneser_ney_counts(texts.where(~set_aside), settings.order), per_level).toArrow()
+    stored = _discounted_grams(
+        _kneser_ney_counts(texts.where(~set_aside), settings.order), per_level
+    ).toArrow()
     levels = [
         [_level(stored.filter(pc.field("lang") == name), length) for length in range(1, settings.order + 1)]
         for name in names
@@ -189,8 +195,12 @@ def _kneser_ney_counts(texts: DataFrame, order: int) -> DataFrame:
     """Per `lang` and `gram`, `n`: occurrences at the top order, distinct predecessors below it."""
     counted = texts.mapInArrow(partial(_count_grams, order), "lang string, gram string, n long")
     longest = materialize(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    endings = longest.selectExpr("lang", f"explode(transform(sequence(2, {order}), n -> right(gram, n))) AS gram")
-    shorter = endings.distinct().groupBy("lang", F.expr("substr(gram, 2) AS gram")).agg(F.count("*").alias("n"))
+    endings = longest.selectExpr(
+        "lang", f"explode(transform(sequence(2, {order}), n -> right(gram, n))) AS gram"
+    )
+    shorter = endings.distinct().groupBy(
+        "lang", F.expr("substr(gram, 2) AS gram")
+    ).agg(F.count("*").alias("n"))
     return materialize(longest.unionByName(shorter))
 
 
@@ -206,7 +216,9 @@ def _discounted_grams(counts: DataFrame, per_level: int) -> DataFrame:
     # A context has at most one row per character of the alphabet.
     in_context = F.sum("n").over(Window.partitionBy("lang", F.expr("left(gram, length - 1)")))
     weighed = counts.withColumn("total", in_context).join(F.broadcast(levels), ["lang", "length"])
-    return weighed.where("n >= least").selectExpr("lang", "length", "gram", "(n - discount) / total AS probability")
+    return weighed.where("n >= least").selectExpr(
+        "lang", "length", "gram", "(n - discount) / total AS probability"
+    )
 
 
 def _level(stored: pa.Table, length: int) -> Level:

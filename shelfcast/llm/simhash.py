@@ -52,7 +52,9 @@ def near_duplicate_classes(
     Texts without words share fingerprint zero and so one class. A repeated row is returned each
     time, a null id names no class, and columns other than `doc_id` and `text` are ignored.
     """
-    prints = in_small_batches(documents).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
+    prints = in_small_batches(documents).select(
+        "doc_id", fingerprint("text", shingle_words).alias("fingerprint")
+    )
     return fingerprint_classes(materialize(prints), radius, tile_size)
 
 

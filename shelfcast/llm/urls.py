@@ -106,7 +106,10 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     )
     rule = F.concat("rule_host", "rule_path")
     precedence = F.struct(
-        F.length(rule), F.col("rule_verdict") == "allow", rule.alias("rule"), F.col("rule_verdict").alias("verdict")
+        F.length(rule),
+        F.col("rule_verdict") == "allow",
+        rule.alias("rule"),
+        F.col("rule_verdict").alias("verdict")
     )
     best = candidates.groupBy(*located.columns).agg(F.max(precedence).alias("best"))
     return best.select(*located.columns, "best.rule", "best.verdict")

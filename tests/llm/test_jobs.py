@@ -29,7 +29,9 @@ OUTSIDE_THE_PIPELINE = [
 def empty_dir(sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in ("documents", "labels", "pages", "embeddings"):
-        pq.write_table(pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        pq.write_table(
+            pq.read_schema(f"{sample_dir}/{name}.parquet").empty_table(), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 
@@ -62,9 +64,18 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, tmp_p
     # The insult is made up for the test.
     passage, insult = prose(500, 60), " zwoxyfjord" * 3
     texts = [prose(n, 50) + insult * (n % 4 == 0) for n in range(80)]
-    texts += [passage, passage.upper(), f"{prose(501, 70)}\n{passage}", prose(500, 20), prose(502, 20_000), *ODD_TEXTS]
+    texts += [
+        passage,
+        passage.upper(),
+        f"{prose(501, 70)}\n{passage}",
+        prose(500, 20),
+        prose(502, 20_000),
+        *ODD_TEXTS,
+    ]
     rows = [(n, text, [None, "web"][n % 2], len(text or "")) for n, text in enumerate(texts)]
-    documents = frame(spark, "doc_id long, text string, source string, n_chars long", [*rows, *rows[:9], (None,) * 4])
+    documents = frame(
+        spark, "doc_id long, text string, source string, n_chars long", [*rows, *rows[:9], (None,) * 4]
+    )
     documents = with_clashes(documents, ["score", "component_id", "n_removed", "others", "copies", "ids"])
     pd.DataFrame({"doc_id": range(80), "toxic": [1, 0, 0, 0] * 20}).to_parquet(tmp_path / "labels.parquet")
 
@@ -81,4 +92,6 @@ def test_every_stage_takes_effect_on_odd_rows_and_keeps_the_columns(spark, tmp_p
     assert set(cut.index) == clean - {81, 83, 86, 87}
     assert (cut.text[80], cut.text[82], cut.n_chars[82]) == (passage, prose(501, 70), len(prose(501, 70)))
     assert results["mixing"].doc_id.value_counts().max() == 2
-    np.testing.assert_array_equal(np.sort(results["packing"].query("start == 0").doc_id), np.sort(results["mixing"].doc_id))
+    np.testing.assert_array_equal(
+        np.sort(results["packing"].query("start == 0").doc_id), np.sort(results["mixing"].doc_id)
+    )

@@ -14,7 +14,9 @@ def measures_of(text):
     words, lines = words_of(text), list(filter(words_of, (text or "").split("\n")))
     windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
     counts = Counter(windows)
-    n_repeated = len({i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    n_repeated = len(
+        {i + step for i, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    )
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 10 or 100 * n_repeated > 20 * len(words)
     return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
@@ -25,7 +27,9 @@ def test_measures_equal_plain_counting_and_need_no_python_or_shuffle(spark):
     repetitive = ["".join(chance.choices(["a ", "b\n", "#\t", " \n"], k=n)) for n in range(80)]
     at_limit = f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}"
     texts = [*ODD_TEXTS, *repetitive, at_limit, f"{prose(3, 50_000)} {prose(3, 7)}"]
-    measured = measure_documents(documents_of(spark, enumerate(texts), ["words", "lines", "host"]), F.lit("a"))
+    measured = measure_documents(
+        documents_of(spark, enumerate(texts), ["words", "lines", "host"]), F.lit("a")
+    )
     assert {row.doc_id: row[2:] for row in measured.collect()} == dict(enumerate(map(measures_of, texts)))
     assert measures_of(at_limit)[-2:] == (10, False)
     plan = measure_documents(spark.range(1).selectExpr("id doc_id", "string(id) text"), F.lit("a"))
@@ -34,10 +38,16 @@ def test_measures_equal_plain_counting_and_need_no_python_or_shuffle(spark):
 
 def test_a_host_is_blocked_only_on_enough_evidence(spark):
     hosts = {f"fine{n}": (2, 38) for n in range(20)} | {"farm": (90, 10), "tiny": (2, 1), None: (30, 1)}
-    rows = [(1, text, host) for host, (bad, good) in hosts.items() for text in ["x"] * bad + [prose(1, 20)] * good]
-    documents = with_clashes(frame(spark, "doc_id long, text string, site string", rows), ["kept", "host_rate"])
+    rows = [
+        (1, text, host) for host, (bad, good) in hosts.items() for text in ["x"] * bad + [prose(1, 20)] * good
+    ]
+    documents = with_clashes(
+        frame(spark, "doc_id long, text string, site string", rows), ["kept", "host_rate"]
+    )
     judged = judge_documents(documents, F.col("site")).collect()
     assert len(judged) == len(rows)
-    assert Counter(row.host for row in judged if row.kept) == {h: n for h, (_, n) in hosts.items() if h != "farm"}
+    assert Counter(row.host for row in judged if row.kept) == {
+        h: n for h, (_, n) in hosts.items() if h != "farm"
+    }
     rates = {row.host: row.host_rate for row in judged}
     assert 0.05 < rates["fine0"] < rates["tiny"] < 0.5 < rates["farm"] < 0.9 and rates[None] is None

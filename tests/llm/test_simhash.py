@@ -20,7 +20,9 @@ def fingerprint_of(text):
 
 
 def classes_of(prints, radius=3):
-    close = (pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= radius)
+    close = (
+        pair for pair in combinations(prints, 2) if (prints[pair[0]] ^ prints[pair[1]]).bit_count() <= radius
+    )
     return smallest_reachable(prints, close)
 
 
@@ -29,8 +31,12 @@ def test_copies_and_odd_rows_get_their_fingerprints_and_classes(spark):
     rows = [*enumerate([*ODD_TEXTS, long, long.upper() + " more", prose(2, 300), "two words"]), (3, "one")]
     prints = {doc_id: fingerprint_of(text) for doc_id, text in rows}
     classes = classes_of(prints)
-    found = simhash.near_duplicate_classes(documents_of(spark, [*rows, (None, "one")], ["fingerprint", "root"]))
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect()) == Counter(
+    found = simhash.near_duplicate_classes(
+        documents_of(spark, [*rows, (None, "one")], ["fingerprint", "root"])
+    )
+    assert Counter(
+        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect()
+    ) == Counter(
         [*((doc_id, prints[doc_id], classes[doc_id]) for doc_id, _ in rows), (None, prints[3], 3)]
     )
     assert (classes[2], classes[8], classes[9], classes[10]) == (0, 7, 9, 4)
@@ -40,7 +46,9 @@ def test_tiny_tiles_lose_no_link_at_the_edge_of_the_radius(spark):
     chance = random.Random(3)
     prints = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(40))]
     while len(prints) < 500:
-        prints.append(chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(2, 4))))
+        prints.append(
+            chance.choice(prints) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(2, 4)))
+        )
     signed = [(n, value - (value >> 63 << 64)) for n, value in enumerate(prints)]
     found = simhash.fingerprint_classes(frame(spark, "doc_id long, fingerprint long", signed), 3, tile_size=1)
     assert keyed(found, "doc_id", "component_id") == classes_of(dict(enumerate(prints)))

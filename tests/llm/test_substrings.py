@@ -22,7 +22,9 @@ def kept_words(rows, k):
         for start in range(len(words) - k + 1):
             if first.setdefault(tuple(words[start : start + k]), doc_id) < doc_id:
                 removed.update(range(start, start + k))
-        results.append((doc_id, len(words), len(removed), *(w for i, w in enumerate(words) if i not in removed)))
+        results.append(
+            (doc_id, len(words), len(removed), *(w for i, w in enumerate(words) if i not in removed))
+        )
     return results
 
 
@@ -49,7 +51,9 @@ def test_removal_equals_judging_every_window(spark, k, bucket_bytes):
 
 def test_paths_are_maximal_and_end_where_the_documents_branch(spark):
     words = prose(1, 1000).split()
-    documents = documents_of(spark, [(1, " ".join(words)), (2, " ".join(["new", *words[:700], "edit", *words[701:]]))])
+    documents = documents_of(
+        spark, [(1, " ".join(words)), (2, " ".join(["new", *words[:700], "edit", *words[701:]]))]
+    )
     paths = keyed(repeated_paths(documents), "doc_id start", "n_words origin_id origin_start")
     assert paths == {(2, 1): (700, 1, 0), (2, 702): (299, 1, 701)}
 

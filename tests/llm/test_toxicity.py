@@ -31,7 +31,9 @@ def test_unseen_texts_and_unseen_misspellings_are_told_apart(spark, model):
 
 
 def test_odd_and_repeated_rows_are_clean_and_keep_their_columns(spark, model):
-    documents = documents_of(spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")], ["score", "predicted"])
+    documents = documents_of(
+        spark, [*enumerate(ODD_TEXTS), (3, "one"), (None, "one")], ["score", "predicted"]
+    )
     scores = [(row.text, row.score) for row in score_toxicity(documents, model).collect()]
     assert len(scores) == len(ODD_TEXTS) + 2 and len(set(scores)) == len(ODD_TEXTS)
     assert all(0 <= score < 0.3 for _, score in scores)

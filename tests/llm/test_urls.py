@@ -48,8 +48,12 @@ def test_blocks_reach_aliases_but_never_an_allowed_page(spark, allow_aliases):
         (8, "http://d.io/8", canonical("http://example.net/en/7")),
         (None, "http://a.io/1?other", ""),
     ]
-    pages = with_clashes(frame(spark, "page_id long, url string, html string", rows + rows[:2]), ["rule", "target"])
-    redirects = frame(spark, "url string, target string", [("http://short.io/4", "http://b.io/3"), (None, None)])
+    pages = with_clashes(
+        frame(spark, "page_id long, url string, html string", rows + rows[:2]), ["rule", "target"]
+    )
+    redirects = frame(
+        spark, "url string, target string", [("http://short.io/4", "http://b.io/3"), (None, None)]
+    )
     judged = urls.filter_urls(pages, rules_of(spark), redirects, allow_aliases=allow_aliases)
     inheriting = [1, 2, 3, 4] if allow_aliases else [1, 2, 3, 4, 8]
     assert keyed(judged, "page_id", "verdict blocked_by") == {

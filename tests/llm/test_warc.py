@@ -43,7 +43,11 @@ def archive(spark, tmp_path_factory):
 def test_every_page_comes_back_with_its_payload(spark, archive):
     captures = warc.read_urls(pages_of(spark), str(archive)).drop("url").collect()
     assert Counter(map(tuple, captures)) == Counter(
-        (page_id, *(("revisit", 139) if page_id in range(100, 139) else ("response", None)), (html or "").encode())
+        (
+            page_id,
+            *(("revisit", 139) if page_id in range(100, 139) else ("response", None)),
+            (html or "").encode(),
+        )
         for page_id, _, html in PAGES
     )
 
@@ -55,15 +59,21 @@ def test_archives_are_plain_gzip_and_store_no_payload_for_a_revisit(archive):
 
 
 def test_the_index_is_sorted_across_its_shards_and_its_directory_is_sparse(archive):
-    shards = sorted(gzip.decompress(path.read_bytes()).splitlines() for path in archive.glob("index/*.cdxj.gz"))
+    shards = sorted(
+        gzip.decompress(path.read_bytes()).splitlines() for path in archive.glob("index/*.cdxj.gz")
+    )
     lines = [line for shard in shards for line in shard]
     assert len(shards) > 1 and lines == sorted(lines) and len(lines) == len(PAGES)
-    blocks = [json.loads(gzip.decompress(path.read_bytes())) for path in archive.glob("index/*.blocks.json.gz")]
+    blocks = [
+        json.loads(gzip.decompress(path.read_bytes())) for path in archive.glob("index/*.blocks.json.gz")
+    ]
     assert sum(map(len, blocks)) == sum(-(-len(shard) // 4) for shard in shards)
 
 
 def test_a_domain_finds_its_subdomains_and_ports_only(spark, archive):
-    found = warc.read_domains(frame(spark, "domain string", [("Example.com",), ("absent.net",)]), str(archive))
+    found = warc.read_domains(
+        frame(spark, "domain string", [("Example.com",), ("absent.net",)]), str(archive)
+    )
     assert {row.page_id for row in found.select("page_id").collect()} == {*range(100, 140), None, 202, 204}
 
 
@@ -74,8 +84,12 @@ def test_a_lookup_reads_no_other_blocks(spark, archive, tmp_path):
         # Shards without the wanted host are corrupted on purpose, so reading one would fail.
         unneeded = path.name.endswith(".cdxj.gz") and b"site2" not in gzip.decompress(path.read_bytes())
         (tmp_path / "index" / path.name).write_bytes(b"damaged" if unneeded else path.read_bytes())
-    wanted = frame(spark, "url string", [("https://SITE2.example.org:443/30#top",), ("http://site2.example.org/31",)])
-    assert keyed(warc.read_urls(wanted, str(tmp_path)), "page_id", "url") == {30: "http://site2.example.org/30"}
+    wanted = frame(
+        spark, "url string", [("https://SITE2.example.org:443/30#top",), ("http://site2.example.org/31",)]
+    )
+    assert keyed(
+        warc.read_urls(wanted, str(tmp_path)), "page_id", "url"
+    ) == {30: "http://site2.example.org/30"}
 
 
 def test_a_finished_archive_is_not_written_over(spark, archive):
