@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.functions.scalars import count_of, sum_of
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.frames import derive, end_step, summarize
+from shelfcast.operators.frames import broadcast_if_small, derive, end_step, summarize
 from shelfcast.operators.hierarchy import NODE, UPPER_KEYS, UPPER_LEVELS, rollup
 from shelfcast.operators.panel import sales_of_week, series_weeks
 from shelfcast.operators.prices import PRICE_FEATURES, PRICE_KEY, WEEK_PRICE, with_prices
 from shelfcast.operators.series import DEPARTMENT, ID_COLUMNS, SeriesTable
+from shelfcast.operators.skew import with_total_before
+from shelfcast.runtime import materialize
 from shelfcast.timeline import WEEK
 
 PERCENTILES = (50, 90, 99)
@@ -116,17 +119,17 @@ def sales_percentiles(series: SeriesTable) -> DataFrame:
     """Percentiles of the daily sales of released series, for each node above the items.
 
     Daily units take few distinct values, so counting each value is smaller than a sketch and
-    gives the percentiles without error.
+    gives the percentiles without error. A node with very many values is ranked across tasks.
     """
     days = series.daily(since="release").where("sales IS NOT NULL")
     counted = summarize(days, [*UPPER_KEYS, "sales"], {"n": "count(*)"})
-    histograms = rollup(counted, {"n": "sum(n)"}, ["sales"], UPPER_LEVELS)
-    node = f"PARTITION BY {', '.join(NODE)}"
-    ranked = derive(
-        histograms, {"n_up_to": f"sum(n) OVER ({node} ORDER BY sales)", "n_all": f"sum(n) OVER ({node})"}
-    )
-    percentiles = {f"p{p}": f"min(sales) FILTER (WHERE 100 * n_up_to >= {p} * n_all)" for p in PERCENTILES}
-    return summarize(ranked, NODE, {"n_values": "sum(n)", **percentiles})
+    histograms = materialize(rollup(counted, {"n": "sum(n)"}, ["sales"], UPPER_LEVELS))
+    sizes = broadcast_if_small(summarize(histograms, NODE, {"n_all": "sum(n)"}))
+    ranked = with_total_before(histograms, "n_below", F.col("n"), F.struct(*NODE), [F.col("sales")])
+    percentiles = {
+        f"p{p}": f"min(sales) FILTER (WHERE 100 * (n_below + n) >= {p} * n_all)" for p in PERCENTILES
+    }
+    return summarize(ranked.join(sizes, list(NODE)), NODE, {"n_values": "sum(n)", **percentiles})
 
 
 def items_sold(series: SeriesTable, calendar: Calendar) -> DataFrame:
