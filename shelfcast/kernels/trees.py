@@ -135,9 +135,8 @@ def explain_rows(trees: SimpleNamespace, rows: pa.RecordBatch) -> pa.RecordBatch
         for node, child in zip(path, path[1:]):
             moved = np.flatnonzero(node != child)
             cells = moved, trees.column[node[moved]] // 2
-            credits[cells] = np.nan_to_num(
-                credits[cells]
-            ) + trees.value[child[moved]] - trees.value[node[moved]]
+            change = trees.value[child[moved]] - trees.value[node[moved]]
+            credits[cells] = np.nan_to_num(credits[cells]) + change
     return rows.append_column("credits", _lists(credits))
 
 

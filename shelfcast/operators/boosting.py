@@ -191,9 +191,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.nd
     for batch in batches:
         for store, bins, packed in zip(*batch.columns):
             residuals = [np.frombuffer(left) for left in packed.as_py()]
-            yield store.as_py(), np.frombuffer(
-                bins.as_buffer(), np.uint8
-            ).reshape(-1, len(residuals[0])), residuals
+            binned = np.frombuffer(bins.as_buffer(), np.uint8).reshape(-1, len(residuals[0]))
+            yield store.as_py(), binned, residuals
 
 
 def _bin_rows(

@@ -37,9 +37,8 @@ def for_each_forecaster(rows: DataFrame, forecasts: DataFrame) -> DataFrame:
     """
     found = forecasts.select("forecaster").distinct().limit(MAX_FORECASTERS + 1)
     too_many = f"raise_error('There are more than {MAX_FORECASTERS} forecasters')"
-    names = found.selectExpr(
-        f"if(count(*) > {MAX_FORECASTERS}, {too_many}, collect_list(forecaster))"
-    ).scalar()
+    checked = f"if(count(*) > {MAX_FORECASTERS}, {too_many}, collect_list(forecaster))"
+    names = found.selectExpr(checked).scalar()
     return rows.withColumn("forecasters", names).selectExpr(
         "* EXCEPT (forecasters)", "explode(forecasters) AS forecaster"
     )

@@ -108,9 +108,7 @@ def _shared_items(series: DataFrame, n_cells: int) -> np.ndarray:
         yield pa.record_batch({"row": row, "column": column, "value": matrix[row, column]})
 
     nodes = union_all(
-        summarize(
-            series, LEVELS[level], {"cells": "collect_list(cell)"}
-        ).selectExpr("cells", f"{share!r}D AS share")
+        summarize(series, LEVELS[level], {"cells": "collect_list(cell)", "share": f"{share!r}D"})
         for level, share in _ITEM_SHARES.items()
     )
     entries = nodes.mapInArrow(add_up, "row long, column long, value double")

@@ -43,9 +43,8 @@ def price_scenario_forecast(
         days = rows.where(future.covers()).select("id", "d", "dept_id", "sell_price").hint("merge")
         forecast = forecast_by_week(rows, tables.trees, future.first).join(days, ["id", "d"])
         totals = {"units": "sum(predictions)", "revenue": "coalesce(sum(predictions * sell_price), 0D)"}
-        return summarize(
-            forecast, ["id", "store_id", "dept_id"], totals
-        ).selectExpr(f"{change} AS change_pct", "*")
+        per_series = summarize(forecast, ["id", "store_id", "dept_id"], totals)
+        return per_series.selectExpr(f"{change} AS change_pct", "*")
 
     return union_all(concurrently(spark, [partial(scenario, change) for change in changes_pct]))
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -66,11 +68,25 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, location = _locate(spark, source)
     _, destination = _locate(spark, target)
-    system.mkdirs(destination.getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"Cannot rename {source} to {target}")
 
 
+def move_folders(spark: SparkSession, source: str, target: str, folders: Sequence[str]) -> None:
+    """Move those of `folders` that `source` has and `target` lacks, keeping their relative paths.
+
+    Run again after a stop, it moves only what is left.
+    """
+    system, _ = _locate(spark, source)
+    path = getattr(spark._jvm, _PATH)
+    for parent in {folder.rpartition("/")[0] for folder in folders}:
+        system.mkdirs(path(f"{target}/{parent}"))
+    for folder in folders:
+        old, new = path(f"{source}/{folder}"), path(f"{target}/{folder}")
+        if system.exists(old) and not system.exists(new) and not system.rename(old, new):
+            raise OSError(f"Cannot move {folder} from {source} to {target}")
+
+
 @contextmanager
 def scratch_beside(spark: SparkSession, path: str) -> Iterator[str]:
     """Make a new folder next to `path`, and remove it once the block has ended without error."""

@@ -56,9 +56,8 @@ def read_source(spark: SparkSession, table: str, path: str) -> DataFrame:
     if mismatched := sorted(set(types) ^ set(header)):
         raise ValueError(f"The header of {path} does not match {table} in the columns {mismatched}")
     schema = schemas.ddl({name: types[name] for name in header})
-    rows = spark.read.options(
-        **STRICT_CSV, **(_FREE_TEXT if table == CALENDAR else {})
-    ).schema(schema).csv(path)
+    options = STRICT_CSV | _FREE_TEXT if table == CALENDAR else STRICT_CSV
+    rows = spark.read.options(**options).schema(schema).csv(path)
     doubles = {name: nan_to_null(quoted(name)) for name, kind in types.items() if kind == "double"}
     return derive(rows, doubles) if doubles else rows
 

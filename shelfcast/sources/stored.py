@@ -63,7 +63,7 @@ class PartitionedTable:
     def replace_all(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self.recover()
-        self._swap(rows, self._folders_in(self.path))
+        self._swap(rows, set(map(unquote, self._folders_in(self.path))))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A rerun adds them again, so readers must count repeated rows once."""
@@ -106,46 +106,43 @@ class PartitionedTable:
         and their folders are then renamed into place, so a swap that is cut short can be finished.
         """
         self.recover()
-        wanted = {"/".join(f"{name}={value}" for name, value in zip(self.partition_by, p)) for p in covering}
-        present = self._folders_in(self.path) if wanted else []
-        self._swap(rows, [folder for folder in present if unquote(folder) in wanted])
+        named = (zip(self.partition_by, values) for values in covering)
+        self._swap(rows, {"/".join(f"{name}={value}" for name, value in pairs) for pairs in named})
 
     def recover(self) -> None:
         """Finish a swap that was cut short. Every write does this first."""
         if pending := files.read_text(self.spark, self._pending_file):
-            update, written, emptied = json.loads(pending)
-            aside = f"{self.path}/{update}"
-            waiting = [folder for folder in written if files.exists(self.spark, f"{aside}/new/{folder}")]
-            for folder in (*emptied, *waiting):
-                if files.exists(self.spark, f"{self.path}/{folder}"):
-                    files.rename(self.spark, f"{self.path}/{folder}", f"{aside}/superseded/{folder}")
-            for folder in waiting:
-                files.rename(self.spark, f"{aside}/new/{folder}", f"{self.path}/{folder}")
+            update, superseded, written = json.loads(pending)
+            files.move_folders(self.spark, self.path, f"{self.path}/{update}/superseded", superseded)
+            files.move_folders(self.spark, f"{self.path}/{update}/new", self.path, written)
             files.write_text(self.spark, self._pending_file, "")
 
-    def _swap(self, rows: DataFrame, covered: Sequence[str]) -> None:
-        if not covered and not self.exists():
+    def _swap(self, rows: DataFrame, covered: set[str]) -> None:
+        if not self.exists() and not self._folders_in(self.path):
             self.replace(rows)
             return
         update = f"_updates/{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{update}/new")
         written = self._folders_in(f"{self.path}/{update}/new")
-        emptied = sorted(set(covered) - set(written))
-        files.write_text(self.spark, self._pending_file, json.dumps([update, written, emptied]))
+        superseded = self._folders_in(self.path, among=covered.union(map(unquote, written)))
+        files.write_text(self.spark, self._pending_file, json.dumps([update, superseded, written]))
         if files.read_text(self.spark, self._schema_file) != (schema := rows.schema.toNullable().json()):
             files.write_text(self.spark, self._schema_file, schema)
         self.recover()
 
-    def _folders_in(self, root: str) -> list[str]:
+    def _folders_in(self, root: str, among: Collection[str] | None = None) -> list[str]:
+        """The partition folders below `root`. With `among`, only those are looked for, by unescaped name."""
         folders = [""]
-        for column in self.partition_by:
+        for depth, column in enumerate(self.partition_by):
+            listed = ((folder, files.names_in(self.spark, root + folder)) for folder in folders)
             folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in files.names_in(self.spark, root + folder)
-                if name.startswith(f"{column}=")
+                f"{up}/{name}" for up, names in listed for name in names if name.startswith(f"{column}=")
             ]
-        return [folder.removeprefix("/") for folder in folders]
+            if among is not None:
+                deeper = self.partition_by[depth + 1 :]
+                wanted = {name.partition(f"/{deeper[0]}=")[0] if deeper else name for name in among}
+                folders = [folder for folder in folders if unquote(folder[1:]) in wanted]
+        return [folder[1:] for folder in folders]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -62,9 +62,8 @@ def write_store_files(lines: DataFrame, folder: str) -> None:
     writer.options(**CSV_FORMAT, partitionOverwriteMode="dynamic").partitionBy("file_name").csv(folder)
 
     stores = dict(lines.select("file_name", "store_id").distinct().collect())
-    stale = {
-        f"{store}_{window}{FILE_SUFFIX}" for store in stores.values() for window in WINDOWS
-    } - stores.keys()
+    covered = {f"{store}_{window}{FILE_SUFFIX}" for store in stores.values() for window in WINDOWS}
+    stale = covered - stores.keys()
     for entry in files.names_in(lines.sparkSession, folder):
         if unquote(entry.removeprefix(_PARTS_PREFIX)) in stale:
             files.write_over(

@@ -134,9 +134,8 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, awkward_di
 
 def test_a_rerun_with_one_window_leaves_no_old_lines_of_its_stores(spark, tmp_path):
     for store, item, n_days in (("CA_1", "A", 56), ("TX_1", "B", 56), ("CA_1", "A", 28)):
-        forecast, series = forecast_of(
-            spark, 1914, **{item: [1] * n_days}
-        ), series_of(spark, store, **{item: [1]})
+        forecast = forecast_of(spark, 1914, **{item: [1] * n_days})
+        series = series_of(spark, store, **{item: [1]})
         write_store_files(submission_lines(forecast, series.products), str(tmp_path))
     assert keyed(read_lines(spark, str(tmp_path)), "id", "F1").keys() == {
         "A_validation",
@@ -153,9 +152,8 @@ def run_job(spark, folder, job, *options):
 def test_the_command_line_merges_hand_written_files_and_reads_nan_as_null(spark, tmp_path):
     (tmp_path / "given").mkdir()
     (tmp_path / "given" / "one.csv").write_text(f"{HEADER}\n{LINE.replace(',1,', ',NaN,')}\n")
-    assert keyed(
-        run_job(spark, tmp_path, "merge_final_submission"), "id", "F1 F2"
-    ) == {"A_validation": (None, 2)}
+    merged = run_job(spark, tmp_path, "merge_final_submission")
+    assert keyed(merged, "id", "F1 F2") == {"A_validation": (None, 2)}
 
 
 def test_the_command_line_ingests_and_submits_hand_written_sources(spark, tmp_path):

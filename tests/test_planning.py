@@ -60,9 +60,8 @@ def test_each_step_is_credited_to_the_feature_of_its_split(spark, max_broadcast_
 
 
 def test_contributions_add_up_to_the_recursive_forecast(spark, awkward_dir):
-    totals = forecasting.explain_forecast(spark, awkward_dir).groupBy(
-        "id", "d", "store_id"
-    ).sum("contribution")
+    explained = forecasting.explain_forecast(spark, awkward_dir)
+    totals = explained.groupBy("id", "d", "store_id").sum("contribution")
     assert_same_rows(
         totals.toDF("id", "d", "store_id", "predictions"), run_sql(awkward_dir, RECURSIVE_FORECAST_SQL)
     )
@@ -77,9 +76,8 @@ def test_a_price_scenario_is_the_forecast_under_the_changed_price_table(spark, a
         with connect(awkward_dir) as database:
             is_later = "wm_yr_wk > (SELECT wm_yr_wk FROM retail_calendar WHERE d = 'd_1941')"
             changed = f"sell_price * if({is_later}, 1 + {change} / 100, 1) AS sell_price"
-            database.sql(
-                f"SELECT * REPLACE ({changed}) FROM '{awkward_dir}/sell_prices.parquet'"
-            ).create_view("sell_prices")
+            prices = database.sql(f"SELECT * REPLACE ({changed}) FROM '{awkward_dir}/sell_prices.parquet'")
+            prices.create_view("sell_prices")
             expected = pa.table(database.sql(query((*features(), *recursion("forecast", 1942)), totals)))
         assert_same_rows(scenarios.where(f"change_pct = {change}").drop("change_pct"), expected)
 

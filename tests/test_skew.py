@@ -23,12 +23,10 @@ def test_a_lookup_serves_hot_rare_null_and_unknown_keys(spark, monkeypatch):
         None: 2,
         "rare": 3,
     }
-    rows, table = frame(
-        spark, "key string", [(key,) for key in keys]
-    ), frame(spark, "key string, n int", [*values.items()])
-    assert Counter(
-        map(tuple, skew.lookup(rows, table, "key").collect())
-    ) == Counter((k, values.get(k)) for k in keys)
+    rows = frame(spark, "key string", [(key,) for key in keys])
+    table = frame(spark, "key string, n int", [*values.items()])
+    joined = skew.lookup(rows, table, "key").collect()
+    assert Counter(map(tuple, joined)) == Counter((key, values.get(key)) for key in keys)
 
 
 def test_a_running_total_carries_over_the_ranges_of_a_large_group(spark, many_partitions):

@@ -40,15 +40,15 @@ def test_a_merge_updates_and_inserts_but_rewrites_only_touched_partitions(spark,
 
 
 def test_a_partition_lost_in_a_broken_swap_is_never_missed_and_comes_back(spark, table, monkeypatch):
-    rename = files.rename
+    move_folders = files.move_folders
 
     def stop_after_one(*arguments):
-        rename(*arguments)
+        move_folders(*arguments)
         raise OSError("stopped")
 
     changes = frame(spark, SCHEMA, [("01", 1, 2)])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(files, "rename", stop_after_one)
+        patch.setattr(files, "move_folders", stop_after_one)
         table.merge(changes, ["key"], newest)
     assert not data_files(Path(table.path) / "part=01")
     with pytest.raises(RuntimeError, match="unfinished"):

@@ -266,9 +266,8 @@ def test_one_store_is_retrained_on_text_and_leaves_the_others_alone(spark, awkwa
     kept = data_files(tmp_path / "models") | data_files(tmp_path / "partial_submissions")
     assert {(row.n_train, row.predictions) for row in retrain(NEW_STORE).collect()} == {(0, None)}
     assert kept < data_files(tmp_path)
-    assert keyed(
-        read_lines(spark, str(tmp_path / "partial_submissions")), "id", "F28"
-    )["mop_TX_1_validation"] == level
+    last_cells = keyed(read_lines(spark, str(tmp_path / "partial_submissions")), "id", "F28")
+    assert last_cells["mop_TX_1_validation"] == level
     with pytest.raises(LookupError, match="TX_9"):
         retrain("TX_9")
     with pytest.raises(LookupError, match="weather"):
