@@ -111,9 +111,8 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSett
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     texts = usable.select("lang", utf8("text").alias("text"))
     set_aside = F.pmod(F.xxhash64("text"), F.lit(settings.calibration_one_in)) == 0
-    found = texts.groupBy("lang").agg(
-        F.bool_and(set_aside).alias("scarce")
-    ).limit(MAX_LANGUAGES + 1).collect()
+    languages = texts.groupBy("lang").agg(F.bool_and(set_aside).alias("scarce"))
+    found = languages.limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     names = sorted(row.lang for row in found)
@@ -122,9 +121,8 @@ def fit_languages(labelled: DataFrame, settings: LanguageSettings = LanguageSett
     set_aside &= ~F.col("lang").isin([row.lang for row in found if row.scarce])
 
     per_level = settings.max_ngrams // (len(names) * settings.order)
-    stored = _discounted_grams(
-        _kneser_ney_counts(texts.where(~set_aside), settings.order), per_level
-    ).toArrow()
+    counts = _kneser_ney_counts(texts.where(~set_aside), settings.order)
+    stored = _discounted_grams(counts, per_level).toArrow()
     levels = [
         [_level(stored.filter(pc.field("lang") == name), length) for length in range(1, settings.order + 1)]
         for name in names
@@ -198,9 +196,8 @@ def _kneser_ney_counts(texts: DataFrame, order: int) -> DataFrame:
     endings = longest.selectExpr(
         "lang", f"explode(transform(sequence(2, {order}), n -> right(gram, n))) AS gram"
     )
-    shorter = endings.distinct().groupBy(
-        "lang", F.expr("substr(gram, 2) AS gram")
-    ).agg(F.count("*").alias("n"))
+    preceded = endings.distinct().groupBy("lang", F.expr("substr(gram, 2) AS gram"))
+    shorter = preceded.agg(F.count("*").alias("n"))
     return materialize(longest.unionByName(shorter))
 
 

@@ -117,9 +117,8 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     while True:
         at_limit = limit <= level * F.col("weight")
         open_budget = budget_share * F.sum("source_size") - F.sum(F.when(at_limit, limit).otherwise(0))
-        raised = sources.select(
-            F.try_divide(open_budget, F.sum(F.when(~at_limit, F.col("weight"))))
-        ).first()[0]
+        open_weight = F.sum(F.when(~at_limit, F.col("weight")))
+        raised = sources.select(F.try_divide(open_budget, open_weight)).first()[0]
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(limit, level * F.col("weight")))
         level = raised

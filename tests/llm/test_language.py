@@ -25,9 +25,8 @@ def corpus(spark):
 def test_unseen_texts_are_identified_and_strange_ones_rejected(spark):
     models = fit_languages(corpus(spark))
     texts = {prose(n, 60, letters): (lang, False) for lang, letters in LETTERS.items() for n in (1000, 1001)}
-    texts[
-        prose(1, 20, LETTERS["north"]) + " " + prose(2, 300_000, LETTERS["south"]).upper()
-    ] = ("south", False)
+    very_long = prose(1, 20, LETTERS["north"]) + " " + prose(2, 300_000, LETTERS["south"]).upper()
+    texts[very_long] = ("south", False)
     texts["kart zyx qwv jjj"] = ("north", True)
     texts |= dict.fromkeys([None, "", "12 ... 🍋"], ("und", True))
     documents = documents_of(spark, [*enumerate(texts)] * 2, ["lang", "score", "cross_entropy", "lang_pred"])
@@ -50,9 +49,9 @@ def test_probabilities_follow_the_textbook_recursion(spark):
         seen = [n for other, n in level.items() if other[:-1] == gram[:-1]]
         once, twice = (list(level.values()).count(n) + 1 for n in (1, 2))
         discount, shorter = once / (once + 2 * twice), probability(gram[1:])
-        return (
-            max(level[gram] - discount, 0) + discount * len(seen) * shorter
-        ) / sum(seen) if seen else shorter
+        if not seen:
+            return shorter
+        return (max(level[gram] - discount, 0) + discount * len(seen) * shorter) / sum(seen)
 
     bits = [-math.log2(probability("  brax cab "[i : i + 3])) for i in range(9)]
     assert models.cross_entropies([b"", b"brax cab"])[1, 0] == pytest.approx(np.mean(bits))

@@ -43,9 +43,8 @@ def test_encoding_gives_the_ids_of_the_tokenizer(encoder, ids_of, texts):
 
 def test_differencing_follows_the_textbook_and_adds_a_window_when_over_capacity():
     lengths = [8, 7, 6, 5, 4]
-    assert sorted(
-        sorted(lengths[i] for i in window) for window in fill_windows(lengths, 16)
-    ) == [[4, 5, 7], [6, 8]]
+    windows = [sorted(lengths[i] for i in window) for window in fill_windows(lengths, 16)]
+    assert sorted(windows) == [[4, 5, 7], [6, 8]]
     assert len(fill_windows(lengths, 15)) == 3
 
 

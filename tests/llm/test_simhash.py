@@ -34,9 +34,8 @@ def test_copies_and_odd_rows_get_their_fingerprints_and_classes(spark):
     found = simhash.near_duplicate_classes(
         documents_of(spark, [*rows, (None, "one")], ["fingerprint", "root"])
     )
-    assert Counter(
-        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect()
-    ) == Counter(
+    unsigned = Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found.collect())
+    assert unsigned == Counter(
         [*((doc_id, prints[doc_id], classes[doc_id]) for doc_id, _ in rows), (None, prints[3], 3)]
     )
     assert (classes[2], classes[8], classes[9], classes[10]) == (0, 7, 9, 4)

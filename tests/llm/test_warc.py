@@ -87,9 +87,8 @@ def test_a_lookup_reads_no_other_blocks(spark, archive, tmp_path):
     wanted = frame(
         spark, "url string", [("https://SITE2.example.org:443/30#top",), ("http://site2.example.org/31",)]
     )
-    assert keyed(
-        warc.read_urls(wanted, str(tmp_path)), "page_id", "url"
-    ) == {30: "http://site2.example.org/30"}
+    found = warc.read_urls(wanted, str(tmp_path))
+    assert keyed(found, "page_id", "url") == {30: "http://site2.example.org/30"}
 
 
 def test_a_finished_archive_is_not_written_over(spark, archive):
