@@ -20,7 +20,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.scalars import model_input
-from shelfcast.kernels.histograms import LEAF, NODE, histogram, new_tree, rounded, split_level, subtract
+from shelfcast.kernels.histograms import (
+    LEAF,
+    NODE,
+    histogram,
+    new_tree,
+    rounded,
+    shrink,
+    split_level,
+    subtract,
+)
 from shelfcast.operators.features import NUMERIC_FEATURES
 from shelfcast.operators.frames import summarize
 from shelfcast.runtime import materialize
@@ -41,14 +50,14 @@ _BLOCKS = "store_id string, bins binary, residuals array<binary>"
 class BoostingSettings:
     """What the boosted trees of the stores see and how they are grown.
 
-    The first tree counts in full and each later one by `step_size`. `depth_by_store` overrides
-    `max_depth` for the stores that it names.
+    A model starts from the mean, and each tree counts by `step_size`. `depth_by_store` overrides
+    `max_depth` for the stores that it names. The job `error_by_tree_count` helps to set `n_trees`.
     """
 
     features: Sequence[str] = TREE_FEATURES
     n_trees: int = 10
     max_depth: int = 5
-    step_size: float = 0.25
+    step_size: float = 0.3
     max_bins: int = 64
     min_rows_per_leaf: int = 40
     depth_by_store: Mapping[str, int] = field(default_factory=dict)
@@ -84,7 +93,6 @@ class _Growth(NamedTuple):
     unsettled: list[np.ndarray]
     columns: np.ndarray
     min_rows: int
-    step: float
 
 
 def fit_store_trees(
@@ -117,18 +125,15 @@ def fit_store_trees(
                 trees[model][n_settled:],
                 np.array([features.index(name) for name in settings.features]),
                 settings.min_rows_per_leaf,
-                settings.step_size if tree_no else 1.0,
             )
             for model, settings in models.items()
             if tree_no < settings.n_trees
         }
         for level in range(MAX_DEPTH):
-            if deeper := {
-                model: growth for model, growth in growing.items() if level < models[model].max_depth
-            }:
+            if deeper := {model: growing[model] for model in growing if level < models[model].max_depth}:
                 growing |= _grow_level(blocks, deeper, level, n_bins)
         for model, growth in growing.items():
-            trees[model].append(growth.tree)
+            trees[model].append(shrink(growth.tree, models[model].step_size))
 
     return [
         {store: list(_nodes(trees[store, n], features, edges[store])) for store in edges}
@@ -233,7 +238,7 @@ def _grow_level(
         growth = growing[store, n]
         totals = sum(np.frombuffer(part.as_py()) for batch in parts for part in batch["totals"])
         totals = totals.reshape(2, len(growth.columns), -1, n_bins)
-        tree = split_level(growth.tree, totals, growth.columns, growth.min_rows, growth.step)
+        tree = split_level(growth.tree, totals, growth.columns, growth.min_rows)
         yield pa.record_batch({"store_id": [store], "candidate": [n], "tree": [tree.tobytes()]})
 
     parts = blocks.mapInArrow(add_up, "store_id string, candidate long, totals binary")

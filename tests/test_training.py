@@ -25,7 +25,7 @@ from tests.awkward_chain import write_awkward_chain
 from tests.builders import data_files, inflate_validation_sales, keyed
 from tests.compare import assert_same_rows, connect, run_sql
 
-TINY = BoostingSettings(n_trees=1, max_depth=2, depth_by_store={"WI_1": 1})
+TINY = BoostingSettings(n_trees=1, max_depth=2, step_size=1, depth_by_store={"WI_1": 1})
 # In the awkward chain this store's series are all released inside the validation days.
 NEW_STORE = "TX_2"
 
@@ -79,9 +79,9 @@ def test_all_stores_and_candidates_get_the_trees_of_an_exhaustive_search(spark):
             StoreTrees(node_table(spark, nodes), nodes).predict(rows, ["id"]), "id", "predictions"
         )
         for store, own in table.groupby("store_id"):
-            inputs, expected = own[settings.features].to_numpy(), 0
+            inputs, expected = own[settings.features].to_numpy(), own["sales"].mean()
             shape = settings.for_store(store).max_depth, settings.min_rows_per_leaf
-            for step in [1] + [settings.step_size] * (settings.n_trees - 1):
+            for step in [settings.step_size] * settings.n_trees:
                 expected += step * exhaustive_tree(inputs, own["sales"].to_numpy() - expected, *shape)
             np.testing.assert_allclose(own["id"].map(predicted), expected, atol=1e-3)
 
