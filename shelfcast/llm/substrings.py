@@ -26,7 +26,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.parcels import deal, gather
@@ -35,6 +35,7 @@ from shelfcast.runtime import materialize
 
 EDGE_HASH_BITS = 56
 STRETCH_EDGES = 256
+SPANS_PER_ROW = 10_000
 _BUCKET_MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 _FRAGMENT_COLUMNS = ("doc_id", "origin_id", "shift", "entry", "exit")
@@ -85,16 +86,19 @@ def cut_verified_paths(documents: DataFrame, paths: DataFrame) -> DataFrame:
     # Both joins take these rows whole, so Spark shuffles the texts once and reads that twice.
     rows = documents.select("doc_id", F.struct("*").alias("row"))
 
-    def with_spans(spans: DataFrame, owner: str, *fields: str) -> DataFrame:
-        listed = spans.groupBy(F.col(owner).alias("doc_id"))
-        return rows.join(listed.agg(F.collect_set(F.struct(*fields)).alias("spans")), "doc_id", "left")
+    def with_spans(spans: GroupedData, *fields: str) -> DataFrame:
+        return rows.join(spans.agg(F.collect_set(F.struct(*fields)).alias("spans")), "doc_id", "left")
 
-    origins = with_spans(paths, "origin_id", "origin_start", "n_words")
+    # An origin with very many near copies is asked for very many spans, so they come in parts.
+    wanted = paths.selectExpr("origin_id AS doc_id", "origin_start", "n_words").distinct()
+    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("origin_start", "n_words"))
+    parts = wanted.withColumn("part", F.floor(number / SPANS_PER_ROW))
+    origins = with_spans(parts.groupBy("doc_id", "part"), "origin_start", "n_words")
     digests = origins.selectExpr("if(spans IS NULL, NULL, row) AS row", "spans").mapInArrow(
         _digest_origins, "origin_id long, origin_start long, n_words long, digest binary"
     )
     claims = paths.join(digests, ["origin_id", "origin_start", "n_words"])
-    claimed = with_spans(claims, "doc_id", "start", "n_words", "digest").select("row", "spans")
+    claimed = with_spans(claims.groupBy("doc_id"), "start", "n_words", "digest").select("row", "spans")
     schema = claimed.selectExpr("row", "0L AS n_words", "0L AS n_removed").schema.toNullable()
     cut = claimed.mapInArrow(_cut_spans, schema)
     counted = F.col("row").withField("n_words", F.col("n_words")).withField("n_removed", F.col("n_removed"))
@@ -170,7 +174,9 @@ def _compact_stretches(bucket: pa.Table) -> pa.Table:
     walks, position = np.stack([doc[order], origin[order], shift[order]]), position[order]
     ends = (np.diff(walks) != 0).any(axis=0) | (np.diff(position) > 1)
     first, last = np.append(True, ends), np.append(ends, True)
-    return pa.table([*(walk[first] for walk in walks), position[first], position[last] + 1], _FRAGMENT_COLUMNS)
+    return pa.table(
+        [*(walk[first] for walk in walks), position[first], position[last] + 1], _FRAGMENT_COLUMNS
+    )
 
 
 def _join_fragments(fragments: DataFrame, k: int) -> DataFrame:
