@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.parcels import deal, gather
 from shelfcast.llm.text import HASH_MULTIPLIER, shards_for, slabs, utf8
-from shelfcast.runtime import materialize
+from shelfcast.runtime import materialize_and_free
 
 EDGE_HASH_BITS = 56
 STRETCH_EDGES = 256
@@ -77,8 +77,8 @@ def repeated_paths(
     )
     repeats = edges.groupBy("bucket").applyInArrow(match, "bucket long, parcel array<binary>")
     schema = ", ".join(f"{name} long" for name in _FRAGMENT_COLUMNS)
-    fragments = materialize(repeats.groupBy("bucket").applyInArrow(_compact_stretches, schema))
-    return materialize(_join_fragments(fragments, window_words))
+    fragments = materialize_and_free(repeats.groupBy("bucket").applyInArrow(_compact_stretches, schema))
+    return materialize_and_free(_join_fragments(fragments, window_words))
 
 
 def cut_verified_paths(documents: DataFrame, paths: DataFrame) -> DataFrame:
