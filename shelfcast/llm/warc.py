@@ -31,6 +31,7 @@ from shelfcast.llm.capture_index import (
 )
 from shelfcast.llm.members import Member, read_members, write_members
 from shelfcast.llm.text import utf8
+from shelfcast.operators.series import default_partitions
 from shelfcast.operators.skew import lookup
 from shelfcast.runtime import materialize
 from shelfcast.sources import files
@@ -125,7 +126,9 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     large = records.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_bytes))
     digests = materialize(large.drop("payload"))
     last = digests.groupBy("digest").agg(F.expr("max(struct(page_id, url)) AS last"), F.count("*").alias("n"))
-    responses = last.where("n > 1").selectExpr("digest", "last.page_id AS refers_to", "last.url AS response_url")
+    responses = last.where("n > 1").selectExpr(
+        "digest", "last.page_id AS refers_to", "last.url AS response_url"
+    )
     referring = lookup(digests.drop("url"), materialize(responses), "digest")
     return materialize(referring.where("page_id < refers_to").distinct())
 
@@ -176,7 +179,9 @@ def _write_files(
                 return
 
     names = ("key", "page_id", "digest", "refers_to", *Member._fields)
-    schema = pa.schema({name: pa.string() if name in ("key", "digest", "file") else pa.int64() for name in names})
+    schema = pa.schema(
+        {name: pa.string() if name in ("key", "digest", "file") else pa.int64() for name in names}
+    )
     for first in pages:
         rows = [(*label, *member) for label, member in write_members(folder, ".warc.gz", one_file(first))]
         yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
@@ -204,7 +209,9 @@ def _read(names: DataFrame, folder: str, prefixes_of: Callable[[bytes], list[str
         return pa.array(list(map(prefixes_of, values.to_pylist())), pa.list_(pa.string()))
 
     wanted = names.toDF("name").select(F.explode(prefixes("name")).alias("prefix"))
-    return find_lines(wanted, f"{folder}/index").mapInArrow(
+    # A line is tiny beside its record, so Spark would leave all the reading to a few tasks.
+    lines = find_lines(wanted, f"{folder}/index").repartition(default_partitions(names.sparkSession), "line")
+    return lines.mapInArrow(
         partial(_read_captures, f"{folder}/warc"),
         "page_id long, url string, record_type string, refers_to long, payload binary",
     )
@@ -214,7 +221,10 @@ def _read_captures(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     lines = chain.from_iterable(batch["line"].to_pylist() for batch in batches)
     for some in batched(lines, READS_AT_ONCE):
         entries = [json.loads(line.split(" ", 2)[2]) for line in some]
-        pairs = [(Member(**entry["record"]), Member(**entry.get("response") or entry["record"])) for entry in entries]
+        pairs = [
+            (Member(**entry["record"]), Member(**entry.get("response") or entry["record"]))
+            for entry in entries
+        ]
         members = sorted(set(chain.from_iterable(pairs)))
         records = dict(zip(members, map(parse_record, read_members(folder, members))))
         captures = [_capture(records[own], records[response]) for own, response in pairs]
