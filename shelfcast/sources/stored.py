@@ -95,7 +95,8 @@ class PartitionedTable:
             resolved = resolve(contested.unionByName(changes, allowMissingColumns=True))
             news = materialize(resolved.select(contested.columns).exceptAll(contested))
             if altered := self.partitions_of(news):
-                kept = self.read(altered).join(broadcast_if_small(news.select(keys)), keys, "anti")
+                neighbours = stored.where(is_one_of_rows(self.partition_by, altered))
+                kept = neighbours.join(broadcast_if_small(news.select(keys)), keys, "anti")
                 self.swap(self.compacted(news.unionByName(kept).select(stored.columns)))
         return touched
 

@@ -1,6 +1,6 @@
 """Tables that follow the stream of daily sales reports.
 
-`LatestSales` upserts the winning report of each series and day. Tables are partitioned by week and
+`LatestSales` upserts the winning report of each series and day. Tables are partitioned by period and
 store, and a batch writes only those it touches. A correction replaces the earlier amount, and a
 repeated batch changes nothing.
 """
@@ -32,9 +32,11 @@ from shelfcast.runtime import concurrently, materialize, work_folder
 from shelfcast.sources.stored import Partition, PartitionedTable
 from shelfcast.sources.tables import FEED, RetailTables
 from shelfcast.streaming.runner import BatchHandler, added_once, catch_up, replay
-from shelfcast.timeline import WEEK, Days
+from shelfcast.timeline import Days
 
-_WEEK = f"{period_start(WEEK)} AS week"
+# Shorter periods would rewrite fewer rows per report, but make very many small files.
+PERIOD_DAYS = 28
+_PERIOD = f"{period_start(PERIOD_DAYS)} AS period"
 
 
 class LatestSales:
@@ -48,16 +50,16 @@ class LatestSales:
         spark = products.sparkSession
         self._days = days
         self.products = materialize(products)
-        self.table = PartitionedTable(spark, f"{folder}/latest_sales", "week", "store_id")
+        self.table = PartitionedTable(spark, f"{folder}/latest_sales", "period", "store_id")
         self.quarantine = PartitionedTable(spark, f"{folder}/quarantine", "batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> list[Partition]:
-        """Apply a batch, and return the weeks, by their first day, and stores that it touched."""
+        """Apply a batch, and return the periods, by their first day, and stores that it touched."""
         return self.apply(batch, batch_id, self.winners_of(batch))
 
     def winners_of(self, batch: DataFrame) -> DataFrame:
         """The reports that win within a batch, with the columns of `table`."""
-        return materialize(winning_reports(batch, self.products, self._days).selectExpr("*", _WEEK))
+        return materialize(winning_reports(batch, self.products, self._days).selectExpr("*", _PERIOD))
 
     def apply(self, batch: DataFrame, batch_id: int, winners: DataFrame) -> list[Partition]:
         """Apply a batch whose `winners` are at hand."""
@@ -74,7 +76,7 @@ class LatestSales:
 class WeeklySummary:
     """A batch handler that keeps `table` equal to a summary, by store and day, of the latest sales.
 
-    `summarize` gets the winning reports of whole weeks of some stores, and the days that those span.
+    `summarize` gets the winning reports of whole periods of some stores, and the days that those span.
     """
 
     def __init__(
@@ -85,11 +87,13 @@ class WeeklySummary:
         self.table = PartitionedTable(latest.table.spark, path, *latest.table.partition_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. A touched week whose summary has become empty loses its rows."""
+        """Apply a batch. A touched period whose summary has become empty loses its rows."""
         touched = self._latest(batch, batch_id)
-        weeks = [week for week, _ in touched] or [1]
-        summary = self._summarize(self._latest.table.read(touched), Days(weeks[0], weeks[-1] + WEEK - 1))
-        self.table.swap(self.table.compacted(summary.selectExpr("*", _WEEK)), covering=touched)
+        periods = [period for period, _ in touched] or [1]
+        summary = self._summarize(
+            self._latest.table.read(touched), Days(periods[0], periods[-1] + PERIOD_DAYS - 1)
+        )
+        self.table.swap(self.table.compacted(summary.selectExpr("*", _PERIOD)), covering=touched)
 
 
 class HierarchyTotals:
@@ -105,7 +109,7 @@ class HierarchyTotals:
         self._latest = latest
         self._calendar = calendar
         self._prices = prices
-        self.table = PartitionedTable(latest.table.spark, path, "week", "scope")
+        self.table = PartitionedTable(latest.table.spark, path, "period", "scope")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch."""
@@ -114,14 +118,16 @@ class HierarchyTotals:
         touched = sales.partitions_of(arrived)
         stored = sales.read(touched) if sales.exists() else arrived.limit(0)
         stored = stored.join(broadcast_if_small(arrived.select(*REPORT_KEY)), list(REPORT_KEY), "semi")
-        weeks = [week for week, _ in touched] or [1]
-        prices = self._prices.where(self._calendar.in_weeks_of(Days(weeks[0], weeks[-1] + WEEK - 1)))
+        periods = [period for period, _ in touched] or [1]
+        prices = self._prices.where(
+            self._calendar.in_weeks_of(Days(periods[0], periods[-1] + PERIOD_DAYS - 1))
+        )
         prices = prices.where(is_one_of("store_id", sorted({store for _, store in touched})))
 
         changes = changes_in_totals(stored, arrived, self._latest.products, self._calendar, prices)
         scope = f"if(level = {SERIES_LEVEL}, key2, 'chain') AS scope"
         changes = materialize(
-            changes.selectExpr("*", f"{batch_id}L AS batch_id", _WEEK, scope, "true AS is_new")
+            changes.selectExpr("*", f"{batch_id}L AS batch_id", _PERIOD, scope, "true AS is_new")
         )
         self.table.merge(changes, [*NODE, "d"], self._add)
         self._latest.apply(batch, batch_id, arrived)
@@ -132,7 +138,9 @@ class HierarchyTotals:
 
     def _add(self, stored_and_new: DataFrame) -> DataFrame:
         sums = {name: added_once(name) for name in self._AMOUNTS}
-        return summarize(stored_and_new, [*NODE, "d", "week", "scope"], {**sums, "batch_id": "max(batch_id)"})
+        return summarize(
+            stored_and_new, [*NODE, "d", "period", "scope"], {**sums, "batch_id": "max(batch_id)"}
+        )
 
 
 class LiveMeans:
@@ -145,24 +153,28 @@ class LiveMeans:
         self._days = days = series.days.following()
         self._series = series.during(Days(days.first - RECENT_REACH, days.last)).stored()
         self._latest = LatestSales(self._series.products, series.days.with_future(), folder)
-        self.table = PartitionedTable(self._latest.table.spark, f"{folder}/rolling_means", "week", "store_id")
+        self.table = PartitionedTable(
+            self._latest.table.spark, f"{folder}/rolling_means", "period", "store_id"
+        )
         if not self.table.exists():
             self._write(self._series, days)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply a batch. A report reaches its store's means of its own week and of all later ones."""
+        """Apply a batch. A report reaches its store's means of its own period and of all later ones."""
         seen = self._series.days
         if touched := [
-            (week, store) for week, store in self._latest(batch, batch_id) if week > seen.first - WEEK
+            (period, store)
+            for period, store in self._latest(batch, batch_id)
+            if period > seen.first - PERIOD_DAYS
         ]:
             in_stores = is_one_of("store_id", sorted({store for _, store in touched}))
-            winners = self._latest.table.read().where(f"week > {seen.first - WEEK} AND {in_stores}")
+            winners = self._latest.table.read().where(f"period > {seen.first - PERIOD_DAYS} AND {in_stores}")
             stale = Days(max(touched[0][0], self._days.first), self._days.last)
             self._write(revise_series(self._series.where(in_stores), winners, seen.last), stale)
 
     def _write(self, series: SeriesTable, days: Days) -> None:
         rows = daily_means(series, RECENT_MEANS, days).selectExpr(
-            "id", "d", "sales", *RECENT_MEANS, _WEEK, "store_id"
+            "id", "d", "sales", *RECENT_MEANS, _PERIOD, "store_id"
         )
         self.table.replace(self.table.compacted(rows))
 
@@ -171,23 +183,23 @@ class FeedDelays:
     """A batch handler that keeps each store's daily count of reports and delays in `table`.
 
     Copies of a report share their time of issue, so however far apart they arrive they meet in
-    the same week of the log of reports.
+    the same period of the log of reports.
     """
 
     def __init__(self, calendar: Calendar, folder: str) -> None:
         spark = calendar.table.sparkSession
         self._calendar = calendar
-        self._log = PartitionedTable(spark, f"{folder}/report_log", "week")
-        self.table = PartitionedTable(spark, f"{folder}/feed_delays", "week")
+        self._log = PartitionedTable(spark, f"{folder}/report_log", "period")
+        self.table = PartitionedTable(spark, f"{folder}/feed_delays", "period")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch."""
-        issued = f"{period_start(WEEK, REPORT_EPOCH_DAY)} AS week"
+        issued = f"{period_start(PERIOD_DAYS, REPORT_EPOCH_DAY)} AS period"
         reports = batch.selectExpr("report_id", "store_id", "d", "reported_at", issued)
         self._log.append(reports)
         touched = self._log.read(self._log.partitions_of(reports))
-        week = f"{period_start(WEEK, 'unix_date(report_date)')} AS week"
-        delays = reporting_delays(touched, self._calendar).selectExpr("*", week)
+        period = f"{period_start(PERIOD_DAYS, 'unix_date(report_date)')} AS period"
+        delays = reporting_delays(touched, self._calendar).selectExpr("*", period)
         self.table.replace(self.table.compacted(delays))
 
 
@@ -201,7 +213,7 @@ def stream_latest_sales(spark: SparkSession, data_dir: str, *, work_dir: str | N
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/sales_stream"
     latest = LatestSales(tables.products, tables.days, folder)
     _replay_feed(tables, latest, folder)
-    return latest.table.read().drop("week")
+    return latest.table.read().drop("period")
 
 
 def stream_hierarchy_totals(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -224,7 +236,7 @@ def stream_forecast_error(spark: SparkSession, data_dir: str, *, work_dir: str |
     latest = LatestSales(tables.products, tables.days, folder)
     summary = WeeklySummary(latest, errors, f"{folder}/forecast_errors")
     _replay_feed(tables, summary, folder)
-    return summary.table.read().drop("week")
+    return summary.table.read().drop("period")
 
 
 def stream_rolling_means(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -232,7 +244,7 @@ def stream_rolling_means(spark: SparkSession, data_dir: str, *, work_dir: str |
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/means_stream"
     means = LiveMeans(tables.sales.series(), folder)
     _replay_feed(tables, means, folder)
-    return means.table.read().drop("week", "store_id")
+    return means.table.read().drop("period", "store_id")
 
 
 def stream_feed_delay(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -240,4 +252,4 @@ def stream_feed_delay(spark: SparkSession, data_dir: str, *, work_dir: str | Non
     tables, folder = RetailTables(spark, data_dir), f"{work_folder(spark, work_dir)}/delay_stream"
     delays = FeedDelays(tables.calendar, folder)
     _replay_feed(tables, delays, folder)
-    return delays.table.read().drop("week")
+    return delays.table.read().drop("period")
