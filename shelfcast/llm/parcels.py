@@ -1,47 +1,117 @@
-"""Shuffle very many small integer records as one compressed row per bucket.
+"""Shuffle very many small integer records as compressed parcels rather than as rows.
 
 A Spark row costs tens of bytes and about a microsecond. A parcel holds all records that a task
-sends to one bucket, column by column, with bytes of equal significance side by side, so that
+sends to one place, column by column, with bytes of equal significance side by side, so that
 the unused high bytes compress to nothing.
+
+A task that dealt straight into millions of buckets would leave one record in each parcel. So
+records travel as in a radix sort: each hop narrows down the range of buckets that a parcel is for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
 from shelfcast.llm.text import runs
 
+FAN_OUT = 8192
+# A `held` parcel belongs to the next exchange, and rides through the present one unopened.
+PARCELS = "bucket long, parcel array<binary>, held boolean"
 
-def deal(buckets: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Pack records of 64-bit integers into rows of `bucket` and `parcel`.
 
-    The first column is stored as differences, so it packs best in ascending order.
-    """
-    compressor = zstandard.ZstdCompressor(level=1)
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    names, parcels = [], []
-    for run in runs(buckets[order]):
-        first, *others = (column[order[run]] for column in columns)
-        planes = (values.view(np.uint8).reshape(-1, 8).T for values in (np.diff(first, prepend=0), *others))
-        names.append(buckets[order[run.start]])
-        parcels.append([compressor.compress(np.ascontiguousarray(plane)) for plane in planes])
-    return pa.record_batch({
-        "bucket": pa.array(names, pa.int64()),
-        "parcel": pa.array(parcels, pa.list_(pa.binary())),
-    })
+@dataclass(frozen=True)
+class Exchange:
+    """Brings records to one of `n_buckets`, in as few hops as keep a sender to `fan_out` parcels."""
+
+    n_buckets: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError(f"fan_out must be at least 2, not {self.fan_out}")
+
+    @property
+    def spans(self) -> list[int]:
+        """For how many neighbouring buckets a parcel of each hop holds records. The last is 1."""
+        n_hops = next(n for n in count(1) if self.fan_out**n >= self.n_buckets)
+        base = min(math.ceil(self.n_buckets ** (1 / n_hops)), self.fan_out)
+        return [base**n for n in reversed(range(n_hops))]
+
+    def deal(self, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+        """Pack records of 64-bit integers for their first hop. Equal `hashes` end in one bucket.
+
+        The first column is stored as differences, so it packs best in ascending order.
+        """
+        buckets = (hashes % self.n_buckets).view(np.int64)
+        return _pack(buckets, columns, self.spans[0], sender=int(buckets.sum()))
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """Take dealt parcels through all hops, and group them by the bucket that they are for."""
+        for span, next_span in pairwise(self.spans):
+            parcels = parcels.groupBy("bucket").applyInArrow(_relay(span, next_span), PARCELS)
+        return parcels.groupBy("bucket")
+
+
+def mark(parcels: pa.Table, *, held: bool) -> pa.Table:
+    """Hold `parcels` back for the next exchange, or release them into it."""
+    return parcels.select(["bucket", "parcel"]).append_column("held", pa.repeat(held, len(parcels)))
+
 
+def with_held(parcels: pa.Table, arrived: pa.Table) -> pa.Table:
+    """`parcels`, followed by the held ones of `arrived`."""
+    return pa.concat_tables([parcels, arrived.filter(arrived["held"]).cast(parcels.schema)])
 
-def gather(parcels: pa.ChunkedArray, n_columns: int) -> list[np.ndarray]:
-    """The records of all `parcels`, as columns."""
+
+def gather(arrived: pa.Table, n_columns: int) -> list[np.ndarray]:
+    """The records of the parcels that are not held, as columns."""
     decompressor = zstandard.ZstdDecompressor()
     columns = [[np.empty(0, np.int64)] for _ in range(n_columns)]
-    for parcel in parcels:
+    for parcel in _to_open(arrived):
         for index, packed in enumerate(parcel.as_py()):
             planes = np.frombuffer(decompressor.decompress(packed), np.uint8).reshape(8, -1)
             values = np.stack(planes, axis=1).view(np.int64).ravel()
             columns[index].append(values if index else np.cumsum(values))
     return [np.concatenate(parts) for parts in columns]
+
+
+def _to_open(arrived: pa.Table) -> pa.ChunkedArray:
+    return arrived["parcel"].filter(~arrived["held"].to_numpy())
+
+
+def _pack(buckets: np.ndarray, columns: Sequence[np.ndarray], span: int, sender: int) -> pa.Table:
+    """One parcel per range of `span` buckets, with each record's place in the range as a last column.
+
+    Senders spread over the buckets of a range, so that a stop on the way holds no more than a bucket.
+    """
+    if span > 1:
+        buckets, places = np.divmod(buckets, span)
+        columns = [*columns, places]
+    compressor = zstandard.ZstdCompressor(level=1)
+    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    stops, parcels = [], []
+    for run in runs(buckets[order]):
+        first, *others = (column[order[run]] for column in columns)
+        planes = (values.view(np.uint8).reshape(-1, 8).T for values in (np.diff(first, prepend=0), *others))
+        stops.append(buckets[order[run.start]] * span + sender % span)
+        parcels.append([compressor.compress(np.ascontiguousarray(plane)) for plane in planes])
+    packed = {"bucket": pa.array(stops, pa.int64()), "parcel": pa.array(parcels, pa.list_(pa.binary()))}
+    return mark(pa.table(packed), held=False)
+
+
+def _relay(span: int, next_span: int) -> Callable[[pa.Table], pa.Table]:
+    def repack(arrived: pa.Table) -> pa.Table:
+        if not len(parcels := _to_open(arrived)):
+            return arrived
+        *columns, places = gather(arrived, n_columns=len(parcels[0]))
+        stop = arrived["bucket"][0].as_py()
+        return with_held(_pack(stop - stop % span + places, columns, next_span, sender=stop), arrived)
+
+    return repack

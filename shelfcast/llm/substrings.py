@@ -29,10 +29,11 @@ import xxhash
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.parcels import deal, gather
+from shelfcast.llm.parcels import FAN_OUT, PARCELS, Exchange, gather, mark, with_held
 from shelfcast.llm.text import HASH_MULTIPLIER, shards_for, slabs, utf8
 from shelfcast.runtime import materialize_and_free
 
+BUCKET_BYTES = 6 << 20
 EDGE_HASH_BITS = 56
 STRETCH_EDGES = 256
 SPANS_PER_ROW = 10_000
@@ -42,7 +43,7 @@ _FRAGMENT_COLUMNS = ("doc_id", "origin_id", "shift", "entry", "exit")
 
 
 def remove_repeated_spans(
-    documents: DataFrame, *, window_words: int = 13, bucket_bytes: int = 6 << 20
+    documents: DataFrame, *, window_words: int = 13, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """Remove each word in a window that a document with a smaller `doc_id` holds too.
 
@@ -53,31 +54,31 @@ def remove_repeated_spans(
     without an id neither loses words nor causes a loss. If different texts share an id, some of
     their repeats may stay.
     """
-    paths = repeated_paths(documents, window_words=window_words, bucket_bytes=bucket_bytes)
+    paths = repeated_paths(documents, window_words=window_words, bucket_bytes=bucket_bytes, fan_out=fan_out)
     return cut_verified_paths(documents, paths)
 
 
 def repeated_paths(
-    documents: DataFrame, *, window_words: int = 13, bucket_bytes: int = 6 << 20
+    documents: DataFrame, *, window_words: int = 13, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """The maximal paths that a document shares with an earlier one, not yet verified.
 
     Each says that `n_words` from word `start` of `doc_id` equal those from `origin_start` of
-    `origin_id`. A task holds the edges of about `bucket_bytes` of text at a time.
+    `origin_id`. A task holds the edges of about `bucket_bytes` of text at a time, and sends them
+    to at most `fan_out` others. By default edges take one hop up to 50 GB, and two up to 400 TB.
     """
-    n_buckets = shards_for(documents, bucket_bytes)
+    exchange = Exchange(shards_for(documents, bucket_bytes), fan_out)
 
     def match(bucket: pa.Table) -> pa.Table:
-        return _match_bucket(bucket, n_buckets)
+        return _match_bucket(bucket, exchange)
 
     named = documents.where("doc_id IS NOT NULL")
     edges = named.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).mapInArrow(
-        partial(_deal_edges, window_words, n_buckets, bucket_bytes),
-        "bucket long, parcel array<binary>, matched boolean",
+        partial(_deal_edges, window_words, exchange, bucket_bytes), PARCELS
     )
-    repeats = edges.groupBy("bucket").applyInArrow(match, "bucket long, parcel array<binary>")
+    repeats = exchange.deliver(edges).applyInArrow(match, PARCELS)
     schema = ", ".join(f"{name} long" for name in _FRAGMENT_COLUMNS)
-    fragments = materialize_and_free(repeats.groupBy("bucket").applyInArrow(_compact_stretches, schema))
+    fragments = materialize_and_free(exchange.deliver(repeats).applyInArrow(_compact_stretches, schema))
     return materialize_and_free(_join_fragments(fragments, window_words))
 
 
@@ -125,8 +126,8 @@ def _edges(texts: Sequence[bytes], doc_ids: np.ndarray, k: int) -> tuple[np.ndar
 
 
 def _find_repeats(
-    edge: np.ndarray, doc: np.ndarray, position: np.ndarray, n_buckets: int
-) -> tuple[np.ndarray, pa.RecordBatch]:
+    edge: np.ndarray, doc: np.ndarray, position: np.ndarray, exchange: Exchange
+) -> tuple[np.ndarray, pa.Table]:
     """Which occurrences repeat an earlier document's edge, and their origins dealt by stretch."""
     order = np.argsort(edge)
     twins = np.flatnonzero(np.diff(edge[order]) == 0)
@@ -140,36 +141,33 @@ def _find_repeats(
     repeats, origin = shared[later], origin[later]
 
     stretch = doc[repeats] * 1_000_003 + position[repeats] // STRETCH_EDGES
-    buckets = (stretch.view(np.uint64) * HASH_MULTIPLIER >> np.uint64(24)).view(np.int64) % n_buckets
     columns = [doc[repeats], position[repeats], doc[origin], position[origin] - position[repeats]]
-    return repeats, deal(buckets, columns)
+    return repeats, exchange.deal(stretch.view(np.uint64) * HASH_MULTIPLIER >> np.uint64(24), columns)
 
 
 def _deal_edges(
-    k: int, n_buckets: int, slab_bytes: int, batches: Iterator[pa.RecordBatch]
+    k: int, exchange: Exchange, slab_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Deal edges into buckets. Repeats within a slab are matched here, which thins out hot edges."""
     for batch in batches:
         for slab in slabs(batch["text"], slab_bytes):
             rows = batch[slab].sort_by("doc_id")
             edge, doc, position, route = _edges(rows["text"].to_pylist(), rows["doc_id"].to_numpy(), k)
-            repeats, matches = _find_repeats(edge, doc, position, n_buckets)
+            repeats, matches = _find_repeats(edge, doc, position, exchange)
             route, *columns = (np.delete(column, repeats) for column in (route, doc, position, edge))
-            for parcels, matched in ((matches, True), (deal(route % n_buckets, columns), False)):
-                yield parcels.append_column("matched", pa.repeat(matched, len(parcels)))
+            yield from mark(matches, held=True).to_batches()
+            yield from exchange.deal(route, columns).to_batches()
 
 
-def _match_bucket(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    matched = bucket["matched"].to_numpy()
-    doc, position, edge = gather(bucket["parcel"].filter(~matched), n_columns=3)
-    _, matches = _find_repeats(edge, doc, position, n_buckets)
-    passed_on = bucket.filter(matched).select(matches.schema.names).cast(matches.schema)
-    return pa.concat_tables([passed_on, pa.table(matches)])
+def _match_bucket(bucket: pa.Table, exchange: Exchange) -> pa.Table:
+    doc, position, edge = gather(bucket, n_columns=3)
+    _, matches = _find_repeats(edge, doc, position, exchange)
+    return mark(with_held(matches, bucket), held=False)
 
 
 def _compact_stretches(bucket: pa.Table) -> pa.Table:
     """Merge successive edges whose origins are successive too into fragments from node to node."""
-    doc, position, origin, shift = gather(bucket["parcel"], n_columns=4)
+    doc, position, origin, shift = gather(bucket, n_columns=4)
     order = np.lexsort((position, shift, origin, doc))
     walks, position = np.stack([doc[order], origin[order], shift[order]]), position[order]
     ends = (np.diff(walks) != 0).any(axis=0) | (np.diff(position) > 1)

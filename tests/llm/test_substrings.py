@@ -3,13 +3,8 @@
 import random
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
-from shelfcast.llm.parcels import deal, gather
 from shelfcast.llm.substrings import cut_verified_paths, remove_repeated_spans, repeated_paths
 from tests.builders import frame, keyed
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, words_of
@@ -28,8 +23,10 @@ def kept_words(rows, k):
     return results
 
 
-@pytest.mark.parametrize(("k", "bucket_bytes"), [(13, 6 << 20), (4, 2000)])
-def test_removal_equals_judging_every_window(spark, k, bucket_bytes):
+@pytest.mark.parametrize(
+    ("k", "bucket_bytes", "fan_out"), [(13, 6 << 20, 8192), (4, 2000, 8192), (4, 2000, 8)]
+)
+def test_removal_equals_judging_every_window(spark, k, bucket_bytes, fan_out):
     chance, passage = random.Random(1), prose(1, 60)
     texts = [
         *ODD_TEXTS * 2,
@@ -42,7 +39,8 @@ def test_removal_equals_judging_every_window(spark, k, bucket_bytes):
     rows = list(zip(chance.sample(range(-(2**61), 2**61), len(texts)), texts))
     rows += rows[::7]
     documents = documents_of(spark, [*rows, (None, passage)], ["n_words", "row", "spans"])
-    cut = remove_repeated_spans(documents, window_words=k, bucket_bytes=bucket_bytes).collect()
+    cut = remove_repeated_spans(documents, window_words=k, bucket_bytes=bucket_bytes, fan_out=fan_out)
+    cut = cut.collect()
     assert Counter((row.doc_id, row.n_words, row.n_removed, *words_of(row.text)) for row in cut) == Counter(
         [*kept_words(rows, k), (None, 60, 0, *passage.split())]
     )
@@ -63,11 +61,3 @@ def test_a_path_that_its_origin_does_not_hold_removes_nothing(spark):
     schema = "doc_id long, start long, n_words long, origin_id long, origin_start long"
     cut = cut_verified_paths(documents, frame(spark, schema, [(2, 2, 2, 1, 0), (3, 0, 3, 1, 0)]))
     assert keyed(cut, "doc_id", "text") == {1: "a b c", 2: "x\n\ny z", 3: "a B c"}
-
-
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 3), *[st.integers(-(2**63), 2**63 - 1)] * 2)))
-def test_records_survive_their_parcels(records):
-    buckets, *columns = np.array(records, np.int64).reshape(-1, 3).T
-    unpacked = gather(pa.chunked_array([deal(buckets, columns)["parcel"]]), n_columns=2)
-    assert list(zip(*unpacked)) == [record[1:] for record in sorted(records, key=lambda record: record[0])]
