@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.parcels import FAN_OUT, PARCELS, Exchange, gather, mark, with_held
 from shelfcast.llm.text import HASH_MULTIPLIER, shards_for, slabs, utf8
-from shelfcast.runtime import materialize_and_free
+from shelfcast.operators.frames import broadcast_if_small
+from shelfcast.runtime import materialize, materialize_and_free
 
 BUCKET_BYTES = 6 << 20
 EDGE_HASH_BITS = 56
@@ -40,6 +41,7 @@ SPANS_PER_ROW = 10_000
 _BUCKET_MULTIPLIER = np.uint64(0xC2B2AE3D27D4EB4F)
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 _FRAGMENT_COLUMNS = ("doc_id", "origin_id", "shift", "entry", "exit")
+_ORIGIN_SPAN = ("origin_start", "n_words")
 
 
 def remove_repeated_spans(
@@ -84,22 +86,14 @@ def repeated_paths(
 
 def cut_verified_paths(documents: DataFrame, paths: DataFrame) -> DataFrame:
     """Remove the words of the `paths` whose origin really holds the same words."""
-    # Both joins take these rows whole, so Spark shuffles the texts once and reads that twice.
+    # Both left joins take these rows whole, so Spark shuffles the texts once and reads that twice.
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-
-    def with_spans(spans: GroupedData, *fields: str) -> DataFrame:
-        return rows.join(spans.agg(F.collect_set(F.struct(*fields)).alias("spans")), "doc_id", "left")
-
-    # An origin with very many near copies is asked for very many spans, so they come in parts.
-    wanted = paths.selectExpr("origin_id AS doc_id", "origin_start", "n_words").distinct()
-    number = F.row_number().over(Window.partitionBy("doc_id").orderBy("origin_start", "n_words"))
-    parts = wanted.withColumn("part", F.floor(number / SPANS_PER_ROW))
-    origins = with_spans(parts.groupBy("doc_id", "part"), "origin_start", "n_words")
-    digests = origins.selectExpr("if(spans IS NULL, NULL, row) AS row", "spans").mapInArrow(
+    digests = _origins_with_spans(rows, paths).mapInArrow(
         _digest_origins, "origin_id long, origin_start long, n_words long, digest binary"
     )
-    claims = paths.join(digests, ["origin_id", "origin_start", "n_words"])
-    claimed = with_spans(claims.groupBy("doc_id"), "start", "n_words", "digest").select("row", "spans")
+    claims = paths.join(digests, ["origin_id", *_ORIGIN_SPAN])
+    spans = _span_sets(claims.groupBy("doc_id"), "start", "n_words", "digest")
+    claimed = rows.join(spans, "doc_id", "left").select("row", "spans")
     schema = claimed.selectExpr("row", "0L AS n_words", "0L AS n_removed").schema.toNullable()
     cut = claimed.mapInArrow(_cut_spans, schema)
     counted = F.col("row").withField("n_words", F.col("n_words")).withField("n_removed", F.col("n_removed"))
@@ -194,6 +188,29 @@ def _join_fragments(fragments: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _span_sets(spans: GroupedData, *fields: str) -> DataFrame:
+    return spans.agg(F.collect_set(F.struct(*fields)).alias("spans"))
+
+
+def _origins_with_spans(rows: DataFrame, paths: DataFrame) -> DataFrame:
+    """The `row` of each origin with about `SPANS_PER_ROW` at most of the `spans` that paths claim of it.
+
+    An origin with very many near copies is asked for very many spans. Those are salted into parts,
+    each with its own copy of the text, so that they are neither gathered nor digested by one task.
+    """
+    wanted = paths.selectExpr("origin_id AS doc_id", *_ORIGIN_SPAN).distinct()
+    sizes = wanted.groupBy("doc_id").agg(F.ceil(F.count("*") / SPANS_PER_ROW).alias("n_parts"))
+    crowded = broadcast_if_small(materialize(sizes.where("n_parts > 1")))
+
+    few = _span_sets(wanted.join(crowded, "doc_id", "anti").groupBy("doc_id"), *_ORIGIN_SPAN)
+    whole = rows.join(few, "doc_id", "left").selectExpr("if(spans IS NULL, NULL, row) AS row", "spans")
+
+    part = F.pmod(F.xxhash64(*_ORIGIN_SPAN), F.col("n_parts")).alias("part")
+    many = _span_sets(wanted.join(crowded, "doc_id").groupBy("doc_id", part), *_ORIGIN_SPAN)
+    copies = rows.join(crowded, "doc_id").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    return whole.union(copies.join(many.hint("merge"), ["doc_id", "part"]).select("row", "spans"))
+
+
 def _digest(words: Sequence[bytes], start: int, n_words: int) -> bytes:
     return hashlib.sha256(b" ".join(words[start : start + n_words])).digest()
 

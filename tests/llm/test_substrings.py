@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from shelfcast.llm import substrings
 from shelfcast.llm.substrings import cut_verified_paths, remove_repeated_spans, repeated_paths
 from tests.builders import frame, keyed
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, words_of
@@ -61,3 +62,13 @@ def test_a_path_that_its_origin_does_not_hold_removes_nothing(spark):
     schema = "doc_id long, start long, n_words long, origin_id long, origin_start long"
     cut = cut_verified_paths(documents, frame(spark, schema, [(2, 2, 2, 1, 0), (3, 0, 3, 1, 0)]))
     assert keyed(cut, "doc_id", "text") == {1: "a b c", 2: "x\n\ny z", 3: "a B c"}
+
+
+def test_the_spans_of_a_much_copied_origin_are_verified_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SPANS_PER_ROW", 5)
+    words = prose(1, 100).split()
+    near_copies = [" ".join([*words[:n], f"edit{n}", *words[n + 1 :]]) for n in range(100)]
+    rows = list(enumerate([" ".join(words), *near_copies, prose(2, 30), prose(2, 20)]))
+    cut = remove_repeated_spans(documents_of(spark, rows, ["part", "n_parts"])).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, *words_of(row.text)) for row in cut]
+    assert sorted(found) == kept_words(rows, 13)
