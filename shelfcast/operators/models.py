@@ -32,6 +32,8 @@ from shelfcast.timeline import WEEK, Days
 
 MAX_BROADCAST_NODES = 2_000_000
 ROWS_PER_SHARD = 200_000
+# Kernels hold several copies of their input, so they get this many predicted days at a time.
+ROWS_PER_STEP = 10_000
 
 Kernel = Callable[[SimpleNamespace, pa.RecordBatch], pa.RecordBatch]
 
@@ -131,7 +133,7 @@ class StoreTrees:
         """
         kernel, series = self._with_feedback(rows, horizon, means)
         result = rows.selectExpr("id", "d", "store_id", "sales", "double(NULL) AS predictions").schema
-        return self._apply(kernel, series, result, ROWS_PER_SHARD // len(horizon))
+        return self._apply(kernel, series, result, len(horizon))
 
     def explain_weeks(self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]) -> DataFrame:
         """Split each prediction of `predict_weeks` into the `contribution` of each `feature` and a `base`.
@@ -145,7 +147,7 @@ class StoreTrees:
             return explain_rows(trees, forecast(trees, batch))
 
         result = rows.selectExpr("id", "d", "store_id", "CAST(NULL AS array<double>) AS credits").schema
-        credited = self._apply(explain, series, result, ROWS_PER_SHARD // len(horizon))
+        credited = self._apply(explain, series, result, len(horizon))
         by_name = f"map_from_arrays({array_of(map(text, [*self.inputs, 'base']))}, credits)"
         parts = credited.selectExpr("id", "d", "store_id", f"explode({by_name}) AS (feature, contribution)")
         return parts.where("contribution IS NOT NULL")
@@ -154,9 +156,7 @@ class StoreTrees:
         """The same models, with each split's value set to the mean leaf of the `training` rows below it."""
         keys = ["store_id", "tree_no", "node_no"]
         narrow = training.selectExpr("store_id", f"{self._inputs} AS inputs")
-        counted = self._apply(
-            count_leaves, narrow, self.nodes.selectExpr(*keys, "0L AS n_rows").schema, ROWS_PER_SHARD
-        )
+        counted = self._apply(count_leaves, narrow, self.nodes.selectExpr(*keys, "0L AS n_rows").schema)
         nodes = self.nodes.join(summarize(counted, keys, {"n_rows": "sum(n_rows)"}), keys, "left")
         valued = nodes.fillna({"n_rows": 0}).groupBy("store_id").applyInArrow(
             with_expectations, self.nodes.schema
@@ -166,7 +166,7 @@ class StoreTrees:
     def _add_to_rows(self, kernel: Kernel, rows: DataFrame, keep: Sequence[str], added: str) -> DataFrame:
         require_features(self.features, rows.columns)
         narrow = rows.selectExpr(*dict.fromkeys([*keep, "store_id"]), f"{self._inputs} AS inputs")
-        return self._apply(kernel, narrow, rows.selectExpr(*keep, added).schema, ROWS_PER_SHARD)
+        return self._apply(kernel, narrow, rows.selectExpr(*keep, added).schema)
 
     def _with_feedback(
         self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]
@@ -186,21 +186,23 @@ class StoreTrees:
     def _inputs(self) -> str:
         return f"CAST({array_of(map(model_input, self.inputs))} AS array<double>)"
 
-    def _apply(self, kernel: Kernel, rows: DataFrame, result: StructType, rows_per_shard: int) -> DataFrame:
-        """Call `kernel` on batches of `rows` together with the trees of their stores."""
-        features, linked = self.inputs, self._linked
+    def _apply(self, kernel: Kernel, rows: DataFrame, result: StructType, days_per_row: int = 1) -> DataFrame:
+        """Call `kernel` on small batches of `rows` together with the trees of their stores."""
+        features, linked, step = self.inputs, self._linked, max(ROWS_PER_STEP // days_per_row, 1)
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (kernel(linked.value, batch).select(result.names) for batch in batches)
+            for batch in batches:
+                for start in range(0, len(batch), step):
+                    yield kernel(linked.value, batch.slice(start, step)).select(result.names)
 
         def score_shard(shard: pa.Table, nodes: pa.Table) -> pa.Table:
             trees = link_trees(nodes, features)
-            batches = shard.to_batches() or [pa.RecordBatch.from_pylist([], shard.schema)]
-            return pa.Table.from_batches(kernel(trees, batch) for batch in batches).select(result.names)
+            batches = shard.to_batches(step) or [pa.RecordBatch.from_pylist([], shard.schema)]
+            return pa.Table.from_batches(kernel(trees, batch).select(result.names) for batch in batches)
 
         if linked is not None:
             return rows.mapInArrow(score_in_place, result)
-        sharded, copies = self._shard(rows, rows_per_shard)
+        sharded, copies = self._shard(rows, ROWS_PER_SHARD // days_per_row)
         shards = sharded.groupBy("store_id", "shard").cogroup(copies.groupBy("store_id", "shard"))
         return shards.applyInArrow(score_shard, result)
 

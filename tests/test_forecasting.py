@@ -140,3 +140,27 @@ def test_sales_inside_the_horizon_change_no_prediction(spark, awkward_dir, tmp_p
 def test_a_shorter_forecast_is_the_beginning_of_a_longer_one(spark, awkward_dir):
     two_weeks = recursive_forecast(spark, awkward_dir, n_weeks=2)
     assert_same_rows(two_weeks, run_sql(awkward_dir, f"{LONG_FORECAST_SQL} WHERE d < 1928"))
+
+
+@pytest.mark.parametrize("max_broadcast_nodes", [100, 0], ids=["broadcast", "sharded"])
+def test_series_are_forecast_a_few_at_a_time(spark, monkeypatch, max_broadcast_nodes):
+    forecast = models.predict_with_feedback
+
+    def report_batch_size(trees, series, **options):
+        rows = forecast(trees, series, **options)
+        return rows.drop_columns("sales").append_column("sales", pa.repeat(float(len(series)), len(rows)))
+
+    monkeypatch.setattr(models, "predict_with_feedback", report_batch_size)
+    split = TreeNode(0, 1, "x", 0.5, True, 0.0)
+    nodes = {"A": [split, TreeNode(0, 2, None, 0.0, True, 0.0), TreeNode(0, 3, None, 0.0, True, 1.0)]}
+    rows = spark.range(0, 28 * 3000, 1, 1).selectExpr(
+        "string(id div 28) AS id",
+        "int(id % 28 + 100) AS d",
+        "'A' AS store_id",
+        "0D AS sales",
+        "id div 28 % 2 AS x",
+    )
+    predicted = forecast_by_week(rows, StoreTrees(node_table(spark, nodes), nodes, max_broadcast_nodes), 100)
+    n_right, largest_batch = predicted.selectExpr("count_if(predictions = int(id) % 2)", "max(sales)").first()
+    assert n_right == 28 * 3000
+    assert largest_batch < 500
