@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import wraps
 from typing import Any
 
@@ -16,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_default_holders: Counter[tuple[SparkSession, str]] = Counter()
+_default_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -60,6 +65,25 @@ def materialize_and_free(frame: DataFrame) -> DataFrame:
     return materialize(planned)
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the user has not chosen a `value`, until the last thread has left the block."""
+    key = spark, name
+    with _default_lock:
+        if is_ours := key in _default_holders or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _default_holders[key] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _default_lock:
+                _default_holders[key] -= 1
+                if not _default_holders[key]:
+                    del _default_holders[key]
+                    spark.conf.unset(name)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int = 8
 ) -> list[Any]:

@@ -12,12 +12,17 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.scalars import is_one_of_rows, quoted
 from shelfcast.operators.frames import broadcast_if_small, is_small, split_by_keys, union_all
-from shelfcast.runtime import materialize
+from shelfcast.runtime import default_setting, materialize
 from shelfcast.sources import files
 
 # The values of the partition columns, outermost first.
 Partition = tuple[str | int, ...]
 
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# A task that meets more partitions than this sorts the rest of its rows.
+MAX_OPEN_FILES = 32
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned Parquet table at `path`, and return its rows as read back."""
@@ -134,7 +139,7 @@ class PartitionedTable:
             self.replace(rows)
             return
         update = f"_updates/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{update}/new")
+        self._write_files(rows, f"{self.path}/{update}/new", "error")
         written = self._folders_in(f"{self.path}/{update}/new")
         superseded = self._folders_in(self.path, among=covered.union(map(unquote, written)))
         files.write_text(self.spark, self._pending_file, json.dumps([update, superseded, written]))
@@ -157,7 +162,14 @@ class PartitionedTable:
         return [folder[1:] for folder in folders]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        self._write_files(rows, self.path, mode, partitionOverwriteMode="dynamic")
         if not self.exists():
             files.write_text(self.spark, self._schema_file, rows.schema.toNullable().json())
+
+    def _write_files(self, rows: DataFrame, path: str, mode: str, **options: str) -> None:
+        """Stream rows into one open file per partition. By default Spark would sort, and spill, them all."""
+        with (
+            default_setting(rows.sparkSession, OPEN_FILES_SETTING, str(MAX_OPEN_FILES)),
+            default_setting(rows.sparkSession, CODEC_SETTING, "zstd"),
+        ):
+            rows.write.options(**options).parquet(path, mode, list(self.partition_by))
