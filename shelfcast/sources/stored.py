@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.scalars import is_one_of_rows, quoted
-from shelfcast.operators.frames import broadcast_if_small, is_small, split_by_keys, union_all
+from shelfcast.operators.frames import is_small, split_by_keys, union_all
 from shelfcast.runtime import default_setting, materialize
 from shelfcast.sources import files
 
@@ -96,13 +96,13 @@ class PartitionedTable:
             self.replace(self.compacted(resolve(changes)))
         elif touched:
             stored = self.read(touched)
-            contested = materialize(stored.join(broadcast_if_small(changes.select(keys)), keys, "semi"))
+            contested = materialize(self.join_in_place(stored, changes.select(keys), keys, "semi"))
             resolved = resolve(contested.unionByName(changes, allowMissingColumns=True))
             news = materialize(resolved.select(contested.columns).exceptAll(contested))
             if altered := self.partitions_of(news):
                 neighbours = stored.where(is_one_of_rows(self.partition_by, altered))
-                kept = neighbours.join(broadcast_if_small(news.select(keys)), keys, "anti")
-                self.swap(self.compacted(news.unionByName(kept).select(stored.columns)))
+                kept = self.join_in_place(neighbours, news.select(keys), keys, "anti")
+                self.swap(self.compacted(news).unionByName(kept).select(stored.columns))
         return touched
 
     def join_in_place(self, stored: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
