@@ -15,6 +15,7 @@ from shelfcast.sources.tables import PRICES, RetailTables
 from shelfcast.streaming.runner import catch_up, replay
 
 WEEKS_PER_PARTITION = 26
+PRICES_PER_TASK = 500_000
 
 
 class PriceChanges:
@@ -46,7 +47,12 @@ class PriceChanges:
         self.table.replace(self._changes(logged).where(f"batch_id = {batch_id}"))
 
     def _changes(self, logged: DataFrame) -> DataFrame:
-        """Pair neighbouring weeks in one aggregation, to which each price goes twice."""
+        """Pair neighbouring weeks in one aggregation, to which each price goes twice.
+
+        It has about as many groups as there are prices, so items are first dealt to as many tasks as needed.
+        """
+        cores = logged.sparkSession.sparkContext.defaultParallelism
+        logged = logged.repartition(max(logged.count() // PRICES_PER_TASK + 1, cores), *PRICE_KEY)
         sides = stacked([("week_no", "true"), ("week_no + 1", "false")], ["pair_week", "is_later"])
         pair = {
             "previous_price": "max(price) FILTER (WHERE NOT is_later)",

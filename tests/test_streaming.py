@@ -97,3 +97,12 @@ def test_a_correction_leaves_no_rounding_in_the_totals_and_other_stores_alone(sp
     totals(report(spark, 3, "A", 3, 3), 1)
     assert keyed(totals.totals().where("level = 1"), "d", "n_series units revenue") == {3: (2, 7, 0.3)}
     assert len(untouched) == 2 and untouched < data_files(tmp_path)
+
+
+def test_prices_are_paired_in_as_many_tasks_as_their_number_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(prices, "PRICES_PER_TASK", 20)
+    changes = prices.PriceChanges(calendar_of(spark, 14), str(tmp_path))
+    items = {f"item_{n}": [1.0, n + 2.0] for n in range(300)}
+    changes(prices_of(spark, **items), 0)
+    assert keyed(changes.table.read(), "item_id", "sell_price") == {item: items[item][1] for item in items}
+    assert len(data_files(tmp_path / "price_changes")) >= 30
