@@ -9,11 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.scalars import named
+from shelfcast.functions.arrays import array_of
+from shelfcast.kernels.poisson import BLOCKS, add_up_loss, pack_terms
+from shelfcast.operators.frames import summarize
 from shelfcast.operators.models import ExpressionModel
 from shelfcast.runtime import materialize
 
@@ -70,23 +73,19 @@ def fit_count_model(
     that fails to lower the loss is halved, so the fit converges however large a bulk order is;
     MLlib's solver has no such guard.
     """
-    terms = materialize(rows.selectExpr("greatest(sales, 0D) AS units", *named(_TERMS)))
-    mean, record = terms.selectExpr("avg(units)", "max(units)").first()
-    if not mean:
+    terms = rows.selectExpr(f"{array_of(['greatest(sales, 0D)', *_TERMS.values()])} AS inputs")
+    blocks = materialize(terms.mapInArrow(pack_terms, BLOCKS))
+    sold, n_rows, record = blocks.selectExpr("sum(sold)", "sum(n_rows)", "max(record)").first()
+    if not sold:
         return CountModel({"intercept": 0.0}, record=0.0)
-    names, upper = list(_TERMS), np.triu_indices(len(_TERMS))
+    names, mean = list(_TERMS), sold / n_rows
     penalty = np.diag([0.0] + [ridge] * (len(names) - 1))
 
     def measure(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        linear = " + ".join(f"{weight!r}D * {name}" for name, weight in zip(names, weights.tolist()))
-        averages = terms.selectExpr("*", f"{linear} AS linear", "exp(linear) AS expected").selectExpr(
-            "avg(expected - units * linear)",
-            *(f"avg((expected - units) * {name})" for name in names),
-            *(f"sum(expected * {names[i]} * {names[j]}) / count(*)" for i, j in zip(*upper)),
-        )
-        (loss,), gradient, products = np.split(np.array(averages.first()) / mean, [1, len(names) + 1])
-        curvature = np.zeros_like(penalty)
-        curvature[upper] = curvature.T[upper] = products
+        parts = blocks.select("columns").mapInArrow(partial(add_up_loss, weights), "cell long, total double")
+        totals = [total for _, total in sorted(summarize(parts, ["cell"], {"total": "sum(total)"}).collect())]
+        (loss,), gradient, products = np.split(np.array(totals) / sold, [1, len(names) + 1])
+        curvature = products.reshape(penalty.shape)
         return loss + weights @ penalty @ weights / 2, gradient + penalty @ weights, curvature + penalty
 
     best, best_loss = np.array([math.log(mean)] + [0.0] * (len(names) - 1)), math.inf
