@@ -29,6 +29,27 @@ def run_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 
 
+def as_lists(batches: Iterator[pa.RecordBatch], keys: Sequence[str], name: str) -> Iterator[pa.RecordBatch]:
+    """Turn neighbouring rows with equal `keys` into one, with the list of their values of `name`.
+
+    Only the last group of a batch is held back, as the next batch may continue it.
+    """
+
+    def grouped(rows: pa.RecordBatch, bounds: Sequence[int]) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), rows[name])
+        return rows.select(keys).take(bounds[:-1]).append_column(name, lists)
+
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        starts = run_starts(rows, keys)
+        held = [rows.slice(starts[-1])]
+        if len(starts) > 1:
+            yield grouped(rows, starts)
+    for rows in held:
+        yield grouped(rows, [0, len(rows)])
+
+
 def columns_of(lists: pa.ChunkedArray) -> np.ndarray:
     """Lists of equal length as a matrix with one line per position, and NaN for null.
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.arrays import array_of
 from shelfcast.functions.scalars import feature_of, is_one_of, model_input, text
+from shelfcast.kernels.blocks import as_lists
 from shelfcast.kernels.trees import (
     count_leaves,
     explain_rows,
@@ -131,9 +132,9 @@ class StoreTrees:
         Series do not depend on each other, so each is gathered into one row, of as many days as
         `rows` has for it, and all its weeks are predicted in one visit to Python.
         """
-        kernel, series = self._with_feedback(rows, horizon, means)
+        kernel, entries = self._with_feedback(rows, horizon, means)
         result = rows.selectExpr("id", "d", "store_id", "sales", "double(NULL) AS predictions").schema
-        return self._apply(kernel, series, result, len(horizon))
+        return self._apply_by_series(kernel, entries, result, len(horizon))
 
     def explain_weeks(self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]) -> DataFrame:
         """Split each prediction of `predict_weeks` into the `contribution` of each `feature` and a `base`.
@@ -141,13 +142,13 @@ class StoreTrees:
         Each step down a tree credits the split's feature with the change in the node's value, so
         the trees should come from `with_expectations`.
         """
-        forecast, series = self._with_feedback(rows, horizon, means)
+        forecast, entries = self._with_feedback(rows, horizon, means)
 
         def explain(trees: SimpleNamespace, batch: pa.RecordBatch) -> pa.RecordBatch:
             return explain_rows(trees, forecast(trees, batch))
 
         result = rows.selectExpr("id", "d", "store_id", "CAST(NULL AS array<double>) AS credits").schema
-        credited = self._apply(explain, series, result, len(horizon))
+        credited = self._apply_by_series(explain, entries, result, len(horizon))
         by_name = f"map_from_arrays({array_of(map(text, [*self.inputs, 'base']))}, credits)"
         parts = credited.selectExpr("id", "d", "store_id", f"explode({by_name}) AS (feature, contribution)")
         return parts.where("contribution IS NOT NULL")
@@ -172,7 +173,7 @@ class StoreTrees:
         self, rows: DataFrame, horizon: Days, means: Mapping[str, LaggedMean]
     ) -> tuple[Kernel, DataFrame]:
         day = f"named_struct('d', d, 'sales', sales, 'inputs', if({horizon.covers()}, {self._inputs}, NULL))"
-        entries = derive(rows, dict.fromkeys(means, "NULL")).selectExpr("id", "store_id", f"{day} AS day")
+        entries = derive(rows, dict.fromkeys(means, "NULL")).selectExpr("id", "store_id", f"{day} AS days")
         recomputed = {
             position: (means[name].lags, means[name].min_values)
             for position, name in enumerate(self.inputs)
@@ -180,18 +181,40 @@ class StoreTrees:
         }
         weeks = range(horizon.first, horizon.last + 1, WEEK)
         kernel = partial(predict_with_feedback, weeks=weeks, means=recomputed)
-        return kernel, summarize(entries, ["id", "store_id"], {"days": "collect_list(day)"})
+        return kernel, entries
 
     @property
     def _inputs(self) -> str:
         return f"CAST({array_of(map(model_input, self.inputs))} AS array<double>)"
 
-    def _apply(self, kernel: Kernel, rows: DataFrame, result: StructType, days_per_row: int = 1) -> DataFrame:
+    def _apply_by_series(
+        self, kernel: Kernel, entries: DataFrame, result: StructType, n_days: int
+    ) -> DataFrame:
+        """As `_apply`, on one row per series with the list of its `days`.
+
+        Spark cuts the batches for Python by their number of rows. So days are sent one by one and
+        gathered on arrival, where a batch of whole series would be some seventy times as large.
+        """
+        keys = ["id", "store_id"]
+        if self._linked is None:
+            series = summarize(entries, keys, {"days": "collect_list(days)"})
+            return self._apply(kernel, series, result, n_days)
+        in_order = entries.repartition(*keys).sortWithinPartitions(*keys)
+        return self._apply(kernel, in_order, result, n_days, partial(as_lists, keys=keys, name="days"))
+
+    def _apply(
+        self,
+        kernel: Kernel,
+        rows: DataFrame,
+        result: StructType,
+        days_per_row: int = 1,
+        regroup: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
+    ) -> DataFrame:
         """Call `kernel` on small batches of `rows` together with the trees of their stores."""
         features, linked, step = self.inputs, self._linked, max(ROWS_PER_STEP // days_per_row, 1)
 
         def score_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in regroup(batches):
                 for start in range(0, len(batch), step):
                     yield kernel(linked.value, batch.slice(start, step)).select(result.names)
 
