@@ -6,6 +6,7 @@ import pytest
 from shelfcast.kernels.blocks import as_lists
 from shelfcast.operators import models
 from shelfcast.operators.boosting import TreeNode
+from shelfcast.operators.feed import revise_rows
 from shelfcast.operators.recursion import days_needed, forecast_by_week
 from shelfcast.sources.model_store import node_table
 
@@ -57,3 +58,9 @@ def test_groups_stay_whole_across_batches(batch_size):
 
 def test_a_forecast_of_many_series_holds_small_batches(spark, trees):
     assert n_right(forecast_by_week(rows_for(spark, 4), trees, 100)) == 28 * N_SERIES
+
+
+def test_a_forecast_from_revised_sales_holds_small_batches(spark, trees):
+    rows = rows_for(spark, 3)
+    revised = revise_rows(rows, rows.where("d = 99").selectExpr("id", "d", "5D AS sales"))
+    assert n_right(forecast_by_week(revised, trees, 100, 3)) == 21 * N_SERIES
