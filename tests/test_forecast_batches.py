@@ -64,3 +64,8 @@ def test_a_forecast_from_revised_sales_holds_small_batches(spark, trees):
     rows = rows_for(spark, 3)
     revised = revise_rows(rows, rows.where("d = 99").selectExpr("id", "d", "5D AS sales"))
     assert n_right(forecast_by_week(revised, trees, 100, 3)) == 21 * N_SERIES
+
+
+def test_days_that_lie_scattered_are_forecast_in_small_batches(spark, trees):
+    scattered = rows_for(spark, 4).sortWithinPartitions("d")
+    assert n_right(forecast_by_week(scattered, trees, 100)) == 28 * N_SERIES
