@@ -69,3 +69,7 @@ def test_a_forecast_from_revised_sales_holds_small_batches(spark, trees):
 def test_days_that_lie_scattered_are_forecast_in_small_batches(spark, trees):
     scattered = rows_for(spark, 4).sortWithinPartitions("d")
     assert n_right(forecast_by_week(scattered, trees, 100)) == 28 * N_SERIES
+
+
+def test_a_longer_horizon_makes_no_larger_batches(spark, trees):
+    assert n_right(forecast_by_week(rows_for(spark, 8), trees, 100, 8)) == 56 * N_SERIES
