@@ -7,7 +7,7 @@ from shelfcast.kernels.blocks import as_lists
 from shelfcast.operators import models
 from shelfcast.operators.boosting import TreeNode
 from shelfcast.operators.feed import revise_rows
-from shelfcast.operators.recursion import days_needed, forecast_by_week
+from shelfcast.operators.recursion import days_needed, explain_by_week, forecast_by_week
 from shelfcast.sources.model_store import node_table
 
 N_SERIES = 8000
@@ -73,3 +73,8 @@ def test_days_that_lie_scattered_are_forecast_in_small_batches(spark, trees):
 
 def test_a_longer_horizon_makes_no_larger_batches(spark, trees):
     assert n_right(forecast_by_week(rows_for(spark, 8), trees, 100, 8)) == 56 * N_SERIES
+
+
+def test_an_explanation_of_many_series_holds_small_batches(spark, trees):
+    credited = explain_by_week(rows_for(spark, 4), trees, 100).where("feature = 'x'")
+    assert n_right(credited.withColumnRenamed("contribution", "predictions")) == 28 * N_SERIES
