@@ -14,6 +14,13 @@ from shelfcast.sources import files
 from shelfcast.sources.stored import PartitionedTable, write_table
 from shelfcast.timeline import FIRST_YEAR, VALIDATION, Days
 
+# Daily features repeat from one series to the next, which compression sees only within a page. Their
+# dictionaries outgrow Parquet's default in large files, and every later value would take eight bytes.
+DAILY_FILE_OPTIONS = {
+    "parquet.page.row.count.limit": str(1 << 18),
+    "parquet.dictionary.page.size": str(8 << 20),
+}
+
 
 class StagedFeatures:
     """The calendar, products and price features by state, and sales features by store.
@@ -27,7 +34,9 @@ class StagedFeatures:
         self._calendar_path = f"{folder}/calendar"
         self.products = PartitionedTable(spark, f"{folder}/products", "state_id")
         self.price_features = PartitionedTable(spark, f"{folder}/price_features", "state_id")
-        self.sales_features = PartitionedTable(spark, f"{folder}/sales_features", "store_id")
+        self.sales_features = PartitionedTable(
+            spark, f"{folder}/sales_features", "store_id", options=DAILY_FILE_OPTIONS
+        )
 
     def stage_calendar(self, prepared: DataFrame) -> DataFrame:
         """Write the prepared calendar."""

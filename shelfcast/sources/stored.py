@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,16 @@ class PartitionedTable:
     Its schema is saved beside the data after the first complete write. That marks the table as
     existing, keeps the types of partition columns, and lets a table without rows be read.
     Partitions that an update has superseded are kept below `_updates`, which readers skip.
+    `options` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *partition_by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, *partition_by: str, options: Mapping[str, str] | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._options = options or {}
         self._schema_file = f"{path}/_schema.json"
         self._pending_file = f"{path}/_pending_swap"
 
@@ -172,4 +176,4 @@ class PartitionedTable:
             default_setting(rows.sparkSession, OPEN_FILES_SETTING, str(MAX_OPEN_FILES)),
             default_setting(rows.sparkSession, CODEC_SETTING, "zstd"),
         ):
-            rows.write.options(**options).parquet(path, mode, list(self.partition_by))
+            rows.write.options(**self._options, **options).parquet(path, mode, list(self.partition_by))
