@@ -12,3 +12,12 @@ def test_means_with_many_values_stay_compact_in_a_large_file(spark, tmp_path):
     assert sum(part.stat().st_size for part in data_files(tmp_path)) < 3.2 * n_rows
     summary = "count(*)", "bit_xor(xxhash64(store_id, d, mean))"
     assert table.read().selectExpr(*summary).first() == rows.selectExpr(*summary).first()
+
+
+def test_a_rerun_is_as_compact_and_leaves_other_stores_alone(spark, tmp_path):
+    table = StagedFeatures(spark, str(tmp_path)).sales_features
+    table.replace(spark.range(1).selectExpr("explode(array('A', 'B')) AS store_id", "0 AS d"))
+    untouched = data_files(tmp_path / "sales_features" / "store_id=A")
+    table.replace(spark.range(0, 800_000, 1, 1).selectExpr("'B' AS store_id", "int(id % 1600) AS d"))
+    assert untouched < data_files(tmp_path) and table.read().count() == 800_001
+    assert sum(part.stat().st_size for part in data_files(tmp_path) - untouched) < 60_000
