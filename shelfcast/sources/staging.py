@@ -14,9 +14,9 @@ from shelfcast.sources import files
 from shelfcast.sources.stored import PartitionedTable, write_table
 from shelfcast.timeline import FIRST_YEAR, VALIDATION, Days
 
-# Daily features repeat from one series to the next, which compression sees only within a page. Their
+# Features repeat from one series to the next, which compression sees only within a page. Their
 # dictionaries outgrow Parquet's default in large files, and every later value would take eight bytes.
-DAILY_FILE_OPTIONS = {
+FEATURE_FILE_OPTIONS = {
     "parquet.page.row.count.limit": str(1 << 18),
     "parquet.dictionary.page.size": str(8 << 20),
 }
@@ -33,9 +33,11 @@ class StagedFeatures:
         self._spark = spark
         self._calendar_path = f"{folder}/calendar"
         self.products = PartitionedTable(spark, f"{folder}/products", "state_id")
-        self.price_features = PartitionedTable(spark, f"{folder}/price_features", "state_id")
+        self.price_features = PartitionedTable(
+            spark, f"{folder}/price_features", "state_id", options=FEATURE_FILE_OPTIONS
+        )
         self.sales_features = PartitionedTable(
-            spark, f"{folder}/sales_features", "store_id", options=DAILY_FILE_OPTIONS
+            spark, f"{folder}/sales_features", "store_id", options=FEATURE_FILE_OPTIONS
         )
 
     def stage_calendar(self, prepared: DataFrame) -> DataFrame:

@@ -21,3 +21,10 @@ def test_a_rerun_is_as_compact_and_leaves_other_stores_alone(spark, tmp_path):
     table.replace(spark.range(0, 800_000, 1, 1).selectExpr("'B' AS store_id", "int(id % 1600) AS d"))
     assert untouched < data_files(tmp_path) and table.read().count() == 800_001
     assert sum(part.stat().st_size for part in data_files(tmp_path) - untouched) < 60_000
+
+
+def test_weekly_price_features_stay_compact_in_a_large_file(spark, tmp_path):
+    table, n_rows = StagedFeatures(spark, str(tmp_path)).price_features, 2_000_000
+    change = "sqrt(pmod(xxhash64(id), 1000 + id div 10)) AS price_mean"
+    table.replace(spark.range(0, n_rows, 1, 1).selectExpr("'CA' AS state_id", change))
+    assert sum(part.stat().st_size for part in data_files(tmp_path)) < 3.2 * n_rows
