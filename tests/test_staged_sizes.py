@@ -1,6 +1,14 @@
 """Staging features shuffles and writes no more than it has to."""
 
+import re
+
+import pytest
+
+from shelfcast.operators import encodings
+from shelfcast.plans.features import sales_features
+from shelfcast.plans.updates import rebuild_state_features
 from shelfcast.sources.staging import StagedFeatures
+from shelfcast.sources.stored import PartitionedTable
 from tests.builders import data_files
 
 
@@ -28,3 +36,20 @@ def test_weekly_price_features_stay_compact_in_a_large_file(spark, tmp_path):
     change = "sqrt(pmod(xxhash64(id), 1000 + id div 10)) AS price_mean"
     table.replace(spark.range(0, n_rows, 1, 1).selectExpr("'CA' AS state_id", change))
     assert sum(part.stat().st_size for part in data_files(tmp_path)) < 3.2 * n_rows
+
+
+@pytest.mark.parametrize(("job", "n_writes"), [(sales_features, 1), (rebuild_state_features, 2)])
+def test_stored_histories_are_shuffled_once_per_write(spark, awkward_dir, monkeypatch, capsys, job, n_writes):
+    def explained(action):
+        def run(*arguments):
+            arguments[-1].explain("formatted")
+            return action(*arguments)
+
+        return run
+
+    monkeypatch.setattr(encodings, "materialize", explained(encodings.materialize))
+    monkeypatch.setattr(PartitionedTable, "replace", explained(PartitionedTable.replace))
+    job(spark, awkward_dir)
+    shuffles = re.findall(r"\) Exchange\nInput .*history#.*\nArguments: (\w+)", capsys.readouterr().out)
+    assert shuffles == ["rangepartitioning"] * n_writes
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
