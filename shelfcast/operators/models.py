@@ -28,13 +28,16 @@ from shelfcast.kernels.trees import (
 )
 from shelfcast.operators.frames import derive, join_by_store, summarize
 from shelfcast.operators.rolling import LaggedMean
-from shelfcast.runtime import materialize
+from shelfcast.runtime import default_setting, materialize
 from shelfcast.timeline import WEEK, Days
 
 MAX_BROADCAST_NODES = 2_000_000
 ROWS_PER_SHARD = 200_000
 # Kernels hold several copies of their input, so they get this many predicted days at a time.
 ROWS_PER_STEP = 10_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The means of training rows read whole histories, of which Spark would send Python thousands at once.
+TRAINING_BATCH_BYTES = 4 << 20
 
 Kernel = Callable[[SimpleNamespace, pa.RecordBatch], pa.RecordBatch]
 
@@ -162,7 +165,9 @@ class StoreTrees:
         valued = nodes.fillna({"n_rows": 0}).groupBy("store_id").applyInArrow(
             with_expectations, self.nodes.schema
         )
-        return StoreTrees(materialize(valued), self.stores, self._max_broadcast_nodes)
+        with default_setting(training.sparkSession, BATCH_BYTES_SETTING, str(TRAINING_BATCH_BYTES)):
+            valued = materialize(valued)
+        return StoreTrees(valued, self.stores, self._max_broadcast_nodes)
 
     def _add_to_rows(self, kernel: Kernel, rows: DataFrame, keep: Sequence[str], added: str) -> DataFrame:
         require_features(self.features, rows.columns)

@@ -4,11 +4,13 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.kernels.blocks import as_lists
-from shelfcast.operators import models
+from shelfcast.operators import models, rolling
 from shelfcast.operators.boosting import TreeNode
 from shelfcast.operators.feed import revise_rows
 from shelfcast.operators.recursion import days_needed, explain_by_week, forecast_by_week
+from shelfcast.operators.series import SeriesTable
 from shelfcast.sources.model_store import node_table
+from shelfcast.timeline import Days
 
 N_SERIES = 8000
 MAX_HELD_BYTES = 2 << 20
@@ -78,3 +80,21 @@ def test_a_longer_horizon_makes_no_larger_batches(spark, trees):
 def test_an_explanation_of_many_series_holds_small_batches(spark, trees):
     credited = explain_by_week(rows_for(spark, 4), trees, 100).where("feature = 'x'")
     assert n_right(credited.withColumnRenamed("contribution", "predictions")) == 28 * N_SERIES
+
+
+def test_expectations_read_long_histories_in_small_batches(spark, trees, monkeypatch):
+    means, limit = rolling.window_means, 5 << 20
+
+    def checked(histories, *arguments):
+        if histories.get_total_buffer_size() > limit:
+            raise MemoryError(f"A batch holds {histories.get_total_buffer_size()} bytes")
+        return means(histories, *arguments)
+
+    monkeypatch.setattr(rolling, "window_means", checked)
+    histories = spark.range(0, 4000, 1, 1).selectExpr(
+        "'A' AS store_id", "array_repeat(int(id % 4 = 0), 2000) AS history", "1 AS release"
+    )
+    series, whole = SeriesTable(histories, Days(1, 2000), 1), rolling.LaggedMean(range(1, 2000), 1)
+    expected = trees.with_expectations(rolling.daily_means(series, {"x": whole}, Days(2000, 2000)))
+    assert expected.nodes.where("node_no = 1").first().node_value == 0.25
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
